@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 TRANSACTION_TYPES = SIP, LUMPSUM, REDEMPTION = "SIP", "LUMPSUM", "REDEMPTION"
 KYC_STATUSES = VERIFIED, PENDING = "Verified", "Pending"
 
-# The sub-categories that are a performance category of their own.
+# The peer groups in which performance is compared. The first three are sub-categories of the fund master.
 CAP_CATEGORIES = ("Large Cap", "Mid Cap", "Small Cap")
+DEBT, HYBRID, OTHER_EQUITY = "Debt", "Hybrid", "Equity (Other)"
+PERFORMANCE_CATEGORIES = (*CAP_CATEGORIES, DEBT, HYBRID, OTHER_EQUITY)
 
 # Each grade with the lowest score that earns it, and the grade of all other funds.
 GRADE_FLOORS = (("A+", 90), ("A", 80), ("B+", 70), ("B", 60))
@@ -42,10 +44,10 @@ def signed_amount() -> Column:
 def performance_category(category: Column, sub_category: Column) -> Column:
     """The broad peer group in which a fund's performance is compared."""
     return (
-        F.when(category == "Debt", "Debt")
+        F.when(category == DEBT, DEBT)
         .when(sub_category.isin(*CAP_CATEGORIES), sub_category)
-        .when(category.contains("Hybrid") | sub_category.contains("Hybrid"), "Hybrid")
-        .otherwise("Equity (Other)")
+        .when(category.contains(HYBRID) | sub_category.contains(HYBRID), HYBRID)
+        .otherwise(OTHER_EQUITY)
     )
 
 

@@ -74,6 +74,12 @@ def latest_month(transactions: DataFrame) -> DataFrame:
     return transactions.agg(F.trunc(F.max("transaction_date"), "month"))
 
 
+def months_before_latest(transactions: DataFrame) -> Column:
+    """The number of calendar months from a row's ``transaction_date`` to the latest of ``transactions``."""
+    latest = transactions.agg(month_number(F.max("transaction_date")))
+    return latest.scalar() - month_number(F.col("transaction_date"))
+
+
 def sip_streaks(transactions: DataFrame) -> DataFrame:
     """Unbroken runs of months with a recurring purchase, per investor and fund, and which are still running."""
     months = (

@@ -3,6 +3,8 @@
 The fund operators share one window, so any chain of them shuffles and sorts the prices once.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -63,6 +65,13 @@ def index_returns(benchmarks: DataFrame, index_name: str) -> DataFrame:
     return benchmark_returns(benchmarks.where(F.col("index_name") == index_name))
 
 
+def index_columns(benchmarks: DataFrame, indices: Mapping[str, str]) -> DataFrame:
+    """One row per date, with a column of returns for each index in ``indices``, which maps columns to indices."""
+    name, gain = F.col("index_name"), F.col("index_return")
+    columns = [F.max(F.when(name == index, gain)).alias(column) for column, index in indices.items()]
+    return benchmark_returns(benchmarks.where(name.isin(*indices.values()))).groupBy("date").agg(*columns)
+
+
 def join_by_day(rows: DataFrame, daily: DataFrame, how: str = "inner") -> DataFrame:
     """Join a narrow table that has at most one row per ``date``, and leave ``rows`` where they are.
 

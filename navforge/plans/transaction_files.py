@@ -10,15 +10,16 @@ from navforge.operators.ordering import number_rows
 from navforge.runtime import in_parallel, materialize
 from navforge.sources.deliveries import numeric_fields
 from navforge.sources.transaction_files import BAD_HEADER, BAD_RECORD, file_lines, is_good_record, quarantined
-from navforge.sources.warehouse import TransactionTable
+from navforge.sources.warehouse import Warehouse
 
 
-def append_files(files: DataFrame, funds: DataFrame, table: TransactionTable) -> DataFrame:
-    """Load the files that the table's ledger does not list yet, and return the rows that were appended.
+def append_files(files: DataFrame, funds: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load the files that the fact table's ledger does not list yet, and return the rows that were appended.
 
     Their ids continue those of the table, in order of landing, file and record. Stored rows are never
     rewritten. Malformed records and files go to the table's quarantine.
     """
+    table = warehouse.transactions
     batch = max(table.last_batch(), 0) + 1
     lines = materialize(file_lines(files.join(table.ledger.read(), "file_id", "left_anti")))
     if not lines.isEmpty():
@@ -27,6 +28,7 @@ def append_files(files: DataFrame, funds: DataFrame, table: TransactionTable) ->
             "quarantine": lambda: table.quarantine.write_batch(batch, quarantined(lines)),
         }
         written = in_parallel(files.sparkSession, steps)
+        warehouse.add_dates(written["rows"].select("transaction_date"))
         table.ledger.write_batch(batch, _ledger(lines, written["rows"]))
     return table.read(batch, batch).select("transaction_id", "file_id", "record_no", *TRANSACTIONS.columns)
 

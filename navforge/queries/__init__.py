@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navforge.queries import cleaning, investors, performance, reports, returns, streams, warehouse
+from navforge.queries import cleaning, investors, models, performance, reports, returns, streams, warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -19,7 +19,7 @@ def catalog() -> dict[str, Query]:
     """All queries by name."""
     return {
         name: function
-        for module in (cleaning, warehouse, reports, returns, performance, investors, streams)
+        for module in (cleaning, warehouse, reports, returns, performance, investors, models, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

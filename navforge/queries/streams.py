@@ -32,9 +32,9 @@ def stream_clean_nav(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of what was loaded from each file, kept from the stream of landed files."""
-    table = Warehouse(spark, scratch_folder(spark, "warehouse")).transactions
-    follow_files(stream_files(spark, data_dir), Market(spark, data_dir).fund_codes, table).awaitTermination()
-    return table.ledger.read()
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    follow_files(stream_files(spark, data_dir), Market(spark, data_dir).fund_codes, warehouse).awaitTermination()
+    return warehouse.transactions.ledger.read()
 
 
 def stream_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
