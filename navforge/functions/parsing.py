@@ -1,7 +1,7 @@
 """Strict reading of numbers and dates. Unreadable text becomes null and never raises.
 
 Spark's casts alone are too lenient for delivered data: they read ``1d`` and ``NaN`` as numbers and
-``2024-1-5 noon`` as a date. So every cast here stands behind a pattern.
+``2024-1-5 noon`` as a date. So every cast here stands behind a check of the text's shape.
 """
 
 import re
@@ -67,9 +67,21 @@ def _whole(number: Column, sql_type: str) -> Column:
 
 
 def _parse_layout(text: Column, layout: str) -> Column:
-    shape = re.escape(layout).replace("dd", r"\d\d").replace("MM", r"\d\d").replace("yyyy", r"(?!0000)\d{4}")
-    iso = text
-    if layout != ISO_DATE:
-        fields = [F.substring(text, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd")]
-        iso = F.concat_ws("-", *fields)
-    return F.when(text.rlike(rf"\A{shape}\z"), iso.try_cast("date"))
+    if layout == ISO_DATE:
+        return _parse_iso(text)
+    shape = re.sub("[yMd]", r"\\d", re.escape(layout))
+    fields = [F.substring(text, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd")]
+    return F.when(text.rlike(rf"\A{shape}\z") & (fields[0] != "0000"), F.concat_ws("-", *fields).try_cast("date"))
+
+
+def _parse_iso(text: Column) -> Column:
+    """This runs on every row of the largest tables, where a regular expression would cost more than the scan.
+
+    Of ten bytes with hyphens in place that end in a digit, the cast accepts only those with digits elsewhere.
+    """
+
+    def byte(place: int) -> Column:
+        return F.substring(text.cast("binary"), place, 1)
+
+    has_shape = (F.octet_length(text) == 10) & (byte(5) == b"-") & (byte(8) == b"-") & byte(10).between(b"0", b"9")
+    return F.when(has_shape & (text >= "0001"), text.try_cast("date"))

@@ -7,9 +7,8 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from navforge.datasets import DATE, NAV_HISTORY, SCHEME_PERFORMANCE, SIP_INFLOWS, TRANSACTIONS, Dataset
+from navforge.datasets import NAV_HISTORY, SCHEME_PERFORMANCE, SIP_INFLOWS, TRANSACTIONS, Dataset
 from navforge.functions.classes import KYC_STATUSES, negative_flag, normalize_kyc, normalize_transaction_type
-from navforge.functions.parsing import evaluate_once
 from navforge.operators.joins import lookup
 
 # The rules that drop a row, and the findings about rows that are kept.
@@ -23,7 +22,7 @@ EXPENSE_RANGE = (0.0, 5.0)
 
 def parse(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Trim and type the dataset's columns. No row is dropped and no default filled in."""
-    return raw.withColumns(_parsed_columns(dataset))
+    return raw.withColumns(dataset.readers)
 
 
 def dedup_first(df: DataFrame, key: Sequence[str], order: str = "arrival_no") -> DataFrame:
@@ -100,14 +99,6 @@ def expense_out_of_range() -> Column:
     return ~F.col("expense_ratio_pct").between(*EXPENSE_RANGE)
 
 
-@cache
-def _parsed_columns(dataset: Dataset) -> dict[str, Column]:
-    return {
-        name: evaluate_once(reader) if dataset.columns[name] is DATE else reader
-        for name, reader in dataset.readers.items()
-    }
-
-
 @cache
 def _row_rules(dataset: Dataset) -> dict[str, Column]:
     """The conditions that drop a parsed row, in the order in which they count."""

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from navforge.session import build_session
+from tests.builders import write_market, write_odd_market
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +38,28 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def large_dir(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_market(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_market(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        spark.conf.set(key, value)

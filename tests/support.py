@@ -12,6 +12,14 @@ from navforge.queries.sql import equivalent_sql
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+class Stop(Exception):
+    """Stands for a job that is killed at some point."""
+
+
+def stop(*_: object) -> None:
+    raise Stop
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return ordered(map(tuple, (df.select(*columns) if columns else df).collect()))
@@ -51,11 +59,16 @@ def sql_result(name: str, folder: str) -> duckdb.DuckDBPyConnection:
     return connect(folder).execute(equivalent_sql(name))
 
 
-def assert_matches_sql(df: DataFrame, name: str, folder: str, tolerance: float = 1e-9) -> None:
+def sql_types(result: duckdb.DuckDBPyConnection) -> dict[str, str]:
+    """The columns of an SQL result, with Spark's names for their types."""
+    return {column: _SPARK_TYPES.get(str(kind), str(kind).lower()) for column, kind, *_ in result.description}
+
+
+def assert_matches_sql(df: DataFrame, name: str, folder: str) -> None:
     """The same column names, types and rows as the equivalent SQL gives."""
     result = sql_result(name, folder)
-    assert df.dtypes == [(column, _SPARK_TYPES.get(str(kind), str(kind).lower())) for column, kind, *_ in result.description]
-    assert_same(df, result.fetchall(), tolerance)
+    assert df.dtypes == list(sql_types(result).items())
+    assert_same(df, result.fetchall())
 
 
 def _close(left: object, right: object, tolerance: float) -> bool:
