@@ -20,7 +20,7 @@ from navforge.plans.transaction_files import append_files
 from navforge.queries import catalog
 from navforge.session import build_session
 from navforge.sources.csv_files import MissingColumnsError
-from navforge.sources.deliveries import stream_raw
+from navforge.sources.deliveries import CSV, FILE_FORMATS, stream_raw
 from navforge.sources.price_responses import read_responses, stream_responses
 from navforge.sources.transaction_files import read_files, stream_files
 from navforge.sources.warehouse import Warehouse
@@ -65,13 +65,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean, load, report and analyse, skipping the stages that have finished."""
-    refresh = Refresh(spark, args.raw, args.output, args.missing_tokens, _assumptions(args))
+    options = args.missing_tokens, args.format, _assumptions(args), args.exports_only
+    refresh = Refresh(spark, args.raw, args.output, *options)
     return refresh.run(args.stage or tuple(STAGES), args.again)
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the ten raw datasets and report what each rule did."""
-    return clean_datasets(spark, args.raw, args.cleaned, args.missing_tokens)
+    return clean_datasets(spark, args.raw, args.cleaned, args.missing_tokens, args.format)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -86,7 +87,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export returns, metrics, the scorecard and the findings."""
-    return analyse_cleaned(spark, args.cleaned, args.output, _assumptions(args))
+    return analyse_cleaned(spark, args.cleaned, args.output, _assumptions(args), args.exports_only)
 
 
 def _ingest_prices(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -180,7 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (refresh, clean):
         meaning = "the CSV fields that mean a missing value (default: NA, N/A, null and the like)"
         sub.add_argument("--missing-tokens", nargs="*", default=MISSING_TOKENS, metavar="TEXT", help=meaning)
+        sub.add_argument("--format", choices=FILE_FORMATS, default=CSV, help="of the cleaned datasets (default: csv)")
     for sub in (refresh, analyse):
+        sub.add_argument("--exports-only", action="store_true", help="leave out the chart tables and the findings")
         sub.add_argument("--risk-free-rate", type=float, default=STANDARD.risk_free_rate, help="default: %(default)s")
         sub.add_argument("--trading-days", type=int, default=STANDARD.trading_days, help="default: %(default)s")
         sub.add_argument("--market-index", default=STANDARD.market_index, help="default: %(default)s")

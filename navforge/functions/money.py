@@ -26,16 +26,22 @@ def exact_mean(column: str, digits: int | None = None) -> Column:
     return _as_double(f"try_divide({_decimal_sum(column)}, count(`{column}`))", f"avg(`{column}`)", digits)
 
 
+def exact_difference(minuend: str, subtrahend: str) -> Column:
+    """One double column minus another, as decimals, so that 0.3 - 0.1 is 0.2."""
+    first, second = (f"try_cast(`{column}` AS decimal(37,18))" for column in (minuend, subtrahend))
+    return _as_double(f"{first} - {second}", f"`{minuend}` - `{subtrahend}`", None)
+
+
 def round_export(value: Column, digits: int) -> Column:
     """Scale in double precision, take the nearest whole number (halves to the even one) and scale back."""
     return F.rint(value * 10.0**digits) / 10.0**digits
 
 
-def plain_decimal(value: Column, digits: int) -> Column:
-    """A rounded double as text without an exponent, so that a file shows 0.0005 and not 5.0E-4."""
-    has_exponent = (F.abs(value) < 1e-3) | (F.abs(value) >= 1e7)
-    fixed = F.when(has_exponent, value.try_cast(f"decimal(38,{digits})").cast("string"))
-    return F.coalesce(fixed, value.cast("string"))
+def plain_decimal(column: str, digits: int) -> Column:
+    """A rounded double column as text without an exponent, so that a file shows 0.0005 and not 5.0E-4."""
+    value = f"`{column}`"
+    fixed = f"if(abs({value}) < 1e-3 OR abs({value}) >= 1e7, try_cast({value} AS decimal(38,{digits})), NULL)"
+    return F.expr(f"coalesce(string({fixed}), string({value}))")
 
 
 def _decimal_sum(column: str, window: str = "") -> str:

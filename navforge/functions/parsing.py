@@ -22,15 +22,16 @@ def finite(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Decimal or exponent text, with any padding, as a finite double."""
-    return finite(_number_text(text).cast("double"))
+    return finite(_number_text(text).try_cast("double"))
 
 
 def parse_integer(text: Column, sql_type: str = "bigint") -> Column:
     """A number without a fraction (``101.0`` counts) that fits ``sql_type``."""
-    number = parse_number(text)
-    long_number = _number_text(text).try_cast("decimal(38,18)")
-    return F.when(F.abs(number) < _EXACT_IN_DOUBLE, _whole(number, sql_type)).otherwise(
-        _whole(long_number, sql_type)
+    digits = _number_text(text)
+    number, long_number = digits.try_cast("double"), digits.try_cast("decimal(38,18)")
+    is_long = F.abs(number) >= _EXACT_IN_DOUBLE
+    return F.when(~is_long & (number == F.rint(number)), number.try_cast(sql_type)).when(
+        is_long & (long_number % 1 == 0), long_number.try_cast(sql_type)
     )
 
 
@@ -59,11 +60,9 @@ def evaluate_once(value: Column) -> Column:
 
 
 def _number_text(text: Column) -> Column:
-    return F.get(F.regexp_extract_all(text, F.lit(_NUMBER), 1), 0)
-
-
-def _whole(number: Column, sql_type: str) -> Column:
-    return F.when(number % 1 == 0, number.try_cast(sql_type))
+    """The text that is safe to cast. Nearly all is just digits and points, on which the cast itself is strict."""
+    is_plain = F.ltrim(text, F.lit("0123456789.-")) == ""
+    return F.when(is_plain, text).otherwise(F.get(F.regexp_extract_all(text, F.lit(_NUMBER), 1), 0))
 
 
 def _parse_layout(text: Column, layout: str) -> Column:

@@ -1,14 +1,15 @@
 """The delivered data of one folder, raw and cleaned, as lazy DataFrames."""
 
 from collections.abc import Collection, Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from navforge import datasets
 from navforge.assumptions import STANDARD, Assumptions
-from navforge.datasets import DATASETS, Dataset
+from navforge.datasets import ANALYTIC_INPUTS, DATASETS, Dataset
 from navforge.functions.text import MISSING_TOKENS
-from navforge.operators.cleaning import clean
+from navforge.operators.cleaning import clean, price_histories
 from navforge.operators.dimensional import conform
 from navforge.operators.performance import Performance
 from navforge.operators.series import daily_returns
@@ -59,6 +60,10 @@ class Market:
         table = {each.name: each for each in TABLES}[name]
         return conform(self.cleaned(table.source), table)
 
+    def analytic_inputs(self) -> dict[Dataset, DataFrame]:
+        """The four cleaned datasets that the analytics job takes."""
+        return {each: self.prices if each is datasets.NAV_HISTORY else self.cleaned(each) for each in ANALYTIC_INPUTS}
+
     def performance(self, assumptions: Assumptions = STANDARD) -> Performance:
         """The performance analysis of all funds."""
         return Performance(self.funds, self.prices, self.benchmarks, assumptions)
@@ -72,9 +77,10 @@ class Market:
         """The known codes, with repeats: enough for a membership test, and read without a shuffle."""
         return self.raw(datasets.FUND_MASTER).select("amfi_code")
 
-    @property
+    @cached_property
     def prices(self) -> DataFrame:
-        return self.cleaned(datasets.NAV_HISTORY)
+        """The cleaned price history, gathered by fund in date order."""
+        return price_histories(self.raw(datasets.NAV_HISTORY), self.fund_codes)
 
     @property
     def returns(self) -> DataFrame:

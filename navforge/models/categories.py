@@ -65,7 +65,8 @@ def predict_categories(
 
 def category_accuracy(predictions: DataFrame) -> Row:
     """The number of ``funds``, the held-out ``accuracy``, and the ``baseline`` of guessing the commonest label."""
-    labels = predictions.groupBy("perf_cat").agg(F.expr("count(*) AS n"), F.expr("count_if(predicted_cat = perf_cat) AS hits"))
+    hits = F.expr("count_if(predicted_cat = perf_cat) AS hits")
+    labels = predictions.groupBy("perf_cat").agg(F.count("*").alias("n"), hits)
     return labels.selectExpr("sum(n) AS funds", "sum(hits) / sum(n) AS accuracy", "max(n) / sum(n) AS baseline").first()
 
 

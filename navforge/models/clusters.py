@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from navforge.functions.parsing import finite
 from navforge.functions.text import relabel
-from navforge.operators.ordering import ranges_for
+from navforge.operators.ordering import ROWS_PER_TASK
 from navforge.runtime import materialize
 
 RISK_FEATURES = ("annualized_return", "annualized_volatility", "beta", "max_drawdown")
@@ -34,7 +34,7 @@ def risk_clusters(metrics: DataFrame, count: int = 5, features: Sequence[str] =
         for name, mean, deviation in zip(features, means, deviations)
     ]
     # The random start of k-means follows the layout of the rows, so the layout must follow from the data alone.
-    points = funds.withColumn("point", F.array(*scaled)).repartition(ranges_for(size), "amfi_code")
+    points = funds.withColumn("point", F.array(*scaled)).repartition(size // ROWS_PER_TASK + 1, "amfi_code")
     points = materialize(points.sortWithinPartitions("amfi_code").withColumn("features", array_to_vector("point")))
     model = KMeans(k=count, seed=_SEED, initSteps=5, maxIter=200, tol=1e-6, predictionCol="cluster").fit(points)
 

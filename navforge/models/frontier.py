@@ -3,9 +3,13 @@
 The covariance matrix of all funds is never formed. An efficient portfolio holds few funds, so the frontier is
 solved on a small working set. A pass over all funds then finds those that would improve one of its portfolios,
 and these join the set (column generation). When a pass finds none, the frontier is optimal for the whole market.
+
+Only the working set is brought to one machine. Its size does not depend on the number of funds: a portfolio
+holds at most one fund more than there are weeks, and funds that no portfolio holds leave a set that grows large.
 """
 
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ from navforge.runtime import materialize, small_table
 WEEKS_PER_YEAR = 52
 
 _ENTRANTS_PER_PASS = 16
+_MAX_IDLE_FUNDS = 1000
 _TOLERANCE = 1e-12
 _MIN_WEIGHT = 1e-9
 _SCHEMA = "portfolio int, expected_return double, volatility double, amfi_code bigint, weight double"
@@ -33,13 +38,14 @@ def efficient_frontier(prices: DataFrame, portfolios: int = 20, min_weeks: int =
     """
     funds = materialize(fund_risk_vectors(prices, min_weeks))
     working = funds.orderBy(F.desc("mean"), "amfi_code").take(1)
-    holdings = []
-    while working and not holdings:
+    while working:
         frontier = _Frontier(working, portfolios)
         entrants = frontier.improving_funds(funds)
-        working += entrants
-        holdings = [] if entrants else frontier.holdings()
-    return small_table(prices.sparkSession, holdings, _SCHEMA)
+        if not entrants:
+            return small_table(prices.sparkSession, frontier.holdings(), _SCHEMA)
+        held = list(compress(working, frontier.weights.any(axis=0)))
+        working = (held if len(working) - len(held) > _MAX_IDLE_FUNDS else working) + entrants
+    return small_table(prices.sparkSession, [], _SCHEMA)
 
 
 def fund_risk_vectors(prices: DataFrame, min_weeks: int) -> DataFrame:
@@ -92,6 +98,7 @@ class _Frontier:
         self.appetites, self.weights = map(np.array, zip(*found))
 
     def holdings(self) -> list[tuple]:
+        """The result rows: each portfolio's number, return and volatility, with a fund's code and weight."""
         return [
             (number, float(weights @ self.means), self._volatility(weights), self.codes[fund], float(weights[fund]))
             for number, weights in enumerate(self.weights, 1)
@@ -114,7 +121,8 @@ class _Frontier:
         priced = funds.where(~F.col("amfi_code").isin(self.codes)).select(
             "amfi_code", F.posexplode(gradient).alias("portfolio", "slope")
         )
-        steepest = top_per_group(priced.where(F.col("slope") < -_TOLERANCE), "portfolio", ["slope", "amfi_code"], _ENTRANTS_PER_PASS)
+        helpful = priced.where(F.col("slope") < -_TOLERANCE)
+        steepest = top_per_group(helpful, "portfolio", ["slope", "amfi_code"], _ENTRANTS_PER_PASS)
         codes = {code for (code,) in steepest.select("amfi_code").collect()}
         return sorted(funds.where(F.col("amfi_code").isin(codes)).collect()) if codes else []
 

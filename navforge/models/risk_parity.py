@@ -37,16 +37,7 @@ def risk_parity_allocation(
     members = F.count("*").over(Window.partitionBy("fund_house")).alias("members")
     chosen = materialize(best.select("fund_house", "amfi_code", "place", members))
 
-    places = range(1, size + 1)
-    covariances = [F.covar_samp(f"r{first}", f"r{second}") for first, second in combinations_with_replacement(places, 2)]
-    houses = (
-        daily_returns(prices.join(chosen, "amfi_code"))
-        .groupBy("fund_house", "members", "date")
-        .agg(F.count("daily_return").alias("priced"), *(F.expr(f"max(if(place = {n}, daily_return, NULL)) AS r{n}") for n in places))
-        .where("priced = members")
-        .groupBy("fund_house", "members")
-        .agg(F.count("*").alias("common_days"), F.array(*covariances).alias("covariances"))
-    )
+    houses = _covariances(daily_returns(prices.join(chosen, "amfi_code")), size)
     solution = F.arrow_udf(_solve_houses, "array<double>")("covariances", "members")
     enough = F.col("common_days") >= assumptions.min_returns
     solved = houses.select("fund_house", "common_days", F.when(enough, solution).alias("solution"))
@@ -59,6 +50,20 @@ def risk_parity_allocation(
     )
 
 
+def _covariances(returns: DataFrame, size: int) -> DataFrame:
+    """Per house: its ``common_days`` and the upper triangle of its chosen funds' ``covariances`` on these days."""
+    names = {place: f"return_{place}" for place in range(1, size + 1)}
+    side_by_side = [F.expr(f"max(if(place = {place}, daily_return, NULL)) AS {name}") for place, name in names.items()]
+    triangle = [F.covar_samp(*pair) for pair in combinations_with_replacement(names.values(), 2)]
+    return (
+        returns.groupBy("fund_house", "members", "date")
+        .agg(F.count("daily_return").alias("priced"), *side_by_side)
+        .where("priced = members")
+        .groupBy("fund_house", "members")
+        .agg(F.count("*").alias("common_days"), F.array(*triangle).alias("covariances"))
+    )
+
+
 def _solve_houses(covariances: pa.Array, members: pa.Array) -> pa.Array:
     """Per house: the portfolio's daily volatility, followed by the weights."""
     matrices = symmetric_matrices(covariances)

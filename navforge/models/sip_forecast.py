@@ -96,6 +96,7 @@ def _best_settings(funds: DataFrame) -> dict[str, float]:
     for name, values in SETTINGS.items():
         trials = trials.withColumn(name, F.explode(F.lit(list(values))))
     # Whole rupees add up exactly, so the choice does not depend on the order of the rows.
-    tried = _forecasts(trials, BACKTEST_ORIGINS).groupBy(*SETTINGS).agg(F.expr("sum(rint(abs(forecast_inr - actual_inr)))"))
+    total_error = F.expr("sum(rint(abs(forecast_inr - actual_inr)))")
+    tried = _forecasts(trials, BACKTEST_ORIGINS).groupBy(*SETTINGS).agg(total_error)
     errors = {tuple(settings): error for *settings, error in tried.collect()}
     return dict(zip(SETTINGS, min(product(*SETTINGS.values()), key=lambda settings: errors.get(settings, 0.0))))

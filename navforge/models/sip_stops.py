@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navforge.operators.investors import POSITION, instalments, months_before_latest
+from navforge.operators.joins import lookup
 from navforge.runtime import materialize
 
 # A plan has stopped if this many months pass without an instalment.
@@ -20,21 +21,23 @@ _HABITS = {
     "age_band": "CASE WHEN age = 0 THEN 0 WHEN age < 12 THEN 1 ELSE 2 END",
     "missed_of_six": "least(age + 1, 6) - bit_count(shiftright(paid, origin) & 63)",
 }
-_FEATURES = [*_PROFILE, "amount_band", *_HABITS]
+_FEATURES = [*_PROFILE, "amount_band", "channel", *_HABITS]
 
 # A feature's value gets a coefficient if this share of the plans has it, which also bounds their number.
 _MIN_SHARE = 0.002
 _PENALTY = 5.0
 
 
-def predict_stops(transactions: DataFrame) -> DataFrame:
+def predict_stops(transactions: DataFrame, funds: DataFrame) -> DataFrame:
     """For each plan with an instalment in the cutoff month, its ``stop_probability`` and whether it ``stopped``.
 
     A plan is an investor's recurring purchases in one fund. The cutoff lies ``HORIZON`` months before the latest
-    month. A logistic regression learns from the plan's first instalment and its recent regularity, at earlier
-    origins whose outcome was known by the cutoff. Later transactions are used only for ``stopped``.
+    month. A logistic regression learns from the plan's first instalment, its recent regularity and whether the
+    fund is sold directly, at earlier origins whose outcome was known by the cutoff. Later transactions are used
+    only for ``stopped``.
     """
-    plans = materialize(_plans(transactions))
+    channels = funds.selectExpr("amfi_code", "plan AS channel")
+    plans = materialize(lookup(_plans(transactions), channels, "amfi_code", "left"))
     next_months = f"shiftright(paid, origin - {HORIZON}) & {2**HORIZON - 1}"
     # All features are categories, so the training set folds to one weighted row per combination.
     training = materialize(
@@ -42,17 +45,8 @@ def predict_stops(transactions: DataFrame) -> DataFrame:
         .groupBy(*_FEATURES, F.expr(f"double({next_months} = 0) AS label"))
         .agg(F.count("*").cast("double").alias("plans"))
     )
-    running = _running_at(plans, (0,))
-    outcomes = dict(training.groupBy("label").agg(F.sum("plans")).collect())
-    if len(outcomes) < 2:
-        base_rate = (outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2)
-        return running.select(*POSITION, "stopped", F.lit(base_rate).alias("stop_probability"))
-    total = sum(outcomes.values())
-    indicators = _indicators(training, _MIN_SHARE * total)
-    learner = LogisticRegression(weightCol="plans", regParam=_PENALTY / total, standardization=False)
-    model = learner.fit(training.withColumn("features", array_to_vector(F.array(*indicators))))
-    log_odds = sum((weight * is_set for weight, is_set in zip(map(float, model.coefficients), indicators)), model.intercept)
-    return running.select(*POSITION, "stopped", (1 / (1 + F.exp(-log_odds))).alias("stop_probability"))
+    probability = _fit_probability(training).alias("stop_probability")
+    return _running_at(plans, (0,)).select(*POSITION, "stopped", probability)
 
 
 def stop_quality(predictions: DataFrame) -> dict[str, float | None]:
@@ -65,22 +59,46 @@ def stop_quality(predictions: DataFrame) -> dict[str, float | None]:
 
 
 def _plans(transactions: DataFrame) -> DataFrame:
-    """One row per plan. Bit n of ``paid`` says whether it had an instalment n months before the cutoff."""
-    amount_band = F.floor(F.log10("amount_inr")).alias("amount_band")
+    """One row per plan. Bit n of ``paid`` says whether it had an instalment n months before the cutoff.
+
+    Instalments are first folded per plan and profile, which takes no sort. The plan's earliest profile counts.
+    """
+    profile = [*_PROFILE, "amount_band"]
     return (
         instalments(transactions)
         .withColumn("ago", months_before_latest(transactions) - HORIZON)
-        .groupBy(*POSITION)
+        .withColumn("amount_band", F.floor(F.log10("amount_inr")))
+        .groupBy(*POSITION, *profile)
         .agg(
             F.expr("bit_or(if(ago BETWEEN 0 AND 62, shiftleft(1L, ago), 0L)) AS paid"),
             F.max("ago").alias("started"),
-            F.min_by(F.struct(*_PROFILE, amount_band), F.struct("transaction_date", "arrival_no")).alias("first"),
+            F.min("transaction_date").alias("first_date"),
             F.expr("min(ago) >= 0 AS stopped"),
         )
+        .groupBy(*POSITION)
+        .agg(
+            F.bit_or("paid").alias("paid"),
+            F.max("started").alias("started"),
+            F.min(F.struct("first_date", *profile)).alias("first"),
+            F.bool_and("stopped").alias("stopped"),
+        )
         .select(*POSITION, "paid", "started", "first.*", "stopped")
     )
 
 
+def _fit_probability(training: DataFrame) -> Column:
+    """The fitted chance of a stop, as an expression on the features; a smoothed base rate if there is one outcome."""
+    outcomes = dict(training.groupBy("label").agg(F.sum("plans")).collect())
+    total = sum(outcomes.values())
+    if len(outcomes) < 2:
+        return F.lit((outcomes.get(1.0, 0) + 1) / (total + 2))
+    indicators = _indicators(training, _MIN_SHARE * total)
+    learner = LogisticRegression(weightCol="plans", regParam=_PENALTY / total, standardization=False)
+    model = learner.fit(training.withColumn("features", array_to_vector(F.array(*indicators))))
+    terms = [float(weight) * is_set for weight, is_set in zip(model.coefficients, indicators)]
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
+
+
 def _indicators(training: DataFrame, min_plans: float) -> list[Column]:
     """A column of 0 and 1 for each value of a feature that at least ``min_plans`` training plans have."""
     levels = (

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Callable, Sequence
 from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from navforge.datasets import NAV_HISTORY, SCHEME_PERFORMANCE, SIP_INFLOWS, TRANSACTIONS, Dataset
@@ -19,6 +19,11 @@ AUDIT_COUNTS = ("rows_in", "rows_out", *DROP_RULES, *FINDINGS)
 # The plausible range of a yearly expense ratio, in percent. Values outside it are counted but kept.
 EXPENSE_RANGE = (0.0, 5.0)
 
+# A fund with more raw price rows than this has its copies folded before its rows are brought together.
+MAX_ROWS_PER_FUND = 1_000_000
+
+_USABLE_NAV = "if(nav > 0, nav, NULL) AS nav"
+
 
 def parse(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Trim and type the dataset's columns. No row is dropped and no default filled in."""
@@ -83,15 +88,31 @@ def clean_with_audit(
     return _finish(audited.where("verdict = 'kept'"), dataset, raw.columns), counts
 
 
+def price_histories(raw: DataFrame, master: DataFrame) -> DataFrame:
+    """The same prices as ``clean`` gives, laid out by fund and date, so that windows on them need no shuffle."""
+    return first_prices(raw, master).where("nav IS NOT NULL")
+
+
 def first_prices(raw: DataFrame, master: DataFrame) -> DataFrame:
-    """The first row to arrive per known fund and valid date. Its ``nav`` is null if it is unusable."""
-    return dedup_first(dated_prices(raw, master), NAV_HISTORY.key).drop("copies")
+    """The first row to arrive per known fund and valid date. Its ``nav`` is null if it is unusable.
+
+    One shuffle by fund and one sort serve both this choice and all per-fund work that follows.
+    """
+    rows = _fold_crowded_funds(parse(raw, NAV_HISTORY).where("amfi_code IS NOT NULL"))
+    previous_date = F.lag("date").over(Window.partitionBy("amfi_code").orderBy("date", "arrival_no"))
+    # Rows without a valid date sort first, where they all follow a null, so they are dropped with the copies.
+    return (
+        rows.withColumn("is_copy", F.col("date").eqNullSafe(previous_date))
+        .where("NOT is_copy")
+        .join(master.select("amfi_code"), "amfi_code", "left_semi")
+        .selectExpr("amfi_code", "date", _USABLE_NAV)
+    )
 
 
 def dated_prices(raw: DataFrame, master: DataFrame) -> DataFrame:
     """All price rows of known funds that have a valid date, with an unusable ``nav`` as null. Streams too."""
     rows = keep_known_funds(parse(raw, NAV_HISTORY).where("date IS NOT NULL"), master)
-    return rows.selectExpr("amfi_code", "date", "if(nav > 0, nav, NULL) AS nav", "arrival_no")
+    return rows.selectExpr("amfi_code", "date", _USABLE_NAV, "arrival_no")
 
 
 def expense_out_of_range() -> Column:
@@ -99,6 +120,18 @@ def expense_out_of_range() -> Column:
     return ~F.col("expense_ratio_pct").between(*EXPENSE_RANGE)
 
 
+def _fold_crowded_funds(prices: DataFrame) -> DataFrame:
+    """Reduce each fund with more than ``MAX_ROWS_PER_FUND`` rows to one row per date; leave the others as they are.
+
+    There is at most one such fund per million rows, so their codes are broadcast. Usually there is none, and
+    Spark then drops the folding branch at run time, having read only the column of codes for it.
+    """
+    sizes = prices.groupBy("amfi_code").count()
+    crowded = F.broadcast(sizes.where(f"count > {MAX_ROWS_PER_FUND}").select("amfi_code"))
+    folded = dedup_first(prices.join(crowded, "amfi_code", "left_semi"), NAV_HISTORY.key).drop("copies")
+    return prices.join(crowded, "amfi_code", "left_anti").unionByName(folded)
+
+
 @cache
 def _row_rules(dataset: Dataset) -> dict[str, Column]:
     """The conditions that drop a parsed row, in the order in which they count."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from navforge.datasets import MONTH
 from navforge.functions.dates import date_parts, month_start
 from navforge.operators.joins import union_all
-from navforge.operators.ordering import number_rows
+from navforge.operators.ordering import number_by_key
 from navforge.star_schema import Table
 
 
@@ -23,7 +23,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
 def with_generated_id(rows: DataFrame, table: Table) -> DataFrame:
     """Add the table's generated key, if it has one: 1, 2, 3 and so on in order of arrival."""
-    return number_rows(rows, ["arrival_no"], table.id_column) if table.id_column else rows
+    return number_by_key(rows, "arrival_no", table.id_column) if table.id_column else rows
 
 
 def date_dimension(tables: Mapping[Table, DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from navforge.functions.money import round_export
 from navforge.operators.ordering import top_per_group
-from navforge.operators.tiles import compare_in_tiles, shared_matrix, sides
+from navforge.operators.tiles import compare_in_tiles, shared_entries, sides
 from navforge.runtime import materialize, shuffle_partitions
 
 FUNDS_PER_BLOCK = 4096
@@ -41,7 +41,8 @@ def best_diversifiers(
         .agg(F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return")).alias("series"))
         .selectExpr("amfi_code", "series.day AS days", "series.daily_return AS returns")
     )
-    series = materialize(series.where((F.size("days") >= min_days) & (F.array_min("returns") < F.array_max("returns"))))
+    varies = F.array_min("returns") < F.array_max("returns")
+    series = materialize(series.where((F.size("days") >= min_days) & varies))
     fund_count = series.count()
     to_fill_cluster = min(math.isqrt(2 * shuffle_partitions(series.sparkSession)), fund_count // _MIN_FUNDS_PER_BLOCK)
     blocks = max(math.ceil(fund_count / block_size), to_fill_cluster, 1)
@@ -57,15 +58,9 @@ def best_diversifiers(
 
 
 def _candidates_of_tile(count: int, min_days: int, tile: pa.Table) -> pa.Table:
+    """The best partners within a tile. It is worked through in strips, which keeps the matrices of pairs small."""
     funds, left_end, right_start = sides(tile)
-    codes = funds["amfi_code"].to_numpy()
-    returns = shared_matrix(funds["days"], funds["returns"], absent=np.nan)
-    # Centring on the median keeps the sums small, and makes a fund's usual flat return exactly zero.
-    returns -= np.array([[np.median(series.values)] for series in funds["returns"]])
-    present = (~np.isnan(returns)).astype(float)
-    values = np.nan_to_num(returns, copy=False)
-    terms = np.stack([present, values, values * values])
-
+    codes, terms = funds["amfi_code"].to_numpy(), _terms(funds)
     found = [_CANDIDATE.empty_table()]
     for start in range(0, left_end, _FUNDS_PER_STRIP):
         left = slice(start, min(start + _FUNDS_PER_STRIP, left_end))
@@ -78,6 +73,17 @@ def _candidates_of_tile(count: int, min_days: int, tile: pa.Table) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def _terms(funds: pa.Table) -> np.ndarray:
+    """Three matrices of funds by day, all 0 on a day without a return: 1, the centred return, and its square."""
+    rows, days, returns = shared_entries(funds["days"], funds["returns"])
+    # Centring on the median keeps the sums small, and makes a fund's usual flat return exactly zero.
+    medians = np.array([np.median(series.values) for series in funds["returns"]])
+    centred = returns - medians[rows]
+    terms = np.zeros((3, len(funds), days.max(initial=-1) + 1))
+    terms[:, rows, days] = np.ones(len(rows)), centred, centred * centred
+    return terms
+
+
 def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Common days and correlation of all pairs; infinite for a pair that is not comparable."""
     (has_x, x, xx), (has_y, y, yy) = left, right

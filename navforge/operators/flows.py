@@ -6,16 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navforge.functions.classes import LUMPSUM, REDEMPTION, SIP, signed_amount
-from navforge.functions.money import exact_sum
+from navforge.functions.money import exact_difference, exact_sum
 from navforge.operators.joins import lookup
 from navforge.runtime import shuffle_partitions
 
 CUBE_DIMENSIONS = ("year", "state", "city_tier", "age_group", "transaction_type")
-DAILY_AMOUNTS = ("inflow_inr", "outflow_inr", "net_flow_inr")
+DAILY_AMOUNTS = ("inflow_inr", "outflow_inr")
 
 
 def monthly_flows(transactions: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each fund's purchases, redemptions, net flow and investors per month, beside its return in that month."""
+    """Each fund's purchases, redemptions, net flow and investors per month, beside its return in that month.
+
+    Amounts and investors are aggregated apart. Together, the distinct count would carry all partial sums
+    through a shuffle of one row per investor and month.
+    """
     month = ["amfi_code", "month_date"]
     amounts = {
         "sip_inr": _amount_of(SIP),
@@ -23,18 +27,20 @@ def monthly_flows(transactions: DataFrame, prices: DataFrame) -> DataFrame:
         "redemption_inr": _amount_of(REDEMPTION),
         "net_flow_inr": signed_amount(),
     }
+    dated = transactions.withColumn("month_date", F.trunc("transaction_date", "month"))
     flows = (
-        transactions.withColumns(amounts | {"month_date": F.trunc("transaction_date", "month")})
+        dated.groupBy(*month, "transaction_type")
+        .agg(exact_sum("amount_inr").alias("amount_inr"))
+        .withColumns(amounts)
         .groupBy(*month)
-        .agg(*(exact_sum(name).alias(name) for name in amounts), F.count_distinct("investor_id").alias("investors"))
+        .agg(*(exact_sum(name).alias(name) for name in amounts))
     )
-    so_far = "PARTITION BY amfi_code ORDER BY month_date ROWS UNBOUNDED PRECEDING"
-    return flows.join(monthly_returns(prices), month, "left").select(
-        *month,
-        *amounts,
-        exact_sum("net_flow_inr", over=so_far).alias("cumulative_net_inr"),
-        F.col("investors").alias("investor_count"),
-        "month_return",
+    investors = dated.groupBy(*month).agg(F.count_distinct("investor_id").alias("investor_count"))
+    so_far = exact_sum("net_flow_inr", over="PARTITION BY amfi_code ORDER BY month_date ROWS UNBOUNDED PRECEDING")
+    return (
+        flows.join(investors, month)
+        .join(monthly_returns(prices), month, "left")
+        .select(*month, *amounts, so_far.alias("cumulative_net_inr"), "investor_count", "month_return")
     )
 
 
@@ -51,7 +57,7 @@ def monthly_returns(prices: DataFrame) -> DataFrame:
 
 def flow_entries(transactions: DataFrame) -> DataFrame:
     """Each transaction as an entry for ``daily_totals``. Works on streams too."""
-    amounts = _amount_of(SIP, LUMPSUM), _amount_of(REDEMPTION), signed_amount()
+    amounts = _amount_of(SIP, LUMPSUM), _amount_of(REDEMPTION)
     return transactions.select(
         "amfi_code",
         "transaction_date",
@@ -68,6 +74,11 @@ def daily_totals(entries: DataFrame) -> DataFrame:
     )
 
 
+def with_net_flow(totals: DataFrame) -> DataFrame:
+    """Add ``net_flow_inr``, the inflow less the outflow, to ``daily_totals``."""
+    return totals.withColumn("net_flow_inr", exact_difference(*DAILY_AMOUNTS))
+
+
 def transaction_cube(transactions: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
     """Transactions, exact distinct investors and amounts for every subset of ``dimensions``.
 
@@ -77,7 +88,7 @@ def transaction_cube(transactions: DataFrame, dimensions: Sequence[str] = CUBE_D
     Here an investor's transactions are summed per cell first, and the cells are copied and merged inside the
     task that holds the investor. Only one partial total per task and output row is shuffled after that.
     """
-    counts = [F.sum("transaction_count").alias("transaction_count"), F.sum("total_amount_inr").alias("total_amount_inr")]
+    count, amount = (F.sum(name).alias(name) for name in ("transaction_count", "total_amount_inr"))
     cells = (
         transactions.withColumn("year", F.year("transaction_date"))
         .groupBy("investor_id", *dimensions)
@@ -92,9 +103,9 @@ def transaction_cube(transactions: DataFrame, dimensions: Sequence[str] = CUBE_D
         .withColumn("rolled_up", F.expr(f"explode(sequence(0, {2 ** len(dimensions) - 1}))"))
         .withColumns(kept)
         .groupBy("investor_id", "rolled_up", *dimensions)
-        .agg(*counts)
+        .agg(count, amount)
         .groupBy("rolled_up", *dimensions)
-        .agg(counts[0], F.count("investor_id").alias("investor_count"), counts[1])
+        .agg(count, F.count("investor_id").alias("investor_count"), amount)
     )
 
 

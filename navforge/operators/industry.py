@@ -1,4 +1,4 @@
-"""The whole industry's figures, which are reported at different intervals, lined up by month."""
+"""The whole industry's figures, and each fund house's part in them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from navforge.functions.dates import month_start
 from navforge.functions.money import exact_sum
 from navforge.operators.joins import union_all
 from navforge.operators.scoring import best
+from navforge.operators.series import change, join_by_day
 from navforge.runtime import materialize
 
 
@@ -51,6 +52,18 @@ def monthly_overview(sip: DataFrame, categories: DataFrame, folios: DataFrame, a
     )
 
 
+def market_shares(aum: DataFrame) -> DataFrame:
+    """Each house's share of all assets reported for a date, and its growth since its previous report.
+
+    Reports without positive assets are left out.
+    """
+    reports = aum.where("aum_crore > 0").select("date", "fund_house", "aum_crore")
+    totals = reports.groupBy("date").agg(exact_sum("aum_crore").alias("total"))
+    share = F.try_divide("aum_crore", "total").alias("market_share")
+    growth = change("aum_crore", "fund_house").alias("growth")
+    return join_by_day(reports, totals).select(*reports.columns, share, growth)
+
+
 def _held_until_next(reports: DataFrame, last_month: DataFrame) -> DataFrame:
     """Repeat each report with a value for every month at whose end it is its reporter's latest."""
     next_month = F.lead("month_date").over(Window.partitionBy("figure", "reporter").orderBy("date"))

@@ -1,38 +1,51 @@
 """Exact positions, ranks and quantiles over groups too large for one task.
 
-A window sorts each of its groups in a single task. These operators cut the order into ranges of about equal
-size, work on each range separately, and add the sizes of the ranges before it. They read their input more
-than once, so it must be deterministic, and should be cheap or materialized. ``by`` names a small number of
-non-null groups, such as metrics or years; for many small groups a plain window is the right tool.
+A window sorts each of its groups in a single task. These operators cut the order into ranges, work on each
+range separately, and add the sizes of the ranges before it. They read their input more than once, so it must
+be deterministic. ``by`` names a small number of non-null groups, such as metrics or years; for many small
+groups a plain window is the right tool.
 """
 
 import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from navforge.operators.joins import lookup
-from navforge.runtime import shuffle_partitions
+from navforge.runtime import materialize, row_in_task, small_table
 
-ROWS_PER_RANGE = 500_000
+# A group of up to this many rows is sorted by a single task.
+ROWS_PER_TASK = 500_000
 
 _SKETCH_ERROR = 0.001
 
 
-def ranges_for(row_count: int) -> int:
-    """The number of ranges that keeps each to about ``ROWS_PER_RANGE`` rows."""
-    return max(1, math.ceil(row_count / ROWS_PER_RANGE))
+def number_rows(df: DataFrame, order: Sequence[str], into: str, start: int = 1) -> DataFrame:
+    """Put consecutive numbers in front of the rows, by ascending ``order``, which should identify a row.
 
+    The rows are sorted across the cluster and kept in that layout, so a task that runs again finds the same
+    rows in its range.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": row_in_task()}
+    ranged = materialize(df.orderBy(*order).withColumns(places))
+    offsets = _range_offsets(ranged, F.lit(1), by=())
+    number = F.col("_offset") + F.col("_place") + start
+    return ranged.join(offsets, "_range").select(number.alias(into), *df.columns)
 
-def number_rows(
-    df: DataFrame, order: Sequence[str], into: str, start: int = 1, ranges: int | None = None
-) -> DataFrame:
-    """Put consecutive numbers in front of the rows, by ascending ``order``, which should identify a row."""
-    counted = _running_count(df, order, (), F.lit(1), ranges or shuffle_partitions(df.sparkSession))
-    return counted.select((F.col("before") + start).alias(into), *df.columns)
+
+def number_by_key(df: DataFrame, key: str, into: str) -> DataFrame:
+    """Like ``number_rows`` for a unique integer ``key``, with one shuffle of the rows and no stored copy.
+
+    A block of consecutive integers holds at most that many rows, however the keys are spread. So only the
+    sizes of the blocks, counted in a pass over the key, have to be put in order.
+    """
+    rows = df.withColumn("_block", F.expr(f"`{key}` div {ROWS_PER_TASK // 2}"))
+    sizes = rows.groupBy("_block").agg(F.count("*").alias("ties"))
+    blocks = _running_count(sizes, "_block", by=()).select("_block", F.col("before").alias("_before"))
+    placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy("_block").orderBy(key)))
+    return placed.join(blocks, "_block").select((F.col("_before") + F.col("_place")).alias(into), *df.columns)
 
 
 def top_per_group(df: DataFrame, by: str, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -44,35 +57,34 @@ def top_per_group(df: DataFrame, by: str, order: Sequence[Column | str], count:
     return df.withColumn("place", place).where(F.col("place") <= count)
 
 
-def percentile_ranks(df: DataFrame, value: str, by: Sequence[str], ranges: int) -> DataFrame:
+def percentile_ranks(df: DataFrame, value: str, by: Sequence[str], group_size: int) -> DataFrame:
     """Add ``percentile``: the value's ascending rank over the group's number of non-null values.
 
     Ties share their average rank, which neither ``percent_rank`` nor ``cume_dist`` gives. Null stays unranked.
+    Here and below, ``group_size`` is the most rows that a group can have, and decides whether one task will do.
     """
-    if ranges == 1:
+    if group_size <= ROWS_PER_TASK:
         ordered = Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_last())
         first, last = F.rank().over(ordered), F.count(value).over(ordered)
         total = F.count(value).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         return df.withColumn("percentile", F.when(F.col(value).isNotNull(), (first + last) / 2 / total))
-    ranks = _value_ranks(df, value, by, ranges).selectExpr(
-        *by, value, "(before + (ties + 1) / 2) / total AS percentile"
-    )
+    ranks = _value_ranks(df, value, by).selectExpr(*by, value, "(before + (ties + 1) / 2) / total AS percentile")
     return lookup(df, ranks, [*by, value], "left").select(*df.columns, "percentile")
 
 
-def fill_with_median(df: DataFrame, value: str, by: Sequence[str], ranges: int) -> DataFrame:
+def fill_with_median(df: DataFrame, value: str, by: Sequence[str], group_size: int) -> DataFrame:
     """Replace a null ``value`` by the exact median of its group."""
-    if ranges == 1:
+    if group_size <= ROWS_PER_TASK:
         return df.withColumn(value, F.coalesce(value, F.median(value).over(Window.partitionBy(*by))))
-    with_median = lookup(df, exact_quantiles(df, value, [0.5], by, ranges), by, "left")
+    with_median = lookup(df, exact_quantiles(df, value, [0.5], by, group_size), by, "left")
     return with_median.withColumn(value, F.coalesce(value, F.get("quantiles", 0))).select(*df.columns)
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, probabilities: Sequence[float], by: Sequence[str], ranges: int
+    df: DataFrame, value: str, probabilities: Sequence[float], by: Sequence[str], group_size: int
 ) -> DataFrame:
     """One row per group that has a value, with the array ``quantiles``, interpolated linearly."""
-    if ranges == 1:
+    if group_size <= ROWS_PER_TASK:
         quantiles = F.percentile(value, list(probabilities))
         return df.dropna(subset=value).groupBy(*by).agg(quantiles.alias("quantiles"))
 
@@ -85,7 +97,7 @@ def exact_quantiles(
         return F.when(low == high, low).otherwise((1 - share) * low + share * high)
 
     quantiles = F.array(*map(quantile, probabilities))
-    return _value_ranks(df, value, by, ranges).groupBy(*by).agg(quantiles.alias("quantiles"))
+    return _value_ranks(df, value, by).groupBy(*by).agg(quantiles.alias("quantiles"))
 
 
 def pooled_quantiles(df: DataFrame, value: str, probabilities: Sequence[float], count: int) -> list[float]:
@@ -97,67 +109,40 @@ def pooled_quantiles(df: DataFrame, value: str, probabilities: Sequence[float],
     margin = 2 * _SKETCH_ERROR + 3 / count
     edges = [min(max(probability + side, 0.0), 1.0) for probability in probabilities for side in (-margin, margin)]
     limits = df.approxQuantile(value, edges, _SKETCH_ERROR)
+    brackets = zip(limits[::2], limits[1::2])
     number = F.col(value)
-    steps = [F.when(number <= high, F.greatest(number, F.lit(low))) for low, high in zip(limits[::2], limits[1::2])]
+    steps = [F.when(number <= high, F.greatest(number, F.lit(low))) for low, high in brackets]
     narrowed = df.dropna(subset=value).select(F.coalesce(*steps, F.lit(limits[-1])).alias(value))
     most_distinct = math.ceil(len(edges) * (margin + _SKETCH_ERROR) * count)
-    return exact_quantiles(narrowed, value, probabilities, (), ranges_for(most_distinct)).first().quantiles
+    return exact_quantiles(narrowed, value, probabilities, (), most_distinct).first().quantiles
 
 
-def _value_ranks(df: DataFrame, value: str, by: Sequence[str], ranges: int) -> DataFrame:
+def _value_ranks(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Each distinct value with its number of ``ties``. Counting first folds a very common value to one row."""
     distinct = df.dropna(subset=value).groupBy(*by, value).agg(F.count("*").alias("ties"))
-    return _running_count(distinct, [value], by, F.col("ties"), ranges)
+    return _running_count(distinct, value, by)
 
 
-def _running_count(
-    df: DataFrame, order: Sequence[str], by: Sequence[str], weight: Column, ranges: int
-) -> DataFrame:
-    """Add ``before``, the weight of the group's earlier rows, and ``total``, the weight of the whole group.
-
-    The ranges are measured on the ordering columns alone and then fixed in the plan. So the full rows are
-    shuffled once, and a task that is run again puts each row where it put it before.
-    """
-    columns = [*by, *order]
-    pieces = _measure_ranges(df.select(*columns, weight.alias("weight")), order, by, ranges)
-    if not pieces:
-        return df.withColumns(dict.fromkeys(("before", "total"), F.lit(0).cast("bigint")))
-    groups = [piece.start[: len(by)] for piece in pieces]
-    offsets, totals = [], Counter()
-    for group, piece in zip(groups, pieces):
-        offsets.append(totals[group])
-        totals[group] += piece.weight
-
-    def of_range(values: list[int]) -> Column:
-        return F.get(F.lit(values).cast("array<bigint>"), F.col("_range"))
-
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def _running_count(counts: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Add ``before``, the sum of ``ties`` over the group's lower values, and ``total``, that over all of them."""
+    ranged = materialize(counts.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id()))
+    so_far = Window.partitionBy("_range", *by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        _with_range(df, columns, [piece.start for piece in pieces])
-        .repartitionById(len(pieces), "_range")
-        .withColumn("before", of_range(offsets) + F.sum(weight).over(so_far) - weight)
-        .withColumn("total", of_range([totals[group] for group in groups]))
-        .drop("_range")
+        ranged.join(_range_offsets(ranged, F.col("ties"), by), ["_range", *by])
+        .withColumn("before", F.col("_offset") + F.sum("ties").over(so_far) - F.col("ties"))
+        .drop("_range", "_offset")
     )
 
 
-def _measure_ranges(keys: DataFrame, order: Sequence[str], by: Sequence[str], ranges: int) -> list[Row]:
-    """The lowest key and the weight of each range, in order. A new group starts a new range."""
-    pieces = (
-        keys.repartitionByRange(ranges, *by, *order)
-        .groupBy(F.spark_partition_id().alias("task"), *by)
-        .agg(F.min(F.struct(*by, *order)).alias("start"), F.sum("weight").alias("weight"))
-    )
-    return sorted(pieces.collect(), key=lambda piece: (piece.task, piece.start[: len(by)]))
-
-
-def _with_range(df: DataFrame, columns: Sequence[str], starts: Sequence[Row]) -> DataFrame:
-    """Add ``_range``, the index of the last start that is not above the row's key, by binary search."""
-    key_type = StructType([StructField(name, df.schema[name].dataType) for name in columns])
-    table = F.arrays_zip(*(F.lit(list(values)) for values in zip(*starts))).cast(ArrayType(key_type))
-    key, found = F.struct(*columns), F.col("_range")
-    df = df.withColumn("_range", F.lit(0))
-    for bit in reversed(range(len(starts).bit_length())):
-        probe = found + (1 << bit)
-        df = df.withColumn("_range", F.when(F.get(table, probe) <= key, probe).otherwise(found))
-    return df
+def _range_offsets(ranged: DataFrame, weight: Column, by: Sequence[str]) -> DataFrame:
+    """Per range and group: ``_offset``, the group's weight in the earlier ranges, and its ``total`` weight.
+
+    There is one row per task of the sort and one more per group, so they are added up here and broadcast.
+    """
+    sizes = ranged.groupBy("_range", *by).agg(F.sum(weight).alias("_offset"))
+    totals, starts = Counter(), []
+    for number, *group, size in sorted(sizes.collect()):
+        starts.append((number, tuple(group), totals[tuple(group)]))
+        totals[tuple(group)] += size
+    rows = [(number, *group, offset, totals[group]) for number, group, offset in starts]
+    return F.broadcast(small_table(ranged.sparkSession, rows, f"{sizes.schema.toDDL()}, total bigint"))

@@ -49,11 +49,18 @@ class Performance:
         measured = fund_metrics(self.prices, self.benchmarks, self.assumptions)
         return materialize(described.join(measured, "amfi_code", "left"))
 
+    @cached_property
+    def graded(self) -> DataFrame:
+        """``metrics`` with score and grade, and the struct ``scored`` of the values that the score rests on."""
+        scored = F.struct(*scoring.SCORE_WEIGHTS).alias("scored")
+        grades = scoring.scores(self.metrics).select("amfi_code", scored, "composite_score", "grade")
+        return materialize(self.metrics.join(grades, "amfi_code"))
+
     @cached_property
     def scorecard(self) -> DataFrame:
         """Every fund's score and grade, beside the five metrics behind them, with medians for missing ones."""
-        scored = self.metrics.drop(*scoring.SCORE_WEIGHTS).join(scoring.scores(self.metrics), "amfi_code")
-        return materialize(scored.select(*RESULT_COLUMNS["fund_scorecard"]))
+        filled = self.graded.drop(*scoring.SCORE_WEIGHTS).select("*", "scored.*")
+        return filled.selectExpr(*RESULT_COLUMNS["fund_scorecard"])
 
     @cached_property
     def panel(self) -> Panel:
@@ -86,8 +93,7 @@ class Performance:
 
     def graded_metrics(self) -> DataFrame:
         """Each fund's names and metrics, without median replacements, with its score and grade."""
-        shown = self.metrics.drop("category", "sub_category", "expense_ratio_pct", "price_count", "last_date")
-        return shown.join(self.scorecard.select("amfi_code", "composite_score", "grade"), "amfi_code")
+        return self.graded.drop("category", "sub_category", "expense_ratio_pct", "price_count", "last_date", "scored")
 
     def summary(self) -> DataFrame:
         """``graded_metrics`` with the tracking error of the five best funds."""

@@ -1,139 +1,44 @@
-"""What funds hold, and how far the funds of one house hold the same."""
+"""What funds hold."""
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navforge.functions.money import exact_sum
-from navforge.operators.components import connected_components
-from navforge.operators.joins import attach_fund, lookup
-from navforge.operators.tiles import compare_in_tiles, shared_matrix, sides
-from navforge.runtime import materialize
-
-# Two funds whose portfolios overlap by this many percent count as largely identical.
-LINK_OVERLAP_PCT = 50.0
-
-FUNDS_PER_BLOCK = 1024
+from navforge.operators.joins import lookup
 
-# Rounding a sum of weights to this many places removes its floating-point noise and leaves the decimal sum.
-_WEIGHT_PLACES = 10
+PORTFOLIO = ["amfi_code", "portfolio_date"]
 
 
 def latest_holdings(holdings: DataFrame) -> DataFrame:
     """Each fund's holdings on its own latest portfolio date."""
     latest = holdings.groupBy("amfi_code").agg(F.max("portfolio_date").alias("portfolio_date"))
-    return lookup(holdings, latest, ["amfi_code", "portfolio_date"], "left_semi")
+    return lookup(holdings, latest, PORTFOLIO, "left_semi")
 
 
 def stock_weights(holdings: DataFrame) -> DataFrame:
-    """The stocks that each fund holds now: those whose rows add up to a ``weight`` above zero."""
-    weights = latest_holdings(holdings).groupBy("amfi_code", "stock_symbol").agg(exact_sum("weight_pct").alias("weight"))
-    return weights.where("weight > 0")
-
+    """The stocks of each portfolio: those whose rows add up to a ``weight`` above zero.
 
-def portfolio_overlap(holdings: DataFrame, funds: DataFrame, block_size: int = FUNDS_PER_BLOCK) -> DataFrame:
-    """For two funds of one house with a stock in common: these stocks' number and their smaller weights' sum.
-
-    A few stocks are in most portfolios, so a join on the stock would shuffle every pair many times over. Here
-    each pair is summed inside a tile and leaves it as one finished row.
+    This folds repeated rows, so that afterwards a portfolio has no more rows than there are stocks.
     """
-    schema = "fund_house string, code_a bigint, code_b bigint, common_stocks bigint, overlap_pct double"
-    return _compare_by_house(materialize(_portfolios(holdings, funds)), block_size, _pairs_of_tile, schema)
+    weights = holdings.groupBy(*PORTFOLIO, "stock_symbol").agg(exact_sum("weight_pct").alias("weight"))
+    return weights.where("weight > 0")
 
 
-def overlap_groups(
-    holdings: DataFrame, funds: DataFrame, min_overlap: float = LINK_OVERLAP_PCT, block_size: int = FUNDS_PER_BLOCK
-) -> DataFrame:
-    """Group the funds that are linked, directly or through others, by an overlap of ``min_overlap`` or more.
+def concentration(holdings: DataFrame, top: int = 10) -> DataFrame:
+    """How far each disclosed portfolio rests on a few stocks.
 
-    Links are never listed, as a family of similar funds has quadratically many. Funds with identical
-    portfolios are compared only once, and a tile reports just each fund's number of links and the lowest fund
-    that it reaches there.
+    ``top_weight_pct`` is the weight of its ``top`` largest stocks. ``effective_stocks`` is the number of equally
+    weighted stocks that would be as concentrated, which is the inverse of the Herfindahl index.
     """
-    total = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
-    digest = F.sha2(F.to_json(F.struct("fund_house", "stocks", "weights")), 256)
-    linkable = _portfolios(holdings, funds).where(F.round(total, _WEIGHT_PLACES) >= min_overlap)
-    linkable = materialize(linkable.withColumn("digest", digest))
-    originals = linkable.groupBy("digest").agg(F.min("amfi_code").alias("original"), F.count("*").alias("copies"))
-    members = materialize(lookup(linkable, originals, "digest").drop("digest"))
-
-    compare = partial(_links_of_tile, min_overlap)
-    schema = "original bigint, reaches bigint, links bigint"
-    tiles = materialize(_compare_by_house(members.where("amfi_code = original"), block_size, compare, schema))
-    roots = connected_components(tiles.select("original", "reaches")).withColumnRenamed("node", "original")
-    linked = tiles.groupBy("original").agg(F.sum("links").alias("links")).join(roots, "original", "left")
-    placed = lookup(members, linked, "original").selectExpr(
-        "amfi_code", "coalesce(root, original) AS group_code", "links + copies - 1 AS link_count"
-    )
-    sizes = placed.groupBy("group_code").agg(F.count("*").alias("group_size"))
+    place = F.row_number().over(Window.partitionBy(*PORTFOLIO).orderBy(F.desc("weight")))
     return (
-        holdings.select("amfi_code")
-        .distinct()
-        .join(lookup(placed, sizes, "group_code"), "amfi_code", "left")
-        .selectExpr(
-            "amfi_code",
-            "coalesce(group_code, amfi_code) AS group_code",
-            "coalesce(group_size, 1) AS group_size",
-            "coalesce(link_count, 0) AS link_count",
+        stock_weights(holdings)
+        .withColumn("top_weight", F.when(place <= top, F.col("weight")))
+        .groupBy(*PORTFOLIO)
+        .agg(
+            F.count("*").alias("stock_count"),
+            F.max("weight").alias("largest_weight_pct"),
+            exact_sum("top_weight").alias("top_weight_pct"),
+            F.expr("try_divide(sum(weight) * sum(weight), sum(weight * weight)) AS effective_stocks"),
         )
     )
-
-
-def _portfolios(holdings: DataFrame, funds: DataFrame) -> DataFrame:
-    """One row per fund of a known house, with lists of its ``stocks`` and their ``weights``."""
-    held = F.sort_array(F.collect_list(F.struct("stock_symbol", "weight"))).alias("held")
-    lists = stock_weights(holdings).groupBy("amfi_code").agg(held)
-    lists = lists.selectExpr("amfi_code", "held.stock_symbol AS stocks", "held.weight AS weights")
-    return attach_fund(lists, funds.dropna(subset="fund_house"), "fund_house")
-
-
-def _compare_by_house(portfolios: DataFrame, block_size: int, compare, schema: str) -> DataFrame:
-    houses = portfolios.groupBy("fund_house").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    sized = lookup(portfolios, houses, "fund_house")
-    return compare_in_tiles(sized, F.col("blocks"), compare, schema, by=["fund_house"])
-
-
-def _overlaps(tile: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A tile's funds and, for each pair with a common stock, its two rows, stock count and overlap."""
-    funds, left_end, right_start = sides(tile)
-    weights = shared_matrix(funds["stocks"], funds["weights"], absent=0.0)
-    by_stock = np.ascontiguousarray(weights[right_start:].T)
-    common = np.zeros((left_end, by_stock.shape[1]), np.int64)
-    overlap = np.zeros(common.shape)
-    for row in range(left_end):
-        stocks, later = np.flatnonzero(weights[row]), max(row + 1 - right_start, 0)
-        smaller = np.minimum(by_stock[stocks, later:], weights[row, stocks, None])
-        common[row, later:], overlap[row, later:] = np.count_nonzero(smaller, axis=0), smaller.sum(axis=0)
-    left, right = np.nonzero(common)
-    sums = overlap[left, right]
-    sums = np.where(sums < 1e5, np.minimum(sums, 1e5).round(_WEIGHT_PLACES), sums)
-    return funds, left, right + right_start, common[left, right], sums
-
-
-def _pairs_of_tile(tile: pa.Table) -> pa.Table:
-    funds, left, right, common, overlap = _overlaps(tile)
-    codes = funds["amfi_code"].to_numpy()
-    return pa.table(
-        {
-            "fund_house": pa.repeat(funds["fund_house"][0], len(left)),
-            "code_a": np.minimum(codes[left], codes[right]),
-            "code_b": np.maximum(codes[left], codes[right]),
-            "common_stocks": common,
-            "overlap_pct": overlap,
-        }
-    )
-
-
-def _links_of_tile(min_overlap: float, tile: pa.Table) -> pa.Table:
-    funds, left, right, _, overlap = _overlaps(tile)
-    is_link = overlap >= min_overlap
-    source, target = np.r_[left[is_link], right[is_link]], np.r_[right[is_link], left[is_link]]
-    codes = funds["amfi_code"].to_numpy()
-    links = np.bincount(source, funds["copies"].to_numpy()[target], len(funds)).astype(np.int64)
-    reaches = codes.copy()
-    while (reaches[source] != reaches[target]).any():
-        np.minimum.at(reaches, source, reaches[target])
-    return pa.table({"original": codes, "reaches": reaches, "links": links})

@@ -170,6 +170,19 @@ def stress_correlation(returns: DataFrame, benchmarks: DataFrame, assumptions: A
     )
 
 
+def capture_ratios(returns: DataFrame, benchmarks: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
+    """A fund's mean return over the market's, separately for the days on which the market went up and down.
+
+    A fund that captures more of the rises than of the falls is better than its beta alone suggests.
+    """
+    pairs = with_market_return(returns, benchmarks, assumptions).where("daily_return IS NOT NULL AND index_return <> 0")
+    return (
+        pairs.groupBy("amfi_code", F.expr("if(index_return > 0, 'up', 'down') AS market_move"))
+        .agg(F.count("*").alias("day_count"), F.expr("sum(daily_return) / sum(index_return) AS capture_ratio"))
+        .where(F.col("day_count") >= assumptions.min_returns)
+    )
+
+
 def own_benchmark_tracking(
     prices: DataFrame, benchmarks: DataFrame, funds: DataFrame, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
@@ -184,7 +197,11 @@ def own_benchmark_tracking(
         .join(closes, ["benchmark", "date"])
         .withColumn("active", change("nav") - change("close_value"))
         .groupBy("amfi_code")
-        .agg(F.count("active").alias("day_count"), F.avg("active").alias("mean"), F.stddev_samp("active").alias("spread"))
+        .agg(
+            F.count("active").alias("day_count"),
+            F.avg("active").alias("mean"),
+            F.stddev_samp("active").alias("spread"),
+        )
     )
     enough = F.col("day_count") >= assumptions.min_returns
     return (

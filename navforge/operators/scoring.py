@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 from navforge.functions.classes import GRADE_FLOORS, grade, performance_category
 from navforge.functions.text import format_metric, relabel, short_label
 from navforge.operators.joins import union_all
-from navforge.operators.ordering import (
-    exact_quantiles,
-    fill_with_median,
-    percentile_ranks,
-    ranges_for,
-    top_per_group,
-)
+from navforge.operators.ordering import exact_quantiles, fill_with_median, percentile_ranks, top_per_group
 
 # The weight of each metric's percentile in the composite score.
 SCORE_WEIGHTS = {
@@ -68,12 +62,12 @@ def scores(funds: DataFrame, by: Sequence[str] = (), weights: Mapping[str, float
     A missing metric takes the median of the funds that have it, so that a short history neither helps nor
     hurts. The score is the weighted sum of the fund's percentiles. With ``by``, funds compete within groups.
     """
-    ranges = ranges_for(funds.count())
+    fund_count = funds.count()
     contest = [*by, "metric"]
     direction = F.when(F.col("metric").isin(*COSTS), -1).otherwise(1)
     entries = funds.unpivot([*by, "amfi_code"], list(weights), "metric", "value")
-    entries = fill_with_median(entries, "value", contest, ranges).withColumn("merit", direction * F.col("value"))
-    ranked = percentile_ranks(entries, "merit", contest, ranges)
+    entries = fill_with_median(entries, "value", contest, fund_count).withColumn("merit", direction * F.col("value"))
+    ranked = percentile_ranks(entries, "merit", contest, fund_count)
 
     def of(metric: str, column: str) -> Column:
         return F.expr(f"max(if(metric = '{metric}', {column}, NULL))")
@@ -120,7 +114,7 @@ def category_median_cagr(growth: DataFrame) -> DataFrame:
         .unpivot("perf_cat", list(PERIODS), "horizon", "value")
         .withColumn("period", relabel(F.col("horizon"), PERIODS))
     )
-    medians = exact_quantiles(entries, "value", [0.5], group, ranges_for(growth.count()))
+    medians = exact_quantiles(entries, "value", [0.5], group, growth.count())
     groups = entries.select(*group).distinct()
     return groups.join(medians, group, "left").select(*group, F.get("quantiles", 0).alias("median_cagr"))
 
@@ -145,17 +139,15 @@ def findings(funds: DataFrame, medians: DataFrame) -> DataFrame:
 
     winners = [finding(column, scale) for column, scale in FINDING_SCALES.items()]
     winners += [finding("composite_score"), finding("tracking_error_pct", direction=-1)]
-    category = medians.where(F.col("period") == PERIODS["cagr_3y"]).agg(
-        best(F.col("median_cagr"), "perf_cat").alias("winner")
-    )
-    top_graded = F.count_if(F.col("grade") == GRADE_FLOORS[0][0]).cast("double")
-    return union_all(
-        [
-            funds.select(F.inline(F.array(*winners))),
-            category.selectExpr("'best_category' AS finding", "winner.perf_cat AS subject", "winner.value * 100 AS value"),
-            funds.select(F.lit("a_plus_funds").alias("finding"), top_graded.alias("value")),
-        ]
+    best_funds = funds.select(F.inline(F.array(*winners)))
+    best_category = (
+        medians.where(F.col("period") == PERIODS["cagr_3y"])
+        .agg(best(F.col("median_cagr"), "perf_cat").alias("winner"))
+        .selectExpr("'best_category' AS finding", "winner.perf_cat AS subject", "winner.value * 100 AS value")
     )
+    top_grade, _ = GRADE_FLOORS[0]
+    top_graded = funds.selectExpr("'a_plus_funds' AS finding", f"double(count_if(grade = '{top_grade}')) AS value")
+    return union_all([best_funds, best_category, top_graded])
 
 
 def best(value: Column, key: str, *carried: str) -> Column:

@@ -28,6 +28,7 @@ def compare_in_tiles(
         by: Funds are compared only within groups of these columns.
     """
 
+    # Spark reads the calling convention from the signature, which a partial function does not show.
     def compare_tile(rows: pa.Table) -> pa.Table:
         return compare(rows)
 
@@ -55,12 +56,13 @@ def sides(tile: pa.Table) -> tuple[pa.Table, int, int]:
     return funds, boundary, boundary
 
 
-def shared_matrix(keys: pa.ChunkedArray, values: pa.ChunkedArray, absent: float) -> np.ndarray:
-    """A matrix of funds by key from each fund's lists, without the keys that only one fund has."""
+def shared_entries(keys: pa.ChunkedArray, values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each fund's lists as the rows, columns and values of a sparse matrix of funds by key.
+
+    Keys that only one fund has take part in no pair, and get no column.
+    """
     rows = pc.list_parent_indices(keys).to_numpy()
     codes = pc.list_flatten(keys).combine_chunks().dictionary_encode().indices.to_numpy()
     is_shared = np.bincount(codes) > 1
     kept = is_shared[codes]
-    matrix = np.full((len(keys), is_shared.sum()), absent)
-    matrix[rows[kept], (np.cumsum(is_shared) - 1)[codes[kept]]] = pc.list_flatten(values).to_numpy()[kept]
-    return matrix
+    return rows[kept], (np.cumsum(is_shared) - 1)[codes[kept]], pc.list_flatten(values).to_numpy()[kept]

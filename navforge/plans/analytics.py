@@ -11,11 +11,12 @@ from navforge.assumptions import STANDARD, Assumptions
 from navforge.datasets import ANALYTIC_INPUTS, BENCHMARKS, FUND_MASTER, NAV_HISTORY, Dataset
 from navforge.operators import scoring
 from navforge.operators.distributions import ReturnDistribution, return_summary
+from navforge.operators.joins import union_all
 from navforge.operators.performance import RESULT_COLUMNS, Performance
 from navforge.operators.quality import profile
 from navforge.operators.series import daily_returns, with_return_check
-from navforge.runtime import in_parallel, materialize, small_table
-from navforge.sources.csv_files import write_csv, write_rounded_csv
+from navforge.runtime import cached, in_parallel, materialize, small_table
+from navforge.sources.csv_files import read_back, write_csv, write_rounded_csv
 from navforge.sources.deliveries import read_cleaned
 
 RETURNS = "daily_returns"
@@ -28,34 +29,49 @@ log = logging.getLogger(__name__)
 
 
 def analyse_cleaned(
-    spark: SparkSession, cleaned_folder: str, output_folder: str, assumptions: Assumptions = STANDARD
+    spark: SparkSession,
+    cleaned_folder: str,
+    output_folder: str,
+    assumptions: Assumptions = STANDARD,
+    exports_only: bool = False,
 ) -> DataFrame:
     """Analyse the cleaning job's output; see ``analyse``."""
     inputs = in_parallel(spark, {each: partial(read_cleaned, spark, cleaned_folder, each) for each in ANALYTIC_INPUTS})
-    absent = [dataset.name for dataset, rows in inputs.items() if rows is None]
-    if absent:
-        raise FileNotFoundError(f"{cleaned_folder} lacks the cleaned datasets {', '.join(absent)}")
-    return analyse(inputs, output_folder, assumptions)
+    return analyse(inputs, output_folder, assumptions, exports_only)
 
 
-def analyse(cleaned: Mapping[Dataset, DataFrame], folder: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def analyse(
+    cleaned: Mapping[Dataset, DataFrame], folder: str, assumptions: Assumptions = STANDARD, exports_only: bool = False
+) -> DataFrame:
     """Write all results to ``folder``, and return one row of unrounded metrics per fund.
 
-    The results are the profile of the inputs, the rounded ``EXPORTS``, the tables that describe the
-    distribution of returns, and those that compare the funds, including the ten findings.
+    The results are the profile of the inputs and the rounded ``EXPORTS``. Unless ``exports_only`` is set, they
+    also hold the tables that describe the distribution of returns, and those that compare the funds, including
+    the ten findings. The prices are gathered by fund once, and every step starts from that cached layout.
     """
     spark = cleaned[FUND_MASTER].sparkSession
-    inputs = in_parallel(spark, {dataset: partial(materialize, cleaned[dataset]) for dataset in ANALYTIC_INPUTS})
-    performance = Performance(inputs[FUND_MASTER], inputs[NAV_HISTORY], inputs[BENCHMARKS], assumptions)
-    returns = daily_returns(inputs[NAV_HISTORY])
-    steps = {
-        "profile": lambda: write_csv(validate_inputs(inputs), f"{folder}/input_profile"),
-        "returns": lambda: export_returns(returns, folder),
-        "distribution": lambda: _deliver_distribution(returns, folder),
-        "comparisons": lambda: _deliver_comparisons(performance, folder),
-    }
-    in_parallel(spark, steps)
-    return performance.summary()
+    with cached(daily_returns(cleaned[NAV_HISTORY])) as returns:
+        reads = {dataset: partial(materialize, cleaned[dataset]) for dataset in (FUND_MASTER, BENCHMARKS)}
+        funds, benchmarks, _ = in_parallel(spark, reads | {NAV_HISTORY: returns.count}).values()
+        prices = returns.drop("daily_return")
+        inputs = {**cleaned, FUND_MASTER: funds, NAV_HISTORY: prices, BENCHMARKS: benchmarks}
+        performance = Performance(funds, prices, benchmarks, assumptions)
+
+        def compare_funds() -> DataFrame:
+            export_results(performance, folder)
+            summary = performance.summary()
+            if not exports_only:
+                _deliver_comparisons(performance, folder)
+            return summary
+
+        steps = {
+            "funds": compare_funds,
+            "profile": lambda: write_csv(validate_inputs(inputs), f"{folder}/input_profile"),
+            "returns": partial(export_returns, returns, folder),
+        }
+        if not exports_only:
+            steps["distribution"] = partial(_deliver_distribution, returns, folder)
+        return in_parallel(spark, steps)["funds"]
 
 
 def validate_inputs(cleaned: Mapping[Dataset, DataFrame]) -> DataFrame:
@@ -67,28 +83,40 @@ def validate_inputs(cleaned: Mapping[Dataset, DataFrame]) -> DataFrame:
     return small_table(report.sparkSession, rows, report.schema)
 
 
-def export_returns(returns: DataFrame, folder: str) -> DataFrame:
+def export_returns(returns: DataFrame, folder: str) -> None:
     """Export the daily returns, and check in the same pass that only each fund's first one is null."""
     check = Observation()
     checked = with_return_check(returns).observe(check, F.count_if(~F.col("is_sound")).alias("unsound"))
     rows = checked.select("date", "amfi_code", "nav", "daily_return")
-    written = write_rounded_csv(rows, f"{folder}/{RETURNS}", {"daily_return": RETURN_PLACES})
+    write_rounded_csv(rows, f"{folder}/{RETURNS}", {"daily_return": RETURN_PLACES})
     if check.get["unsound"]:
         raise ValueError(f"{check.get['unsound']} returns are null after a fund's first day, or not null on it")
-    return written
 
 
-def export_result(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Export one per-fund result, rounded for dashboards, and return it as it reads back."""
-    doubles = [column for column, sql_type in rows.dtypes if sql_type == "double"]
-    places = {column: SCORE_PLACES if column == "composite_score" else METRIC_PLACES for column in doubles}
-    return write_rounded_csv(rows, f"{folder}/{name}", places)
+def export_result(rows: DataFrame, folder: str, name: str) -> None:
+    """Export one per-fund result, rounded for dashboards."""
+    places = {column: SCORE_PLACES if column == "composite_score" else METRIC_PLACES for column in _figures(rows)}
+    write_rounded_csv(rows, f"{folder}/{name}", places)
 
 
-def export_results(performance: Performance, folder: str) -> dict[str, DataFrame]:
-    """Export all six per-fund results, and return them as they read back."""
+def export_results(performance: Performance, folder: str) -> None:
+    """Export all six per-fund results."""
     steps = {name: partial(export_result, rows, folder, name) for name, rows in performance.results().items()}
-    return in_parallel(performance.funds.sparkSession, steps)
+    in_parallel(performance.funds.sparkSession, steps)
+
+
+def exported_values(performance: Performance, folder: str) -> DataFrame:
+    """What ``export_results`` wrote, read back as one row per export, fund and metric."""
+    return union_all(
+        read_back(rows, f"{folder}/{name}")
+        .withColumn("export", F.lit(name))
+        .unpivot(["export", "amfi_code"], _figures(rows), "metric", "value")
+        for name, rows in performance.results().items()
+    )
+
+
+def _figures(rows: DataFrame) -> list[str]:
+    return [column for column, sql_type in rows.dtypes if sql_type == "double"]
 
 
 def _deliver_distribution(returns: DataFrame, folder: str) -> None:
@@ -104,14 +132,12 @@ def _deliver_distribution(returns: DataFrame, folder: str) -> None:
 
 
 def _deliver_comparisons(performance: Performance, folder: str) -> None:
-    export_results(performance, folder)
-    tracking_error = performance.tracking_error
     tables = {
         "category_median_cagr": performance.category_medians,
         "leaderboards": lambda: scoring.leaderboards(performance.graded_metrics()),
         "scorecard_highlights": lambda: scoring.highlights(performance.scorecard),
         "benchmark_growth": performance.panel.growth,
-        "tracking_error": lambda: tracking_error,
+        "tracking_error": lambda: performance.tracking_error,
         "findings": performance.findings,
     }
     _deliver(performance.funds.sparkSession, tables, folder)

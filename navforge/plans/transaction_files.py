@@ -8,7 +8,7 @@ from navforge.functions.money import exact_sum
 from navforge.operators.cleaning import clean
 from navforge.operators.ordering import number_rows
 from navforge.runtime import in_parallel, materialize
-from navforge.sources.deliveries import numeric_fields
+from navforge.sources.deliveries import with_numeric_fields
 from navforge.sources.transaction_files import BAD_HEADER, BAD_RECORD, file_lines, is_good_record, quarantined
 from navforge.sources.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ def append_files(files: DataFrame, funds: DataFrame, warehouse: Warehouse) -> Da
     lines = materialize(file_lines(files.join(table.ledger.read(), "file_id", "left_anti")))
     if not lines.isEmpty():
         steps = {
-            "rows": lambda: table.write_batch(batch, _numbered_transactions(lines, funds, table.read().count())),
+            "rows": lambda: table.write_batch(batch, _numbered_transactions(lines, funds, table.last_id())),
             "quarantine": lambda: table.quarantine.write_batch(batch, quarantined(lines)),
         }
         written = in_parallel(files.sparkSession, steps)
@@ -34,13 +34,9 @@ def append_files(files: DataFrame, funds: DataFrame, warehouse: Warehouse) -> Da
 
 
 def _numbered_transactions(lines: DataFrame, funds: DataFrame, last_id: int) -> DataFrame:
-    records = (
-        lines.where(is_good_record())
-        .select(F.unix_micros("landed_at").alias("landed_at"), "file_id", "record_no", *TRANSACTIONS.columns)
-        .withColumns(numeric_fields(TRANSACTIONS))
-    )
-    cleaned = materialize(clean(records, TRANSACTIONS, funds))
-    return number_rows(cleaned, ["landed_at", "file_id", "record_no"], "transaction_id", start=last_id + 1)
+    order = ["landed_at", "file_id", "record_no"]
+    records = with_numeric_fields(lines.where(is_good_record()).select(*order, *TRANSACTIONS.columns), TRANSACTIONS)
+    return number_rows(clean(records, TRANSACTIONS, funds), order, "transaction_id", start=last_id + 1)
 
 
 def _ledger(lines: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -50,7 +46,9 @@ def _ledger(lines: DataFrame, loaded: DataFrame) -> DataFrame:
         F.count_if(status == BAD_RECORD).alias("bad_records"),
         F.count_if(is_good_record()).alias("good_records"),
     )
-    taken = loaded.groupBy("file_id").agg(F.count("*").alias("loaded_records"), exact_sum("amount_inr").alias("loaded_inr"))
+    taken = loaded.groupBy("file_id").agg(
+        F.count("*").alias("loaded_records"), exact_sum("amount_inr").alias("loaded_inr")
+    )
     return (
         offered.join(taken, "file_id", "left")
         .fillna({"loaded_records": 0, "loaded_inr": 0.0})

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from navforge import datasets
 from navforge.market import Market
 from navforge.operators import dimensional, quality
-from navforge.operators.cleaning import expense_out_of_range, first_prices
+from navforge.operators.cleaning import dated_prices, expense_out_of_range, first_prices
+from navforge.operators.metrics import fund_metrics
 from navforge.operators.series import forward_fill
 from navforge.plans.analytics import validate_inputs
 from navforge.plans.cleaning import clean_datasets
@@ -29,7 +30,7 @@ def clean_fund_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_nav_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One positive price per known fund and valid date."""
-    return Market(spark, data_dir).prices
+    return Market(spark, data_dir).cleaned(datasets.NAV_HISTORY)
 
 
 def clean_aum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that would break a foreign key of the star schema if loaded uncleaned."""
     market = Market(spark, data_dir)
-    return quality.foreign_key_violations(market.all_raw(), _dates(market))
+    return quality.foreign_key_violations(market.all_raw(), materialize(_dates(market)))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +112,7 @@ def orphan_fund_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_analytic_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, repeated rows and nulls per column of the four cleaned inputs of the analytics."""
-    market = Market(spark, data_dir)
-    return validate_inputs({dataset: market.cleaned(dataset) for dataset in datasets.ANALYTIC_INPUTS})
+    return validate_inputs(Market(spark, data_dir).analytic_inputs())
 
 
 def nav_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +121,19 @@ def nav_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.nav_coverage(market.prices, market.funds)
 
 
+def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later, different prices that cleaning passes over because it keeps each day's first row."""
+    market = Market(spark, data_dir)
+    return quality.price_corrections(dated_prices(market.raw(datasets.NAV_HISTORY), market.fund_codes))
+
+
+def supplied_figure_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vendor's returns and ratios, which the reports show, lie from those behind the scorecard."""
+    market = Market(spark, data_dir)
+    computed = fund_metrics(market.prices, market.benchmarks)
+    return quality.supplied_figure_gaps(market.cleaned(datasets.SCHEME_PERFORMANCE), computed)
+
+
 def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that are identical after cleaning, which the load keeps and so may count twice."""
     return quality.repeated_transactions(Market(spark, data_dir).transactions)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from navforge.market import Market
-from navforge.operators import flows, investors, portfolios
+from navforge.operators import flows, investors, overlap, portfolios
 
 
 def priced_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +52,18 @@ def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.approx_amount_percentiles(Market(spark, data_dir).transactions)
 
 
+def portfolio_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each disclosed portfolio rests on its few largest stocks."""
+    return portfolios.concentration(Market(spark, data_dir).holdings)
+
+
 def portfolio_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the funds of each fund house hold the same stocks."""
     market = Market(spark, data_dir)
-    return portfolios.portfolio_overlap(market.holdings, market.funds)
+    return overlap.portfolio_overlap(market.holdings, market.funds)
 
 
 def overlap_fund_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of funds that are linked, directly or through others, by largely identical portfolios."""
     market = Market(spark, data_dir)
-    return portfolios.overlap_groups(market.holdings, market.funds)
+    return overlap.overlap_groups(market.holdings, market.funds)

@@ -5,7 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from navforge.market import Market
-from navforge.models import categories, clusters, frontier, risk_parity, sip_forecast, sip_stops, style, volatility, xirr
+from navforge.models import (
+    categories,
+    clusters,
+    frontier,
+    risk_parity,
+    sip_forecast,
+    sip_stops,
+    style,
+    volatility,
+    xirr,
+)
 from navforge.operators.metrics import fund_metrics
 from navforge.runtime import materialize
 
@@ -27,8 +37,7 @@ def fund_style_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_parity_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each house's five best funds, weighted to contribute equal risk."""
     performance = Market(spark, data_dir).performance()
-    graded = performance.metrics.join(performance.scorecard.select("amfi_code", "composite_score"), "amfi_code")
-    return risk_parity.risk_parity_allocation(graded, performance.prices)
+    return risk_parity.risk_parity_allocation(performance.graded, performance.prices)
 
 
 def efficient_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +61,8 @@ def fund_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sip_stop_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each running recurring investment stops within three months, beside what happened."""
-    predictions = materialize(sip_stops.predict_stops(Market(spark, data_dir).transactions))
+    market = Market(spark, data_dir)
+    predictions = materialize(sip_stops.predict_stops(market.transactions, market.funds))
     log.info("Stop prediction on the held-out months: %s", sip_stops.stop_quality(predictions))
     return predictions
 

@@ -4,21 +4,18 @@ Queries return unrounded values. Those that feed dashboards also export a rounde
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from navforge.datasets import ANALYTIC_INPUTS
 from navforge.market import Market
 from navforge.operators import metrics, scoring
-from navforge.operators.joins import attach_fund, union_all
+from navforge.operators.joins import attach_fund
 from navforge.operators.performance import RESULT_COLUMNS
-from navforge.plans.analytics import analyse, export_result, export_results
+from navforge.plans.analytics import analyse, export_result, export_results, exported_values
 from navforge.runtime import materialize, scratch_folder
 
 
 def performance_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analytics job, and give all metrics, the score and the grade of every fund."""
-    market = Market(spark, data_dir)
-    return analyse({each: market.cleaned(each) for each in ANALYTIC_INPUTS}, scratch_folder(spark, "analytics"))
+    return analyse(Market(spark, data_dir).analytic_inputs(), scratch_folder(spark, "analytics"))
 
 
 def fund_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +71,9 @@ def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_fund_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the six per-fund results, and give each rounded value as it reads back."""
-    written = export_results(Market(spark, data_dir).performance(), scratch_folder(spark, "exports"))
-    return union_all(
-        rows.withColumn("export", F.lit(name)).unpivot(
-            ["export", "amfi_code"], [column for column, kind in rows.dtypes if kind == "double"], "metric", "value"
-        )
-        for name, rows in written.items()
-    )
+    performance, folder = Market(spark, data_dir).performance(), scratch_folder(spark, "exports")
+    export_results(performance, folder)
+    return exported_values(performance, folder)
 
 
 def scorecard_highlights(spark: SparkSession, data_dir: str) -> DataFrame:

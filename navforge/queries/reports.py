@@ -4,61 +4,66 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navforge import datasets
 from navforge.market import Market
-from navforge.operators.industry import monthly_overview
-from navforge.operators.reports import answer
+from navforge.operators import industry, reports
 
 
 def top_funds_by_aum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest funds by supplied assets under management."""
-    return answer("top_funds_by_aum", Market(spark, data_dir).table)
+    return reports.answer("top_funds_by_aum", Market(spark, data_dir).table)
 
 
 def monthly_average_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean price per fund and calendar month."""
-    return answer("monthly_average_nav", Market(spark, data_dir).table)
+    market = Market(spark, data_dir)
+    return reports.monthly_average_nav(market.prices.withColumnRenamed("date", "nav_date"), market.funds)
 
 
 def sip_inflow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry's monthly recurring inflows, with their supplied growth over a year."""
-    return answer("sip_inflow_trend", Market(spark, data_dir).table)
+    return reports.answer("sip_inflow_trend", Market(spark, data_dir).table)
 
 
 def transactions_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, total and mean amount of transactions per state."""
-    return answer("transactions_by_state", Market(spark, data_dir).table)
+    return reports.answer("transactions_by_state", Market(spark, data_dir).table)
 
 
 def low_expense_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funds whose expense ratio is below one percent, cheapest first."""
-    return answer("low_expense_funds", Market(spark, data_dir).table)
+    return reports.answer("low_expense_funds", Market(spark, data_dir).table)
 
 
 def top_funds_by_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten funds with the best supplied three-year return."""
-    return answer("top_funds_by_return", Market(spark, data_dir).table)
+    return reports.answer("top_funds_by_return", Market(spark, data_dir).table)
 
 
 def investment_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, total and mean amount of transactions per age group."""
-    return answer("investment_by_age_group", Market(spark, data_dir).table)
+    return reports.answer("investment_by_age_group", Market(spark, data_dir).table)
 
 
 def redemptions_by_city_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, total and mean amount of redemptions per city tier."""
-    return answer("redemptions_by_city_tier", Market(spark, data_dir).table)
+    return reports.answer("redemptions_by_city_tier", Market(spark, data_dir).table)
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of funds and their mean expense ratio per risk category."""
-    return answer("risk_distribution", Market(spark, data_dir).table)
+    return reports.answer("risk_distribution", Market(spark, data_dir).table)
 
 
 def fund_house_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fund houses by number of funds, assets, mean three-year return and mean expense."""
-    return answer("fund_house_comparison", Market(spark, data_dir).table)
+    return reports.answer("fund_house_comparison", Market(spark, data_dir).table)
 
 
 def industry_monthly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry's monthly, quarterly and irregular figures in one monthly table."""
     inputs = datasets.SIP_INFLOWS, datasets.CATEGORY_INFLOWS, datasets.FOLIO_COUNTS, datasets.AUM
-    return monthly_overview(*map(Market(spark, data_dir).cleaned, inputs))
+    return industry.monthly_overview(*map(Market(spark, data_dir).cleaned, inputs))
+
+
+def fund_house_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund house's share of the industry's assets at every reporting date, with its growth."""
+    return industry.market_shares(Market(spark, data_dir).cleaned(datasets.AUM))

@@ -6,7 +6,7 @@ from navforge.market import Market
 from navforge.operators import distributions, diversifiers, risk, series
 from navforge.operators.distributions import ReturnDistribution
 from navforge.plans.analytics import export_returns
-from navforge.runtime import scratch_folder
+from navforge.runtime import scratch_folder, scratch_table
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,22 +28,27 @@ def return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """All daily returns in 100 bins of equal width."""
-    return ReturnDistribution(Market(spark, data_dir).returns).histogram()
+    return _distribution(spark, data_dir).histogram()
 
 
 def return_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of all daily returns."""
-    return ReturnDistribution(Market(spark, data_dir).returns).box_stats()
+    return _distribution(spark, data_dir).box_stats()
+
+
+def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily returns beyond the box plot's fences, with the fund and the day of each."""
+    return _distribution(spark, data_dir).outliers()
 
 
 def return_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gaussian kernel density of all daily returns at 200 points."""
-    return ReturnDistribution(Market(spark, data_dir).returns).density()
+    return _distribution(spark, data_dir).density()
 
 
 def return_qq(spark: SparkSession, data_dir: str) -> DataFrame:
     """All daily returns against normal quantiles, with the fitted line, to show fat tails."""
-    return ReturnDistribution(Market(spark, data_dir).returns).quantile_plot()
+    return _distribution(spark, data_dir).quantile_plot()
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +94,12 @@ def stress_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.stress_correlation(market.returns, market.benchmarks)
 
 
+def capture_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the market's rises, and how much of its falls, each fund goes along with."""
+    market = Market(spark, data_dir)
+    return risk.capture_ratios(market.returns, market.benchmarks)
+
+
 def own_benchmark_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active return, tracking error and information ratio of every fund against its declared benchmark."""
     market = Market(spark, data_dir)
@@ -98,3 +109,7 @@ def own_benchmark_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_diversifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fund, the three funds of the whole market whose returns are least correlated with its own."""
     return diversifiers.best_diversifiers(Market(spark, data_dir).returns)
+
+
+def _distribution(spark: SparkSession, data_dir: str) -> ReturnDistribution:
+    return ReturnDistribution(scratch_table(Market(spark, data_dir).returns.drop("nav")))

@@ -1,32 +1,58 @@
 """What the queries return, stated once more in plain DuckDB SQL over the raw tables, for the tests.
 
 Each file is named for the result that it computes. Its first line may name other files, as in
-``-- uses: daily_returns``, which it then reads like tables. The words of ``_READERS`` stand for the rules by
-which raw text is read.
+``-- uses: daily_returns``, which it then reads like tables. The upper-case functions in ``_SHORTHANDS`` stand
+for the rules by which raw text is read and amounts are summed, and are written out in the final statement.
 """
 
 import re
 from importlib.resources import files
 
-_SPACE = r"[\t-\r\x{{85}}\pZ]"
-_TRIMMED = f"nullif(regexp_replace({{0}}, '^{_SPACE}+|{_SPACE}+$', '', 'g'), '')"
-_NUMBER = (
-    rf"(CASE WHEN regexp_full_match({_TRIMMED}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') "
-    f"AND isfinite(try_cast({_TRIMMED} AS DOUBLE)) THEN try_cast({_TRIMMED} AS DOUBLE) END)"
-)
-_DAY = r"(CASE WHEN regexp_full_match({0}, '\d\d\d\d-\d\d-\d\d') AND {0} >= '0001' THEN try_cast({0} AS DATE) END)"
-_READERS = {
-    "TRIMMED": _TRIMMED,
-    "NUMBER": _NUMBER,
-    "WHOLE": f"(CASE WHEN {_NUMBER} = floor({_NUMBER}) THEN {_NUMBER} END)",
-    "VALID_DATE": _DAY,
-    "VALID_MONTH": "strftime(" + _DAY.format("(CASE WHEN length({0}) = 7 THEN {0} || '-01' ELSE {0} END)") + ", '%Y-%m')",
-    "EXACT": "CAST(CAST({0} AS VARCHAR) AS DECIMAL(28, 8))",
-    "EXACT_MEAN": (
-        "CAST(sign(sum(CAST(CAST({0} AS VARCHAR) AS DECIMAL(28, 8)))) * ("
-        "(2 * abs(sum(CAST(CAST(CAST({0} AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT)))"
-        " // (count({0}) * CAST(pow(10, 8 - {1}) AS HUGEINT)) + 1) // 2) AS DOUBLE) / pow(10, {1})"
-    ),
+
+def _trimmed(text: str) -> str:
+    space = r"[\t-\r\x{85}\pZ]"
+    return f"nullif(regexp_replace({text}, '^{space}+|{space}+$', '', 'g'), '')"
+
+
+def _number(text: str) -> str:
+    has_shape = rf"regexp_full_match({_trimmed(text)}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
+    number = f"try_cast({_trimmed(text)} AS DOUBLE)"
+    return f"(CASE WHEN {has_shape} AND isfinite({number}) THEN {number} END)"
+
+
+def _whole(text: str) -> str:
+    return f"(CASE WHEN {_number(text)} = floor({_number(text)}) THEN {_number(text)} END)"
+
+
+def _valid_date(text: str) -> str:
+    has_shape = rf"regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d')"
+    return f"(CASE WHEN {has_shape} AND {text} >= '0001' THEN try_cast({text} AS DATE) END)"
+
+
+def _valid_month(text: str) -> str:
+    day = f"(CASE WHEN length({text}) = 7 THEN {text} || '-01' ELSE {text} END)"
+    return f"strftime({_valid_date(day)}, '%Y-%m')"
+
+
+def _exact(value: str) -> str:
+    return f"CAST(CAST({value} AS VARCHAR) AS DECIMAL(28, 8))"
+
+
+def _exact_mean(value: str, digits: str) -> str:
+    """The mean in whole-number arithmetic, rounded half away from zero."""
+    total = f"sum(CAST({_exact(value)} * 100000000 AS HUGEINT))"
+    halves = f"2 * abs({total}) // (count({value}) * CAST(pow(10, 8 - {digits}) AS HUGEINT))"
+    return f"CAST(sign({total}) * (({halves} + 1) // 2) AS DOUBLE) / pow(10, {digits})"
+
+
+_SHORTHANDS = {
+    "TRIMMED": _trimmed,
+    "NUMBER": _number,
+    "WHOLE": _whole,
+    "VALID_DATE": _valid_date,
+    "VALID_MONTH": _valid_month,
+    "EXACT": _exact,
+    "EXACT_MEAN": _exact_mean,
 }
 
 
@@ -39,8 +65,8 @@ def equivalent_sql(name: str) -> str:
     """One self-contained statement for the named result."""
     steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in _with_dependencies(name))
     statement = f"WITH RECURSIVE {steps}\nSELECT * FROM {name}"
-    call = rf"\b({'|'.join(_READERS)})\(([\w., ]+)\)"
-    return re.sub(call, lambda match: _READERS[match[1]].format(*match[2].split(", ")), statement)
+    call = rf"\b({'|'.join(_SHORTHANDS)})\(([\w., ]+)\)"
+    return re.sub(call, lambda match: _SHORTHANDS[match[1]](*match[2].split(", ")), statement)
 
 
 def _text(name: str) -> str:

@@ -9,6 +9,7 @@ UNION ALL SELECT 'monthly_sip_inflows', 'monthly_sip_inflows', false, count(*),
 UNION ALL SELECT 'category_inflows', 'category_inflows', false, count(*), count(*) FROM clean_category_inflows
 UNION ALL SELECT 'industry_folio_count', 'industry_folio_count', false, count(*), count(*) FROM clean_folio_counts
 UNION ALL SELECT 'scheme_performance', 'fact_performance', true, count(*), count(*) FROM clean_scheme_performance
-UNION ALL SELECT 'investor_transactions', 'fact_transactions', true, count(*), count(investor_id) FROM clean_transactions
+UNION ALL SELECT 'investor_transactions', 'fact_transactions', true, count(*), count(investor_id)
+    FROM clean_transactions
 UNION ALL SELECT 'portfolio_holdings', 'portfolio_holdings', true, count(*), count(stock_name) FROM clean_holdings
 UNION ALL SELECT 'benchmark_indices', 'benchmark_indices', false, count(*), count(close_value) FROM clean_benchmarks

@@ -1,6 +1,7 @@
 -- uses: performance_analytics, category_median_cagr
 WITH candidates AS (
-    SELECT finding, amfi_code, scheme_name AS subject, value, CASE WHEN finding = 'composite_score' THEN grade END AS grade
+    SELECT finding, amfi_code, scheme_name AS subject, value,
+           CASE WHEN finding = 'composite_score' THEN grade END AS grade
     FROM performance_analytics UNPIVOT (value FOR finding IN
         (cagr_3y, sharpe_ratio, sortino_ratio, max_drawdown, alpha, beta, composite_score, tracking_error_pct))
     UNION ALL

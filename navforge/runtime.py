@@ -9,12 +9,16 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_STEPS = 12
 
+# Spark's monotonically increasing id counts a task's rows in its low 33 bits.
+MAX_ROWS_IN_TASK = 2**33
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
@@ -44,6 +48,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet. That pays for many rows of which later passes need few columns."""
+    folder = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions inside the block. Its lineage stays, so lost blocks are recomputed."""
@@ -59,6 +70,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def row_in_task() -> Column:
+    """The row's place, from 0, among the rows of its task."""
+    return F.monotonically_increasing_id() % MAX_ROWS_IN_TASK
+
+
 def use_all_cores(scan: DataFrame, by: str) -> DataFrame:
     """Spread a scan that would leave most cores idle during costly row work. Larger scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.datasets import ddl
@@ -16,6 +16,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # holds (U+FFFF is not a character), only the blank field is.
 _UNUSED_NULL_MARKER = chr(0xFFFF)
 
+# A file whose fields may hold line breaks cannot be split, so each written file must be small enough for one task.
+_RECORDS_PER_FILE = 2_000_000
+
 
 class MissingColumnsError(ValueError):
     """A dataset lacks columns that its declared schema names."""
@@ -53,31 +56,34 @@ def read_csv(
     header = header or read_header(spark, path)
     require_columns(header, types, str(path))
     schema = ddl({name.replace("`", "``"): types.get(name, "string") for name in header})
-    return _reader(spark).options(enforceSchema=False, mode=mode).schema(schema).csv(path).select(*types)
+    records = _reader(spark).options(enforceSchema=False, mode=mode).schema(schema).csv(path)
+    return records if list(header) == list(types) else records.select(*types)
+
+
+def read_back(written: DataFrame, path: str) -> DataFrame:
+    """The CSV dataset at ``path``, with the columns and types of the DataFrame that was written to it."""
+    return read_csv(written.sparkSession, path, dict(written.dtypes), written.columns)
 
 
-def count_records(spark: SparkSession, path: str) -> int:
-    """The number of records in a CSV dataset, whatever its columns."""
-    return _reader(spark).schema("first_field string").csv(path).count()
+def read_first_fields(spark: SparkSession, path: str) -> DataFrame:
+    """One row per record of a CSV dataset, whatever its columns, which is enough to count them."""
+    return _reader(spark).schema("first_field string").csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV dataset at ``path`` and return it as it reads back."""
-    overwriting(df).options(**_DIALECT).csv(path)
-    return read_csv(df.sparkSession, path, dict(df.dtypes), df.columns)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Replace the CSV dataset at ``path``."""
+    _writer(df).csv(path)
 
 
-def write_rounded_csv(df: DataFrame, path: str, digits: Mapping[str, int]) -> DataFrame:
+def write_rounded_csv(df: DataFrame, path: str, digits: Mapping[str, int]) -> None:
     """Like ``write_csv``, with the columns in ``digits`` rounded for dashboards, halves to even."""
     rounded = df.withColumns({name: round_export(F.col(name), places) for name, places in digits.items()})
-    text = rounded.withColumns({name: plain_decimal(F.col(name), places) for name, places in digits.items()})
-    overwriting(text).options(**_DIALECT).csv(path)
-    return read_csv(df.sparkSession, path, dict(df.dtypes), df.columns)
+    write_csv(rounded.withColumns({name: plain_decimal(name, places) for name, places in digits.items()}), path)
 
 
 def write_csv_per_key(df: DataFrame, path: str, key: str) -> None:
     """Write one folder per value of ``key``, and leave the folders of all other values as they are."""
-    overwriting(df, partitions_only=True).partitionBy(key).options(**_DIALECT).csv(path)
+    _writer(df, partitions_only=True).partitionBy(key).csv(path)
 
 
 def read_csv_per_key(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
@@ -87,3 +93,7 @@ def read_csv_per_key(spark: SparkSession, path: str, types: Mapping[str, str]) -
 
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(multiLine=True, nullValue=_UNUSED_NULL_MARKER, **_DIALECT)
+
+
+def _writer(df: DataFrame, partitions_only: bool = False) -> DataFrameWriter:
+    return overwriting(df, partitions_only).options(maxRecordsPerFile=_RECORDS_PER_FILE, **_DIALECT)

@@ -1,19 +1,20 @@
 """The delivered datasets of a folder, as Parquet tables or as CSV files, and their cleaned copies."""
 
 from collections.abc import Collection, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.datasets import Dataset, ddl
-from navforge.functions.parsing import parse_integer, parse_number
+from navforge.functions.parsing import evaluate_once, parse_integer, parse_number
 from navforge.functions.text import MISSING_TOKENS, null_if_missing
-from navforge.runtime import small_table
+from navforge.runtime import MAX_ROWS_IN_TASK, row_in_task, small_table
 from navforge.sources import folders
-from navforge.sources.csv_files import read_csv, read_header, require_columns
+from navforge.sources.csv_files import read_csv, read_header, require_columns, write_csv
 
-# monotonically_increasing_id counts a task's rows in its low 33 bits.
-_ROWS_PER_TASK = 2**33
+# The formats in which cleaned datasets can be stored.
+FILE_FORMATS = CSV, PARQUET = "csv", "parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, types: Mapping[str, str]) -> DataFrame:
@@ -65,20 +66,47 @@ def stream_raw(spark: SparkSession, folder: str, dataset: Dataset, files_per_bat
     return stream_table(spark, folder, dataset.name, dataset.raw_types, files_per_batch)
 
 
-def read_cleaned(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame | None:
-    """A dataset as the cleaning job wrote it, or None if it is absent or only half written."""
+def write_cleaned(rows: DataFrame, folder: str, dataset: Dataset, file_format: str = CSV) -> None:
+    """Replace a cleaned dataset. Any tool reads CSV; Parquet is smaller and faster for the jobs that follow."""
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"Unknown format {file_format}; choose from {FILE_FORMATS}")
+    if file_format == CSV:
+        write_csv(rows, f"{folder}/{dataset.name}")
+    else:
+        folders.overwriting(rows).parquet(f"{folder}/{dataset.name}")
+
+
+def cleaned_format(spark: SparkSession, folder: str, dataset: Dataset) -> str | None:
+    """The format of a cleaned dataset, or None if it is absent or only half written."""
     path = f"{folder}/{dataset.name}"
-    return read_csv(spark, path, dataset.clean_types) if folders.is_complete(spark, path) else None
+    if not folders.is_complete(spark, path):
+        return None
+    return PARQUET if folders.has_match(spark, f"{path}/*.parquet") else CSV
+
+
+def read_cleaned(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
+    """A dataset as ``write_cleaned`` stored it, with its declared schema."""
+    path, file_format = f"{folder}/{dataset.name}", cleaned_format(spark, folder, dataset)
+    if file_format is None:
+        raise FileNotFoundError(f"{folder} lacks the cleaned dataset {dataset.name}")
+    if file_format == CSV:
+        return read_csv(spark, path, dataset.clean_types)
+    return spark.read.schema(ddl(dataset.clean_types)).parquet(path)
+
+
+def with_numeric_fields(text: DataFrame, dataset: Dataset) -> DataFrame:
+    """Read from text those columns that a table delivers as numbers."""
+    if not (fields := _numeric_fields(dataset)):
+        return text
+    parsed = text.withColumns(fields).withColumn("_numbers", evaluate_once(F.struct(*fields)))
+    return parsed.selectExpr(*(f"_numbers.`{name}`" if name in fields else f"`{name}`" for name in text.columns))
 
 
-def numeric_fields(dataset: Dataset) -> dict[str, Column]:
-    """Expressions that read from text those columns that a table delivers as numbers."""
+@cache
+def _numeric_fields(dataset: Dataset) -> dict[str, Column]:
     parsers = {"bigint": parse_integer, "double": parse_number}
-    return {
-        name: parsers[kind.raw_type](F.col(name))
-        for name, kind in dataset.columns.items()
-        if kind.raw_type in parsers
-    }
+    kinds = dataset.columns.items()
+    return {name: parsers[kind.raw_type](F.col(name)) for name, kind in kinds if kind.raw_type in parsers}
 
 
 def _read_raw_csv(
@@ -89,23 +117,21 @@ def _read_raw_csv(
     if "arrival_no" in header:
         text = read_csv(spark, files, {"arrival_no": "bigint"} | as_text, header, "PERMISSIVE")
     else:
-        text = _in_file_order(read_csv(spark, files, as_text, header, "PERMISSIVE"))
-    return (
-        text.withColumns({name: null_if_missing(F.col(name), missing_tokens) for name in dataset.columns})
-        .withColumns(numeric_fields(dataset))
-        .select(*dataset.raw_types)
-    )
+        text = _in_file_order(read_csv(spark, files, as_text, header, "PERMISSIVE"), files)
+    if missing_tokens:
+        text = text.withColumns({name: null_if_missing(F.col(name), missing_tokens) for name in dataset.columns})
+    return with_numeric_fields(text, dataset)
 
 
-def _in_file_order(scan: DataFrame) -> DataFrame:
-    """Add an ``arrival_no`` that follows the files' names and then the order of their records.
+def _in_file_order(scan: DataFrame, paths: list[str]) -> DataFrame:
+    """Put an ``arrival_no`` in front that follows the files' names and then the order of their records.
 
     A file whose fields may hold line breaks is read by one task from start to end, so a task's row counter
-    follows the order of the records.
+    follows the order of the records. The files are listed by a scan, to have them spelled as in ``scan``.
     """
-    files = small_table(scan.sparkSession, enumerate(sorted(scan.inputFiles())), "file_no bigint, file string")
-    records = scan.withColumns(
-        {"file": F.col("_metadata.file_path"), "row_no": F.monotonically_increasing_id() % _ROWS_PER_TASK}
-    )
-    file_no = F.coalesce("file_no", F.raise_error(F.concat(F.lit("Not among the listed files: "), "file")))
-    return records.join(files, "file", "left").withColumn("arrival_no", file_no * _ROWS_PER_TASK + F.col("row_no"))
+    spark = scan.sparkSession
+    listed = spark.read.format("binaryFile").load(paths).select("_metadata.file_path").collect()
+    files = small_table(spark, enumerate(sorted(path for (path,) in listed)), "file_no bigint, file string")
+    records = scan.withColumns({"file": F.col("_metadata.file_path"), "row_no": row_in_task()})
+    arrival_no = F.col("file_no") * MAX_ROWS_IN_TASK + F.col("row_no")
+    return records.join(files, "file").select(arrival_no.alias("arrival_no"), *scan.columns)

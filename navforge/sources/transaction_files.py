@@ -4,14 +4,13 @@ Spark's CSV reader takes one header for all files, and tells neither a record's
 number of fields. All three matter here, so a file is one row of text that Spark expressions take apart.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.datasets import TRANSACTIONS
 from navforge.functions.parsing import evaluate_once
 from navforge.functions.text import null_if_missing
+from navforge.runtime import shuffle_partitions
 from navforge.sources import folders
 from navforge.sources.deliveries import read_table, stream_table
 
@@ -24,6 +23,10 @@ FILE_TYPES = {"file_id": "bigint", "file_name": "string", "landed_at": "timestam
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
+# The lines of a large file are shared out among tasks in runs of this length.
+_LINES_PER_RUN = 10_000
+
+_ABOUT_FILE = ("file_id", "file_name", "landed_at")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -56,31 +59,18 @@ def file_lines(files: DataFrame) -> DataFrame:
     its text. A record is bad unless it has as many fields as the header. Good records have their values, as
     text, in the transaction columns.
     """
-    names = F.lit(list(TRANSACTIONS.columns))
-    header, lines, accepted = F.col("header"), F.col("lines"), F.col("accepted")
-    all_lines = F.regexp_extract_all(F.coalesce("csv_text", F.lit("")), F.lit(_RECORD), 1)
-    named_once = F.forall(names, lambda name: F.size(F.array_remove(header, name)) == F.size(header) - 1)
-    headed = (
-        files.dropDuplicates(["file_id"])
-        .withColumn("lines", evaluate_once(F.array_remove(all_lines, "")))
-        .withColumn("header", F.transform(_fields(F.coalesce(F.get(lines, 0), F.lit(""))), _unquote))
-        .withColumns(
-            {
-                "accepted": named_once,
-                "width": F.size(header),
-                "places": F.transform(names, lambda name: F.array_position(header, name).cast("int")),
-            }
-        )
-    )
-    texts = F.when(accepted, lines).otherwise(F.array("csv_text"))
-    about_file = ["file_id", "file_name", "landed_at"]
-    status = F.when(~accepted, BAD_HEADER).when(F.size("fields") != F.col("width"), BAD_RECORD).otherwise(OK)
+    accepted, fields = F.col("accepted"), F.col("fields")
+    status = F.when(~accepted, BAD_HEADER).when(F.size(fields) != F.col("width"), BAD_RECORD).otherwise(OK)
+    in_column_order = F.transform("places", lambda place: _unquote(F.element_at(fields, place)))
+    values = F.when(is_good_record(), F.transform(in_column_order, lambda text: null_if_missing(text)))
+    columns = [f"values[{index}] AS {name}" for index, name in enumerate(TRANSACTIONS.columns)]
     return (
-        headed.select(*about_file, "accepted", "width", "places", F.posexplode(texts).alias("line_no", "text"))
+        _split_into_lines(files.dropDuplicates(["file_id"]))
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", F.expr(f"line_no div {_LINES_PER_RUN}"))
         .withColumn("fields", evaluate_once(F.when(accepted, _fields(F.col("text")))))
         .withColumns({"record_no": F.col("line_no").cast("bigint"), "status": status})
-        .withColumn("fields", F.when(is_good_record(), F.col("fields")))
-        .select(*about_file, "record_no", "status", "text", *_values())
+        .withColumn("values", values)
+        .selectExpr(*_ABOUT_FILE, "record_no", "status", "text", *columns)
     )
 
 
@@ -116,6 +106,24 @@ def _as_landed(binary_files: DataFrame) -> DataFrame:
     )
 
 
+def _split_into_lines(files: DataFrame) -> DataFrame:
+    """One row per line, with what its file's header says: its ``width`` and the ``places`` of the columns."""
+    names, header, lines = F.lit(list(TRANSACTIONS.columns)), F.col("header"), F.col("lines")
+    all_lines = F.regexp_extract_all(F.coalesce("csv_text", F.lit("")), F.lit(_RECORD), 1)
+    about_header = {
+        "accepted": F.forall(names, lambda name: F.size(F.array_remove(header, name)) == F.size(header) - 1),
+        "width": F.size(header),
+        "places": F.transform(names, lambda name: F.array_position(header, name).cast("int")),
+    }
+    texts = F.when(F.col("accepted"), lines).otherwise(F.array("csv_text"))
+    return (
+        files.withColumn("lines", evaluate_once(F.array_remove(all_lines, "")))
+        .withColumn("header", F.transform(_fields(F.coalesce(F.get(lines, 0), F.lit(""))), _unquote))
+        .withColumns(about_header)
+        .select(*_ABOUT_FILE, *about_header, F.posexplode(texts).alias("line_no", "text"))
+    )
+
+
 def _fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
@@ -123,11 +131,3 @@ def _fields(line: Column) -> Column:
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-@cache
-def _values() -> list[Column]:
-    return [
-        null_if_missing(_unquote(F.element_at("fields", F.col("places")[index]))).alias(name)
-        for index, name in enumerate(TRANSACTIONS.columns)
-    ]

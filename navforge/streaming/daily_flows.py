@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from navforge.datasets import TRANSACTIONS
 from navforge.operators.cleaning import clean
-from navforge.operators.flows import DAILY_AMOUNTS, daily_totals, flow_entries
+from navforge.operators.flows import DAILY_AMOUNTS, daily_totals, flow_entries, with_net_flow
 from navforge.sources.stored_tables import KeyedTable, by_quarter
 from navforge.streaming import runner
 
@@ -33,7 +33,7 @@ class DailyFlows:
 
     def read(self) -> DataFrame:
         """The totals so far."""
-        return self._table.read().drop("last_batch")
+        return with_net_flow(self._table.read().drop("last_batch"))
 
     def _write(self, entries: DataFrame, batch: int) -> None:
         def totals(rows: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ class DrawdownAlerts:
     def _write(self, rows: DataFrame, batch: int) -> None:
         known = self._states[(batch - 1) % 2].read().withColumn("is_new", F.lit(False))
         arrived = dedup_first(rows, NAV_HISTORY.key).select(*_PRICE_TYPES, F.lit(True).alias("is_new"))
-        funds = materialize(self._follow_prices(known.unionByName(arrived)))
+        funds = materialize(_alerts_and_state(_accepted_prices(known.unionByName(arrived)), self._levels))
         alerts = funds.select("amfi_code", F.inline("alerts")).withColumn("level_pct", F.explode("levels"))
         state = funds.select("amfi_code", F.inline("state"))
         steps = {
@@ -63,36 +63,43 @@ class DrawdownAlerts:
         }
         in_parallel(rows.sparkSession, steps)
 
-    def _follow_prices(self, prices: DataFrame) -> DataFrame:
-        """One row per fund with its new ``alerts`` and its next ``state``."""
-        arrival = Window.partitionBy("amfi_code").orderBy("is_new", "arrival_no")
-        earlier = arrival.rowsBetween(Window.unboundedPreceding, -1)
-        so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-        def is_highest_yet(column: str) -> Column:
-            return F.coalesce(F.col(column) > F.max(column).over(earlier), F.lit(True))
-
-        def is_first_below(level_pct: Column) -> Column:
-            limit = (100 - level_pct) / 100 * F.col("peak")
-            return (F.col("nav") < limit) & (F.col("earlier_low") >= limit)
-
-        since_peak = Window.partitionBy("amfi_code", "peak_date").orderBy("date")
-        levels = F.filter(F.lit(self._levels), is_first_below)
-        alert = F.struct(
-            "peak_date", F.expr("date AS alert_date"), "arrival_no", F.expr("nav / peak - 1 AS drawdown"), levels.alias("levels")
-        )
-        raises = F.col("is_new") & (F.col("nav") < F.col("earlier_low")) & (F.size(levels) > 0)
-        price = F.struct("date", "nav", "arrival_no")
-        peak, low = (F.max_by(price, F.struct("peak_date", sign * F.col("nav"), -F.unix_date("date"))) for sign in (1, -1))
-        return (
-            prices.withColumn("is_accepted", is_highest_yet("date"))
-            .where("is_accepted")
-            .withColumns({"is_peak": is_highest_yet("nav"), "peak": F.max("nav").over(so_far)})
-            .withColumn("peak_date", F.max(F.when(F.col("is_peak"), F.col("date"))).over(so_far))
-            .withColumn("earlier_low", F.min("nav").over(since_peak.rowsBetween(Window.unboundedPreceding, -1)))
-            .groupBy("amfi_code")
-            .agg(
-                F.collect_list(F.when(raises, alert)).alias("alerts"),
-                F.array_distinct(F.array(peak, low, F.max_by(price, "date"))).alias("state"),
-            )
-        )
+
+def _accepted_prices(prices: DataFrame) -> DataFrame:
+    """The prices that count, each with the fund's ``peak`` so far, its ``peak_date`` and the ``earlier_low`` since."""
+    arrival = Window.partitionBy("amfi_code").orderBy("is_new", "arrival_no")
+    earlier = arrival.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    since_peak = Window.partitionBy("amfi_code", "peak_date").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+
+    def is_highest_yet(column: str) -> Column:
+        return F.coalesce(F.col(column) > F.max(column).over(earlier), F.lit(True))
+
+    return (
+        prices.withColumn("is_accepted", is_highest_yet("date"))
+        .where("is_accepted")
+        .withColumns({"is_peak": is_highest_yet("nav"), "peak": F.max("nav").over(so_far)})
+        .withColumn("peak_date", F.max(F.when(F.col("is_peak"), F.col("date"))).over(so_far))
+        .withColumn("earlier_low", F.min("nav").over(since_peak))
+    )
+
+
+def _alerts_and_state(accepted: DataFrame, levels_pct: list[int]) -> DataFrame:
+    """One row per fund with its new ``alerts`` and its next ``state``."""
+    nav, earlier_low = F.col("nav"), F.col("earlier_low")
+
+    def is_first_below(level_pct: Column) -> Column:
+        limit = (100 - level_pct) / 100 * F.col("peak")
+        return (nav < limit) & (earlier_low >= limit)
+
+    levels = F.filter(F.lit(levels_pct), is_first_below)
+    raises = F.col("is_new") & (nav < earlier_low) & (F.size(levels) > 0)
+    about = map(F.expr, ["peak_date", "date AS alert_date", "arrival_no", "nav / peak - 1 AS drawdown"])
+    alert = F.struct(*about, levels.alias("levels"))
+
+    price, earliness = F.struct("date", "nav", "arrival_no"), -F.unix_date("date")
+    peak = F.max_by(price, F.struct("peak_date", nav, earliness))
+    low = F.max_by(price, F.struct("peak_date", -nav, earliness))
+    return accepted.groupBy("amfi_code").agg(
+        F.collect_list(F.when(raises, alert)).alias("alerts"),
+        F.array_distinct(F.array(peak, low, F.max_by(price, "date"))).alias("state"),
+    )

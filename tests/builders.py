@@ -4,7 +4,6 @@ import csv
 import datetime
 import io
 import json
-import math
 import random
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -13,13 +12,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from navforge import datasets
-from navforge.datasets import DATASETS, NUMBER, TRANSACTIONS, Dataset, ddl
+from navforge.datasets import DATASETS, TRANSACTIONS, Dataset, ddl
 from navforge.runtime import small_table
 from navforge.sources.price_responses import RESPONSE_TABLE, RESPONSE_TYPES
 from navforge.sources.transaction_files import FILE_TABLE, FILE_TYPES
 
-TABLE_TYPES = {each.name: each.raw_types for each in DATASETS} | {RESPONSE_TABLE: RESPONSE_TYPES, FILE_TABLE: FILE_TYPES}
+TABLE_TYPES = {each.name: each.raw_types for each in DATASETS}
+TABLE_TYPES |= {RESPONSE_TABLE: RESPONSE_TYPES, FILE_TABLE: FILE_TYPES}
+
+AWKWARD_TEXT = [None, "", " ", "NA", "null", "a,b", 'say "hi"', '"']
+AWKWARD_TEXT += ["two\nlines", "cr\r\nlf", " pad\t", "Crédit\xa0", "\\", "#1"]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -28,9 +30,6 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
-_BAD_NUMBERS = [None, "", " ", "1,250", "1d", "NaN", "inf", "1e999", "0x10", "1.2%", "--", "1 2", "+", "."]
-_BAD_DATES = [None, "", "2024-02-30", "0000-01-01", "2024-1-5", " 2024-01-05", "2024-01-5 ", "2024-01-05\n", "05/01/2024"]
-AWKWARD_TEXT = [None, "", " ", "NA", "null", "a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", " pad\t", "Crédit\xa0", "\\", "#1"]
 
 
 def day(number: int) -> datetime.date:
@@ -52,7 +51,7 @@ def compound(returns: Iterable[float], start: float = 100.0) -> list[float]:
 
 def prices(spark: SparkSession, series: Mapping[int, Sequence[float | None]]) -> DataFrame:
     """Cleaned prices on consecutive days from ``day(0)``, without a row where a series has None."""
-    rows = [(code, day(n), float(nav)) for code, navs in series.items() for n, nav in enumerate(navs) if nav is not None]
+    rows = [(code, day(n), float(nav)) for code in series for n, nav in enumerate(series[code]) if nav is not None]
     return small_table(spark, rows, "amfi_code bigint, date date, nav double")
 
 
@@ -110,155 +109,3 @@ def write_market(folder: Path, **tables: Iterable[Mapping]) -> str:
     for name in TABLE_TYPES:
         write_table(folder, name, tables.get(name, ()))
     return str(folder)
-
-
-def write_odd_market(folder: Path, seed: int = 7) -> str:
-    """A small market with every kind of dirt, extreme dates, and funds that are flat, young, closed or unpriced."""
-    chance = random.Random(seed)
-    codes = list(range(1, 17))
-    days = [day(n) for n in range(-1200, 1, 3)]
-    months = [f"{year}-{month:02}" for year in (2022, 2023) for month in range(1, 13)]
-
-    def mostly(value: object, others: Sequence, rate: float = 0.04) -> object:
-        return chance.choice(others) if chance.random() < rate else value
-
-    def number(low: float, high: float) -> str | None:
-        text = f"{chance.uniform(low, high):.2f}"
-        return mostly(text, [*_BAD_NUMBERS, f"\t{text}\xa0", "5.", ".5", "+4e0", "-0"], 0.15)
-
-    def figures(dataset: Dataset) -> dict:
-        return {name: number(-1, 6) for name, kind in dataset.columns.items() if kind is NUMBER}
-
-    def code(known: int) -> int | None:
-        return mostly(known, [None, 99, -(2**63)], 0.01)
-
-    def date(valid: datetime.date) -> str | None:
-        return mostly(valid.isoformat(), _BAD_DATES, 0.02)
-
-    def month(valid: str) -> str | None:
-        return mostly(valid, [None, f"{valid}-15", f"{valid}-32", "2023-13", "Total", f" {valid}"], 0.2)
-
-    def amount(valid: float) -> float | None:
-        return mostly(valid, [None, math.nan, math.inf, -math.inf, 0.0, -valid], 0.02)
-
-    def with_repeats(rows: list[dict]) -> list[dict]:
-        return rows + chance.choices(rows, k=len(rows) // 10 + 1)
-
-    market = [chance.gauss(0.0005, 0.015) for _ in days[1:]]
-
-    def walk(beta: float, noise: float) -> list[float]:
-        return [round(nav, 4) for nav in compound(beta * gain + chance.gauss(0.0003, noise) for gain in market)]
-
-    histories = {each: list(zip(days, walk(chance.uniform(-0.3, 1.3), 0.004))) for each in codes[:-1]}
-    histories[9] = [(each, 10.0) for each in days]
-    histories[10] = list(zip(days, (round(10 * 1.001**n, 4) for n in range(len(days)))))
-    for each, kept in {11: slice(1), 12: slice(-30, None), 13: slice(-33, None), 14: slice(20), 15: slice(0, None, 7)}.items():
-        histories[each] = histories[each][kept]
-    nav_history = [
-        {"amfi_code": code(each), "date": date(when), "nav": amount(nav)} for each in histories for when, nav in histories[each]
-    ]
-    nav_history += [row | {"nav": 7.0} for row in chance.choices(nav_history, k=80) if row["amfi_code"] != 9]
-    nav_history += [{"amfi_code": 2, "date": "0001-01-01", "nav": 90.0}, {"amfi_code": 99, "date": "1999-09-09", "nav": 1.0}]
-
-    kinds = [("Equity", "Large Cap"), ("Debt", "Mid Cap"), (" Hybrid ", None), (None, "Small Cap\xa0"), ("equity", "")]
-    fund_master = [
-        figures(datasets.FUND_MASTER)
-        | {
-            "amfi_code": each,
-            "fund_house": chance.choice(["Alder", " Alder\t", "Birch, Ltd", "alder"]),
-            "scheme_name": chance.choice(["Same", 'The "Very" Long, Long Name of a Fund', "Two\nLines", "𝔘" * 30]),
-            **dict(zip(["category", "sub_category"], chance.choice(kinds))),
-            "plan": chance.choice(AWKWARD_TEXT),
-            "launch_date": chance.choice(["2020-02-29", " 2019-01-01 ", *_BAD_DATES]),
-            "benchmark": chance.choice(["NIFTY100", " NIFTY50", "UNKNOWN", None]),
-            "risk_category": chance.choice(["Calm", " Calm", "calm", "Bold", " ", None]),
-        }
-        for each in [*codes, None, 3, 4]
-    ]
-
-    def payment() -> dict:
-        return {
-            "investor_id": chance.choice(["POOL"] * 10 + [f"I{n}" for n in range(20)] + ["", " I1"]),
-            "transaction_date": date(day(chance.randint(-700, 20))),
-            "amfi_code": code(chance.choice([1] * 8 + codes)),
-            "transaction_type": chance.choice(["SIP"] * 9 + ["LUMPSUM", "REDEMPTION", " redemption\xa0", "switch", " ", None]),
-            "amount_inr": amount(mostly(round(chance.lognormvariate(7, 1), 2), [0.005, 1.0000125, 123456789012.34])),
-            "state": chance.choice(AWKWARD_TEXT),
-            "city": chance.choice(AWKWARD_TEXT),
-            "city_tier": chance.choice(["T30", "B30", "t30", None]),
-            "age_group": chance.choice(["18-24", "60+", None]),
-            "annual_income_lakh": number(1, 50),
-            "payment_mode": chance.choice(["Auto", "Paper", None]),
-            "kyc_status": chance.choice(["Verified", " Verified ", "verified", "Pending", None]),
-        }
-
-    def index_closes(name: str, beta: float) -> list[dict]:
-        spellings = [f" {name}", name.lower(), " ", None]
-        return [
-            {"date": date(when), "index_name": mostly(name, spellings), "close_value": mostly(str(close), [None, "x", "0"], 0.01)}
-            for when, close in zip(days, walk(beta, 0.002))
-        ]
-
-    betas = {"NIFTY50": 1, "NIFTY100": 1, "MIDTIER120": 1.1, "SMALLTIER300": 1.2, "LONGBOND12": -0.1, "CASHLINE1": 0}
-    models = [{f"S{stock}": f"{chance.uniform(5, 20):.2f}" for stock in chance.sample(range(14), 8)} for _ in range(4)]
-    holdings = [
-        figures(datasets.HOLDINGS)
-        | {
-            "amfi_code": code(each),
-            "stock_symbol": mostly(stock, [f" {stock} ", stock.lower(), "", None]),
-            "stock_name": f"{stock}, Ltd",
-            "sector": chance.choice(["Banks", " Banks", "banks", "Power", None]),
-            "weight_pct": mostly(weight, [*_BAD_NUMBERS, "-3"]),
-            "portfolio_date": date(day(quarter)),
-        }
-        for each in codes
-        for quarter in chance.sample([-180, -90, 0], 2)
-        for stock, weight in chance.choice(models).items()
-    ]
-
-    def body(each: int) -> object:
-        known = dict(histories.get(each, []))
-        records = [(when, mostly(known.get(when, 99.5), [0, "junk", 101.25], 0.2)) for when in map(day, range(9, -13, -3))]
-        odd_records = '{"data": [3, null, {"date": null}, {"nav": 2.5}, {"date": "30-02-2024", "nav": "1"}]}'
-        broken = [None, "<html>", '{"data": [{"date": "01', "{}", '{"data": 3}', '{"data": []}', '{"data": [{"nav": 1}]}']
-        return mostly([*records, (day(9), 55.0)], [odd_records, *broken], 0.4)
-
-    def file_text() -> str | None:
-        header = chance.sample([*TRANSACTIONS.columns, "note"], 14)
-        text = csv_text([payment() for _ in range(chance.randint(0, 9))], header, lineterminator=chance.choice(["\n", "\r\n"]))
-        variants = [None, "", chr(0xFEFF) + text, f"\n{text}\n\n", text + "too,few", text.replace("gender", "sex"), text.rstrip("\r\n")]
-        return mostly(text, variants, 0.6)
-
-    return write_market(
-        folder,
-        fund_master=fund_master,
-        nav_history=with_repeats(nav_history),
-        investor_transactions=with_repeats([payment() for _ in range(3000)]),
-        benchmark_indices=with_repeats([row for name, beta in betas.items() for row in index_closes(name, beta)]),
-        portfolio_holdings=with_repeats(holdings),
-        scheme_performance=[
-            figures(datasets.SCHEME_PERFORMANCE)
-            | {"amfi_code": each, "risk_grade": chance.choice(AWKWARD_TEXT), "scheme_name": chance.choice(AWKWARD_TEXT)}
-            | {"morningstar_rating": chance.choice(["4", "4.0", "3.5", "1e1", "2147483648", None])}
-            for each in [*codes[2:], None, 99, 5]
-        ],
-        aum_by_fund_house=[
-            figures(datasets.AUM) | {"date": date(day(-45 * n)), "fund_house": house, "num_schemes": chance.choice(["17.0", "17.5"])}
-            for n in range(20)
-            for house in chance.sample(["Alder", " Alder", "Birch", "birch", "", None], 3)
-        ],
-        monthly_sip_inflows=with_repeats([figures(datasets.SIP_INFLOWS) | {"month": month(each)} for each in months]),
-        industry_folio_count=with_repeats([figures(datasets.FOLIO_COUNTS) | {"month": month(each)} for each in months[::3]]),
-        category_inflows=[
-            {"month": month(each), "category": category, "net_inflow_crore": chance.choice(["0.1", "0.2", "-7", "n.a."])}
-            for each in months
-            for category in ["Large", " Large", "mid", "Mid", " "]
-        ],
-        nav_payloads=with_repeats(
-            [
-                response(n, each, chance.randint(0, 3), body(each), mostly(200, [None, 404, 503], 0.15))
-                for n, each in enumerate(chance.choices([*codes, 99], k=70))
-            ]
-        ),
-        transaction_files=with_repeats([landed(n, file_text(), chance.randint(0, 5)) for n in range(30)]),
-    )

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from navforge.session import build_session
-from tests.builders import write_market, write_odd_market
+from tests.builders import write_market
+from tests.odd_market import OddMarket
 
 
 @pytest.fixture(scope="session")
@@ -42,7 +43,7 @@ def large_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
-    return write_odd_market(tmp_path_factory.mktemp("odd"))
+    return write_market(tmp_path_factory.mktemp("odd"), **OddMarket().tables())
 
 
 @pytest.fixture(scope="session")

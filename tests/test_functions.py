@@ -46,6 +46,7 @@ def test_format_metric(apply):
 def test_parse_number_reads_only_finite_decimal_text(apply):
     readable = {" 12 ": 12.0, "5.": 5.0, ".5": 0.5, "-5e3": -5000.0, "\xa0+1E-2\t": 0.01}
     junk = ["1,000", "1d", "1f", "NaN", "inf", "Infinity", "1e999", "0x10", ".", "e5", "1 2", "१२", "", None]
+    junk += ["1.2.3", "--", "-", "1-2", "-.", "0x1p3", "9" * 400]
     assert apply(parsing.parse_number, [*readable, *junk]) == [*readable.values()] + [None] * len(junk)
 
 
@@ -100,7 +101,7 @@ def test_round_export_sends_halves_to_even(apply):
 
 
 def test_plain_decimal_has_no_exponent(apply):
-    written = apply(lambda value: money.plain_decimal(value, 4), [0.0005, 1.5, 25e6, None], "double")
+    written = apply(lambda _: money.plain_decimal("value", 4), [0.0005, 1.5, 25e6, None], "double")
     assert written == ["0.0005", "1.5", "25000000.0000", None]
 
 
@@ -125,6 +126,11 @@ def test_exact_aggregates_keep_huge_values_and_nulls(spark):
     assert rows(totals) == [(1, 1e300, 5e299), (2, None, None)]
 
 
+def test_exact_difference_is_that_of_the_decimals(spark):
+    frame = small_table(spark, [(0.3, 0.1), (1e300, 1.0), (None, 1.0)], "a double, b double")
+    assert rows(frame.select(money.exact_difference("a", "b"))) == [(None,), (0.2,), (1e300,)]
+
+
 def test_unknown_types_and_statuses_get_their_defaults(apply):
     assert apply(classes.normalize_transaction_type, ["lumpsum", "switch", None]) == ["LUMPSUM", "SIP", "SIP"]
     assert apply(classes.normalize_kyc, ["Verified", "verified", None]) == ["Verified", "Pending", "Pending"]
@@ -141,7 +147,8 @@ def test_grade_limits(apply):
     assert apply(classes.grade, scores, "double") == ["A+", "A", "A", "B+", "B", "C", "C"]
 
 
-def test_normal_quantile_in_the_centre_and_both_tails(apply):
+def test_normal_quantile_in_the_centre_and_both_tails(spark):
     given = [1e-300, 1e-13, 1e-6, 0.01, 0.074, 0.076, 0.3, 0.5, 0.9, 0.975, 1 - 1e-12]
-    for probability, found in zip(given, apply(statistics.normal_quantile, given, "double")):
+    quantiles = statistics.with_normal_quantile(small_table(spark, [(each,) for each in given], "p double"), "p", "q")
+    for probability, (_, found) in zip(given, rows(quantiles), strict=True):
         assert math.isclose(found, NormalDist().inv_cdf(probability), rel_tol=1e-13)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from navforge.market import Market
-from navforge.operators import diversifiers, portfolios
+from navforge.operators import diversifiers, overlap
 from navforge.operators.components import connected_components
 from navforge.runtime import small_table
 from tests.builders import day
@@ -15,9 +15,9 @@ from tests.support import assert_matches_sql, assert_same, rows
 
 def test_overlaps_and_groups_do_not_depend_on_the_tiling(spark, odd_dir):
     market = Market(spark, odd_dir)
-    overlaps = portfolios.portfolio_overlap(market.holdings, market.funds, block_size=2)
+    overlaps = overlap.portfolio_overlap(market.holdings, market.funds, block_size=2)
     assert_matches_sql(overlaps, "portfolio_overlap", odd_dir)
-    groups = portfolios.overlap_groups(market.holdings, market.funds, block_size=2)
+    groups = overlap.overlap_groups(market.holdings, market.funds, block_size=2)
     assert_matches_sql(groups, "overlap_fund_groups", odd_dir)
 
 
@@ -31,7 +31,7 @@ def test_groups_join_copies_and_chains_within_a_house_at_exactly_the_limit(spark
         "amfi_code bigint, portfolio_date date, stock_symbol string, weight_pct double",
     )
     houses = [(code, {7: "Other", 8: None}.get(code, "House")) for code in held]
-    groups = portfolios.overlap_groups(holdings, small_table(spark, houses, "amfi_code bigint, fund_house string"))
+    groups = overlap.overlap_groups(holdings, small_table(spark, houses, "amfi_code bigint, fund_house string"))
     alone = [(code, code, 1, 0) for code in (5, 6, 7, 8)]
     assert rows(groups) == [(1, 1, 4, 2), (2, 1, 4, 2), (3, 1, 4, 3), (4, 1, 4, 1), *alone]
 

@@ -100,12 +100,16 @@ def test_risk_parity_equalises_risk_or_says_that_it_cannot(spark):
     assert [found[code].common_days for code in (7, 9, 11)] == [90, 44, 0]
 
 
-def test_no_fund_can_improve_a_frontier_portfolio(spark, monkeypatch):
+@pytest.mark.parametrize("idle_funds", [0, 1000])
+def test_no_fund_can_improve_a_frontier_portfolio(spark, monkeypatch, idle_funds):
+    monkeypatch.setattr(frontier, "_MAX_IDLE_FUNDS", idle_funds)
     monkeypatch.setattr(frontier, "_ENTRANTS_PER_PASS", 3)
     chance = np.random.default_rng(9)
     weekly = chance.normal(0.002, 0.01, (70, 40)) + chance.uniform(0.2, 1.5, (70, 1)) * chance.normal(0, 0.02, 40)
     weekly[1] = weekly[0]
-    histories = {code: [each for nav in compound(gains) for each in [nav, *[None] * 6]] for code, gains in enumerate(weekly)}
+    histories = {
+        code: [each for nav in compound(gains) for each in [nav, *[None] * 6]] for code, gains in enumerate(weekly)
+    }
     histories[99] = [2.0**n for n in range(30)]
     found = frontier.efficient_frontier(prices(spark, histories), portfolios=6).toPandas()
 
@@ -173,10 +177,11 @@ def test_stop_probabilities_rank_and_are_calibrated(spark, large_dir):
 
 
 def test_held_out_months_give_the_outcomes_and_nothing_else(spark, odd_dir):
-    transactions = Market(spark, odd_dir).transactions
+    market = Market(spark, odd_dir)
+    transactions, funds = market.transactions, market.funds
     altered = transactions.where("transaction_date < '2023-11-01' OR hash(arrival_no) > 0")
-    stops, forecasts = sip_stops.predict_stops(transactions), sip_forecast.forecast_inflows(transactions)
-    assert_same(sip_stops.predict_stops(altered).drop("stopped"), stops.drop("stopped"))
+    stops, forecasts = sip_stops.predict_stops(transactions, funds), sip_forecast.forecast_inflows(transactions)
+    assert_same(sip_stops.predict_stops(altered, funds).drop("stopped"), stops.drop("stopped"))
     assert_same(sip_forecast.forecast_inflows(altered).drop("actual_inr"), forecasts.drop("actual_inr"))
 
     sips = sql_result("clean_transactions", odd_dir).df().query("transaction_type == 'SIP'")

@@ -12,6 +12,8 @@ from tests.support import assert_same, rows
 
 SCHEMA = "id bigint, grp string, value double"
 
+in_one_task_and_in_many = pytest.mark.parametrize("group_size", [1000, 10**9])
+
 
 @pytest.fixture(scope="module")
 def records():
@@ -26,45 +28,52 @@ def with_none(values: pd.Series) -> list:
     return [None if pd.isna(value) else value for value in values]
 
 
+@pytest.fixture(autouse=True)
+def many_ranges(configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.mark.parametrize("ranges", [1, 2, 13])
-def test_numbers_are_consecutive_whatever_the_gaps(spark, ranges):
-    keys = [-(2**63), -5, *range(100), *range(2**62, 2**62 + 100), 2**63 - 1]
+def test_numbers_are_consecutive_whatever_the_gaps(spark, configure, ranges):
+    configure({"spark.sql.shuffle.partitions": str(ranges)})
+    keys = [-(2**63), *range(-10**6, 10**6, 9973), *range(2**62, 2**62 + 100), 2**63 - 1]
     frame = small_table(spark, [(key,) for key in keys], "key bigint").repartition(4)
-    assert rows(ordering.number_rows(frame, ["key"], "number", start=11, ranges=ranges)) == list(enumerate(keys, 11))
+    assert rows(ordering.number_rows(frame, ["key"], "number", start=11)) == list(enumerate(keys, 11))
+    assert rows(ordering.number_by_key(frame, "key", "number")) == list(enumerate(keys, 1))
 
 
 def test_numbering_by_several_columns_with_a_hot_first_one(spark):
     keys = sorted((0 if n % 3 else n, n * 7 % 101) for n in range(100))
-    numbered = ordering.number_rows(small_table(spark, keys, "a int, b int"), ["a", "b"], "number", ranges=9)
+    numbered = ordering.number_rows(small_table(spark, keys, "a int, b int"), ["a", "b"], "number")
     assert rows(numbered) == [(number, *key) for number, key in enumerate(keys, 1)]
 
 
-@pytest.mark.parametrize("ranges", [1, 7])
-def test_ties_share_their_average_rank(spark, records, ranges):
+@in_one_task_and_in_many
+def test_ties_share_their_average_rank(spark, records, group_size):
     table = pd.DataFrame(records, columns=["id", "grp", "value"])
-    ranked = ordering.percentile_ranks(small_table(spark, records, SCHEMA), "value", ["grp"], ranges)
+    ranked = ordering.percentile_ranks(small_table(spark, records, SCHEMA), "value", ["grp"], group_size)
     assert rows(ranked, "id", "percentile") == list(enumerate(with_none(table.groupby("grp").value.rank(pct=True))))
 
 
-@pytest.mark.parametrize("ranges", [1, 3])
-def test_nulls_take_the_median_of_their_group(spark, ranges):
+@in_one_task_and_in_many
+def test_nulls_take_the_median_of_their_group(spark, group_size):
     given = [(n, "a", value) for n, value in enumerate([1, 2, 3, 10, None])] + [(5, "b", None)]
-    filled = ordering.fill_with_median(small_table(spark, given, SCHEMA), "value", ["grp"], ranges)
+    filled = ordering.fill_with_median(small_table(spark, given, SCHEMA), "value", ["grp"], group_size)
     assert [value for *_, value in rows(filled)] == [1, 2, 3, 10, 2.5, None]
 
 
-@pytest.mark.parametrize("ranges", [1, 7])
-def test_exact_quantiles(spark, records, ranges):
+@in_one_task_and_in_many
+def test_exact_quantiles(spark, records, group_size):
     wanted = [0.0, 0.03, 0.5, 0.71, 1.0]
     table = pd.DataFrame(records, columns=["id", "grp", "value"]).dropna()
-    found = ordering.exact_quantiles(small_table(spark, records, SCHEMA), "value", wanted, ["grp"], ranges)
+    found = ordering.exact_quantiles(small_table(spark, records, SCHEMA), "value", wanted, ["grp"], group_size)
     expected = [(group, *np.quantile(values, wanted)) for group, values in table.groupby("grp").value]
     assert_same([(group, *quantiles) for group, quantiles in found.collect()], expected)
 
 
 @pytest.mark.parametrize("count", [1, 2, 30_001])
 def test_pooled_quantiles_are_exact(spark, monkeypatch, count):
-    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 200)
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 200)
     values = np.random.default_rng(1).standard_t(2, count) * (np.arange(count) % 3 < 2)
     frame = small_table(spark, [(value,) for value in values], "value double").repartition(6)
     wanted = [0.2501, 0.5, 0.7499]

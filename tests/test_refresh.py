@@ -107,6 +107,14 @@ def test_later_stages_refuse_to_run_on_unfinished_cleaning(spark, tiny_dir, tmp_
         job.run(["load"])
 
 
+def test_cleaned_datasets_can_be_parquet(spark, odd_dir, tmp_path):
+    job = Refresh(spark, odd_dir, str(tmp_path), file_format="parquet")
+    counts = dict(rows(job.run(["clean"]), "output", "row_count"))
+    stored = read_cleaned(spark, job.folder("clean"), datasets.TRANSACTIONS)
+    assert_matches_sql(stored, "clean_transactions", odd_dir)
+    assert counts["investor_transactions"] == spark.read.parquet(f"{tmp_path}/cleaned/investor_transactions").count()
+
+
 def test_cleaning_writes_nothing_if_an_input_is_absent(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         clean_datasets(spark, str(tmp_path), f"{tmp_path}/cleaned")

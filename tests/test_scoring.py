@@ -28,8 +28,9 @@ def test_a_metric_that_no_fund_has_leaves_no_score(spark):
 
 
 @pytest.mark.parametrize("name", ["fund_scorecard", "scorecard_by_year", "category_median_cagr"])
-def test_results_are_the_same_when_funds_exceed_one_task(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 4)
+def test_results_are_the_same_when_funds_exceed_one_task(spark, odd_dir, configure, monkeypatch, name):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 4)
     assert_matches_sql(getattr(performance, name)(spark, odd_dir), name, odd_dir)
 
 

@@ -10,7 +10,7 @@ from navforge.datasets import NAV_HISTORY, TRANSACTIONS
 from navforge.functions.text import MISSING_TOKENS
 from navforge.runtime import small_table
 from navforge.sources import price_responses, transaction_files
-from navforge.sources.csv_files import MissingColumnsError, count_records, read_csv, write_csv
+from navforge.sources.csv_files import MissingColumnsError, read_back, read_csv, read_first_fields, write_csv
 from navforge.sources.deliveries import read_raw
 from tests.builders import AWKWARD_TEXT, csv_text, day, landed, response, transaction, write_table
 from tests.support import assert_same, connect, rows
@@ -18,11 +18,13 @@ from tests.support import assert_same, connect, rows
 
 def test_awkward_values_survive_a_csv_dataset(spark, tmp_path):
     numbers = [0.1 + 0.2, 1e-300, -1.5e22, None]
-    records = [(text, n, numbers[n % 4], day(-50_000 * n), text) for n, text in enumerate(AWKWARD_TEXT)]
+    texts = [*AWKWARD_TEXT, "lone\rreturn", "\n", '""', '\\"', "nul\0byte", chr(0xFEFF) + "mark", "x" * 30_000]
+    records = [(text, n, numbers[n % 4], day(-35_000 * n), text) for n, text in enumerate(texts)]
     records.append((None,) * 5)
     frame = small_table(spark, records, "first string, n bigint, value double, date date, last string")
-    assert_same(write_csv(frame, str(tmp_path)), records, tolerance=0)
-    assert count_records(spark, str(tmp_path)) == len(records)
+    write_csv(frame, str(tmp_path))
+    assert_same(read_back(frame, str(tmp_path)), records, tolerance=0)
+    assert read_first_fields(spark, str(tmp_path)).count() == len(records)
 
 
 def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
@@ -65,14 +67,16 @@ def records_by_standard_parser(files: list[tuple[int, str | None]]) -> list[tupl
         for number, fields in enumerate(records, 1):
             if len(fields) == len(header):
                 values = [fields[header.index(name)] for name in TRANSACTIONS.columns]
-                expected.append((file_id, number, "ok", *(None if each in MISSING_TOKENS else each for each in values)))
+                values = [None if each in MISSING_TOKENS else each for each in values]
+                expected.append((file_id, number, "ok", *values))
             else:
                 expected.append((file_id, number, "bad_record", *blank))
     return expected
 
 
 def records_in(spark, folder):
-    return transaction_files.file_records(transaction_files.file_lines(transaction_files.read_files(spark, str(folder))))
+    files = transaction_files.read_files(spark, str(folder))
+    return transaction_files.file_records(transaction_files.file_lines(files))
 
 
 @pytest.mark.parametrize("tables", ["large_dir", "odd_dir"])
