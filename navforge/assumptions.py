@@ -1,7 +1,19 @@
 """The market conventions that the analytics rest on."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from navforge.functions.classes import GRADE_FLOORS
+
+# The weight of each metric's percentile in the composite score.
+SCORE_WEIGHTS = {
+    "cagr_3y": 0.30,
+    "sharpe_ratio": 0.25,
+    "alpha": 0.20,
+    "expense_ratio_pct": 0.15,
+    "max_drawdown": 0.10,
+}
 
 
 @dataclass(frozen=True)
@@ -13,12 +25,16 @@ class Assumptions:
         trading_days: Number of daily returns that make a year.
         market_index: The index that stands for the market in alpha, beta and tracking error.
         min_returns: Fewest daily returns from which a risk figure is stated.
+        score_weights: The metrics that make up the score, with weights that add up to 1.
+        grade_floors: The grades, best first, each with the lowest score that earns it.
     """
 
     risk_free_rate: float = 0.065
     trading_days: int = 252
     market_index: str = "NIFTY100"
     min_returns: int = 30
+    score_weights: Mapping[str, float] = field(default_factory=SCORE_WEIGHTS.copy, hash=False)
+    grade_floors: tuple[tuple[str, float], ...] = GRADE_FLOORS
 
     @property
     def daily_risk_free(self) -> float:

@@ -20,7 +20,7 @@ from navforge.plans.transaction_files import append_files
 from navforge.queries import catalog
 from navforge.session import build_session
 from navforge.sources.csv_files import MissingColumnsError
-from navforge.sources.deliveries import CSV, FILE_FORMATS, stream_raw
+from navforge.sources.deliveries import CSV, FILE_FORMATS, CsvOptions, stream_raw
 from navforge.sources.price_responses import read_responses, stream_responses
 from navforge.sources.transaction_files import read_files, stream_files
 from navforge.sources.warehouse import Warehouse
@@ -65,14 +65,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean, load, report and analyse, skipping the stages that have finished."""
-    options = args.missing_tokens, args.format, _assumptions(args), args.exports_only
+    options = _csv_options(args), args.format, _assumptions(args), args.exports_only
     refresh = Refresh(spark, args.raw, args.output, *options)
     return refresh.run(args.stage or tuple(STAGES), args.again)
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the ten raw datasets and report what each rule did."""
-    return clean_datasets(spark, args.raw, args.cleaned, args.missing_tokens, args.format)
+    return clean_datasets(spark, args.raw, args.cleaned, _csv_options(args), args.format)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -148,6 +148,10 @@ def _assumptions(args: argparse.Namespace) -> Assumptions:
     return Assumptions(args.risk_free_rate, args.trading_days, args.market_index)
 
 
+def _csv_options(args: argparse.Namespace) -> CsvOptions:
+    return CsvOptions(args.missing_tokens, args.date_layout, not args.single_line)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="navforge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -179,15 +183,27 @@ def _parser() -> argparse.ArgumentParser:
     add(_sql, "warehouse").add_argument("statement")
 
     for sub in (refresh, clean):
-        meaning = "the CSV fields that mean a missing value (default: NA, N/A, null and the like)"
-        sub.add_argument("--missing-tokens", nargs="*", default=MISSING_TOKENS, metavar="TEXT", help=meaning)
-        sub.add_argument("--format", choices=FILE_FORMATS, default=CSV, help="of the cleaned datasets (default: csv)")
+        _add_cleaning_options(sub)
     for sub in (refresh, analyse):
-        sub.add_argument("--exports-only", action="store_true", help="leave out the chart tables and the findings")
-        sub.add_argument("--risk-free-rate", type=float, default=STANDARD.risk_free_rate, help="default: %(default)s")
-        sub.add_argument("--trading-days", type=int, default=STANDARD.trading_days, help="default: %(default)s")
-        sub.add_argument("--market-index", default=STANDARD.market_index, help="default: %(default)s")
+        _add_analytics_options(sub)
     for sub in streams:
         sub.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute", say')
         sub.add_argument("--files-per-batch", type=int, metavar="COUNT", help="default: all that have landed")
     return parser
+
+
+def _add_cleaning_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument_group("cleaning").add_argument
+    missing = "the CSV fields that mean a missing value (default: NA, N/A, null and the like)"
+    add("--missing-tokens", nargs="*", default=MISSING_TOKENS, metavar="TEXT", help=missing)
+    add("--date-layout", action="append", default=[], help="a further layout of CSV dates, such as dd/MM/yyyy")
+    add("--single-line", action="store_true", help="no CSV field holds a line break, so large files can be split")
+    add("--format", choices=FILE_FORMATS, default=CSV, help="of the cleaned datasets (default: %(default)s)")
+
+
+def _add_analytics_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument_group("analytics").add_argument
+    add("--risk-free-rate", type=float, default=STANDARD.risk_free_rate, help="default: %(default)s")
+    add("--trading-days", type=int, default=STANDARD.trading_days, help="default: %(default)s")
+    add("--market-index", default=STANDARD.market_index, help="default: %(default)s")
+    add("--exports-only", action="store_true", help="leave out the chart tables and the findings")

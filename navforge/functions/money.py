@@ -5,6 +5,8 @@ the rounding of a mean, would change with the order of the rows. These aggregate
 however the data is partitioned.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,19 +19,23 @@ def exact_sum(column: str, digits: int | None = None, over: str = "") -> Column:
         digits: Places to round to, halves away from zero.
         over: An SQL window specification, to get a running sum instead of an aggregate.
     """
-    window = f"OVER ({over})" if over else ""
-    return _as_double(_decimal_sum(column, window), f"sum(`{column}`) {window}", digits)
+    total = _Sum(f"`{column}`", f"OVER ({over})" if over else "")
+    if digits is None:
+        return F.expr(f"coalesce({total.of_short_values}, double({total.decimal}), {total.approximate})")
+    return _rounded(total.decimal, total.approximate, digits)
 
 
-def exact_mean(column: str, digits: int | None = None) -> Column:
+def exact_mean(column: str, digits: int) -> Column:
     """The mean of a double column's non-null values as decimals, rounded like ``exact_sum``."""
-    return _as_double(f"try_divide({_decimal_sum(column)}, count(`{column}`))", f"avg(`{column}`)", digits)
+    value = f"`{column}`"
+    return _rounded(f"try_divide({_Sum(value).decimal}, count({value}))", f"avg({value})", digits)
 
 
 def exact_difference(minuend: str, subtrahend: str) -> Column:
     """One double column minus another, as decimals, so that 0.3 - 0.1 is 0.2."""
-    first, second = (f"try_cast(`{column}` AS decimal(37,18))" for column in (minuend, subtrahend))
-    return _as_double(f"{first} - {second}", f"`{minuend}` - `{subtrahend}`", None)
+    first, second = f"`{minuend}`", f"`{subtrahend}`"
+    decimal = f"try_cast({first} AS decimal(37,18)) - try_cast({second} AS decimal(37,18))"
+    return F.expr(f"coalesce(({_ticks(first)} - {_ticks(second)}) / 1e4, double({decimal}), {first} - {second})")
 
 
 def round_export(value: Column, digits: int) -> Column:
@@ -44,25 +50,45 @@ def plain_decimal(column: str, digits: int) -> Column:
     return F.expr(f"coalesce(string({fixed}), string({value}))")
 
 
-def _decimal_sum(column: str, window: str = "") -> str:
-    """SQL for the decimal sum, which is null when the values are too large to have decimals.
+@dataclass(frozen=True)
+class _Sum:
+    """SQL for the sum of a double ``value``, as an aggregate or over a ``window``.
 
-    Casting a double to a decimal goes through text and costs more than the rest of a typical query. So values
-    of up to four places, which are nearly all, are summed as whole units and ten-thousandths in two 64-bit
-    integers, and only the others take the cast.
+    Casting between double and decimal goes through text and costs more than the rest of a typical query. So short
+    values, of up to four places, which are nearly all, are summed as whole units and ten-thousandths in two
+    64-bit integers, and only the others take the cast.
     """
-    value = f"`{column}`"
-    is_short = f"abs({value}) < 1e11 AND rint({value} * 1e4) / 1e4 = {value}"
-    ticks = f"if({is_short}, bigint(rint({value} * 1e4)), NULL)"
-    others = f"if({is_short}, NULL, try_cast({value} AS decimal(38,18)))"
-    return f"""
-        CASE WHEN sum(abs({value})) {window} < 1e18 THEN
-            coalesce(try_sum({ticks} div 10000) {window} + sum({ticks} % 10000) {window} * 0.0001, 0)
-            + coalesce(try_sum({others}) {window}, 0)
-        END"""
-
-
-def _as_double(exact: str, approximate: str, digits: int | None) -> Column:
-    if digits is not None:
-        exact, approximate = f"round({exact}, {digits})", f"round({approximate}, {digits})"
-    return F.expr(f"coalesce(double({exact}), {approximate})")
+
+    value: str
+    window: str = ""
+
+    @property
+    def approximate(self) -> str:
+        return f"sum({self.value}) {self.window}"
+
+    @property
+    def decimal(self) -> str:
+        """The decimal sum; null if the values are too large to have decimals."""
+        size, units, ticks, others = self._parts()
+        return f"if({size} < 1e18, coalesce({units} + {ticks} * 0.0001, 0) + coalesce({others}, 0), NULL)"
+
+    @property
+    def of_short_values(self) -> str:
+        """The double nearest to the decimal sum, without decimal arithmetic; null unless the sum is short too."""
+        size, units, ticks, others = self._parts()
+        return f"if({size} < 1e11 AND {others} IS NULL, ({units} * 1e4 + {ticks}) / 1e4, NULL)"
+
+    def _parts(self) -> list[str]:
+        ticks = _ticks(self.value)
+        other = f"if({ticks} IS NULL, try_cast({self.value} AS decimal(38,18)), NULL)"
+        sums = f"sum(abs({self.value}))", f"try_sum({ticks} div 10000)", f"sum({ticks} % 10000)", f"try_sum({other})"
+        return [f"{each} {self.window}" for each in sums]
+
+
+def _ticks(value: str) -> str:
+    """SQL for a short value in ten-thousandths; null for any other."""
+    return f"if(abs({value}) < 1e11 AND rint({value} * 1e4) / 1e4 = {value}, bigint(rint({value} * 1e4)), NULL)"
+
+
+def _rounded(decimal: str, approximate: str, digits: int) -> Column:
+    return F.expr(f"coalesce(double(round({decimal}, {digits})), round({approximate}, {digits}))")

@@ -68,6 +68,8 @@ def _number_text(text: Column) -> Column:
 def _parse_layout(text: Column, layout: str) -> Column:
     if layout == ISO_DATE:
         return _parse_iso(text)
+    if sorted(re.findall("y+|M+|d+|[A-Za-z]", layout)) != ["MM", "dd", "yyyy"]:
+        raise ValueError(f"The date layout {layout} must consist of yyyy, MM, dd and separators")
     shape = re.sub("[yMd]", r"\\d", re.escape(layout))
     fields = [F.substring(text, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd")]
     return F.when(text.rlike(rf"\A{shape}\z") & (fields[0] != "0000"), F.concat_ws("-", *fields).try_cast("date"))

@@ -1,6 +1,6 @@
 """The delivered data of one folder, raw and cleaned, as lazy DataFrames."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from navforge import datasets
 from navforge.assumptions import STANDARD, Assumptions
 from navforge.datasets import ANALYTIC_INPUTS, DATASETS, Dataset
-from navforge.functions.text import MISSING_TOKENS
 from navforge.operators.cleaning import clean, price_histories
 from navforge.operators.dimensional import conform
 from navforge.operators.performance import Performance
 from navforge.operators.series import daily_returns
-from navforge.sources.deliveries import read_raw
+from navforge.sources.deliveries import USUAL_CSV, CsvOptions, read_raw
 from navforge.star_schema import TABLES
 
 
@@ -21,20 +20,14 @@ class Market:
     """Gives operators their inputs straight from a folder of raw tables or CSV files, with nothing stored.
 
     Args:
-        missing_tokens: The CSV fields that stand for a missing value.
+        csv: How to read the datasets that are delivered as CSV files.
         check_columns: Whether to check that each Parquet table has all its columns before it is used.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        missing_tokens: Collection[str] = MISSING_TOKENS,
-        check_columns: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, csv: CsvOptions = USUAL_CSV, check_columns: bool = False):
         self.spark = spark
         self.folder = folder
-        self._options = missing_tokens, check_columns
+        self._options = csv, check_columns
         self._raw: dict[Dataset, DataFrame] = {}
         self._cleaned: dict[Dataset, DataFrame] = {}
 
@@ -64,9 +57,9 @@ class Market:
         """The four cleaned datasets that the analytics job takes."""
         return {each: self.prices if each is datasets.NAV_HISTORY else self.cleaned(each) for each in ANALYTIC_INPUTS}
 
-    def performance(self, assumptions: Assumptions = STANDARD) -> Performance:
+    def performance(self, assumptions: Assumptions = STANDARD, score_only: bool = False) -> Performance:
         """The performance analysis of all funds."""
-        return Performance(self.funds, self.prices, self.benchmarks, assumptions)
+        return Performance(self.funds, self.prices, self.benchmarks, assumptions, score_only)
 
     @property
     def funds(self) -> DataFrame:

@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from navforge.functions.parsing import finite
 from navforge.models.arrays import as_lists
 from navforge.operators.ordering import top_per_group
 from navforge.runtime import materialize, small_table
 
 WEEKS_PER_YEAR = 52
 
+# A price that grows by this factor in a week is corrupt, and its fund's risk cannot be estimated.
+MAX_WEEKLY_GAIN = 1e4
+
 _ENTRANTS_PER_PASS = 16
 _MAX_IDLE_FUNDS = 1000
 _TOLERANCE = 1e-12
@@ -34,7 +36,7 @@ def efficient_frontier(prices: DataFrame, portfolios: int = 20, min_weeks: int =
     """The best portfolios for evenly spaced volatilities, from the least risky to the most rewarding.
 
     There is one row per portfolio and fund that it holds. Return and volatility are yearly fractions, estimated
-    as in ``fund_risk_vectors``. Every fund with ``min_weeks`` weekly returns is a candidate.
+    as in ``fund_risk_vectors``. Every fund with ``min_weeks`` weekly returns, none corrupt, is a candidate.
     """
     funds = materialize(fund_risk_vectors(prices, min_weeks))
     working = funds.orderBy(F.desc("mean"), "amfi_code").take(1)
@@ -62,11 +64,11 @@ def fund_risk_vectors(prices: DataFrame, min_weeks: int) -> DataFrame:
     return (
         prices.groupBy("amfi_code", week)
         .agg(F.max_by("nav", "date").alias("nav"))
-        .withColumn("gain", finite(gain))
+        .withColumn("gain", gain)
         .dropna(subset="gain")
         .groupBy("amfi_code")
         .agg(F.avg("gain").alias("weekly"), F.collect_list(F.struct("week", "gain")).alias("gains"))
-        .where(F.size("gains") >= max(min_weeks, 2))
+        .where((F.size("gains") >= max(min_weeks, 2)) & (F.array_max("gains.gain") < MAX_WEEKLY_GAIN))
         .select(
             "amfi_code",
             (F.col("weekly") * WEEKS_PER_YEAR).alias("mean"),
@@ -143,10 +145,8 @@ class _Frontier:
         """The active-set method: drop a fund whose weight reaches zero, or take in the most helpful one."""
         weights, held = start.copy(), np.flatnonzero(start)
         while True:
-            system = np.ones((len(held) + 1, len(held) + 1))
-            system[:-1, :-1], system[-1, -1] = self.covariance[np.ix_(held, held)] + 1e-14 * np.eye(len(held)), 0
             rewards = appetite * (self.means - self.means[held].max())
-            goal = np.linalg.solve(system, np.append(rewards[held], 1))[:-1]
+            goal = self._unbounded_optimum(held, rewards[held])
             short = np.flatnonzero(goal < 0)
             if len(short):
                 reach = weights[held[short]] / (weights[held[short]] - goal[short])
@@ -162,3 +162,11 @@ class _Frontier:
             if slopes.min() >= -_TOLERANCE * (1 + appetite):
                 return weights
             held = np.append(np.flatnonzero(weights), slopes.argmin())
+
+    def _unbounded_optimum(self, held: np.ndarray, rewards: np.ndarray) -> np.ndarray:
+        """The best weights of the ``held`` funds that add up to 1 but may be negative. A ridge separates twins."""
+        covariance = self.covariance[np.ix_(held, held)]
+        ridge = 1e-14 * np.diag(1 + np.diag(covariance))
+        ones = np.ones((len(held), 1))
+        system = np.block([[covariance + ridge, ones], [ones.T, 0]])
+        return np.linalg.solve(system, np.append(rewards, 1))[:-1]

@@ -32,35 +32,49 @@ class Performance:
     """Metrics, scorecard and comparisons of all funds.
 
     The prices are read once, for ``metrics``. Everything else starts from that table of one row per fund.
+
+    Args:
+        score_only: Compute just the metrics that ``scorecard``, ``panel`` and ``tracking_error`` need.
     """
 
     def __init__(
-        self, funds: DataFrame, prices: DataFrame, benchmarks: DataFrame, assumptions: Assumptions = STANDARD
+        self,
+        funds: DataFrame,
+        prices: DataFrame,
+        benchmarks: DataFrame,
+        assumptions: Assumptions = STANDARD,
+        score_only: bool = False,
     ):
         self.funds = funds
         self.prices = prices
         self.benchmarks = benchmarks
         self.assumptions = assumptions
+        self._score_only = score_only
+        self._scored = list(assumptions.score_weights)
 
     @cached_property
     def metrics(self) -> DataFrame:
-        """One row per fund, also without prices, with its names, categories, expense and all metrics."""
+        """One row per fund, also without prices, with its names, categories, expense and metrics."""
         described = self.funds.select(*_FUND, "category", "sub_category", "expense_ratio_pct")
-        measured = fund_metrics(self.prices, self.benchmarks, self.assumptions)
-        return materialize(described.join(measured, "amfi_code", "left"))
+        table = described.join(fund_metrics(self.prices, self.benchmarks, self.assumptions), "amfi_code", "left")
+        if self._score_only:
+            needed = {*RESULT_COLUMNS["fund_scorecard"], *self._scored, "last_date"}
+            table = table.select(*(name for name in table.columns if name in needed))
+        return materialize(table)
 
     @cached_property
     def graded(self) -> DataFrame:
         """``metrics`` with score and grade, and the struct ``scored`` of the values that the score rests on."""
-        scored = F.struct(*scoring.SCORE_WEIGHTS).alias("scored")
-        grades = scoring.scores(self.metrics).select("amfi_code", scored, "composite_score", "grade")
+        grades = scoring.scores(self.metrics, assumptions=self.assumptions).select(
+            "amfi_code", F.struct(*self._scored).alias("scored"), "composite_score", "grade"
+        )
         return materialize(self.metrics.join(grades, "amfi_code"))
 
     @cached_property
     def scorecard(self) -> DataFrame:
-        """Every fund's score and grade, beside the five metrics behind them, with medians for missing ones."""
-        filled = self.graded.drop(*scoring.SCORE_WEIGHTS).select("*", "scored.*")
-        return filled.selectExpr(*RESULT_COLUMNS["fund_scorecard"])
+        """Every fund's score and grade, beside the metrics behind them, with medians for missing ones."""
+        filled = self.graded.drop(*self._scored).select("*", "scored.*")
+        return filled.selectExpr(*dict.fromkeys([*RESULT_COLUMNS["fund_scorecard"], *self._scored]))
 
     @cached_property
     def panel(self) -> Panel:
@@ -112,7 +126,8 @@ class Performance:
         """Score and grade as of each year's end, among the funds priced that year, with last year's grade."""
         yearly = year_end_metrics(self.prices, self.benchmarks, self.assumptions)
         entries = yearly.join(self.funds.select("amfi_code", "expense_ratio_pct"), "amfi_code")
-        scored = scoring.scores(materialize(entries.select("year", "amfi_code", *scoring.SCORE_WEIGHTS)), ["year"])
+        entries = materialize(entries.select("year", "amfi_code", *self._scored))
+        scored = scoring.scores(entries, ["year"], self.assumptions)
         year_before = Window.partitionBy("amfi_code").orderBy("year").rangeBetween(-1, -1)
         previous_grade = F.max("grade").over(year_before).alias("previous_grade")
         return scored.select("year", "amfi_code", "composite_score", "grade", previous_grade)

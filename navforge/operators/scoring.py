@@ -11,20 +11,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navforge.assumptions import STANDARD, Assumptions
 from navforge.functions.classes import GRADE_FLOORS, grade, performance_category
 from navforge.functions.text import format_metric, relabel, short_label
 from navforge.operators.joins import union_all
 from navforge.operators.ordering import exact_quantiles, fill_with_median, percentile_ranks, top_per_group
 
-# The weight of each metric's percentile in the composite score.
-SCORE_WEIGHTS = {
-    "cagr_3y": 0.30,
-    "sharpe_ratio": 0.25,
-    "alpha": 0.20,
-    "expense_ratio_pct": 0.15,
-    "max_drawdown": 0.10,
-}
-
 # The metrics of which less is better. Drawdowns are negative, so for them more is better.
 COSTS = ("expense_ratio_pct", "annualized_volatility", "downside_deviation")
 
@@ -56,13 +48,13 @@ PERIODS = {"cagr_1y": "1Y", "cagr_3y": "3Y", "cagr_5y": "5Y/Max"}
 FINDING_SCALES = {"cagr_3y": 100, "sharpe_ratio": 1, "sortino_ratio": 1, "max_drawdown": 100, "alpha": 100, "beta": 1}
 
 
-def scores(funds: DataFrame, by: Sequence[str] = (), weights: Mapping[str, float] = SCORE_WEIGHTS) -> DataFrame:
+def scores(funds: DataFrame, by: Sequence[str] = (), assumptions: Assumptions = STANDARD) -> DataFrame:
     """Each fund's ``composite_score`` from 0 to 100, its ``grade``, and the metrics that they rest on.
 
     A missing metric takes the median of the funds that have it, so that a short history neither helps nor
     hurts. The score is the weighted sum of the fund's percentiles. With ``by``, funds compete within groups.
     """
-    fund_count = funds.count()
+    weights, fund_count = assumptions.score_weights, funds.count()
     contest = [*by, "metric"]
     direction = F.when(F.col("metric").isin(*COSTS), -1).otherwise(1)
     entries = funds.unpivot([*by, "amfi_code"], list(weights), "metric", "value")
@@ -76,7 +68,7 @@ def scores(funds: DataFrame, by: Sequence[str] = (), weights: Mapping[str, float
     scored = ranked.groupBy(*by, "amfi_code").agg(
         *(of(metric, "value").alias(metric) for metric in weights), score.alias("composite_score")
     )
-    return scored.withColumn("grade", grade(F.col("composite_score")))
+    return scored.withColumn("grade", grade(F.col("composite_score"), assumptions.grade_floors))
 
 
 def highlights(scorecard: DataFrame) -> DataFrame:

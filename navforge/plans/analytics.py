@@ -56,22 +56,15 @@ def analyse(
         prices = returns.drop("daily_return")
         inputs = {**cleaned, FUND_MASTER: funds, NAV_HISTORY: prices, BENCHMARKS: benchmarks}
         performance = Performance(funds, prices, benchmarks, assumptions)
-
-        def compare_funds() -> DataFrame:
-            export_results(performance, folder)
-            summary = performance.summary()
-            if not exports_only:
-                _deliver_comparisons(performance, folder)
-            return summary
-
         steps = {
-            "funds": compare_funds,
+            "funds": partial(_deliver_fund_results, performance, folder, exports_only),
             "profile": lambda: write_csv(validate_inputs(inputs), f"{folder}/input_profile"),
             "returns": partial(export_returns, returns, folder),
         }
         if not exports_only:
             steps["distribution"] = partial(_deliver_distribution, returns, folder)
-        return in_parallel(spark, steps)["funds"]
+        in_parallel(spark, steps)
+        return performance.summary()
 
 
 def validate_inputs(cleaned: Mapping[Dataset, DataFrame]) -> DataFrame:
@@ -128,23 +121,37 @@ def _deliver_distribution(returns: DataFrame, folder: str) -> None:
         "return_density": distribution.density,
         "return_qq": distribution.quantile_plot,
     }
-    _deliver(returns.sparkSession, tables, folder)
+    in_parallel(returns.sparkSession, _writers(tables, folder))
 
 
-def _deliver_comparisons(performance: Performance, folder: str) -> None:
-    tables = {
+def _deliver_fund_results(performance: Performance, folder: str, exports_only: bool) -> None:
+    """Grade the funds, and then write side by side all that builds on the grades."""
+    graded = performance.graded_metrics()
+    comparisons = {
         "category_median_cagr": performance.category_medians,
-        "leaderboards": lambda: scoring.leaderboards(performance.graded_metrics()),
-        "scorecard_highlights": lambda: scoring.highlights(performance.scorecard),
+        "leaderboards": partial(scoring.leaderboards, graded),
+        "scorecard_highlights": partial(scoring.highlights, performance.scorecard),
+    }
+    steps = {"exports": partial(export_results, performance, folder)}
+    if not exports_only:
+        steps |= _writers(comparisons, folder) | {"panel": partial(_deliver_panel_results, performance, folder)}
+    in_parallel(graded.sparkSession, steps)
+
+
+def _deliver_panel_results(performance: Performance, folder: str) -> None:
+    errors = performance.tracking_error
+    tables = {
+        "tracking_error": lambda: errors,
         "benchmark_growth": performance.panel.growth,
-        "tracking_error": lambda: performance.tracking_error,
         "findings": performance.findings,
     }
-    _deliver(performance.funds.sparkSession, tables, folder)
+    in_parallel(errors.sparkSession, _writers(tables, folder))
+
 
+def _writers(tables: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, Callable[[], None]]:
+    """For each table, a step that builds it and writes it under its name."""
 
-def _deliver(spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], folder: str) -> None:
     def write(name: str) -> None:
         write_csv(tables[name](), f"{folder}/{name}")
 
-    in_parallel(spark, {name: partial(write, name) for name in tables})
+    return {name: partial(write, name) for name in tables}

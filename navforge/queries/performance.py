@@ -64,7 +64,7 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fund's score and grade on growth, Sharpe ratio, alpha, cost and drawdown."""
-    scorecard = Market(spark, data_dir).performance().scorecard
+    scorecard = Market(spark, data_dir).performance(score_only=True).scorecard
     export_result(scorecard, scratch_folder(spark, "exports"), "fund_scorecard")
     return scorecard
 
@@ -78,7 +78,7 @@ def export_fund_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard's best fund for Sharpe ratio, alpha, drawdown and three-year growth."""
-    return scoring.highlights(Market(spark, data_dir).performance().scorecard)
+    return scoring.highlights(Market(spark, data_dir).performance(score_only=True).scorecard)
 
 
 def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,17 +93,17 @@ def scorecard_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth of 100 over the last three years in the five best funds and two market indices."""
-    return Market(spark, data_dir).performance().panel.growth()
+    return Market(spark, data_dir).performance(score_only=True).panel.growth()
 
 
 def benchmark_panel_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best funds' prices and two indices' closes, one column each, for charts and spreadsheets."""
-    return Market(spark, data_dir).performance().panel.wide()
+    return Market(spark, data_dir).performance(score_only=True).panel.wide()
 
 
 def tracking_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracking error of the five best funds against the market index over the last three years."""
-    return Market(spark, data_dir).performance().panel.tracking_error()
+    return Market(spark, data_dir).performance(score_only=True).panel.tracking_error()
 
 
 def performance_insights(spark: SparkSession, data_dir: str) -> DataFrame:

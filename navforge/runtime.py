@@ -23,6 +23,11 @@ Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -31,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.split("[")[0] != "local":
+        if not folder and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="navforge-"))
     return context.getCheckpointDir()
@@ -75,10 +80,13 @@ def row_in_task() -> Column:
     return F.monotonically_increasing_id() % MAX_ROWS_IN_TASK
 
 
-def use_all_cores(scan: DataFrame, by: str) -> DataFrame:
-    """Spread a scan that would leave most cores idle during costly row work. Larger scans stay as they are."""
+def use_all_cores(scan: DataFrame, *by: str) -> DataFrame:
+    """Spread a scan that would leave most cores idle during costly row work. Larger scans stay as they are.
+
+    Spreading ``by`` a unique column, if there is one, spares Spark a sort.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def in_parallel(spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:

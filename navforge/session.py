@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+from navforge.runtime import is_local
+
 RECOMMENDED = {
     "spark.app.name": "navforge",
     "spark.ui.enabled": "false",
@@ -19,6 +21,8 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session from ``settings``, then the cluster's configuration, then ``RECOMMENDED``."""
@@ -28,4 +32,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     conf = SparkConf().setAll(chosen)
     for key, value in RECOMMENDED.items():
         conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        # On one machine, Spark's default of 200 is mostly overhead.
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -42,6 +42,7 @@ def read_csv(
     types: Mapping[str, str],
     header: Sequence[str] | None = None,
     mode: str = "FAILFAST",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read the columns named in ``types`` from CSV files, wherever they stand in the header.
 
@@ -52,11 +53,12 @@ def read_csv(
         types: The wanted columns and their SQL types.
         header: The files' header, if known; it is read otherwise.
         mode: What to do with a record that does not fit: Spark's FAILFAST or PERMISSIVE.
+        multi_line: Whether a quoted field may hold a line break.
     """
     header = header or read_header(spark, path)
     require_columns(header, types, str(path))
     schema = ddl({name.replace("`", "``"): types.get(name, "string") for name in header})
-    records = _reader(spark).options(enforceSchema=False, mode=mode).schema(schema).csv(path)
+    records = _reader(spark).options(enforceSchema=False, mode=mode, multiLine=multi_line).schema(schema).csv(path)
     return records if list(header) == list(types) else records.select(*types)
 
 

@@ -1,13 +1,15 @@
 """The delivered datasets of a folder, as Parquet tables or as CSV files, and their cleaned copies."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navforge.datasets import Dataset, ddl
-from navforge.functions.parsing import evaluate_once, parse_integer, parse_number
+from navforge.datasets import DATE, PADDED_DATE, Dataset, ddl
+from navforge.functions.parsing import evaluate_once, parse_date, parse_integer, parse_number
 from navforge.functions.text import MISSING_TOKENS, null_if_missing
 from navforge.runtime import MAX_ROWS_IN_TASK, row_in_task, small_table
 from navforge.sources import folders
@@ -17,9 +19,27 @@ from navforge.sources.csv_files import read_csv, read_header, require_columns, w
 FILE_FORMATS = CSV, PARQUET = "csv", "parquet"
 
 
+@dataclass(frozen=True)
+class CsvOptions:
+    """How the delivered CSV files are written.
+
+    Attributes:
+        missing_tokens: The fields that stand for a missing value.
+        date_layouts: Layouts, such as ``dd/MM/yyyy``, in which dates may come besides the ISO one.
+        multi_line: Whether a quoted field may hold a line break. Only without that can many tasks share a file.
+    """
+
+    missing_tokens: Collection[str] = MISSING_TOKENS
+    date_layouts: Sequence[str] = ()
+    multi_line: bool = True
+
+
+USUAL_CSV = CsvOptions()
+
+
 def read_table(spark: SparkSession, folder: str, name: str, types: Mapping[str, str]) -> DataFrame:
     """The Parquet table ``<folder>/<name>.parquet``, a file or a folder of files, with a declared schema."""
-    return spark.read.schema(ddl(types)).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(ddl(types)).parquet(folders.existing(spark, f"{folder}/{name}.parquet"))
 
 
 def stream_table(
@@ -30,15 +50,11 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a pattern, and only a pattern may match a single file.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{folders.existing(spark, folder)}/{{{name}.parquet}}")
 
 
 def read_raw(
-    spark: SparkSession,
-    folder: str,
-    dataset: Dataset,
-    missing_tokens: Collection[str] = MISSING_TOKENS,
-    check_columns: bool = True,
+    spark: SparkSession, folder: str, dataset: Dataset, csv: CsvOptions = USUAL_CSV, check_columns: bool = True
 ) -> DataFrame:
     """A delivered dataset with its declared raw schema.
 
@@ -46,7 +62,6 @@ def read_raw(
     as ``3_<name>.csv``.
 
     Args:
-        missing_tokens: The CSV fields that stand for a missing value.
         check_columns: Whether to spend a small Spark job on checking that a Parquet table has all columns.
             A CSV header is always checked.
     """
@@ -58,7 +73,7 @@ def read_raw(
     files = folders.matching(spark, f"{folder}/{{{dataset.name},[0-9]*_{dataset.name}}}.csv")
     if not files:
         raise FileNotFoundError(f"{folder} holds neither {dataset.name}.parquet nor {dataset.name}.csv")
-    return _read_raw_csv(spark, files, dataset, missing_tokens)
+    return _read_raw_csv(spark, files, dataset, csv)
 
 
 def stream_raw(spark: SparkSession, folder: str, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
@@ -109,29 +124,37 @@ def _numeric_fields(dataset: Dataset) -> dict[str, Column]:
     return {name: parsers[kind.raw_type](F.col(name)) for name, kind in kinds if kind.raw_type in parsers}
 
 
-def _read_raw_csv(
-    spark: SparkSession, files: list[str], dataset: Dataset, missing_tokens: Collection[str]
-) -> DataFrame:
+def _read_raw_csv(spark: SparkSession, files: list[str], dataset: Dataset, csv: CsvOptions) -> DataFrame:
     header = read_header(spark, files)
-    as_text = dict.fromkeys(dataset.columns, "string")
-    if "arrival_no" in header:
-        text = read_csv(spark, files, {"arrival_no": "bigint"} | as_text, header, "PERMISSIVE")
-    else:
-        text = _in_file_order(read_csv(spark, files, as_text, header, "PERMISSIVE"), files)
-    if missing_tokens:
-        text = text.withColumns({name: null_if_missing(F.col(name), missing_tokens) for name in dataset.columns})
+    arrival = {"arrival_no": "bigint"} if "arrival_no" in header else {}
+    types = arrival | dict.fromkeys(dataset.columns, "string")
+    text = read_csv(spark, files, types, header, "PERMISSIVE", csv.multi_line)
+    if not arrival:
+        text = _in_file_order(text, files)
+    if csv.missing_tokens:
+        text = text.withColumns({name: null_if_missing(F.col(name), csv.missing_tokens) for name in dataset.columns})
+    if csv.date_layouts:
+        dates = [name for name, kind in dataset.columns.items() if kind in (DATE, PADDED_DATE)]
+        text = text.withColumns({name: _in_iso_layout(F.col(name), csv.date_layouts) for name in dates})
     return with_numeric_fields(text, dataset)
 
 
+def _in_iso_layout(text: Column, layouts: Sequence[str]) -> Column:
+    return F.coalesce(parse_date(text, *layouts).cast("string"), text)
+
+
 def _in_file_order(scan: DataFrame, paths: list[str]) -> DataFrame:
     """Put an ``arrival_no`` in front that follows the files' names and then the order of their records.
 
-    A file whose fields may hold line breaks is read by one task from start to end, so a task's row counter
-    follows the order of the records. The files are listed by a scan, to have them spelled as in ``scan``.
+    One task reads a piece of a file from start to end. So the number is made of the piece's byte position in
+    all files laid end to end, coarse enough to fit 30 bits, and the row's place in its task.
     """
     spark = scan.sparkSession
-    listed = spark.read.format("binaryFile").load(paths).select("_metadata.file_path").collect()
-    files = small_table(spark, enumerate(sorted(path for (path,) in listed)), "file_no bigint, file string")
-    records = scan.withColumns({"file": F.col("_metadata.file_path"), "row_no": row_in_task()})
-    arrival_no = F.col("file_no") * MAX_ROWS_IN_TASK + F.col("row_no")
-    return records.join(files, "file").select(arrival_no.alias("arrival_no"), *scan.columns)
+    # Only a scan spells the files' paths in the same way as another scan.
+    sizes = sorted(spark.read.format("binaryFile").load(paths).select("_metadata.file_path", "length").collect())
+    grain = sum(size for _, size in sizes) // 2**29 + 1
+    starts = accumulate((size // grain + 1 for _, size in sizes), initial=0)
+    files = small_table(spark, zip((path for path, _ in sizes), starts), "file string, start bigint")
+    places = {"file": F.col("_metadata.file_path"), "byte": F.col("_metadata.file_block_start"), "row": row_in_task()}
+    arrival_no = F.expr(f"(start + byte div {grain}) * {MAX_ROWS_IN_TASK} + row AS arrival_no")
+    return scan.withColumns(places).join(files, "file").select(arrival_no, *scan.columns)

@@ -9,6 +9,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """The same path; raises ``FileNotFoundError`` if nothing is there."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+    return path
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the last write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.functions.parsing import parse_date, parse_number
+from navforge.runtime import use_all_cores
 from navforge.sources.deliveries import read_table, stream_table
 
 OK = "ok"
@@ -36,7 +37,7 @@ _CHECKED_SCHEMA = (
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The table of landed responses in ``folder``."""
-    return read_table(spark, folder, RESPONSE_TABLE, RESPONSE_TYPES)
+    return use_all_cores(read_table(spark, folder, RESPONSE_TABLE, RESPONSE_TYPES))
 
 
 def stream_responses(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

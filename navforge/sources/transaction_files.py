@@ -38,7 +38,8 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     if _has_table(spark, folder):
         return read_table(spark, folder, FILE_TABLE, FILE_TYPES)
-    return _as_landed(spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder))
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+    return _as_landed(reader.load(folders.existing(spark, folder)))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,7 +49,7 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.csv")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_landed(reader.load(folder))
+    return _as_landed(reader.load(folders.existing(spark, folder)))
 
 
 def file_lines(files: DataFrame) -> DataFrame:

@@ -110,12 +110,13 @@ def test_no_fund_can_improve_a_frontier_portfolio(spark, monkeypatch, idle_funds
     histories = {
         code: [each for nav in compound(gains) for each in [nav, *[None] * 6]] for code, gains in enumerate(weekly)
     }
+    histories[98] = [*histories[2][:70], 1e300, *histories[2][71:]]
     histories[99] = [2.0**n for n in range(30)]
     found = frontier.efficient_frontier(prices(spark, histories), portfolios=6).toPandas()
 
     means, covariance = weekly.mean(axis=1) * 52, np.cov(weekly) * 52
     points = found.groupby("portfolio")[["expected_return", "volatility"]].first()
-    assert 99 not in set(found.amfi_code) and len(points) == 6
+    assert not {98, 99} & set(found.amfi_code) and len(points) == 6
     assert (np.diff(points.expected_return) > 0).all() and np.ptp(np.diff(points.volatility)) < 1e-6
     assert points.expected_return.iloc[-1] == pytest.approx(means.max())
     for number, held in list(found.groupby("portfolio"))[:-1]:

@@ -91,6 +91,13 @@ def test_one_report_and_free_sql_from_the_command_line(refreshed, tmp_path, caps
     assert "16 funds" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("command", ["report", "analyse", "ingest-prices", "stream-responses", "load"])
+def test_a_mistyped_input_folder_stops_a_command_before_it_writes(spark, tmp_path, command):
+    with pytest.raises(SystemExit, match="nowhere"):
+        cli.main([command, f"{tmp_path}/nowhere", f"{tmp_path}/out"])
+    assert not (tmp_path / "out").exists()
+
+
 def test_later_stages_refuse_to_run_on_unfinished_cleaning(spark, tiny_dir, tmp_path, monkeypatch):
     job = Refresh(spark, tiny_dir, str(tmp_path))
     with pytest.raises(StageNotReadyError):

@@ -5,14 +5,17 @@ import statistics
 
 import pytest
 
+from navforge.assumptions import SCORE_WEIGHTS, Assumptions
+from navforge.market import Market
 from navforge.operators import ordering, scoring
 from navforge.operators.panel import Panel
 from navforge.queries import performance
 from navforge.runtime import small_table
 from tests.builders import benchmarks, day, prices
+from tests.odd_market import FLAT
 from tests.support import assert_matches_sql, assert_same, rows
 
-METRICS = "amfi_code bigint, " + ", ".join(f"{name} double" for name in scoring.SCORE_WEIGHTS)
+METRICS = "amfi_code bigint, " + ", ".join(f"{name} double" for name in SCORE_WEIGHTS)
 
 
 def test_cheap_and_shallow_win_and_missing_metrics_rank_in_the_middle(spark):
@@ -27,6 +30,12 @@ def test_a_metric_that_no_fund_has_leaves_no_score(spark):
     assert rows(scored, "composite_score", "grade") == [(None, "C")]
 
 
+def test_the_score_can_rest_on_other_metrics_and_grades(spark, odd_dir):
+    calmest_wins = Assumptions(score_weights={"annualized_volatility": 1.0}, grade_floors=(("Gold", 100),))
+    scorecard = Market(spark, odd_dir).performance(calmest_wins, score_only=True).scorecard
+    assert rows(scorecard.where("grade = 'Gold'"), "amfi_code", "annualized_volatility") == [(FLAT, 0)]
+
+
 @pytest.mark.parametrize("name", ["fund_scorecard", "scorecard_by_year", "category_median_cagr"])
 def test_results_are_the_same_when_funds_exceed_one_task(spark, odd_dir, configure, monkeypatch, name):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

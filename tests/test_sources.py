@@ -11,7 +11,7 @@ from navforge.functions.text import MISSING_TOKENS
 from navforge.runtime import small_table
 from navforge.sources import price_responses, transaction_files
 from navforge.sources.csv_files import MissingColumnsError, read_back, read_csv, read_first_fields, write_csv
-from navforge.sources.deliveries import read_raw
+from navforge.sources.deliveries import CsvOptions, read_raw
 from tests.builders import AWKWARD_TEXT, csv_text, day, landed, response, transaction, write_table
 from tests.support import assert_same, connect, rows
 
@@ -45,6 +45,24 @@ def test_delivered_csv_files_arrive_in_file_order_and_are_read_by_name(spark, tm
     assert [row[1:] for row in rows(delivered)] == expected
 
 
+def test_records_keep_their_order_when_many_tasks_share_a_file(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+    for number, codes in enumerate([range(300), range(300, 305), range(305, 500)]):
+        records = "".join(f"{code},2024-01-01,1\n" for code in codes)
+        (tmp_path / f"{number}_nav_history.csv").write_text(f"amfi_code,date,nav\n{records}")
+    delivered = read_raw(spark, str(tmp_path), NAV_HISTORY, CsvOptions(multi_line=False))
+    arrivals = dict(rows(delivered, "arrival_no", "amfi_code"))
+    assert delivered.rdd.getNumPartitions() > 10 and list(arrivals.values()) == list(range(500))
+
+
+def test_dates_may_come_in_further_layouts(spark, tmp_path):
+    (tmp_path / "nav_history.csv").write_text("amfi_code,date,nav\n1,05/01/2024,1\n1,2024-01-06,1\n1,30/02/2024,1\n")
+    delivered = read_raw(spark, str(tmp_path), NAV_HISTORY, CsvOptions(date_layouts=["dd/MM/yyyy"]))
+    assert [date for _, date in rows(delivered, "arrival_no", "date")] == ["2024-01-05", "2024-01-06", "30/02/2024"]
+    with pytest.raises(ValueError, match="dd MMM yy"):
+        read_raw(spark, str(tmp_path), NAV_HISTORY, CsvOptions(date_layouts=["dd MMM yy"]))
+
+
 def test_a_missing_column_or_dataset_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_raw(spark, str(tmp_path), NAV_HISTORY)
