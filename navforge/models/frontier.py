@@ -1,15 +1,12 @@
 """The long-only efficient frontier (Markowitz, 1952) over all funds.
 
-The covariance matrix of all funds is never formed. An efficient portfolio holds few funds, so the frontier is
-solved on a small working set. A pass over all funds then finds those that would improve one of its portfolios,
-and these join the set (column generation). When a pass finds none, the frontier is optimal for the whole market.
-
-Only the working set is brought to one machine. Its size does not depend on the number of funds: a portfolio
-holds at most one fund more than there are weeks, and funds that no portfolio holds leave a set that grows large.
+The covariance matrix of all funds is never formed. An efficient portfolio holds at most one fund more than
+there are weeks, however large the market. So each portfolio is solved by one task, on a small working set. A
+pass over all funds then finds those that would improve it most, and these take the place of the funds that it
+does not hold (column generation). When that changes no portfolio, the frontier is optimal for the whole market.
 """
 
 from collections.abc import Sequence
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +14,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from navforge.models.arrays import as_lists
+from navforge.models.long_only import TOLERANCE, best_weights
 from navforge.operators.ordering import top_per_group
 from navforge.runtime import materialize, small_table
 
@@ -25,11 +23,14 @@ WEEKS_PER_YEAR = 52
 # A price that grows by this factor in a week is corrupt, and its fund's risk cannot be estimated.
 MAX_WEEKLY_GAIN = 1e4
 
-_ENTRANTS_PER_PASS = 16
-_MAX_IDLE_FUNDS = 1000
-_TOLERANCE = 1e-12
+_ENTRANTS_PER_PASS = 500
 _MIN_WEIGHT = 1e-9
-_SCHEMA = "portfolio int, expected_return double, volatility double, amfi_code bigint, weight double"
+_POINT = "portfolio int, expected_return double, volatility double"
+_HOLDING = f"{_POINT}, amfi_code bigint, weight double"
+_SOLUTION = (
+    f"{_POINT}, appetite double, codes array<bigint>, weights array<double>, "
+    "weeks array<bigint>, deviations array<double>"
+)
 
 
 def efficient_frontier(prices: DataFrame, portfolios: int = 20, min_weeks: int = 26) -> DataFrame:
@@ -38,20 +39,17 @@ def efficient_frontier(prices: DataFrame, portfolios: int = 20, min_weeks: int =
     There is one row per portfolio and fund that it holds. Return and volatility are yearly fractions, estimated
     as in ``fund_risk_vectors``. Every fund with ``min_weeks`` weekly returns, none corrupt, is a candidate.
     """
-    funds = materialize(fund_risk_vectors(prices, min_weeks))
-    working = funds.orderBy(F.desc("mean"), "amfi_code").take(1)
-    while working:
-        frontier = _Frontier(working, portfolios)
-        entrants = frontier.improving_funds(funds)
-        if not entrants:
-            return small_table(prices.sparkSession, frontier.holdings(), _SCHEMA)
-        held = list(compress(working, frontier.weights.any(axis=0)))
-        working = (held if len(working) - len(held) > _MAX_IDLE_FUNDS else working) + entrants
-    return small_table(prices.sparkSession, [], _SCHEMA)
+    holdings = [
+        (solution.portfolio, solution.expected_return, solution.volatility, code, weight)
+        for solution in _optimise(materialize(fund_risk_vectors(prices, min_weeks)), portfolios)
+        for code, weight in zip(solution.codes, solution.weights)
+        if weight > _MIN_WEIGHT
+    ]
+    return small_table(prices.sparkSession, holdings, _HOLDING)
 
 
 def fund_risk_vectors(prices: DataFrame, min_weeks: int) -> DataFrame:
-    """Each fund's yearly ``mean`` return, and its ``deviations`` from it in its ``weeks``.
+    """Each fund's yearly ``mean`` return and ``volatility``, and its ``deviations`` from the mean in its ``weeks``.
 
     Returns run from one week's last price to the next week's, which makes daily and weekly priced funds
     comparable. Deviations are scaled so that the sum of their products over common weeks is the yearly
@@ -67,106 +65,98 @@ def fund_risk_vectors(prices: DataFrame, min_weeks: int) -> DataFrame:
         .withColumn("gain", gain)
         .dropna(subset="gain")
         .groupBy("amfi_code")
-        .agg(F.avg("gain").alias("weekly"), F.collect_list(F.struct("week", "gain")).alias("gains"))
+        .agg(
+            F.avg("gain").alias("weekly"),
+            F.sqrt(F.var_samp("gain") * WEEKS_PER_YEAR).alias("volatility"),
+            F.collect_list(F.struct("week", "gain")).alias("gains"),
+        )
         .where((F.size("gains") >= max(min_weeks, 2)) & (F.array_max("gains.gain") < MAX_WEEKLY_GAIN))
         .select(
             "amfi_code",
             (F.col("weekly") * WEEKS_PER_YEAR).alias("mean"),
+            "volatility",
             F.col("gains.week").alias("weeks"),
             F.transform("gains.gain", lambda value: (value - F.col("weekly")) * scale).alias("deviations"),
         )
     )
 
 
-class _Frontier:
-    """The frontier of a working set of funds.
-
-    Each portfolio minimises variance / 2 - appetite * return, for the appetite that gives it its volatility.
-    """
-
-    def __init__(self, working: Sequence[Row], portfolios: int):
-        self.codes = [fund.amfi_code for fund in working]
-        self.means = np.array([fund["mean"] for fund in working])
-        self.weeks = np.unique(np.concatenate([fund.weeks for fund in working]))
-        self.deviations = np.zeros((len(working), len(self.weeks)))
-        for row, fund in zip(self.deviations, working):
-            row[np.searchsorted(self.weeks, fund.weeks)] = fund.deviations
-        self.covariance = self.deviations @ self.deviations.T
-
-        boldest = (np.arange(len(working)) == self.means.argmax()).astype(float)
-        found = [self._with_volatility(0.0, boldest)]
-        for target in np.linspace(self._volatility(found[0][1]), self._volatility(boldest), portfolios)[1:]:
-            found.append(self._with_volatility(target, found[-1][1]))
-        self.appetites, self.weights = map(np.array, zip(*found))
-
-    def holdings(self) -> list[tuple]:
-        """The result rows: each portfolio's number, return and volatility, with a fund's code and weight."""
-        return [
-            (number, float(weights @ self.means), self._volatility(weights), self.codes[fund], float(weights[fund]))
-            for number, weights in enumerate(self.weights, 1)
-            for fund in np.flatnonzero(weights > _MIN_WEIGHT)
-        ]
-
-    def improving_funds(self, funds: DataFrame) -> list[Row]:
-        """For each portfolio, the funds outside the working set along which its objective falls fastest."""
-        weeks, appetites, series = self.weeks, self.appetites, self.weights @ self.deviations
-        levels = (series * series).sum(axis=1) - appetites * (self.weights @ self.means)
-
-        def slopes(means: pa.Array, own_weeks: pa.Array, deviations: pa.Array) -> pa.Array:
-            owners, flat_weeks = own_weeks.value_parent_indices().to_numpy(), own_weeks.flatten().to_numpy()
-            columns = np.searchsorted(weeks, flat_weeks).clip(max=len(weeks) - 1)
-            values = deviations.flatten().to_numpy() * (weeks[columns] == flat_weeks)
-            covariances = np.column_stack([np.bincount(owners, values * each[columns]) for each in series])
-            return as_lists((covariances - np.outer(means.to_numpy(), appetites) - levels) / (1 + appetites))
-
-        gradient = F.arrow_udf(slopes, "array<double>")("mean", "weeks", "deviations")
-        priced = funds.where(~F.col("amfi_code").isin(self.codes)).select(
-            "amfi_code", F.posexplode(gradient).alias("portfolio", "slope")
-        )
-        helpful = priced.where(F.col("slope") < -_TOLERANCE)
-        steepest = top_per_group(helpful, "portfolio", ["slope", "amfi_code"], _ENTRANTS_PER_PASS)
-        codes = {code for (code,) in steepest.select("amfi_code").collect()}
-        return sorted(funds.where(F.col("amfi_code").isin(codes)).collect()) if codes else []
-
-    def _volatility(self, weights: np.ndarray) -> float:
-        held = np.flatnonzero(weights)
-        return float(np.linalg.norm(weights[held] @ self.deviations[held]))
-
-    def _with_volatility(self, target: float, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The greatest appetite, by bisection of its logarithm, whose portfolio is no riskier than ``target``."""
-        low, high = -25.0, 15.0
-        for _ in range(36):
-            middle = (low + high) / 2
-            weights = self._optimum(np.exp(middle), weights)
-            low, high = (middle, high) if self._volatility(weights) <= target + _TOLERANCE else (low, middle)
-        return np.exp(low), self._optimum(np.exp(low), weights)
-
-    def _optimum(self, appetite: float, start: np.ndarray) -> np.ndarray:
-        """The active-set method: drop a fund whose weight reaches zero, or take in the most helpful one."""
-        weights, held = start.copy(), np.flatnonzero(start)
-        while True:
-            rewards = appetite * (self.means - self.means[held].max())
-            goal = self._unbounded_optimum(held, rewards[held])
-            short = np.flatnonzero(goal < 0)
-            if len(short):
-                reach = weights[held[short]] / (weights[held[short]] - goal[short])
-                if not reach.all():
-                    return weights
-                weights[held] = (weights[held] + reach.min() * (goal - weights[held])).clip(0)
-                weights[held[short[reach.argmin()]]] = 0
-                held = np.flatnonzero(weights)
-                continue
-            weights[held] = goal
-            slopes = goal @ self.covariance[held] - rewards
-            slopes -= slopes[held].min()
-            if slopes.min() >= -_TOLERANCE * (1 + appetite):
-                return weights
-            held = np.append(np.flatnonzero(weights), slopes.argmin())
-
-    def _unbounded_optimum(self, held: np.ndarray, rewards: np.ndarray) -> np.ndarray:
-        """The best weights of the ``held`` funds that add up to 1 but may be negative. A ridge separates twins."""
-        covariance = self.covariance[np.ix_(held, held)]
-        ridge = 1e-14 * np.diag(1 + np.diag(covariance))
-        ones = np.ones((len(held), 1))
-        system = np.block([[covariance + ridge, ones], [ones.T, 0]])
-        return np.linalg.solve(system, np.append(rewards, 1))[:-1]
+def _optimise(funds: DataFrame, portfolios: int) -> list[Row]:
+    """Start from mixes of the calmest and the most rewarding fund, and improve them until nothing changes."""
+    fund = F.struct("volatility", "amfi_code")
+    calmest, boldest = funds.agg(F.min(fund), F.min_by(fund, F.struct(-F.col("mean"), fund))).first()
+    if boldest is None:
+        return []
+
+    def for_all_portfolios(codes: Sequence[int]) -> list[tuple[int, int]]:
+        return [(number, code) for number in range(1, portfolios + 1) for code in (*codes, boldest.amfi_code)]
+
+    def as_table(members: list[tuple[int, int]]) -> DataFrame:
+        return small_table(funds.sparkSession, members, "portfolio int, amfi_code bigint")
+
+    limits = np.linspace(calmest.volatility, boldest.volatility, portfolios)
+    solved, earlier = _solve(funds, as_table(for_all_portfolios([calmest.amfi_code])), limits), None
+    while earlier is None or not np.allclose(_points(solved), _points(earlier), rtol=1e-8, atol=1e-10):
+        # The least risky portfolio's funds stay in every working set, so that every limit can be met.
+        kept = for_all_portfolios(solved[0].codes) + [(each.portfolio, code) for each in solved for code in each.codes]
+        limits = np.linspace(round(solved[0].volatility, 8), boldest.volatility, portfolios)
+        solved, earlier = _solve(funds, as_table(kept).union(_improving_funds(funds, solved)), limits), solved
+    return solved
+
+
+def _points(solved: Sequence[Row]) -> list[tuple[float, float]]:
+    return [(each.expected_return, each.volatility) for each in solved]
+
+
+def _solve(funds: DataFrame, members: DataFrame, limits: np.ndarray) -> list[Row]:
+    """The best mix of each portfolio's ``members`` within its volatility limit. The first is the least risky."""
+
+    def solve_one(working: pa.Table) -> pa.Table:
+        number = working["portfolio"][0].as_py()
+        return _solution(number, working, limits[number - 1] if number > 1 else 0.0)
+
+    # A portfolio has no more members than its holdings and one pass's entrants, so they are broadcast.
+    working_sets = funds.join(F.broadcast(members), "amfi_code").repartition(len(limits), "portfolio")
+    return sorted(working_sets.groupBy("portfolio").applyInArrow(solve_one, _SOLUTION).collect())
+
+
+def _solution(number: int, working: pa.Table, limit: float) -> pa.Table:
+    codes, first_rows = np.unique(working["amfi_code"], return_index=True)
+    (funds,) = working.take(first_rows).combine_chunks().to_batches()
+    weeks, columns = np.unique(funds["weeks"].flatten(), return_inverse=True)
+    means, deviations = funds["mean"].to_numpy(), np.zeros((len(codes), len(weeks)))
+    deviations[funds["weeks"].value_parent_indices(), columns] = funds["deviations"].flatten()
+    appetite, weights = best_weights(means, deviations, limit)
+    solution = {
+        "portfolio": pa.array([number], pa.int32()),
+        "expected_return": [weights @ means],
+        "volatility": [np.linalg.norm(weights @ deviations)],
+        "appetite": [appetite],
+        "codes": [codes[weights > 0]],
+        "weights": [weights[weights > 0]],
+        "weeks": [weeks],
+        "deviations": [weights @ deviations],
+    }
+    return pa.table(solution)
+
+
+def _improving_funds(funds: DataFrame, solved: Sequence[Row]) -> DataFrame:
+    """For each portfolio, the funds towards which its objective falls fastest."""
+
+    def slopes(means: pa.Array, weeks: pa.Array, deviations: pa.Array) -> pa.Array:
+        owners, values = weeks.value_parent_indices().to_numpy(), deviations.flatten().to_numpy()
+        calendar, places = np.unique(weeks.flatten(), return_inverse=True)
+        result = np.empty((len(means), len(solved)))
+        for column, mix in enumerate(solved):
+            by_week = dict(zip(mix.weeks, mix.deviations))
+            aligned = np.array([by_week.get(week, 0.0) for week in calendar])
+            added_risk = np.bincount(owners, values * aligned[places]) - mix.volatility**2
+            added_return = means.to_numpy() - mix.expected_return
+            result[:, column] = (added_risk - mix.appetite * added_return) / (1 + mix.appetite)
+        return as_lists(result)
+
+    gradient = F.arrow_udf(slopes, "array<double>")("mean", "weeks", "deviations")
+    priced = funds.select("amfi_code", F.posexplode(gradient).alias("index", "slope"))
+    helpful = priced.where(F.col("slope") < -TOLERANCE).withColumn("portfolio", F.col("index") + 1)
+    steepest = top_per_group(helpful, "portfolio", ["slope", "amfi_code"], _ENTRANTS_PER_PASS)
+    return steepest.select("portfolio", "amfi_code")

@@ -38,7 +38,7 @@ def return_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily returns beyond the box plot's fences, with the fund and the day of each."""
-    return _distribution(spark, data_dir).outliers()
+    return _distribution(spark, data_dir, "amfi_code", "date").outliers()
 
 
 def return_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def return_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_qq(spark: SparkSession, data_dir: str) -> DataFrame:
     """All daily returns against normal quantiles, with the fitted line, to show fat tails."""
-    return _distribution(spark, data_dir).quantile_plot()
+    return _distribution(spark, data_dir, "amfi_code", "date").quantile_plot()
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +111,5 @@ def best_diversifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return diversifiers.best_diversifiers(Market(spark, data_dir).returns)
 
 
-def _distribution(spark: SparkSession, data_dir: str) -> ReturnDistribution:
-    return ReturnDistribution(scratch_table(Market(spark, data_dir).returns.drop("nav")))
+def _distribution(spark: SparkSession, data_dir: str, *carried: str) -> ReturnDistribution:
+    return ReturnDistribution(scratch_table(Market(spark, data_dir).returns.select(*carried, "daily_return")))

@@ -37,6 +37,11 @@ def day(number: int) -> datetime.date:
     return datetime.date(2024, 1, 1) + datetime.timedelta(number)
 
 
+def mid_month(number: int) -> str:
+    """The 15th of the month that many months after January 2024, as text."""
+    return f"{2024 + number // 12}-{number % 12 + 1:02}-15"
+
+
 def moment(hour: int) -> datetime.datetime:
     return datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc) + datetime.timedelta(hours=hour)
 

@@ -15,7 +15,7 @@ from navforge.operators.cleaning import clean
 from navforge.operators.series import daily_returns
 from navforge.queries import models
 from navforge.runtime import small_table
-from tests.builders import benchmarks, compound, day, fund_codes, prices, raw, transaction
+from tests.builders import benchmarks, compound, day, fund_codes, mid_month, prices, raw, transaction
 from tests.support import assert_same, rows, sql_result
 
 RISK_SCHEMA = "amfi_code bigint, " + ", ".join(f"{name} double" for name in clusters.RISK_FEATURES)
@@ -100,10 +100,9 @@ def test_risk_parity_equalises_risk_or_says_that_it_cannot(spark):
     assert [found[code].common_days for code in (7, 9, 11)] == [90, 44, 0]
 
 
-@pytest.mark.parametrize("idle_funds", [0, 1000])
-def test_no_fund_can_improve_a_frontier_portfolio(spark, monkeypatch, idle_funds):
-    monkeypatch.setattr(frontier, "_MAX_IDLE_FUNDS", idle_funds)
-    monkeypatch.setattr(frontier, "_ENTRANTS_PER_PASS", 3)
+@pytest.mark.parametrize("entrants", [3, 500])
+def test_no_fund_can_improve_a_frontier_portfolio(spark, monkeypatch, entrants):
+    monkeypatch.setattr(frontier, "_ENTRANTS_PER_PASS", entrants)
     chance = np.random.default_rng(9)
     weekly = chance.normal(0.002, 0.01, (70, 40)) + chance.uniform(0.2, 1.5, (70, 1)) * chance.normal(0, 0.02, 40)
     weekly[1] = weekly[0]
@@ -154,6 +153,22 @@ def test_categories_are_predicted_far_better_than_by_guessing(spark, large_dir):
     assert quality.funds > 200 and quality.accuracy > quality.baseline + 0.5
 
 
+def test_a_mislabelled_fund_is_given_the_category_that_it_behaves_like(spark):
+    chance = np.random.default_rng(11)
+    shares, bonds = chance.normal(0, 0.01, 80), chance.normal(0, 0.002, 80)
+    gains = [(bonds if code % 2 else shares) + chance.normal(0, 0.001, 80) for code in range(60)]
+    histories = dict(enumerate(map(compound, gains))) | {60: [10] * 81, 61: [10] * 30}
+    labels = [(code, "Debt" if code % 2 or code == 0 else None, "Large Cap") for code in histories]
+    found = categories.predict_categories(
+        daily_returns(prices(spark, histories)),
+        benchmarks(spark, NIFTY100=compound(shares), LONGBOND12=compound(bonds)),
+        small_table(spark, labels, "amfi_code bigint, category string, sub_category string"),
+    )
+    predicted = dict(rows(found, "amfi_code", "predicted_cat"))
+    assert list(predicted) == list(range(61))
+    assert [predicted[code] for code in range(60)] == ["Large Cap", "Debt"] * 30
+
+
 def test_a_funds_own_label_does_not_affect_its_prediction(spark, odd_dir):
     market = Market(spark, odd_dir)
 
@@ -177,6 +192,31 @@ def test_stop_probabilities_rank_and_are_calibrated(spark, large_dir):
     assert quality["area_under_roc"] == pytest.approx(rank_sum / stops / (len(found) - stops), 1e-3)
 
 
+def test_plans_of_a_kind_that_stops_often_get_higher_probabilities(spark):
+    chance, records = np.random.default_rng(12), [transaction(investor_id=None), transaction(amount_inr=math.nan)]
+    for investor in range(600):
+        mode, hazard = [("Auto", 0.01), ("Paper", 0.2), (None, 0.05)][investor % 3]
+        start = chance.integers(24)
+        for month in range(start, min(start + chance.geometric(hazard), 24)):
+            records.append(transaction(investor_id=str(investor), payment_mode=mode, transaction_date=mid_month(month)))
+    funds = small_table(spark, [(1, None)], "amfi_code bigint, plan string")
+    transactions = clean(raw(spark, TRANSACTIONS, records), TRANSACTIONS, funds)
+    assert sip_stops.stop_quality(sip_stops.predict_stops(transactions, funds))["area_under_roc"] > 0.7
+
+
+def test_the_inflow_forecast_follows_growth_and_ignores_a_one_off(spark):
+    records = [
+        transaction(amfi_code=code, transaction_date=mid_month(month), amount_inr=1e4 * code * 1.02**month)
+        for code in (1, 2)
+        for month in range(36)
+    ]
+    records += [transaction(transaction_date=mid_month(month), amount_inr=1e6) for month in (22, 32)]
+    records += [transaction(amfi_code=3), transaction(transaction_type="LUMPSUM", transaction_date=mid_month(35))]
+    transactions = clean(raw(spark, TRANSACTIONS, records), TRANSACTIONS, fund_codes(spark, 1, 2, 3))
+    actual, forecast = zip(*rows(sip_forecast.forecast_inflows(transactions), "actual_inr", "forecast_inr"))
+    assert len(actual) == 6 and forecast == pytest.approx(actual, rel=0.07)
+
+
 def test_held_out_months_give_the_outcomes_and_nothing_else(spark, odd_dir):
     market = Market(spark, odd_dir)
     transactions, funds = market.transactions, market.funds
