@@ -20,7 +20,7 @@ AUDIT_COUNTS = ("rows_in", "rows_out", *DROP_RULES, *FINDINGS)
 EXPENSE_RANGE = (0.0, 5.0)
 
 # A fund with more raw price rows than this has its copies folded before its rows are brought together.
-MAX_ROWS_PER_FUND = 1_000_000
+MAX_ROWS_PER_FUND = 100_000
 
 _USABLE_NAV = "if(nav > 0, nav, NULL) AS nav"
 
@@ -123,8 +123,8 @@ def expense_out_of_range() -> Column:
 def _fold_crowded_funds(prices: DataFrame) -> DataFrame:
     """Reduce each fund with more than ``MAX_ROWS_PER_FUND`` rows to one row per date; leave the others as they are.
 
-    There is at most one such fund per million rows, so their codes are broadcast. Usually there is none, and
-    Spark then drops the folding branch at run time, having read only the column of codes for it.
+    Even a trillion rows cannot hold more than ten million such funds, so their codes are broadcast. Usually there
+    is none, and Spark then drops the folding branch at run time, having read only the column of codes for it.
     """
     sizes = prices.groupBy("amfi_code").count()
     crowded = F.broadcast(sizes.where(f"count > {MAX_ROWS_PER_FUND}").select("amfi_code"))

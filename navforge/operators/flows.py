@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from navforge.functions.classes import LUMPSUM, REDEMPTION, SIP, signed_amount
 from navforge.functions.money import exact_difference, exact_sum
 from navforge.operators.joins import lookup
-from navforge.runtime import shuffle_partitions
 
-CUBE_DIMENSIONS = ("year", "state", "city_tier", "age_group", "transaction_type")
 DAILY_AMOUNTS = ("inflow_inr", "outflow_inr")
 
 
@@ -79,36 +77,6 @@ def with_net_flow(totals: DataFrame) -> DataFrame:
     return totals.withColumn("net_flow_inr", exact_difference(*DAILY_AMOUNTS))
 
 
-def transaction_cube(transactions: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
-    """Transactions, exact distinct investors and amounts for every subset of ``dimensions``.
-
-    ``rolled_up`` has one bit for each dimension that is left out, the first dimension's being the highest.
-
-    A plain cube with a distinct count would copy every transaction once per subset and shuffle the copies.
-    Here an investor's transactions are summed per cell first, and the cells are copied and merged inside the
-    task that holds the investor. Only one partial total per task and output row is shuffled after that.
-    """
-    count, amount = (F.sum(name).alias(name) for name in ("transaction_count", "total_amount_inr"))
-    cells = (
-        transactions.withColumn("year", F.year("transaction_date"))
-        .groupBy("investor_id", *dimensions)
-        .agg(F.count("*").alias("transaction_count"), F.sum("amount_inr").alias("total_amount_inr"))
-    )
-    kept = {
-        name: F.expr(f"if(bit_get(rolled_up, {bit}) = 0, `{name}`, NULL)")
-        for bit, name in enumerate(reversed(dimensions))
-    }
-    return (
-        cells.repartition(shuffle_partitions(cells.sparkSession), "investor_id")
-        .withColumn("rolled_up", F.expr(f"explode(sequence(0, {2 ** len(dimensions) - 1}))"))
-        .withColumns(kept)
-        .groupBy("investor_id", "rolled_up", *dimensions)
-        .agg(count, amount)
-        .groupBy("rolled_up", *dimensions)
-        .agg(count, F.count("investor_id").alias("investor_count"), amount)
-    )
-
-
 def approx_active_investors(transactions: DataFrame, funds: DataFrame, precision: int = 13) -> DataFrame:
     """Estimated distinct investors per fund house by month, by year and over ALL time.
 

@@ -54,21 +54,32 @@ def merge_outcomes(merged: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
-def stale_returns(stored_prices: DataFrame, stored_returns: DataFrame) -> DataFrame:
+def returns_near_fetched(stored_prices: DataFrame) -> DataFrame:
+    """The fetched prices and those just after them, with their ``new_return``. Other funds are not sorted."""
+    prices = stored_prices.selectExpr("amfi_code", "nav_date AS date", "nav", "response_id IS NOT NULL AS is_fetched")
+    return (
+        prices.join(prices.where("is_fetched").select("amfi_code").distinct(), "amfi_code", "left_semi")
+        .withColumn("new_return", change("nav"))
+        .transform(_marked_or_next, "is_fetched")
+    )
+
+
+def stale_returns(near_fetched: DataFrame, stored_returns: DataFrame) -> DataFrame:
     """The returns that new or corrected prices touch: that of the price's own day and that of the next.
 
     They are found by comparing the two tables, not by remembering a merge, so nothing is missed if a job stops
-    between merging and restating. Only the histories of funds with a changed price are sorted.
+    between merging and restating.
     """
-    day = ["amfi_code", "date"]
-    prices = stored_prices.withColumnRenamed("nav_date", "date")
-    fetched = prices.where("response_id IS NOT NULL")
-    changed = fetched.join(stored_returns, [*day, "nav"], "left_anti").select(*day, F.lit(True).alias("is_changed"))
-    touched = (
-        prices.join(changed.select("amfi_code"), "amfi_code", "left_semi")
-        .join(changed, day, "left")
-        .withColumns({"new_return": change("nav"), "follows_change": F.lag("is_changed").over(fund_history())})
-        .where("is_changed OR follows_change")
+    old = stored_returns.withColumnsRenamed({"nav": "old_nav", "daily_return": "old_return"})
+    return (
+        near_fetched.join(old, ["amfi_code", "date"], "left")
+        .withColumn("is_changed", F.expr("NOT nav <=> old_nav"))
+        .transform(_marked_or_next, "is_changed")
+        .select("amfi_code", "date", "nav", "old_return", "new_return")
     )
-    old = stored_returns.select(*day, F.col("daily_return").alias("old_return"))
-    return touched.join(old, day, "left").select(*day, "nav", "old_return", "new_return")
+
+
+def _marked_or_next(prices: DataFrame, mark: str) -> DataFrame:
+    """The rows in which the column ``mark`` is true, and each fund's next row after them."""
+    widened = prices.withColumn(mark, F.col(mark) | F.lag(mark).over(fund_history()))
+    return widened.where(mark).drop(mark)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navforge import datasets
 from navforge.market import Market
-from navforge.operators import dimensional, quality
+from navforge.operators import constraints, dimensional, quality
 from navforge.operators.cleaning import dated_prices, expense_out_of_range, first_prices
 from navforge.operators.metrics import fund_metrics
 from navforge.operators.series import forward_fill
@@ -91,12 +91,12 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that would break a foreign key of the star schema if loaded uncleaned."""
     market = Market(spark, data_dir)
-    return quality.foreign_key_violations(market.all_raw(), materialize(_dates(market)))
+    return constraints.foreign_key_violations(market.all_raw(), materialize(_dates(market)))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows would break each primary key and required column of the star schema."""
-    return quality.constraint_violations(Market(spark, data_dir).all_raw())
+    return constraints.constraint_violations(Market(spark, data_dir).all_raw())
 
 
 def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from navforge.market import Market
-from navforge.operators import flows, investors, overlap, portfolios
+from navforge.operators import cube, flows, investors, overlap, portfolios
 
 
 def priced_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def fund_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction totals for every combination of year, state, city tier, age group and type."""
-    return flows.transaction_cube(Market(spark, data_dir).transactions)
+    return cube.transaction_cube(Market(spark, data_dir).transactions)
 
 
 def approx_active_investors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,10 +65,14 @@ class DrawdownAlerts:
 
 
 def _accepted_prices(prices: DataFrame) -> DataFrame:
-    """The prices that count, each with the fund's ``peak`` so far, its ``peak_date`` and the ``earlier_low`` since."""
+    """The prices that count, each with the fund's ``peak`` so far, its ``peak_date`` and the ``earlier_low`` since.
+
+    ``may_be_state`` marks the few among which the next state lies.
+    """
     arrival = Window.partitionBy("amfi_code").orderBy("is_new", "arrival_no")
     earlier = arrival.rowsBetween(Window.unboundedPreceding, -1)
     so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    overall = arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     since_peak = Window.partitionBy("amfi_code", "peak_date").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
 
     def is_highest_yet(column: str) -> Column:
@@ -77,9 +81,17 @@ def _accepted_prices(prices: DataFrame) -> DataFrame:
     return (
         prices.withColumn("is_accepted", is_highest_yet("date"))
         .where("is_accepted")
-        .withColumns({"is_peak": is_highest_yet("nav"), "peak": F.max("nav").over(so_far)})
+        .withColumns(
+            {
+                "is_peak": is_highest_yet("nav"),
+                "peak": F.max("nav").over(so_far),
+                "last_peak": F.max("nav").over(overall),
+                "last_date": F.max("date").over(overall),
+            }
+        )
         .withColumn("peak_date", F.max(F.when(F.col("is_peak"), F.col("date"))).over(so_far))
         .withColumn("earlier_low", F.min("nav").over(since_peak))
+        .withColumn("may_be_state", F.expr("date = last_date OR peak = last_peak AND (is_peak OR nav < earlier_low)"))
     )
 
 
@@ -99,7 +111,8 @@ def _alerts_and_state(accepted: DataFrame, levels_pct: list[int]) -> DataFrame:
     price, earliness = F.struct("date", "nav", "arrival_no"), -F.unix_date("date")
     peak = F.max_by(price, F.struct("peak_date", nav, earliness))
     low = F.max_by(price, F.struct("peak_date", -nav, earliness))
-    return accepted.groupBy("amfi_code").agg(
+    notable = accepted.where(raises | F.col("may_be_state"))
+    return notable.groupBy("amfi_code").agg(
         F.collect_list(F.when(raises, alert)).alias("alerts"),
         F.array_distinct(F.array(peak, low, F.max_by(price, "date"))).alias("state"),
     )
