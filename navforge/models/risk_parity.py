@@ -11,7 +11,7 @@ from navforge.assumptions import STANDARD, Assumptions
 from navforge.models.arrays import as_lists, symmetric_matrices
 from navforge.operators.ordering import top_per_group
 from navforge.operators.series import daily_returns
-from navforge.runtime import materialize
+from navforge.runtime import scratch_table
 
 # Holdings grow without bound if some mix of the funds has no risk. Then there is no solution.
 _DIVERGED = 1e6
@@ -35,9 +35,11 @@ def risk_parity_allocation(
     )
     best = top_per_group(candidates, "fund_house", [F.desc_nulls_last("composite_score"), "amfi_code"], size)
     members = F.count("*").over(Window.partitionBy("fund_house")).alias("members")
-    chosen = materialize(best.select("fund_house", "amfi_code", "place", members))
+    chosen = scratch_table(best.select("fund_house", "amfi_code", "place", members))
 
-    houses = _covariances(daily_returns(prices.join(chosen, "amfi_code")), size)
+    # Spark moves a semi join down to the scan, so the other funds' prices are never shuffled.
+    returns = daily_returns(prices.join(chosen, "amfi_code", "left_semi"))
+    houses = _covariances(returns.join(chosen, "amfi_code"), size)
     solution = F.arrow_udf(_solve_houses, "array<double>")("covariances", "members")
     enough = F.col("common_days") >= assumptions.min_returns
     solved = houses.select("fund_house", "common_days", F.when(enough, solution).alias("solution"))

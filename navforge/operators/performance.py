@@ -12,6 +12,7 @@ from navforge.operators.panel import PANEL_INDICES, Panel
 from navforge.runtime import materialize
 
 _FUND = ("amfi_code", "scheme_name", "fund_house")
+_ALWAYS_MEASURED = ("price_count", "last_date", "annualized_volatility")
 
 # The columns of each per-fund result table.
 RESULT_COLUMNS = {
@@ -34,7 +35,7 @@ class Performance:
     The prices are read once, for ``metrics``. Everything else starts from that table of one row per fund.
 
     Args:
-        score_only: Compute just the metrics that ``scorecard``, ``panel`` and ``tracking_error`` need.
+        score_only: Leave out the costly metrics that ``scorecard``, ``panel`` and ``tracking_error`` do not need.
     """
 
     def __init__(
@@ -58,7 +59,7 @@ class Performance:
         described = self.funds.select(*_FUND, "category", "sub_category", "expense_ratio_pct")
         table = described.join(fund_metrics(self.prices, self.benchmarks, self.assumptions), "amfi_code", "left")
         if self._score_only:
-            needed = {*RESULT_COLUMNS["fund_scorecard"], *self._scored, "last_date"}
+            needed = {*RESULT_COLUMNS["fund_scorecard"], *self._scored, *_ALWAYS_MEASURED}
             table = table.select(*(name for name in table.columns if name in needed))
         return materialize(table)
 

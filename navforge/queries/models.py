@@ -36,7 +36,7 @@ def fund_style_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_parity_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each house's five best funds, weighted to contribute equal risk."""
-    performance = Market(spark, data_dir).performance()
+    performance = Market(spark, data_dir).performance(score_only=True)
     return risk_parity.risk_parity_allocation(performance.graded, performance.prices)
 
 

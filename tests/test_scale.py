@@ -4,17 +4,18 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navforge import datasets
 from navforge.market import Market
-from navforge.operators import cleaning, metrics, risk, series
+from navforge.operators import cleaning, metrics, ordering, risk, series
 from navforge.operators.joins import lookup
 from navforge.queries import catalog, reports
 from navforge.runtime import materialize, shared_folder
-from tests.builders import fund_codes
-from tests.support import assert_matches_sql, assert_same
+from tests.builders import fund_codes, transaction, write_market
+from tests.support import assert_matches_sql, assert_same, rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -82,6 +83,24 @@ def test_results_do_not_depend_on_the_session(spark, odd_dir, configure, name):
     assert_matches_sql(catalog()[name](spark, odd_dir), name, odd_dir)
 
 
+def test_audit_counts_and_ids_are_exact_when_tasks_fail_and_run_again(spark, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A made-up failure after the task has produced its rows")
+
+    delivered = Market(spark, write_market(tmp_path, investor_transactions=[transaction()] * 50))
+    raw = delivered.raw(datasets.TRANSACTIONS).repartition(3, "arrival_no")
+    unreliable = raw.mapInArrow(fail_at_first, raw.schema)
+    cleaned, counts = cleaning.clean_with_audit(unreliable, datasets.TRANSACTIONS, fund_codes(spark, 1))
+    cleaned.write.parquet(f"{tmp_path}/cleaned")
+    assert counts()["rows_in"] == counts()["rows_out"] == spark.read.parquet(f"{tmp_path}/cleaned").count() == 50
+
+    expected = list(enumerate(range(50), 1))
+    assert rows(ordering.number_by_key(unreliable, "arrival_no", "id"), "id", "arrival_no") == expected
+    assert rows(ordering.number_rows(unreliable, ["arrival_no"], "id"), "id", "arrival_no") == expected
+
+
 def test_an_intermediate_result_is_kept_on_shared_storage_and_needs_no_lineage(spark, tmp_path):
     spark.range(5).write.parquet(f"{tmp_path}/source")
     kept = materialize(spark.read.parquet(f"{tmp_path}/source"))
