@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navforge.functions.classes import SIP, signed_amount
+from navforge.functions.classes import REDEMPTION, SIP, signed_amount
 from navforge.functions.dates import month_number
+from navforge.functions.money import exact_sum
 from navforge.operators.joins import lookup, nearest_price
 from navforge.operators.portfolios import latest_holdings
 
@@ -101,3 +102,23 @@ def sip_streaks(transactions: DataFrame) -> DataFrame:
         )
     )
     return streaks.drop("streak").withColumn("running", F.col("last_month") == latest_month(transactions).scalar())
+
+
+def cohort_retention(transactions: DataFrame) -> DataFrame:
+    """Of the investors who first bought in the same month, how many bought in each month since, and for how much.
+
+    ``retention`` is their share of the cohort. A month in which none of them bought has no row.
+    """
+    invested = exact_sum("amount_inr")
+    months = (
+        transactions.where((F.col("transaction_type") != REDEMPTION) & F.col("investor_id").isNotNull())
+        .groupBy("investor_id", F.trunc("transaction_date", "month").alias("month"))
+        .agg(invested.alias("amount_inr"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("investor_id")))
+    )
+    age = month_number(F.col("month")) - month_number(F.col("cohort_month"))
+    cohorts = months.groupBy("cohort_month", age.alias("months_since")).agg(
+        F.count("*").alias("investor_count"), invested.alias("invested_inr")
+    )
+    cohort_size = F.max("investor_count").over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("retention", F.col("investor_count") / cohort_size)

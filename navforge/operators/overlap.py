@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from navforge.operators.components import connected_components
 from navforge.operators.joins import attach_fund, lookup
+from navforge.operators.ordering import top_per_group
 from navforge.operators.portfolios import latest_holdings, stock_weights
 from navforge.operators.tiles import compare_in_tiles, shared_entries, sides
 from navforge.runtime import materialize
@@ -34,6 +35,21 @@ def portfolio_overlap(holdings: DataFrame, funds: DataFrame, block_size: int = F
     return _compare_by_house(materialize(_portfolios(holdings, funds)), block_size, _pairs_of_tile, schema)
 
 
+def closest_portfolios(
+    holdings: DataFrame, funds: DataFrame, count: int = 3, block_size: int = FUNDS_PER_BLOCK
+) -> DataFrame:
+    """For each fund, the ``count`` funds of its house with which it overlaps most; ties go to the lower code.
+
+    Unlike ``portfolio_overlap``, the result grows only in step with the funds. It is still exact, as a fund's best
+    partners overall are among its best in their tiles.
+    """
+    schema = "amfi_code bigint, other_code bigint, common_stocks bigint, overlap_pct double"
+    portfolios = materialize(_portfolios(holdings, funds))
+    candidates = _compare_by_house(portfolios, block_size, partial(_closest_of_tile, count), schema)
+    best = top_per_group(candidates, "amfi_code", [F.desc("overlap_pct"), "other_code"], count)
+    return best.select("amfi_code", "place", "other_code", "common_stocks", "overlap_pct")
+
+
 def overlap_groups(
     holdings: DataFrame, funds: DataFrame, min_overlap: float = LINK_OVERLAP_PCT, block_size: int = FUNDS_PER_BLOCK
 ) -> DataFrame:
@@ -132,6 +148,18 @@ def _pairs_of_tile(tile: pa.Table) -> pa.Table:
     )
 
 
+def _closest_of_tile(count: int, tile: pa.Table) -> pa.Table:
+    """Each fund's ``count`` best partners within the tile."""
+    funds, left, right, common, overlap = _overlaps(tile)
+    codes = funds["amfi_code"].to_numpy()
+    own, other = codes[np.r_[left, right]], codes[np.r_[right, left]]
+    common, overlap = np.tile(common, 2), np.tile(overlap, 2)
+    order = np.lexsort((other, -overlap, own))
+    places = np.arange(len(order)) - np.searchsorted(own[order], own[order])
+    partners = pa.table({"amfi_code": own, "other_code": other, "common_stocks": common, "overlap_pct": overlap})
+    return partners.take(order[places < count])
+
+
 def _links_of_tile(min_overlap: float, tile: pa.Table) -> pa.Table:
     """Per fund, its number of ``links`` in the tile and the lowest code that it ``reaches`` along them."""
     funds, left, right, _, overlap = _overlaps(tile)

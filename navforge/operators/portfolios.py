@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from navforge.functions.money import exact_sum
+from navforge.functions.money import exact_difference, exact_sum
 from navforge.operators.joins import lookup
 
 PORTFOLIO = ["amfi_code", "portfolio_date"]
@@ -42,3 +42,51 @@ def concentration(holdings: DataFrame, top: int = 10) -> DataFrame:
             F.expr("try_divide(sum(weight) * sum(weight), sum(weight * weight)) AS effective_stocks"),
         )
     )
+
+
+def turnover(holdings: DataFrame) -> DataFrame:
+    """What changed in each portfolio since the fund's previous one, however long ago that was disclosed.
+
+    ``added_pct`` sums the rises of the stocks' weights, and ``dropped_pct`` their falls. ``turnover_pct`` is the
+    smaller of the two, so that merely investing or raising cash does not count.
+    """
+    fund = Window.partitionBy("amfi_code").orderBy("portfolio_date")
+    follows = F.col("last_held") == F.col("previous_date")
+    previous = {"previous_date": "portfolio_date", "previous_stocks": "stocks", "previous_weight": "weight"}
+    return (
+        _portfolio_totals(stock_weights(holdings))
+        .withColumns({name: F.lag(column).over(fund) for name, column in previous.items()})
+        .where("previous_date IS NOT NULL")
+        .withColumns({name: F.when(follows, F.col(name)).otherwise(0) for name in ("kept_stocks", "kept_weight")})
+        .select(
+            *PORTFOLIO,
+            "previous_date",
+            F.expr("stocks - kept_stocks AS new_stocks"),
+            F.expr("previous_stocks - kept_stocks AS sold_out_stocks"),
+            exact_difference("weight", "kept_weight").alias("added_pct"),
+            exact_difference("previous_weight", "kept_weight").alias("dropped_pct"),
+        )
+        .withColumn("turnover_pct", F.least("added_pct", "dropped_pct"))
+    )
+
+
+def _portfolio_totals(weights: DataFrame) -> DataFrame:
+    """Each portfolio's size, and what it kept from ``last_held``, the latest earlier one with a stock in common."""
+    stock = Window.partitionBy("amfi_code", "stock_symbol").orderBy("portfolio_date")
+    earlier = {
+        "last_held": F.lag("portfolio_date").over(stock),
+        "kept_weight": F.least("weight", F.lag("weight").over(stock)),
+    }
+    return (
+        weights.withColumns(earlier)
+        .groupBy(*PORTFOLIO, "last_held")
+        .agg(F.count("*").alias("stocks"), *(exact_sum(name).alias(name) for name in ("weight", "kept_weight")))
+        .groupBy(*PORTFOLIO)
+        .agg(
+            F.max_by("stocks", "last_held").alias("kept_stocks"),
+            F.max_by("kept_weight", "last_held").alias("kept_weight"),
+            F.max("last_held").alias("last_held"),
+            F.sum("stocks").alias("stocks"),
+            exact_sum("weight").alias("weight"),
+        )
+    )

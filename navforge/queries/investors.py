@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from navforge.market import Market
-from navforge.operators import cube, flows, investors, overlap, portfolios
+from navforge.operators import cube, flows, gains, investors, overlap, portfolios
 
 
 def priced_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +19,12 @@ def investor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return investors.positions(market.transactions, market.prices)
 
 
+def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every redemption matched to the oldest units still held, with their cost, gain and holding period."""
+    market = Market(spark, data_dir)
+    return gains.realised_gains(market.transactions, market.prices)
+
+
 def investor_sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each investor's money sits in each sector, looking through funds to their stocks."""
     market = Market(spark, data_dir)
@@ -30,6 +36,11 @@ def sip_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return investors.sip_streaks(Market(spark, data_dir).transactions)
 
 
+def investor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the investors who first bought in the same month still buy in each later month."""
+    return investors.cohort_retention(Market(spark, data_dir).transactions)
+
+
 def fund_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly purchases, redemptions and net flow of every fund, beside its return in that month."""
     market = Market(spark, data_dir)
@@ -57,12 +68,23 @@ def portfolio_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.concentration(Market(spark, data_dir).holdings)
 
 
+def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each fund's portfolio changed hands between one disclosure and the next."""
+    return portfolios.turnover(Market(spark, data_dir).holdings)
+
+
 def portfolio_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the funds of each fund house hold the same stocks."""
     market = Market(spark, data_dir)
     return overlap.portfolio_overlap(market.holdings, market.funds)
 
 
+def closest_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fund, the three funds of its house whose portfolios overlap most with its own."""
+    market = Market(spark, data_dir)
+    return overlap.closest_portfolios(market.holdings, market.funds)
+
+
 def overlap_fund_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of funds that are linked, directly or through others, by largely identical portfolios."""
     market = Market(spark, data_dir)

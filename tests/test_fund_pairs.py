@@ -21,6 +21,12 @@ def test_overlaps_and_groups_do_not_depend_on_the_tiling(spark, odd_dir):
     assert_matches_sql(groups, "overlap_fund_groups", odd_dir)
 
 
+def test_closest_portfolios_do_not_depend_on_the_tiling(spark, odd_dir):
+    market = Market(spark, odd_dir)
+    closest = overlap.closest_portfolios(market.holdings, market.funds, block_size=2)
+    assert_matches_sql(closest, "closest_portfolios", odd_dir)
+
+
 def test_groups_join_copies_and_chains_within_a_house_at_exactly_the_limit(spark):
     # As doubles, 500 weights of 0.1 do not add up to 50.
     thin = {f"T{n}": 0.1 for n in range(500)}

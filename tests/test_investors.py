@@ -1,11 +1,13 @@
-"""Pricing, positions and streaks on hand-made transactions."""
+"""Pricing, positions, gains, streaks and cohorts on hand-made transactions."""
 
 import datetime
+import random
+from collections import Counter, defaultdict, deque
 
 from navforge.datasets import TRANSACTIONS
-from navforge.operators import investors
+from navforge.operators import gains, investors
 from navforge.operators.cleaning import clean
-from tests.builders import day, fund_codes, prices, raw, transaction
+from tests.builders import day, fund_codes, mid_month, prices, raw, transaction
 from tests.support import rows
 
 
@@ -42,3 +44,46 @@ def test_a_streak_crosses_the_new_year_and_ends_with_a_missed_month(spark):
         (datetime.date(2023, 12, 1), 2, 3, False),
         (datetime.date(2024, 3, 1), 1, 1, True),
     ]
+
+
+def trade(number: int, amount: float, **fields: object) -> dict:
+    """A purchase on ``day(number)``, or a redemption if the amount is negative."""
+    kind = "LUMPSUM" if amount > 0 else "REDEMPTION"
+    return transaction(transaction_date=str(day(number)), transaction_type=kind, amount_inr=abs(amount), **fields)
+
+
+def test_the_oldest_units_are_sold_first_and_an_excess_is_never_charged_to_later_purchases(spark):
+    records = [trade(0, 100.0), trade(1, 100.0), trade(366, -4000.0), trade(367, 80.0)]
+    unusable = [trade(0, amount, **odd) for odd in ({"amfi_code": 2}, {"investor_id": None}) for amount in (9.0, -9.0)]
+    lots = gains.realised_gains(cleaned(spark, *records, *unusable), prices(spark, {1: [10, 20, 40]}))
+    assert rows(lots) == [
+        ("A", 1, day(0), day(366), 10, 100, 300, 366, True),
+        ("A", 1, day(1), day(366), 5, 100, 100, 365, False),
+    ]
+
+
+def test_lots_equal_those_of_a_queue_of_single_units(spark):
+    chance, sizes = random.Random(7), [-6, -2, -1, 1, 2, 3]
+    trades = [(f"I{chance.randrange(40)}", chance.randrange(12), chance.choice(sizes)) for _ in range(600)]
+    queues, expected = defaultdict(deque), Counter()
+    for investor, number, units in sorted(trades, key=lambda each: (each[1], each[2] < 0)):
+        queue = queues[investor]
+        queue.extend([number] * units)
+        for _ in range(min(-units, len(queue))):
+            expected[investor, day(queue.popleft()), day(number)] += 1
+
+    records = [trade(number, units * 10.0, investor_id=investor) for investor, number, units in trades]
+    lots = gains.realised_gains(cleaned(spark, *records), prices(spark, {1: [10]}))
+    found = rows(lots, "investor_id", "purchase_date", "redemption_date", "units")
+    assert found == sorted((*lot, units) for lot, units in expected.items())
+
+
+def test_a_cohort_starts_with_the_first_purchase_in_any_fund(spark):
+    bought = [("A", 0, 1), ("A", 0, 2), ("A", 13, 2), ("B", 0, 1), ("C", 13, 1), (None, 0, 1)]
+    records = [transaction(investor_id=who, transaction_date=mid_month(n), amfi_code=code) for who, n, code in bought]
+    cohorts = investors.cohort_retention(cleaned(spark, *records, trade(0, -5.0, investor_id="C")))
+    assert rows(cohorts) == [
+        (datetime.date(2024, 1, 1), 0, 2, 300, 1),
+        (datetime.date(2024, 1, 1), 13, 1, 100, 0.5),
+        (datetime.date(2025, 2, 1), 0, 1, 100, 1),
+    ]
