@@ -55,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("navforge").setLevel(logging.INFO)
     try:
         result = args.command(build_session(), args)
-    except (FileNotFoundError, MissingColumnsError, StageNotReadyError) as problem:
+    except (FileExistsError, FileNotFoundError, MissingColumnsError, StageNotReadyError) as problem:
         raise SystemExit(f"navforge: {problem}") from problem
     if args.save:
         result.write.parquet(args.save)
@@ -99,7 +99,6 @@ def _merge_prices(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge the landed responses into the stored prices, and restate the stored returns."""
     warehouse = Warehouse(spark, args.warehouse)
     merged = live_prices.merge_prices(read_responses(spark, args.landing), warehouse.known_funds(), warehouse)
-    warehouse.add_dates(warehouse.prices.read().where("response_id IS NOT NULL").select("nav_date"))
     live_prices.restate_returns(warehouse)
     return merged.groupBy("outcome").count()
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.datasets import ddl
 from navforge.functions.money import plain_decimal, round_export
-from navforge.sources.folders import overwriting
+from navforge.sources import folders
 
 # A quote inside a field is doubled, and padding is data.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -17,7 +17,10 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _UNUSED_NULL_MARKER = chr(0xFFFF)
 
 # A file whose fields may hold line breaks cannot be split, so each written file must be small enough for one task.
-_RECORDS_PER_FILE = 2_000_000
+_WRITE_OPTIONS = _DIALECT | {"maxRecordsPerFile": 2_000_000}
+
+# Folders per key lie in this many shards. Side by side, they would cost a task each whenever Spark lists them.
+_SHARDS = 100
 
 
 class MissingColumnsError(ValueError):
@@ -74,7 +77,7 @@ def read_first_fields(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV dataset at ``path``."""
-    _writer(df).csv(path)
+    folders.overwrite(df, path, "csv", **_WRITE_OPTIONS)
 
 
 def write_rounded_csv(df: DataFrame, path: str, digits: Mapping[str, int]) -> None:
@@ -83,19 +86,20 @@ def write_rounded_csv(df: DataFrame, path: str, digits: Mapping[str, int]) -> No
     write_csv(rounded.withColumns({name: plain_decimal(name, places) for name, places in digits.items()}), path)
 
 
-def write_csv_per_key(df: DataFrame, path: str, key: str) -> None:
-    """Write one folder per value of ``key``, and leave the folders of all other values as they are."""
-    _writer(df, partitions_only=True).partitionBy(key).csv(path)
+def write_csv_per_key(df: DataFrame, path: str, key: str, order: str) -> None:
+    """Write one folder per value of an integer ``key``, and leave the folders of all other values as they are.
+
+    The rows of key 1234 go to ``shard=34/<key>=1234``, sorted by ``order``.
+    """
+    sharded = df.withColumn("shard", F.pmod(key, F.lit(_SHARDS))).sortWithinPartitions("shard", key, order)
+    folders.overwrite(sharded, path, "csv", ["shard", key], partitions_only=True, **_WRITE_OPTIONS)
 
 
-def read_csv_per_key(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """What ``write_csv_per_key`` has stored. ``types`` are the written columns in order, with the key last."""
-    return _reader(spark).options(enforceSchema=False, mode="FAILFAST").schema(ddl(types)).csv(path)
+def read_csv_per_key(spark: SparkSession, path: str, key: str, types: Mapping[str, str]) -> DataFrame:
+    """What ``write_csv_per_key`` has stored. ``types`` are the other written columns, in order."""
+    schema = ddl({**types, "shard": "int", key: "bigint"})
+    return _reader(spark).options(enforceSchema=False, mode="FAILFAST").schema(schema).csv(path).drop("shard")
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(multiLine=True, nullValue=_UNUSED_NULL_MARKER, **_DIALECT)
-
-
-def _writer(df: DataFrame, partitions_only: bool = False) -> DataFrameWriter:
-    return overwriting(df, partitions_only).options(maxRecordsPerFile=_RECORDS_PER_FILE, **_DIALECT)

@@ -88,7 +88,7 @@ def write_cleaned(rows: DataFrame, folder: str, dataset: Dataset, file_format: s
     if file_format == CSV:
         write_csv(rows, f"{folder}/{dataset.name}")
     else:
-        folders.overwriting(rows).parquet(f"{folder}/{dataset.name}")
+        folders.overwrite(rows, f"{folder}/{dataset.name}")
 
 
 def cleaned_format(spark: SparkSession, folder: str, dataset: Dataset) -> str | None:

@@ -1,6 +1,11 @@
-"""Small questions to the file system, on any storage that Spark can reach."""
+"""Looking at and replacing folders, on any storage that Spark can reach."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+# How the entries of an output are named: data files, partitions, markers and checksums.
+_OUTPUT_NAMES = "{part-*,*=*,_*,.*}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,16 +26,24 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def overwriting(df: DataFrame, partitions_only: bool = False) -> DataFrameWriter:
-    """A writer that replaces a whole folder and marks it complete, or replaces only the written partitions.
+def overwrite(
+    df: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] | None = None,
+    partitions_only: bool = False,
+    **options: object,
+) -> None:
+    """Replace a whole folder and mark it complete, or with ``partitions_only`` replace just the written partitions.
 
-    Both choices are spelled out, so that the session's defaults cannot change them.
+    Both choices are spelled out, so that the session's defaults cannot change them. A folder is replaced only if it
+    holds nothing but an earlier output, so a mistyped path raises ``FileExistsError`` instead of losing other files.
     """
-    return (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if partitions_only else "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    )
+    if not partitions_only and _holds_other_files(df.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that are not an earlier output; choose another folder")
+    writer = df.write.options(partitionOverwriteMode="dynamic" if partitions_only else "static", **options)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.save(path, file_format, "overwrite", partition_by)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -67,6 +80,14 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _holds_other_files(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return False
+    is_output = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(_OUTPUT_NAMES)
+    return len(system.listStatus(location, is_output)) < len(system.listStatus(location))
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,7 +9,7 @@ import pytest
 from navforge.datasets import NAV_HISTORY, TRANSACTIONS
 from navforge.functions.text import MISSING_TOKENS
 from navforge.runtime import small_table
-from navforge.sources import price_responses, transaction_files
+from navforge.sources import csv_files, price_responses, transaction_files
 from navforge.sources.csv_files import MissingColumnsError, read_back, read_csv, read_first_fields, write_csv
 from navforge.sources.deliveries import CsvOptions, read_raw
 from tests.builders import AWKWARD_TEXT, csv_text, day, landed, response, transaction, write_table
@@ -27,6 +27,30 @@ def test_awkward_values_survive_a_csv_dataset(spark, tmp_path):
     assert read_first_fields(spark, str(tmp_path)).count() == len(records)
 
 
+def test_an_output_replaces_an_earlier_one_but_no_other_file(spark, tmp_path):
+    write_csv(spark.range(3), str(tmp_path))
+    write_csv(spark.range(2), str(tmp_path))
+    assert read_first_fields(spark, str(tmp_path)).count() == 2
+    (tmp_path / "notes.csv").write_text("kept")
+    for path in (tmp_path, tmp_path / "notes.csv"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.csv").read_text() == "kept"
+
+
+def test_files_per_key_are_sorted_and_leave_the_rest_of_their_shard_alone(spark, tmp_path):
+    def write(*records: tuple[int, int]) -> None:
+        frame = small_table(spark, records, "n int, code bigint").repartition("code")
+        csv_files.write_csv_per_key(frame, str(tmp_path), "code", "n")
+
+    write((3, 1234), (1, 1234), (2, 1234), (1, 34), (1, -(2**63)))
+    write((9, 34))
+    (file,) = (tmp_path / "shard=34/code=1234").glob("*.csv")
+    assert file.read_text().split() == ["n", "1", "2", "3"]
+    stored = csv_files.read_csv_per_key(spark, str(tmp_path), "code", {"n": "int"})
+    assert rows(stored, "code", "n") == [(-(2**63), 1), (34, 9), (1234, 1), (1234, 2), (1234, 3)]
+
+
 def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
