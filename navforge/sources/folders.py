@@ -36,8 +36,8 @@ def overwrite(
 ) -> None:
     """Replace a whole folder and mark it complete, or with ``partitions_only`` replace just the written partitions.
 
-    Both choices are spelled out, so that the session's defaults cannot change them. A folder is replaced only if it
-    holds nothing but an earlier output, so a mistyped path raises ``FileExistsError`` instead of losing other files.
+    Both choices are spelled out, so that the session's defaults cannot change them. A folder is replaced only if all
+    its entries are named like Spark's output. Otherwise this raises ``FileExistsError`` and leaves it as it is.
     """
     if not partitions_only and _holds_other_files(df.sparkSession, path):
         raise FileExistsError(f"{path} holds files that are not an earlier output; choose another folder")
