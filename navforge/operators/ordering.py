@@ -30,7 +30,7 @@ def number_rows(df: DataFrame, order: Sequence[str], into: str, start: int = 1)
     """
     places = {"_range": F.spark_partition_id(), "_place": row_in_task()}
     ranged = materialize(df.orderBy(*order).withColumns(places))
-    offsets = _range_offsets(ranged, F.lit(1), by=())
+    offsets = range_offsets(ranged, F.lit(1))
     number = F.col("_offset") + F.col("_place") + start
     return ranged.join(offsets, "_range").select(number.alias(into), *df.columns)
 
@@ -128,13 +128,13 @@ def _running_count(counts: DataFrame, value: str, by: Sequence[str]) -> DataFram
     ranged = materialize(counts.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id()))
     so_far = Window.partitionBy("_range", *by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.join(_range_offsets(ranged, F.col("ties"), by), ["_range", *by])
+        ranged.join(range_offsets(ranged, F.col("ties"), by), ["_range", *by])
         .withColumn("before", F.col("_offset") + F.sum("ties").over(so_far) - F.col("ties"))
         .drop("_range", "_offset")
     )
 
 
-def _range_offsets(ranged: DataFrame, weight: Column, by: Sequence[str]) -> DataFrame:
+def range_offsets(ranged: DataFrame, weight: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per range and group: ``_offset``, the group's weight in the earlier ranges, and its ``total`` weight.
 
     There is one row per task of the sort and one more per group, so they are added up here and broadcast.

@@ -53,10 +53,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def scratch_table(df: DataFrame) -> DataFrame:
+def scratch_table(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet. That pays for many rows of which later passes need few columns."""
     folder = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

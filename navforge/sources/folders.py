@@ -21,6 +21,12 @@ def existing(spark: SparkSession, path: str) -> str:
     return path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, for readers that do not know Spark's default file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the last write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
