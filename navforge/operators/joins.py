@@ -1,5 +1,6 @@
 """Joins and unions that hold up when one key has a large share of the rows."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -20,9 +21,8 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     The extra join column gives the join a partitioning of its own, so that a hot key can always be split.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*keys)
-    joined = facts.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    route = {f"_route_{uuid.uuid4().hex}": F.hash(*keys)}
+    return facts.withColumns(route).join(table.withColumns(route), [*keys, *route], how).drop(*route)
 
 
 def attach_fund(df: DataFrame, funds: DataFrame, *columns: str) -> DataFrame:
