@@ -81,7 +81,7 @@ def decode(ids: Column, ranks: Ranks) -> Column:
         pieces[rank] = base64.b64encode(token).decode()
     # Only strings can be joined in one step. Casts between them and binary leave the bytes as they are.
     table = _literal(pieces, "array<binary>").cast("array<string>")
-    return F.concat_ws("", F.transform(ids, lambda token: table[token])).cast("binary")
+    return F.when(ids.isNotNull(), F.concat_ws("", F.transform(ids, lambda token: table[token]))).cast("binary")
 
 
 def _shared_words(texts: DataFrame, ranks: Ranks, merged: Column, budget: int) -> pa.Table:

@@ -37,6 +37,8 @@ class Chunks:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = ~_MAY_BE_WHITE[data[1:][spaces]]
         is_cut[before_stops + 1] = _IS_ASCII_LETTER[data[before_stops]]
+        # The byte after a text's last one belongs to another text, and justifies no cut.
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         encoded = as_binary(data, cuts).dictionary_encode()
