@@ -12,17 +12,20 @@ from navforge.functions.text import MISSING_TOKENS
 from navforge.operators.reports import REPORTS
 from navforge.plans import live_prices
 from navforge.plans.analytics import analyse_cleaned
-from navforge.plans.cleaning import clean_datasets
+from navforge.plans.cleaning import RefusedDeliveryError, clean_datasets
 from navforge.plans.loading import load_warehouse
+from navforge.plans.nightly import NightlyUpdate
 from navforge.plans.refresh import STAGES, Refresh, StageNotReadyError
 from navforge.plans.reporting import write_reports
+from navforge.plans.statements import write_statements
 from navforge.plans.transaction_files import append_files
 from navforge.queries import catalog
 from navforge.session import build_session
+from navforge.sources.csv_checks import MalformedCsvError
 from navforge.sources.csv_files import MissingColumnsError
 from navforge.sources.deliveries import CSV, FILE_FORMATS, CsvOptions, stream_raw
 from navforge.sources.price_responses import read_responses, stream_responses
-from navforge.sources.transaction_files import read_files, stream_files
+from navforge.sources.transaction_files import read_files
 from navforge.sources.warehouse import Warehouse
 from navforge.streaming.clean_prices import CleanPrices
 from navforge.streaming.daily_flows import DailyFlows
@@ -40,6 +43,16 @@ _FOLDERS = {
     "output": "folder for the results",
 }
 
+# The errors that are reported in one line, without a traceback.
+_INPUT_PROBLEMS = (
+    FileExistsError,
+    FileNotFoundError,
+    MalformedCsvError,
+    MissingColumnsError,
+    RefusedDeliveryError,
+    StageNotReadyError,
+)
+
 # The streams of raw rows, each with its job and the dataset that it follows.
 _ROW_STREAMS = {
     "clean-prices": (CleanPrices, NAV_HISTORY),
@@ -55,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("navforge").setLevel(logging.INFO)
     try:
         result = args.command(build_session(), args)
-    except (FileExistsError, FileNotFoundError, MissingColumnsError, StageNotReadyError) as problem:
+    except _INPUT_PROBLEMS as problem:
         raise SystemExit(f"navforge: {problem}") from problem
     if args.save:
         result.write.parquet(args.save)
@@ -70,6 +83,16 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return refresh.run(args.stage or tuple(STAGES), args.again)
 
 
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take landed prices and files into the output of a refresh, and renew its reports and analytics."""
+    return NightlyUpdate(spark, args.output, _assumptions(args)).run(args.landing)
+
+
+def _statements(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write every investor's monthly statements."""
+    return write_statements(spark, args.raw, args.output)
+
+
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the ten raw datasets and report what each rule did."""
     return clean_datasets(spark, args.raw, args.cleaned, _csv_options(args), args.format)
@@ -112,8 +135,7 @@ def _append_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append transaction files as they land."""
     warehouse = Warehouse(spark, args.warehouse)
-    files = stream_files(spark, args.landing, args.files_per_batch)
-    follow_files(files, warehouse.known_funds(), warehouse, args.every).awaitTermination()
+    follow_files(args.landing, warehouse.known_funds(), warehouse, args.every, args.files_per_batch).awaitTermination()
     return warehouse.transactions.ledger.read()
 
 
@@ -148,7 +170,7 @@ def _assumptions(args: argparse.Namespace) -> Assumptions:
 
 
 def _csv_options(args: argparse.Namespace) -> CsvOptions:
-    return CsvOptions(args.missing_tokens, args.date_layout, not args.single_line)
+    return CsvOptions(args.missing_tokens, args.date_layout)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -172,6 +194,8 @@ def _parser() -> argparse.ArgumentParser:
     report = add(_report, "warehouse", "output")
     report.add_argument("--only", action="append", choices=REPORTS, metavar="REPORT", help="one of %(choices)s")
     analyse = add(_analyse, "cleaned", "output")
+    nightly = add(_nightly, "landing", "output")
+    add(_statements, "raw", "output")
     add(_ingest_prices, "landing", "output")
     add(_merge_prices, "landing", "warehouse")
     add(_append_files, "landing", "warehouse")
@@ -183,8 +207,10 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (refresh, clean):
         _add_cleaning_options(sub)
-    for sub in (refresh, analyse):
+    for sub in (refresh, analyse, nightly):
         _add_analytics_options(sub)
+    for sub in (refresh, analyse):
+        sub.add_argument("--exports-only", action="store_true", help="leave out the chart tables and the findings")
     for sub in streams:
         sub.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute", say')
         sub.add_argument("--files-per-batch", type=int, metavar="COUNT", help="default: all that have landed")
@@ -196,7 +222,6 @@ def _add_cleaning_options(parser: argparse.ArgumentParser) -> None:
     missing = "the CSV fields that mean a missing value (default: NA, N/A, null and the like)"
     add("--missing-tokens", nargs="*", default=MISSING_TOKENS, metavar="TEXT", help=missing)
     add("--date-layout", action="append", default=[], help="a further layout of CSV dates, such as dd/MM/yyyy")
-    add("--single-line", action="store_true", help="no CSV field holds a line break, so large files can be split")
     add("--format", choices=FILE_FORMATS, default=CSV, help="of the cleaned datasets (default: %(default)s)")
 
 
@@ -205,4 +230,3 @@ def _add_analytics_options(parser: argparse.ArgumentParser) -> None:
     add("--risk-free-rate", type=float, default=STANDARD.risk_free_rate, help="default: %(default)s")
     add("--trading-days", type=int, default=STANDARD.trading_days, help="default: %(default)s")
     add("--market-index", default=STANDARD.market_index, help="default: %(default)s")
-    add("--exports-only", action="store_true", help="leave out the chart tables and the findings")

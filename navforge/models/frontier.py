@@ -1,7 +1,7 @@
 """The long-only efficient frontier (Markowitz, 1952) over all funds.
 
 The covariance matrix of all funds is never formed. An efficient portfolio holds at most one fund more than
-there are weeks, however large the market. So each portfolio is solved by one task, on a small working set. A
+there are days, however large the market. So each portfolio is solved by one task, on a small working set. A
 pass over all funds then finds those that would improve it most, and these take the place of the funds that it
 does not hold (column generation). When that changes no portfolio, the frontier is optimal for the whole market.
 """
@@ -10,75 +10,38 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from navforge.models.arrays import as_lists
+from navforge.models.arrays import as_lists, as_matrix
+from navforge.models.fund_risk import fund_risk
 from navforge.models.long_only import TOLERANCE, best_weights
+from navforge.operators.joins import union_all
 from navforge.operators.ordering import top_per_group
 from navforge.runtime import materialize, small_table
 
-WEEKS_PER_YEAR = 52
-
-# A price that grows by this factor in a week is corrupt, and its fund's risk cannot be estimated.
-MAX_WEEKLY_GAIN = 1e4
-
 _ENTRANTS_PER_PASS = 500
 _MIN_WEIGHT = 1e-9
 _POINT = "portfolio int, expected_return double, volatility double"
 _HOLDING = f"{_POINT}, amfi_code bigint, weight double"
-_SOLUTION = (
-    f"{_POINT}, appetite double, codes array<bigint>, weights array<double>, "
-    "weeks array<bigint>, deviations array<double>"
-)
+_SOLUTION = f"{_POINT}, appetite double, codes array<bigint>, weights array<double>, deviations array<double>"
 
 
-def efficient_frontier(prices: DataFrame, portfolios: int = 20, min_weeks: int = 26) -> DataFrame:
+def efficient_frontier(prices: DataFrame, funds: DataFrame | None = None, portfolios: int = 20) -> DataFrame:
     """The best portfolios for evenly spaced volatilities, from the least risky to the most rewarding.
 
-    There is one row per portfolio and fund that it holds. Return and volatility are yearly fractions, estimated
-    as in ``fund_risk_vectors``. Every fund with ``min_weeks`` weekly returns, none corrupt, is a candidate.
+    There is one row per portfolio and fund that it holds. Return and volatility are yearly fractions, estimated by
+    ``fund_risk``. Every priced fund is a candidate, or else has a row without a portfolio that says why it is
+    ``left_out``.
     """
+    candidates, left_out = fund_risk(prices, funds)
     holdings = [
         (solution.portfolio, solution.expected_return, solution.volatility, code, weight)
-        for solution in _optimise(materialize(fund_risk_vectors(prices, min_weeks)), portfolios)
+        for solution in _optimise(materialize(candidates), portfolios)
         for code, weight in zip(solution.codes, solution.weights)
         if weight > _MIN_WEIGHT
     ]
-    return small_table(prices.sparkSession, holdings, _HOLDING)
-
-
-def fund_risk_vectors(prices: DataFrame, min_weeks: int) -> DataFrame:
-    """Each fund's yearly ``mean`` return and ``volatility``, and its ``deviations`` from the mean in its ``weeks``.
-
-    Returns run from one week's last price to the next week's, which makes daily and weekly priced funds
-    comparable. Deviations are scaled so that the sum of their products over common weeks is the yearly
-    covariance. Unlike covariances estimated pair by pair, this gives no portfolio a negative variance.
-    """
-    week = F.floor((F.unix_date("date") + 3) / 7).alias("week")
-    history = Window.partitionBy("amfi_code").orderBy("week")
-    gain = F.when(F.lag("week").over(history) == F.col("week") - 1, F.col("nav") / F.lag("nav").over(history) - 1)
-    scale = F.sqrt(WEEKS_PER_YEAR / (F.size("gains") - 1))
-    return (
-        prices.groupBy("amfi_code", week)
-        .agg(F.max_by("nav", "date").alias("nav"))
-        .withColumn("gain", gain)
-        .dropna(subset="gain")
-        .groupBy("amfi_code")
-        .agg(
-            F.avg("gain").alias("weekly"),
-            F.sqrt(F.var_samp("gain") * WEEKS_PER_YEAR).alias("volatility"),
-            F.collect_list(F.struct("week", "gain")).alias("gains"),
-        )
-        .where((F.size("gains") >= max(min_weeks, 2)) & (F.array_max("gains.gain") < MAX_WEEKLY_GAIN))
-        .select(
-            "amfi_code",
-            (F.col("weekly") * WEEKS_PER_YEAR).alias("mean"),
-            "volatility",
-            F.col("gains.week").alias("weeks"),
-            F.transform("gains.gain", lambda value: (value - F.col("weekly")) * scale).alias("deviations"),
-        )
-    )
+    return union_all([small_table(prices.sparkSession, holdings, _HOLDING), left_out])
 
 
 def _optimise(funds: DataFrame, portfolios: int) -> list[Row]:
@@ -123,9 +86,7 @@ def _solve(funds: DataFrame, members: DataFrame, limits: np.ndarray) -> list[Row
 def _solution(number: int, working: pa.Table, limit: float) -> pa.Table:
     codes, first_rows = np.unique(working["amfi_code"], return_index=True)
     (funds,) = working.take(first_rows).combine_chunks().to_batches()
-    weeks, columns = np.unique(funds["weeks"].flatten(), return_inverse=True)
-    means, deviations = funds["mean"].to_numpy(), np.zeros((len(codes), len(weeks)))
-    deviations[funds["weeks"].value_parent_indices(), columns] = funds["deviations"].flatten()
+    means, deviations = funds["mean"].to_numpy(), as_matrix(funds["deviations"])
     appetite, weights = best_weights(means, deviations, limit)
     solution = {
         "portfolio": pa.array([number], pa.int32()),
@@ -134,7 +95,6 @@ def _solution(number: int, working: pa.Table, limit: float) -> pa.Table:
         "appetite": [appetite],
         "codes": [codes[weights > 0]],
         "weights": [weights[weights > 0]],
-        "weeks": [weeks],
         "deviations": [weights @ deviations],
     }
     return pa.table(solution)
@@ -143,19 +103,15 @@ def _solution(number: int, working: pa.Table, limit: float) -> pa.Table:
 def _improving_funds(funds: DataFrame, solved: Sequence[Row]) -> DataFrame:
     """For each portfolio, the funds towards which its objective falls fastest."""
 
-    def slopes(means: pa.Array, weeks: pa.Array, deviations: pa.Array) -> pa.Array:
-        owners, values = weeks.value_parent_indices().to_numpy(), deviations.flatten().to_numpy()
-        calendar, places = np.unique(weeks.flatten(), return_inverse=True)
-        result = np.empty((len(means), len(solved)))
+    def slopes(means: pa.Array, deviations: pa.Array) -> pa.Array:
+        matrix, result = as_matrix(deviations), np.empty((len(means), len(solved)))
         for column, mix in enumerate(solved):
-            by_week = dict(zip(mix.weeks, mix.deviations))
-            aligned = np.array([by_week.get(week, 0.0) for week in calendar])
-            added_risk = np.bincount(owners, values * aligned[places]) - mix.volatility**2
+            added_risk = matrix @ mix.deviations - mix.volatility**2
             added_return = means.to_numpy() - mix.expected_return
             result[:, column] = (added_risk - mix.appetite * added_return) / (1 + mix.appetite)
         return as_lists(result)
 
-    gradient = F.arrow_udf(slopes, "array<double>")("mean", "weeks", "deviations")
+    gradient = F.arrow_udf(slopes, "array<double>")("mean", "deviations")
     priced = funds.select("amfi_code", F.posexplode(gradient).alias("index", "slope"))
     helpful = priced.where(F.col("slope") < -TOLERANCE).withColumn("portfolio", F.col("index") + 1)
     steepest = top_per_group(helpful, "portfolio", ["slope", "amfi_code"], _ENTRANTS_PER_PASS)

@@ -24,7 +24,8 @@ def risk_parity_allocation(
     """Weights for the ``size`` best-scoring funds of each house that have ``min_history`` varying returns.
 
     The covariances are taken over the days on which all of a house's chosen funds have a return. Weight and
-    volatility are null if there are too few such days, or if no weights with equal, positive risk exist.
+    volatility are null unless the ``status`` is ``solved``. The others are ``too_few_days``, ``no_solution`` if no
+    weights with equal, positive risk exist, and ``not_converged`` if the solver ran out of steps.
 
     Args:
         graded: One row per fund with ``fund_house``, ``price_count``, ``annualized_volatility`` and
@@ -40,15 +41,16 @@ def risk_parity_allocation(
     # Spark moves a semi join down to the scan, so the other funds' prices are never shuffled.
     returns = daily_returns(prices.join(chosen, "amfi_code", "left_semi"))
     houses = _covariances(returns.join(chosen, "amfi_code"), size)
-    solution = F.arrow_udf(_solve_houses, "array<double>")("covariances", "members")
+    result = F.arrow_udf(_solve_houses, "status string, solution array<double>")("covariances", "members")
     enough = F.col("common_days") >= assumptions.min_returns
-    solved = houses.select("fund_house", "common_days", F.when(enough, solution).alias("solution"))
+    solved = houses.withColumn("result", F.when(enough, result)).select("fund_house", "common_days", "result.*")
     return chosen.join(solved, "fund_house", "left").select(
         "fund_house",
         "amfi_code",
         F.expr("coalesce(common_days, 0) AS common_days"),
         F.get("solution", "place").alias("weight"),
         (F.get("solution", 0) * assumptions.root_days).alias("portfolio_volatility"),
+        F.coalesce("status", F.lit("too_few_days")).alias("status"),
     )
 
 
@@ -69,20 +71,21 @@ def _covariances(returns: DataFrame, size: int) -> DataFrame:
 def _solve_houses(covariances: pa.Array, members: pa.Array) -> pa.Array:
     """Per house: the portfolio's daily volatility, followed by the weights."""
     matrices = symmetric_matrices(covariances)
-    solutions = np.full((len(matrices), matrices.shape[1] + 1), np.nan)
+    solutions, statuses = np.full((len(matrices), matrices.shape[1] + 1), np.nan), []
     for solution, matrix, count in zip(solutions, matrices, members.to_pylist()):
         covariance = matrix[:count, :count]
-        weights = _equal_risk_weights(covariance)
+        status, weights = _equal_risk_weights(covariance)
+        statuses.append(status)
         if weights is not None:
             solution[: count + 1] = np.sqrt(weights @ covariance @ weights), *weights
-    return as_lists(solutions)
+    return pa.StructArray.from_arrays([statuses, as_lists(solutions)], ["status", "solution"])
 
 
-def _equal_risk_weights(covariance: np.ndarray) -> np.ndarray | None:
+def _equal_risk_weights(covariance: np.ndarray) -> tuple[str, np.ndarray | None]:
     """Minimise x'Rx / 2 - sum(log x) for the correlations R by damped Newton steps (Spinu, 2013)."""
     deviations = np.sqrt(np.diag(covariance))
     if not (np.isfinite(covariance).all() and deviations.all()):
-        return None
+        return "no_solution", None
     correlation = covariance / np.outer(deviations, deviations)
     x = np.ones(len(deviations))
     for _ in range(_MAX_NEWTON_STEPS):
@@ -91,7 +94,7 @@ def _equal_risk_weights(covariance: np.ndarray) -> np.ndarray | None:
         decrement = np.sqrt(abs(gradient @ step))
         x -= step / (1 + decrement)
         if x.max() > _DIVERGED:
-            break
+            return "no_solution", None
         if decrement < 1e-7:
-            return x / deviations / (x / deviations).sum()
-    return None
+            return "solved", x / deviations / (x / deviations).sum()
+    return "not_converged", None

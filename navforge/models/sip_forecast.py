@@ -1,7 +1,6 @@
 """Forecasting each fund's recurring inflows."""
 
-import operator
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,9 +14,6 @@ from navforge.runtime import materialize
 HORIZON = 3
 BASELINE_MONTHS = 12
 
-# The settings are tried on forecasts made this many months before the latest month.
-BACKTEST_ORIGINS = tuple(range(2 * HORIZON, 2 * HORIZON + 12))
-
 # The settings to choose from: how fast older months fade, the share of the level that comes from the median of
 # the last three months (which ignores a one-off), and the monthly growth.
 SETTINGS = {
@@ -26,17 +22,22 @@ SETTINGS = {
     "growth": (0.0, 0.01, -0.01, 0.02, 0.04),
 }
 
+# By then even the slowest fading leaves a month a weight below the precision of a double.
+_FADED_AFTER_MONTHS = 120
+
 
 def forecast_inflows(transactions: DataFrame) -> DataFrame:
     """Forecasts for the latest ``HORIZON`` months, made without them, beside the actual inflow and a baseline.
 
     The baseline is the mean of the twelve months before. The forecast is a recent level times a growth rate.
-    Its settings are those with the least absolute error, over all funds, in forecasts of earlier months.
+    Its settings are those with the least absolute error, over all funds, in forecasts from every earlier month.
     """
     funds = _histories(transactions)
     best = _best_settings(funds)
+    last_year = F.expr(f"aggregate(slice(known, 1, {BASELINE_MONTHS}), 0D, (total, each) -> total + each)")
     return (
-        _forecasts(funds.withColumns({name: F.lit(value) for name, value in best.items()}), (HORIZON,))
+        _forecasts(funds.withColumn("origin", F.lit(HORIZON)), {name: (value,) for name, value in best.items()})
+        .withColumn("baseline_inr", last_year / BASELINE_MONTHS)
         .where("baseline_inr > 0")
         .select(
             "amfi_code",
@@ -56,13 +57,13 @@ def forecast_errors(forecasts: DataFrame) -> Row:
 
 
 def _histories(transactions: DataFrame) -> DataFrame:
-    """One row per fund, whose ``inflows[n]`` is its inflow n months before the ``latest_month``."""
+    """Each fund's whole history, in which ``inflows[n]`` is its inflow n months before the ``latest_month``."""
     months = materialize(
         transactions.withColumn("inflow", F.when(F.col("transaction_type") == SIP, F.col("amount_inr")))
         .groupBy("amfi_code", F.trunc("transaction_date", "month").alias("transaction_date"))
         .agg(exact_sum("inflow").alias("inflow"))
     )
-    every_month = F.sequence(F.lit(0), F.lit(max(BACKTEST_ORIGINS) + BASELINE_MONTHS - 1))
+    every_month = F.sequence(F.lit(0), F.expr("int(months_between(latest_month, array_min(map_keys(by_month))))"))
 
     def inflow(ago: Column) -> Column:
         return F.coalesce(F.try_element_at("by_month", F.add_months("latest_month", -ago)), F.lit(0.0))
@@ -75,28 +76,34 @@ def _histories(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _forecasts(funds: DataFrame, origins: tuple[int, ...]) -> DataFrame:
-    """One row per origin and ``step`` ahead. An origin is the last month that its forecasts know."""
-    known = [F.expr(f"inflows[origin + {age}]") for age in range(BASELINE_MONTHS)]
-    fading, median_share = F.col("fading"), F.col("median_share")
-    smoothed = reduce(lambda older, newer: fading * older + (1 - fading) * newer, reversed(known))
-    median = F.greatest(F.least(*known[:2]), F.least(F.greatest(*known[:2]), known[2]))
+def _forecasts(origins: DataFrame, settings: Mapping[str, Sequence[float]]) -> DataFrame:
+    """One row per combination of settings and ``step`` ahead. A row's ``origin`` is the last month that it knows."""
+
+    def each(name: str) -> Column:
+        return F.explode(F.lit(list(settings[name])))
+
+    known = F.slice("inflows", F.col("origin") + 1, _FADED_AFTER_MONTHS)
+    ahead = F.array(*(F.get("inflows", F.col("origin") - step) for step in range(1, HORIZON + 1)))
+    smoothed = F.expr("aggregate(reverse(known), 0D, (older, newer) -> fading * older + (1 - fading) * newer)")
+    last_three = F.array(*(F.coalesce(F.get("known", age), F.lit(0.0)) for age in range(3)))
     return (
-        funds.withColumn("origin", F.explode(F.lit(list(origins))))
-        .withColumn("level", median_share * median + (1 - median_share) * smoothed)
-        .withColumn("baseline_inr", reduce(operator.add, known) / BASELINE_MONTHS)
+        origins.withColumns({"known": known, "ahead": ahead})
+        .withColumn("fading", each("fading"))
+        .withColumns({"smoothed": smoothed, "median": F.sort_array(last_three)[1]})
         .withColumn("step", F.explode(F.lit(list(range(1, HORIZON + 1)))))
-        .withColumn("actual_inr", F.expr("inflows[origin - step]"))
+        .withColumn("actual_inr", F.element_at("ahead", F.col("step")))
+        .withColumn("median_share", each("median_share"))
+        .withColumn("growth", each("growth"))
+        .withColumn("level", F.expr("median_share * median + (1 - median_share) * smoothed"))
         .withColumn("forecast_inr", F.expr("level * pow(1 + growth, step)"))
     )
 
 
 def _best_settings(funds: DataFrame) -> dict[str, float]:
-    trials = funds
-    for name, values in SETTINGS.items():
-        trials = trials.withColumn(name, F.explode(F.lit(list(values))))
+    """Try all settings from every month of a fund whose forecasts end before the held-out months."""
+    origins = funds.withColumn("origin", F.expr("explode(sequence(0, size(inflows) - 1))"))
     # Whole rupees add up exactly, so the choice does not depend on the order of the rows.
     total_error = F.expr("sum(rint(abs(forecast_inr - actual_inr)))")
-    tried = _forecasts(trials, BACKTEST_ORIGINS).groupBy(*SETTINGS).agg(total_error)
+    tried = _forecasts(origins.where(F.col("origin") >= 2 * HORIZON), SETTINGS).groupBy(*SETTINGS).agg(total_error)
     errors = {tuple(settings): error for *settings, error in tried.collect()}
     return dict(zip(SETTINGS, min(product(*SETTINGS.values()), key=lambda settings: errors.get(settings, 0.0))))

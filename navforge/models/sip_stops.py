@@ -3,50 +3,46 @@
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navforge.operators.investors import POSITION, instalments, months_before_latest
 from navforge.operators.joins import lookup
-from navforge.runtime import materialize
+from navforge.runtime import materialize, scratch_table
 
 # A plan has stopped if this many months pass without an instalment.
 HORIZON = 3
 
-# The model learns from the plans that ran this many months before the cutoff.
-TRAINING_ORIGINS = tuple(range(HORIZON, 37, HORIZON))
+# By default a feature's value gets a coefficient if this share of the training rows has it.
+MIN_SHARE = 0.002
 
-_PROFILE = ("payment_mode", "kyc_status", "age_group", "city_tier")
-_HABITS = {
-    "age_band": "CASE WHEN age = 0 THEN 0 WHEN age < 12 THEN 1 ELSE 2 END",
-    "missed_of_six": "least(age + 1, 6) - bit_count(shiftright(paid, origin) & 63)",
-}
-_FEATURES = [*_PROFILE, "amount_band", "channel", *_HABITS]
-
-# A feature's value gets a coefficient if this share of the plans has it, which also bounds their number.
-_MIN_SHARE = 0.002
+_PROFILE = ("payment_mode", "kyc_status", "age_group", "city_tier", "amount_band")
+_FEATURES = [*_PROFILE, "channel", "age_band", "missed_of_six"]
 _PENALTY = 5.0
 
 
-def predict_stops(transactions: DataFrame, funds: DataFrame) -> DataFrame:
+def predict_stops(transactions: DataFrame, funds: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """For each plan with an instalment in the cutoff month, its ``stop_probability`` and whether it ``stopped``.
 
     A plan is an investor's recurring purchases in one fund. The cutoff lies ``HORIZON`` months before the latest
     month. A logistic regression learns from the plan's first instalment, its recent regularity and whether the
-    fund is sold directly, at earlier origins whose outcome was known by the cutoff. Later transactions are used
+    fund is sold directly, in every earlier month whose outcome was known by the cutoff. Later transactions are used
     only for ``stopped``.
+
+    Args:
+        min_share: The values of a feature that fewer training rows have are treated as one, which bounds the
+            number of coefficients. No row is left out.
     """
     channels = funds.selectExpr("amfi_code", "plan AS channel")
-    plans = materialize(lookup(_plans(transactions), channels, "amfi_code", "left"))
-    next_months = f"shiftright(paid, origin - {HORIZON}) & {2**HORIZON - 1}"
+    months = scratch_table(lookup(_plan_months(transactions), channels, "amfi_code", "left"))
     # All features are categories, so the training set folds to one weighted row per combination.
     training = materialize(
-        _running_at(plans, TRAINING_ORIGINS)
-        .groupBy(*_FEATURES, F.expr(f"double({next_months} = 0) AS label"))
+        months.where(F.col("month") <= -HORIZON)
+        .groupBy(*_FEATURES, F.col("stopped").cast("double").alias("label"))
         .agg(F.count("*").cast("double").alias("plans"))
     )
-    probability = _fit_probability(training).alias("stop_probability")
-    return _running_at(plans, (0,)).select(*POSITION, "stopped", probability)
+    probability = _fit_probability(training, min_share).alias("stop_probability")
+    return months.where("month = 0").select(*POSITION, "stopped", probability)
 
 
 def stop_quality(predictions: DataFrame) -> dict[str, float | None]:
@@ -58,41 +54,38 @@ def stop_quality(predictions: DataFrame) -> dict[str, float | None]:
     return {"area_under_roc": area, **quality.asDict()}
 
 
-def _plans(transactions: DataFrame) -> DataFrame:
-    """One row per plan. Bit n of ``paid`` says whether it had an instalment n months before the cutoff.
+def _plan_months(transactions: DataFrame) -> DataFrame:
+    """One row per plan and ``month`` with an instalment, counted from the cutoff, with what was known by then.
 
-    Instalments are first folded per plan and profile, which takes no sort. The plan's earliest profile counts.
+    The plan's earliest profile counts. The calendar bounds a plan's rows, also for a pooled account.
     """
-    profile = [*_PROFILE, "amount_band"]
+    history = Window.partitionBy(*POSITION).orderBy("month")
+    age = F.col("month") - F.first("month").over(history)
     return (
         instalments(transactions)
-        .withColumn("ago", months_before_latest(transactions) - HORIZON)
+        .withColumn("month", HORIZON - months_before_latest(transactions))
         .withColumn("amount_band", F.floor(F.log10("amount_inr")))
-        .groupBy(*POSITION, *profile)
-        .agg(
-            F.expr("bit_or(if(ago BETWEEN 0 AND 62, shiftleft(1L, ago), 0L)) AS paid"),
-            F.max("ago").alias("started"),
-            F.min("transaction_date").alias("first_date"),
-            F.expr("min(ago) >= 0 AS stopped"),
+        .groupBy(*POSITION, "month")
+        .agg(F.min(F.struct("transaction_date", *_PROFILE)).alias("profile"))
+        .withColumn("profile", F.first("profile").over(history))
+        .select(
+            *POSITION,
+            "month",
+            *(F.col("profile")[name].alias(name) for name in _PROFILE),
+            F.when(age == 0, 0).when(age < 12, 1).otherwise(2).alias("age_band"),
+            (F.least(age + 1, F.lit(6)) - F.count("*").over(history.rangeBetween(-5, 0))).alias("missed_of_six"),
+            F.coalesce(F.lead("month").over(history) > F.col("month") + HORIZON, F.lit(True)).alias("stopped"),
         )
-        .groupBy(*POSITION)
-        .agg(
-            F.bit_or("paid").alias("paid"),
-            F.max("started").alias("started"),
-            F.min(F.struct("first_date", *profile)).alias("first"),
-            F.bool_and("stopped").alias("stopped"),
-        )
-        .select(*POSITION, "paid", "started", "first.*", "stopped")
     )
 
 
-def _fit_probability(training: DataFrame) -> Column:
+def _fit_probability(training: DataFrame, min_share: float) -> Column:
     """The fitted chance of a stop, as an expression on the features; a smoothed base rate if there is one outcome."""
     outcomes = dict(training.groupBy("label").agg(F.sum("plans")).collect())
     total = sum(outcomes.values())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1.0, 0) + 1) / (total + 2))
-    indicators = _indicators(training, _MIN_SHARE * total)
+    indicators = _indicators(training, min_share * total)
     learner = LogisticRegression(weightCol="plans", regParam=_PENALTY / total, standardization=False)
     model = learner.fit(training.withColumn("features", array_to_vector(F.array(*indicators))))
     terms = [float(weight) * is_set for weight, is_set in zip(model.coefficients, indicators)]
@@ -110,13 +103,3 @@ def _indicators(training: DataFrame, min_plans: float) -> list[Column]:
         .where(F.col("plans") >= min_plans)
     )
     return [F.col(name).cast("string").eqNullSafe(level).cast("double") for name, level, _ in sorted(levels.collect())]
-
-
-def _running_at(plans: DataFrame, origins: tuple[int, ...]) -> DataFrame:
-    """The plans that had an instalment at each origin, with what was known about them then."""
-    return (
-        plans.withColumn("origin", F.explode(F.lit(list(origins))))
-        .where("bit_get(paid, origin) = 1")
-        .withColumn("age", F.col("started") - F.col("origin"))
-        .withColumns({name: F.expr(habit) for name, habit in _HABITS.items()})
-    )

@@ -12,29 +12,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navforge.assumptions import STANDARD, Assumptions
+from navforge.functions.dates import DAYS_PER_YEAR
 from navforge.models.arrays import as_lists
 
-TRADING_DAYS_PER_MONTH = 21
 LOSS_TAIL = 0.01
 
-_FITTED = ("reaction", "memory", "degrees_of_freedom", "log_likelihood", "next_variance", "tail_quantile")
+_FITTED = ("reaction", "memory", "degrees_of_freedom", "log_likelihood", "converged", "next_variance", "tail_quantile")
 _MAX_PERSISTENCE = 0.999
 _MIN_DEGREES, _MAX_DEGREES = 2.1, 100.0
 _STARTS = np.array([[3.5, -2.5, -3.0], [2.0, -1.5, -3.0], [0.0, -2.5, -2.0]])
-_MAX_STEPS = 60
+_MAX_STEPS = 500
+
+# A gap of more than this many times a fund's median gap is a pause, and says nothing about its usual spacing.
+_PAUSE = 7
 
 
 def forecast_volatility(
-    returns: DataFrame, horizon: int = TRADING_DAYS_PER_MONTH, assumptions: Assumptions = STANDARD
+    returns: DataFrame, horizon_days: float = DAYS_PER_YEAR / 12, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
-    """Each fund's fitted model and its forecast for the ``horizon`` trading days after its ``last_date``.
+    """Each fund's fitted model and its forecast for the ``horizon_days`` calendar days after its ``last_date``.
+
+    A step of the model is one of the fund's own prices, ``days_per_price`` apart, so daily and weekly priced funds
+    are forecast over the same span. If the fit has not ``converged``, the best parameters found are used.
 
     ``long_run_volatility`` and ``forecast_volatility`` are yearly rates, and ``horizon_volatility`` is the
     deviation of the return over the whole horizon. ``next_day_var`` is the loss that the model expects to be
-    exceeded on one day in a hundred. ``horizon_var`` applies the same multiple of the deviation to the horizon,
+    exceeded in one step of a hundred. ``horizon_var`` applies the same multiple of the deviation to the horizon,
     which errs on the cautious side. A fund whose returns never vary has no model and no volatility.
     """
-    series = F.sort_array(F.collect_list(F.struct("date", "daily_return")))["daily_return"]
+    series = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return")))
     fitted = (
         returns.dropna(subset="daily_return")
         .groupBy("amfi_code")
@@ -46,11 +52,13 @@ def forecast_volatility(
             series.alias("series"),
         )
         .where(F.col("return_count") >= assumptions.min_returns)
-        .withColumn("fit", F.arrow_udf(_fit_funds, "array<double>")("series"))
+        .withColumn("fit", F.arrow_udf(_fit_funds, "array<double>")("series.daily_return"))
+        .withColumn("days_per_price", F.arrow_udf(_spacings, "double")("series.day"))
         .withColumns({name: F.col("fit")[place] for place, name in enumerate(_FITTED)})
     )
     persistence, deviation, mean = F.col("reaction") + F.col("memory"), F.col("deviation"), F.col("mean")
-    # The variance's distance from its long-run level shrinks by the persistence each day.
+    horizon = horizon_days / F.col("days_per_price")
+    # The variance's distance from its long-run level shrinks by the persistence at each step.
     excess = (F.col("next_variance") - 1) * (1 - F.pow(persistence, horizon)) / (1 - persistence)
     over_horizon = deviation * F.sqrt(horizon + F.coalesce(excess, F.lit(0.0)))
     next_day = deviation * F.sqrt(F.coalesce("next_variance", F.lit(1.0)))
@@ -60,14 +68,21 @@ def forecast_volatility(
         "return_count",
         "last_date",
         *_FITTED[:4],
-        (deviation * assumptions.root_days).alias("long_run_volatility"),
-        (over_horizon * math.sqrt(assumptions.trading_days / horizon)).alias("forecast_volatility"),
+        F.col("converged").cast("boolean"),
+        "days_per_price",
+        (deviation * F.sqrt(DAYS_PER_YEAR / F.col("days_per_price"))).alias("long_run_volatility"),
+        (over_horizon * math.sqrt(DAYS_PER_YEAR / horizon_days)).alias("forecast_volatility"),
         over_horizon.alias("horizon_volatility"),
         (multiple * next_day - mean).alias("next_day_var"),
         (multiple * over_horizon - mean * horizon).alias("horizon_var"),
     )
 
 
+def _spacings(days: pa.Array) -> pa.Array:
+    all_gaps = (np.diff(each.values) for each in days)
+    return pa.array([gaps[gaps <= _PAUSE * np.median(gaps)].mean() for gaps in all_gaps], pa.float64())
+
+
 def _fit_funds(series: pa.Array) -> pa.Array:
     fits = np.full((len(series), len(_FITTED)), np.nan)
     for fit, returns in zip(fits, series):
@@ -89,13 +104,15 @@ def _fit(returns: np.ndarray) -> tuple[float, ...]:
         step /= max(1.0, np.abs(step).max())
         while (gain := _log_densities(free + step[None], squares).sum() - likelihood) < 0 and step @ step > 1e-8:
             step /= 2
-        free = free + step
-        if gain < 1e-3:
+        if gain > 0:
+            free, likelihood = free + step, likelihood + gain
+        if converged := gain < 1e-3:
             break
     reaction, memory, degrees = _parameters(free[None])
     next_variance = _variances(reaction, memory, squares)[0, -1]
-    likelihood += gain - len(returns) * math.log(returns.std())
-    return reaction.item(), memory.item(), degrees.item(), likelihood, next_variance, _tail_quantile(degrees.item())
+    likelihood -= len(returns) * math.log(returns.std())
+    parameters = reaction.item(), memory.item(), degrees.item()
+    return *parameters, likelihood, converged, next_variance, _tail_quantile(degrees.item())
 
 
 def _parameters(free: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

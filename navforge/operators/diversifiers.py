@@ -87,8 +87,11 @@ def _terms(funds: pa.Table) -> np.ndarray:
 def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Common days and correlation of all pairs; infinite for a pair that is not comparable."""
     (has_x, x, xx), (has_y, y, yy) = left, right
-    days, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = xx @ has_y.T, has_x @ yy.T
+    # Five of the six products depend on one side's calendar only, and are taken once per distinct calendar.
+    (days_x, of_x), (days_y, of_y) = _calendars(has_x), _calendars(has_y)
+    days = (days_x @ days_y.T)[np.ix_(of_x, of_y)]
+    sum_x, squares_x = ((values @ days_y.T)[:, of_y] for values in (x, xx))
+    sum_y, squares_y = ((days_x @ values.T)[of_x] for values in (y, yy))
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = squares_x - sum_x * sum_x / days, squares_y - sum_y * sum_y / days
         correlation = (x @ y.T - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)
@@ -101,6 +104,13 @@ def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.n
     return days, np.where(comparable & np.isfinite(correlation), correlation.clip(-1, 1), np.inf)
 
 
+def _calendars(has_return: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a matrix of 0 and 1, and each row's number among them."""
+    packed = pa.array(map(bytes, np.packbits(has_return > 0, axis=1)), pa.binary())
+    numbers = packed.dictionary_encode().indices.to_numpy()
+    return has_return[np.unique(numbers, return_index=True)[1]], numbers
+
+
 def _lowest(
     codes: np.ndarray, others: np.ndarray, days: np.ndarray, correlation: np.ndarray, count: int
 ) -> Iterator[pa.Table]:

@@ -9,10 +9,13 @@ than transactions.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from navforge.operators.investors import POSITION, price_transactions
+from navforge.functions.classes import signed_amount
+from navforge.functions.money import exact_sum
+from navforge.operators.investors import POSITION
+from navforge.operators.joins import nearest_price
 
-# Units are allotted in thousandths. Counted in these whole parts, their sums are exact in any order.
-PARTS_PER_UNIT = 1000
+# Two ends this close, relative to their size, differ only by the rounding of doubles, and have no lot between them.
+_SAME_END = 1e-12
 
 # A gain is long-term if its units were held for more than this many days.
 LONG_TERM_DAYS = 365
@@ -23,15 +26,15 @@ def realised_gains(transactions: DataFrame, prices: DataFrame, long_term_days: i
 
     Transactions take the fund's nearest price, so a fund without prices has no rows. A day's purchases come before
     its redemptions. What a redemption asks beyond the units held has no known cost, and is not matched, not even
-    to later purchases.
+    to later purchases. Units are not rounded, so the costs of a position that is sold out add up to what was paid.
     """
-    lots = _lots(_with_stretch_ends(_daily_parts(transactions, prices)))
-    units, days_held = F.col("parts") / PARTS_PER_UNIT, F.datediff("sale.date", "purchase.date")
+    lots = _lots(_with_stretch_ends(_daily_units(transactions, prices)))
+    units, days_held = F.col("units"), F.datediff("sale.date", "purchase.date")
     return lots.select(
         *POSITION,
         F.col("purchase.date").alias("purchase_date"),
         F.col("sale.date").alias("redemption_date"),
-        units.alias("units"),
+        units,
         (units * F.col("purchase.nav")).alias("cost_inr"),
         (units * (F.col("sale.nav") - F.col("purchase.nav"))).alias("gain_inr"),
         days_held.alias("days_held"),
@@ -39,14 +42,15 @@ def realised_gains(transactions: DataFrame, prices: DataFrame, long_term_days: i
     )
 
 
-def _daily_parts(transactions: DataFrame, prices: DataFrame) -> DataFrame:
-    """The parts ``bought`` and ``asked`` back per day, so that the calendar bounds even a pooled account."""
-    parts, zero = F.rint(F.col("units") * PARTS_PER_UNIT), F.lit(0.0)
+def _daily_units(transactions: DataFrame, prices: DataFrame) -> DataFrame:
+    """The units ``bought`` and ``asked`` back per day, so that the calendar bounds even a pooled account."""
+    amounts = {"bought": F.greatest(signed_amount(), F.lit(0.0)), "asked": F.greatest(-signed_amount(), F.lit(0.0))}
     return (
-        price_transactions(transactions.where("investor_id IS NOT NULL"), prices)
+        nearest_price(transactions.where("investor_id IS NOT NULL"), prices, "transaction_date")
         .where("nav IS NOT NULL")
+        .withColumns(amounts)
         .groupBy(*POSITION, F.col("transaction_date").alias("date"), "nav")
-        .agg(F.sum(F.greatest(parts, zero)).alias("bought"), F.sum(F.greatest(-parts, zero)).alias("asked"))
+        .agg(*((exact_sum(name) / F.col("nav")).alias(name) for name in amounts))
     )
 
 
@@ -59,7 +63,7 @@ def _with_stretch_ends(days: DataFrame) -> DataFrame:
 
 
 def _lots(days: DataFrame) -> DataFrame:
-    """The ``parts`` between neighbouring ends, with the first ``purchase`` and ``sale`` that reach beyond them."""
+    """The ``units`` between neighbouring ends, with the first ``purchase`` and ``sale`` that reach beyond them."""
     trade = F.struct("date", "nav")
     is_sale = F.col("side") == "sold_so_far"
     ends = days.unpivot([*POSITION, "date", "nav", "bought", "asked"], ["bought_so_far", "sold_so_far"], "side", "end")
@@ -71,7 +75,8 @@ def _lots(days: DataFrame) -> DataFrame:
             *POSITION,
             F.last(F.when(~is_sale, trade), ignorenulls=True).over(above).alias("purchase"),
             F.last(F.when(is_sale, trade), ignorenulls=True).over(above).alias("sale"),
-            (F.col("end") - F.lead("end", default=0.0).over(downwards)).alias("parts"),
+            (F.col("end") - F.lead("end", default=0.0).over(downwards)).alias("units"),
+            "end",
         )
-        .where("sale IS NOT NULL AND parts > 0")
+        .where(f"sale IS NOT NULL AND units > {_SAME_END} * end")
     )

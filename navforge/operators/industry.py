@@ -7,7 +7,7 @@ from navforge.functions.dates import month_start
 from navforge.functions.money import exact_sum
 from navforge.operators.joins import union_all
 from navforge.operators.scoring import best
-from navforge.operators.series import change, join_by_day
+from navforge.operators.series import change, fund_history, join_by_day, numbered_dates
 from navforge.runtime import materialize
 
 
@@ -53,12 +53,18 @@ def monthly_overview(sip: DataFrame, categories: DataFrame, folios: DataFrame, a
 
 
 def market_shares(aum: DataFrame) -> DataFrame:
-    """Each house's share of all assets reported for a date, and its growth since its previous report.
+    """Each house's share of the industry's assets on the dates that it reports, and its growth since the last one.
 
-    Reports without positive assets are left out.
+    As in ``monthly_overview``, a house that misses a date counts towards the total with its latest figure. Reports
+    without positive assets get no row.
     """
-    reports = aum.where("aum_crore > 0").select("date", "fund_house", "aum_crore")
-    totals = reports.groupBy("date").agg(exact_sum("aum_crore").alias("total"))
+    known = aum.dropna(subset="aum_crore").select("date", "fund_house", "aum_crore")
+    dates = materialize(numbered_dates(known))
+    until = F.coalesce(F.lead("step").over(fund_history("fund_house")), F.lit(dates.count())) - 1
+    stretches = join_by_day(known, dates).withColumn("until", until)
+    held = stretches.withColumn("step", F.explode(F.sequence("step", "until")))
+    totals = held.groupBy("step").agg(exact_sum("aum_crore").alias("total")).join(dates, "step")
+    reports = known.where("aum_crore > 0")
     share = F.try_divide("aum_crore", "total").alias("market_share")
     growth = change("aum_crore", "fund_house").alias("growth")
     return join_by_day(reports, totals).select(*reports.columns, share, growth)

@@ -54,32 +54,20 @@ def merge_outcomes(merged: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
-def returns_near_fetched(stored_prices: DataFrame) -> DataFrame:
-    """The fetched prices and those just after them, with their ``new_return``. Other funds are not sorted."""
-    prices = stored_prices.selectExpr("amfi_code", "nav_date AS date", "nav", "response_id IS NOT NULL AS is_fetched")
-    return (
-        prices.join(prices.where("is_fetched").select("amfi_code").distinct(), "amfi_code", "left_semi")
-        .withColumn("new_return", change("nav"))
-        .transform(_marked_or_next, "is_fetched")
-    )
-
+def prices_since(prices: DataFrame, funds: DataFrame) -> DataFrame:
+    """The prices of ``funds`` from their date ``since`` on, and each one's last price before it."""
+    own = prices.join(funds, "amfi_code").select("amfi_code", "since", "nav_date", "nav")
+    earlier = own.where("nav_date < since").groupBy("amfi_code", "since")
+    return own.where("nav_date >= since").union(earlier.agg(F.max("nav_date"), F.max_by("nav", "nav_date")))
 
-def stale_returns(near_fetched: DataFrame, stored_returns: DataFrame) -> DataFrame:
-    """The returns that new or corrected prices touch: that of the price's own day and that of the next.
 
-    They are found by comparing the two tables, not by remembering a merge, so nothing is missed if a job stops
-    between merging and restating.
-    """
-    old = stored_returns.withColumnsRenamed({"nav": "old_nav", "daily_return": "old_return"})
+def touched_returns(prices: DataFrame, changed: DataFrame) -> DataFrame:
+    """The prices whose keys are ``changed``, and each fund's next one after them, with their ``new_return``."""
+    marked = prices.join(changed.withColumn("is_changed", F.lit(True)), PRICE_KEY, "left")
+    is_touched = F.col("is_changed") | F.lag("is_changed").over(fund_history())
     return (
-        near_fetched.join(old, ["amfi_code", "date"], "left")
-        .withColumn("is_changed", F.expr("NOT nav <=> old_nav"))
-        .transform(_marked_or_next, "is_changed")
-        .select("amfi_code", "date", "nav", "old_return", "new_return")
+        marked.withColumnRenamed("nav_date", "date")
+        .withColumns({"new_return": change("nav"), "is_touched": is_touched})
+        .where("is_touched")
+        .select("amfi_code", "date", "nav", "new_return")
     )
-
-
-def _marked_or_next(prices: DataFrame, mark: str) -> DataFrame:
-    """The rows in which the column ``mark`` is true, and each fund's next row after them."""
-    widened = prices.withColumn(mark, F.col(mark) | F.lag(mark).over(fund_history()))
-    return widened.where(mark).drop(mark)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from navforge.assumptions import STANDARD, Assumptions
 from navforge.functions.dates import years_before, years_between
+from navforge.operators.joins import nearest_price
 from navforge.operators.series import (
     daily_returns,
     drawdown_series,
@@ -22,6 +23,7 @@ from navforge.operators.series import (
     join_by_day,
     whole_history,
 )
+from navforge.runtime import materialize
 
 HORIZONS = (1, 3, 5)
 
@@ -93,6 +95,29 @@ def year_end_metrics(prices: DataFrame, benchmarks: DataFrame, assumptions: Assu
     )
 
 
+def month_end_metrics(prices: DataFrame, benchmarks: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
+    """Each fund's last ``date`` and ``nav`` of every month, with the metrics of the standard score as of that day.
+
+    They are running aggregates over the fund's history, so the work does not grow with the number of months.
+    """
+    so_far, gain, pair = history_so_far(), "daily_return", ("daily_return", "index_return")
+    sharpe = sharpe_ratio(F.avg(gain).over(so_far), F.stddev_samp(gain).over(so_far), assumptions)
+    alpha = F.regr_intercept(*pair).over(so_far) * assumptions.trading_days
+    running = {
+        "sharpe_ratio": F.when(F.count(gain).over(so_far) >= assumptions.min_returns, sharpe),
+        "alpha": F.when(F.regr_count(*pair).over(so_far) >= assumptions.min_returns, alpha),
+        "max_drawdown": F.when(F.col(gain).isNotNull(), F.min("drawdown").over(so_far)),
+        "ends_month": ~F.last_day(F.lead("date").over(fund_history())).eqNullSafe(F.last_day("date")),
+    }
+    days = with_market_return(drawdown_series(daily_returns(prices)), benchmarks, assumptions).withColumns(running)
+    ends = days.where("ends_month").withColumn("target", years_before(F.col("date"), 3))
+    started = nearest_price(materialize(ends.withColumnRenamed("nav", "last_nav")), prices, "target")
+    growth = _yearly_growth(F.col("last_nav") / F.col("nav"), years_between(F.col("nav_date"), F.col("date")))
+    return started.withColumns({"cagr_3y": growth, "nav": F.col("last_nav")}).select(
+        "amfi_code", "date", "nav", "cagr_3y", "sharpe_ratio", "alpha", "max_drawdown"
+    )
+
+
 def sharpe_ratio(mean: Column, deviation: Column, assumptions: Assumptions) -> Column:
     """The yearly Sharpe ratio from the mean and the standard deviation of daily returns."""
     divisor = F.when(deviation == 0, FLAT_DEVIATION).otherwise(deviation)
@@ -122,6 +147,10 @@ def _only_if(condition: Column, **metrics: Column) -> tuple[Column, ...]:
     return tuple(F.when(condition, metric).alias(name) for name, metric in metrics.items())
 
 
+def _yearly_growth(multiple: Column, years: Column) -> Column:
+    return F.when(years > MIN_GROWTH_YEARS, F.pow(multiple, 1 / years) - 1)
+
+
 def _with_last_date(prices: DataFrame) -> DataFrame:
     return prices.withColumn("last_date", F.max("date").over(whole_history()))
 
@@ -145,7 +174,7 @@ def _growth(horizons: tuple[int, ...]) -> tuple[Column, ...]:
         distance = F.abs(F.datediff("date", years_before(F.col("last_date"), years)) + 0.25)
         elapsed = years_between(F.min_by("date", distance), F.max("date"))
         multiple = F.max_by("nav", "date") / F.min_by("nav", distance)
-        return F.when(elapsed > MIN_GROWTH_YEARS, F.pow(multiple, 1 / elapsed) - 1).alias(f"cagr_{years}y")
+        return _yearly_growth(multiple, elapsed).alias(f"cagr_{years}y")
 
     return tuple(map(over, horizons))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from navforge.operators.components import connected_components
 from navforge.operators.joins import attach_fund, lookup
 from navforge.operators.ordering import top_per_group
+from navforge.operators.overlap_candidates import able_to_reach, shared_stocks, sharing_a_rare_stock, whole_houses
 from navforge.operators.portfolios import latest_holdings, stock_weights
 from navforge.operators.tiles import compare_in_tiles, shared_entries, sides
 from navforge.runtime import materialize
@@ -20,6 +21,7 @@ from navforge.runtime import materialize
 LINK_OVERLAP_PCT = 50.0
 
 FUNDS_PER_BLOCK = 1024
+_SHARDS_PER_BLOCK = 8
 
 # Rounding a sum of weights to this many places removes its floating-point noise and leaves the decimal sum.
 _WEIGHT_PLACES = 10
@@ -32,7 +34,8 @@ def portfolio_overlap(holdings: DataFrame, funds: DataFrame, block_size: int = F
     each pair is summed inside a tile and leaves it as one finished row.
     """
     schema = "fund_house string, code_a bigint, code_b bigint, common_stocks bigint, overlap_pct double"
-    return _compare_by_house(materialize(_portfolios(holdings, funds)), block_size, _pairs_of_tile, schema)
+    houses = whole_houses(materialize(_portfolios(holdings, funds)))
+    return _compare_in_shards(houses, block_size, _pairs_of_tile, schema)
 
 
 def closest_portfolios(
@@ -40,14 +43,22 @@ def closest_portfolios(
 ) -> DataFrame:
     """For each fund, the ``count`` funds of its house with which it overlaps most; ties go to the lower code.
 
-    Unlike ``portfolio_overlap``, the result grows only in step with the funds. It is still exact, as a fund's best
-    partners overall are among its best in their tiles.
+    Unlike ``portfolio_overlap``, the result grows only in step with the funds. In a house of more than one block,
+    the partners found through rare stocks set a bar for each fund, and only pairs that could reach it are compared.
     """
-    schema = "amfi_code bigint, other_code bigint, common_stocks bigint, overlap_pct double"
-    portfolios = materialize(_portfolios(holdings, funds))
-    candidates = _compare_by_house(portfolios, block_size, partial(_closest_of_tile, count), schema)
-    best = top_per_group(candidates, "amfi_code", [F.desc("overlap_pct"), "other_code"], count)
-    return best.select("amfi_code", "place", "other_code", "common_stocks", "overlap_pct")
+
+    def best(shards: DataFrame) -> DataFrame:
+        schema = "amfi_code bigint, other_code bigint, common_stocks bigint, overlap_pct double"
+        candidates = _compare_in_shards(shards, block_size, partial(_closest_of_tile, count), schema)
+        return top_per_group(candidates, "amfi_code", [F.desc("overlap_pct"), "other_code"], count)
+
+    def with_bars(large: DataFrame, stocks: DataFrame, shard_size: int) -> DataFrame:
+        last = best(sharing_a_rare_stock(large, stocks, shard_size)).where(F.col("place") == count)
+        bars = materialize(last.selectExpr("amfi_code", "overlap_pct AS needed"))
+        return stocks.join(bars, "amfi_code", "left").fillna({"needed": 0.0})
+
+    shards = _candidate_shards(materialize(_portfolios(holdings, funds)), block_size, with_bars)
+    return best(shards).select("amfi_code", "place", "other_code", "common_stocks", "overlap_pct")
 
 
 def overlap_groups(
@@ -57,16 +68,21 @@ def overlap_groups(
 
     Links are never listed, as a family of similar funds has quadratically many. Funds with identical
     portfolios are compared only once, and a tile reports just each fund's number of links and the lowest fund
-    that it reaches there.
+    that it reaches there. In a house of more than one block, only pairs that could overlap that much are compared.
     """
     members = _linkable_funds(_portfolios(holdings, funds), min_overlap)
     compare = partial(_links_of_tile, min_overlap)
     schema = "original bigint, reaches bigint, links bigint"
-    tiles = materialize(_compare_by_house(members.where("amfi_code = original"), block_size, compare, schema))
+    shards = _candidate_shards(
+        members.where("amfi_code = original"),
+        block_size,
+        lambda large, stocks, shard_size: stocks.withColumn("needed", F.lit(min_overlap)),
+    )
+    tiles = materialize(_compare_in_shards(shards, block_size, compare, schema))
     roots = connected_components(tiles.select("original", "reaches")).withColumnRenamed("node", "original")
     linked = tiles.groupBy("original").agg(F.sum("links").alias("links")).join(roots, "original", "left")
-    placed = lookup(members, linked, "original").selectExpr(
-        "amfi_code", "coalesce(root, original) AS group_code", "links + copies - 1 AS link_count"
+    placed = lookup(members, linked, "original", "left").selectExpr(
+        "amfi_code", "coalesce(root, original) AS group_code", "coalesce(links, 0) + copies - 1 AS link_count"
     )
     sizes = placed.groupBy("group_code").agg(F.count("*").alias("group_size"))
     return (
@@ -99,16 +115,29 @@ def _linkable_funds(portfolios: DataFrame, min_overlap: float) -> DataFrame:
     return materialize(lookup(linkable, originals, "digest").drop("digest"))
 
 
-def _compare_by_house(
-    portfolios: DataFrame, block_size: int, compare: Callable[[pa.Table], pa.Table], schema: str
+def _candidate_shards(
+    portfolios: DataFrame, block_size: int, with_needed: Callable[[DataFrame, DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Small houses whole, and large ones cut by the overlap that ``with_needed`` adds to their shared stocks."""
+    houses = materialize(portfolios.groupBy("fund_house").count().where(F.col("count") > block_size))
+    if houses.isEmpty():
+        return whole_houses(portfolios)
+    small, large = (lookup(portfolios, houses, "fund_house", how) for how in ("left_anti", "left_semi"))
+    large, shard_size = materialize(large), max(block_size // _SHARDS_PER_BLOCK, 2)
+    pruned = able_to_reach(large, with_needed(large, shared_stocks(large), shard_size), shard_size)
+    return materialize(whole_houses(small).unionByName(pruned))
+
+
+def _compare_in_shards(
+    funds: DataFrame, block_size: int, compare: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    houses = portfolios.groupBy("fund_house").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    sized = lookup(portfolios, houses, "fund_house")
-    return compare_in_tiles(sized, F.col("blocks"), compare, schema, by=["fund_house"])
+    shard = ["fund_house", "shard"]
+    sized = lookup(funds, funds.groupBy(shard).agg(F.ceil(F.count("*") / block_size).alias("blocks")), shard)
+    return compare_in_tiles(sized, F.col("blocks"), compare, schema, by=shard)
 
 
 class _Pairs(NamedTuple):
-    """A tile's funds and, for each pair with a common stock, its two rows, its stock count and its overlap."""
+    """A tile's funds and, for each new pair with a common stock, its two rows, its stock count and its overlap."""
 
     funds: pa.Table
     left: np.ndarray
@@ -127,6 +156,10 @@ def _overlaps(tile: pa.Table) -> _Pairs:
         cells = np.ix_(rows[on_left], rows[on_right])
         common[cells] += 1
         overlap[cells] += np.minimum.outer(weights[on_left], weights[on_right])
+    rows, shards, _ = shared_entries(funds["earlier_shards"], funds["earlier_shards"])
+    was_in = np.zeros((len(funds), shards.max(initial=-1) + 1), np.float32)
+    was_in[rows, shards] = 1
+    common[was_in[:left_end] @ was_in.T > 0] = 0
     left, right = np.nonzero(np.triu(common, 1))
     sums = overlap[left, right]
     has_places = sums < 1e5

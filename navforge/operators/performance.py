@@ -106,6 +106,11 @@ class Performance:
         }
         return tables | {"fund_scorecard": self.scorecard}
 
+    def sharpe_vs_sortino(self) -> DataFrame:
+        """Both ratios side by side, for the funds that have them."""
+        rated = self.metrics.where(F.col("price_count") > self.assumptions.min_returns)
+        return rated.select("amfi_code", "scheme_name", "sharpe_ratio", "sortino_ratio")
+
     def graded_metrics(self) -> DataFrame:
         """Each fund's names and metrics, without median replacements, with its score and grade."""
         return self.graded.drop("category", "sub_category", "expense_ratio_pct", "price_count", "last_date", "scored")

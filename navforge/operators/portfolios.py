@@ -1,6 +1,6 @@
 """What funds hold."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navforge.functions.money import exact_difference, exact_sum
@@ -8,6 +8,8 @@ from navforge.operators.joins import lookup
 
 PORTFOLIO = ["amfi_code", "portfolio_date"]
 
+_OF_KEPT_STOCKS = ("stocks", "weight", "former_weight", "bought", "sold")
+
 
 def latest_holdings(holdings: DataFrame) -> DataFrame:
     """Each fund's holdings on its own latest portfolio date."""
@@ -15,12 +17,12 @@ def latest_holdings(holdings: DataFrame) -> DataFrame:
     return lookup(holdings, latest, PORTFOLIO, "left_semi")
 
 
-def stock_weights(holdings: DataFrame) -> DataFrame:
-    """The stocks of each portfolio: those whose rows add up to a ``weight`` above zero.
+def stock_weights(holdings: DataFrame, *more: Column) -> DataFrame:
+    """The stocks of each portfolio: those whose rows add up to a ``weight`` above zero, with ``more`` aggregates.
 
     This folds repeated rows, so that afterwards a portfolio has no more rows than there are stocks.
     """
-    weights = holdings.groupBy(*PORTFOLIO, "stock_symbol").agg(exact_sum("weight_pct").alias("weight"))
+    weights = holdings.groupBy(*PORTFOLIO, "stock_symbol").agg(exact_sum("weight_pct").alias("weight"), *more)
     return weights.where("weight > 0")
 
 
@@ -45,48 +47,59 @@ def concentration(holdings: DataFrame, top: int = 10) -> DataFrame:
 
 
 def turnover(holdings: DataFrame) -> DataFrame:
-    """What changed in each portfolio since the fund's previous one, however long ago that was disclosed.
+    """What was traded in each portfolio since the fund's previous one, however long ago that was disclosed.
 
-    ``added_pct`` sums the rises of the stocks' weights, and ``dropped_pct`` their falls. ``turnover_pct`` is the
-    smaller of the two, so that merely investing or raising cash does not count.
+    Trades show in the numbers of shares, value over price, so price moves alone count for nothing; only where a
+    number is unknown do the weights stand in. ``added_pct`` is the weight of the shares that were bought, and
+    ``dropped_pct`` the former weight of those sold. ``turnover_pct`` is the smaller of the two, so that merely
+    investing or raising cash does not count.
     """
     fund = Window.partitionBy("amfi_code").orderBy("portfolio_date")
     follows = F.col("last_held") == F.col("previous_date")
-    previous = {"previous_date": "portfolio_date", "previous_stocks": "stocks", "previous_weight": "weight"}
+    previous = {"previous_date": "portfolio_date", "previous_stocks": "all_stocks", "previous_weight": "all_weight"}
     return (
-        _portfolio_totals(stock_weights(holdings))
+        _portfolio_totals(holdings)
         .withColumns({name: F.lag(column).over(fund) for name, column in previous.items()})
         .where("previous_date IS NOT NULL")
-        .withColumns({name: F.when(follows, F.col(name)).otherwise(0) for name in ("kept_stocks", "kept_weight")})
+        .withColumns({name: F.when(follows, F.col(name)).otherwise(0) for name in _OF_KEPT_STOCKS})
         .select(
             *PORTFOLIO,
             "previous_date",
-            F.expr("stocks - kept_stocks AS new_stocks"),
-            F.expr("previous_stocks - kept_stocks AS sold_out_stocks"),
-            exact_difference("weight", "kept_weight").alias("added_pct"),
-            exact_difference("previous_weight", "kept_weight").alias("dropped_pct"),
+            F.expr("all_stocks - stocks AS new_stocks"),
+            F.expr("previous_stocks - stocks AS sold_out_stocks"),
+            (exact_difference("all_weight", "weight") + F.col("bought")).alias("added_pct"),
+            (exact_difference("previous_weight", "former_weight") + F.col("sold")).alias("dropped_pct"),
         )
         .withColumn("turnover_pct", F.least("added_pct", "dropped_pct"))
     )
 
 
-def _portfolio_totals(weights: DataFrame) -> DataFrame:
-    """Each portfolio's size, and what it kept from ``last_held``, the latest earlier one with a stock in common."""
+def _portfolio_totals(holdings: DataFrame) -> DataFrame:
+    """Each portfolio's size, and ``_OF_KEPT_STOCKS`` since ``last_held``, the latest one with a stock in common."""
     stock = Window.partitionBy("amfi_code", "stock_symbol").orderBy("portfolio_date")
+    shares = F.expr("if(market_value_cr > 0 AND current_price_inr > 0, market_value_cr / current_price_inr, NULL)")
+    all_shares = F.when(F.count(shares) == F.count("*"), F.sum(shares)).alias("shares")
     earlier = {
         "last_held": F.lag("portfolio_date").over(stock),
-        "kept_weight": F.least("weight", F.lag("weight").over(stock)),
+        "former_weight": F.lag("weight").over(stock),
+        "multiple": F.try_divide("shares", F.lag("shares").over(stock)),
     }
     return (
-        weights.withColumns(earlier)
+        stock_weights(holdings, all_shares)
+        .withColumns(earlier)
+        .withColumn("rise", exact_difference("weight", "former_weight"))
         .groupBy(*PORTFOLIO, "last_held")
-        .agg(F.count("*").alias("stocks"), *(exact_sum(name).alias(name) for name in ("weight", "kept_weight")))
+        .agg(
+            F.count("*").alias("stocks"),
+            *(exact_sum(name).alias(name) for name in ("weight", "former_weight")),
+            F.expr("sum(greatest(coalesce(weight * (1 - try_divide(1, multiple)), rise), 0)) AS bought"),
+            F.expr("sum(greatest(coalesce(former_weight * (1 - multiple), -rise), 0)) AS sold"),
+        )
         .groupBy(*PORTFOLIO)
         .agg(
-            F.max_by("stocks", "last_held").alias("kept_stocks"),
-            F.max_by("kept_weight", "last_held").alias("kept_weight"),
+            *(F.max_by(name, "last_held").alias(name) for name in _OF_KEPT_STOCKS),
             F.max("last_held").alias("last_held"),
-            F.sum("stocks").alias("stocks"),
-            exact_sum("weight").alias("weight"),
+            F.sum("stocks").alias("all_stocks"),
+            exact_sum("weight").alias("all_weight"),
         )
     )

@@ -81,6 +81,11 @@ def join_by_day(rows: DataFrame, daily: DataFrame, how: str = "inner") -> DataFr
     return rows.join(F.broadcast(daily), "date", how)
 
 
+def numbered_dates(rows: DataFrame) -> DataFrame:
+    """Each distinct ``date`` with its ``step`` from 0. The calendar bounds them, so one task sorts them."""
+    return rows.select("date").distinct().withColumn("step", F.row_number().over(Window.orderBy("date")) - 1)
+
+
 def drawdown_series(prices: DataFrame) -> DataFrame:
     """Add the fund's ``running_peak`` and its ``drawdown`` from that peak, a fraction of 0 or less."""
     peaked = prices.withColumn("running_peak", F.max("nav").over(history_so_far()))

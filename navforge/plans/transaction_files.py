@@ -12,16 +12,22 @@ from navforge.sources.deliveries import with_numeric_fields
 from navforge.sources.transaction_files import BAD_HEADER, BAD_RECORD, file_lines, is_good_record, quarantined
 from navforge.sources.warehouse import Warehouse
 
+NO_INVESTOR = "no_investor"
 
-def append_files(files: DataFrame, funds: DataFrame, warehouse: Warehouse) -> DataFrame:
+
+def append_files(files: DataFrame, funds: DataFrame, warehouse: Warehouse, need_investor: bool = False) -> DataFrame:
     """Load the files that the fact table's ledger does not list yet, and return the rows that were appended.
 
     Their ids continue those of the table, in order of landing, file and record. Stored rows are never
-    rewritten. Malformed records and files go to the table's quarantine.
+    rewritten. Malformed records and files go to the table's quarantine, and with ``need_investor`` so do the
+    records that name none.
     """
     table = warehouse.transactions
     batch = max(table.last_batch(), 0) + 1
     lines = materialize(file_lines(files.join(table.ledger.read(), "file_id", "left_anti")))
+    if need_investor:
+        is_nameless = is_good_record() & F.col("investor_id").isNull()
+        lines = lines.withColumn("status", F.when(is_nameless, NO_INVESTOR).otherwise(F.col("status")))
     if not lines.isEmpty():
         steps = {
             "rows": lambda: table.write_batch(batch, _numbered_transactions(lines, funds, table.last_id())),
@@ -43,7 +49,7 @@ def _ledger(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     status = F.col("status")
     offered = lines.groupBy("file_id", "file_name").agg(
         F.bool_and(status != BAD_HEADER).alias("accepted"),
-        F.count_if(status == BAD_RECORD).alias("bad_records"),
+        F.count_if(status.isin(BAD_RECORD, NO_INVESTOR)).alias("bad_records"),
         F.count_if(is_good_record()).alias("good_records"),
     )
     taken = loaded.groupBy("file_id").agg(

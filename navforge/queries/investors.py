@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navforge.market import Market
 from navforge.operators import cube, flows, gains, investors, overlap, portfolios
+from navforge.plans.statements import write_statements
+from navforge.runtime import scratch_folder
 
 
 def priced_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,11 @@ def investor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return investors.positions(market.transactions, market.prices)
 
 
+def investor_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every investor's monthly statements of value, money paid in and out, gain and fees, and give them."""
+    return write_statements(spark, data_dir, scratch_folder(spark, "statements"))
+
+
 def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every redemption matched to the oldest units still held, with their cost, gain and holding period."""
     market = Market(spark, data_dir)

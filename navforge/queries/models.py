@@ -37,12 +37,16 @@ def fund_style_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_parity_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each house's five best funds, weighted to contribute equal risk."""
     performance = Market(spark, data_dir).performance(score_only=True)
-    return risk_parity.risk_parity_allocation(performance.graded, performance.prices)
+    allocation = materialize(risk_parity.risk_parity_allocation(performance.graded, performance.prices))
+    for status, count in allocation.where("status <> 'solved'").groupBy("status").count().collect():
+        log.warning("%d chosen funds have no weight: %s", count, status)
+    return allocation.drop("status")
 
 
 def efficient_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-only portfolios over all funds that give the best expected return for each level of risk."""
-    return frontier.efficient_frontier(Market(spark, data_dir).prices)
+    market = Market(spark, data_dir)
+    return frontier.efficient_frontier(market.prices, market.funds)
 
 
 def fund_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ Queries return unrounded values. Those that feed dashboards also export a rounde
 from pyspark.sql import DataFrame, SparkSession
 
 from navforge.market import Market
-from navforge.operators import metrics, scoring
+from navforge.operators import backtest, metrics, scoring
 from navforge.operators.joins import attach_fund
 from navforge.operators.performance import RESULT_COLUMNS
 from navforge.plans.analytics import analyse, export_result, export_results, exported_values
@@ -91,6 +91,12 @@ def scorecard_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return Market(spark, data_dir).performance().scorecard_by_year()
 
 
+def scorecard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly returns from holding the scorecard's five best funds, or one grade's funds, beside the market's."""
+    market = Market(spark, data_dir)
+    return backtest.scorecard_backtest(market.funds, market.prices, market.benchmarks)
+
+
 def benchmark_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth of 100 over the last three years in the five best funds and two market indices."""
     return Market(spark, data_dir).performance(score_only=True).panel.growth()

@@ -7,7 +7,6 @@ from navforge.market import Market
 from navforge.runtime import scratch_folder
 from navforge.sources.deliveries import stream_raw
 from navforge.sources.price_responses import stream_responses
-from navforge.sources.transaction_files import stream_files
 from navforge.sources.warehouse import Warehouse
 from navforge.streaming.clean_prices import CleanPrices
 from navforge.streaming.daily_flows import DailyFlows
@@ -33,7 +32,7 @@ def stream_clean_nav(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of what was loaded from each file, kept from the stream of landed files."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    follow_files(stream_files(spark, data_dir), Market(spark, data_dir).fund_codes, warehouse).awaitTermination()
+    follow_files(data_dir, Market(spark, data_dir).fund_codes, warehouse).awaitTermination()
     return warehouse.transactions.ledger.read()
 
 

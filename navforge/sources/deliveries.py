@@ -13,6 +13,7 @@ from navforge.functions.parsing import evaluate_once, parse_date, parse_integer,
 from navforge.functions.text import MISSING_TOKENS, null_if_missing
 from navforge.runtime import MAX_ROWS_IN_TASK, row_in_task, small_table
 from navforge.sources import folders
+from navforge.sources.csv_checks import check_csv
 from navforge.sources.csv_files import read_csv, read_header, require_columns, write_csv
 
 # The formats in which cleaned datasets can be stored.
@@ -26,12 +27,10 @@ class CsvOptions:
     Attributes:
         missing_tokens: The fields that stand for a missing value.
         date_layouts: Layouts, such as ``dd/MM/yyyy``, in which dates may come besides the ISO one.
-        multi_line: Whether a quoted field may hold a line break. Only without that can many tasks share a file.
     """
 
     missing_tokens: Collection[str] = MISSING_TOKENS
     date_layouts: Sequence[str] = ()
-    multi_line: bool = True
 
 
 USUAL_CSV = CsvOptions()
@@ -59,21 +58,29 @@ def read_raw(
     """A delivered dataset with its declared raw schema.
 
     It is read from ``<name>.parquet`` if there is one, else from ``<name>.csv`` or from numbered files such
-    as ``3_<name>.csv``.
+    as ``3_<name>.csv``. CSV files are checked first, and a malformed one raises ``MalformedCsvError``. Many tasks
+    share a large file, unless one of its fields holds a line break.
 
     Args:
         check_columns: Whether to spend a small Spark job on checking that a Parquet table has all columns.
             A CSV header is always checked.
     """
-    table = f"{folder}/{dataset.name}.parquet"
-    if folders.exists(spark, table):
-        if check_columns:
-            require_columns(spark.read.parquet(table).columns, dataset.raw_types, table)
-        return read_table(spark, folder, dataset.name, dataset.raw_types)
-    files = folders.matching(spark, f"{folder}/{{{dataset.name},[0-9]*_{dataset.name}}}.csv")
-    if not files:
+    paths = delivered_paths(spark, folder, dataset)
+    if not paths:
         raise FileNotFoundError(f"{folder} holds neither {dataset.name}.parquet nor {dataset.name}.csv")
-    return _read_raw_csv(spark, files, dataset, csv)
+    if paths[0].endswith(CSV):
+        return _read_raw_csv(spark, paths, dataset, csv)
+    if check_columns:
+        require_columns(spark.read.parquet(*paths).columns, dataset.raw_types, paths[0])
+    return spark.read.schema(ddl(dataset.raw_types)).parquet(*paths)
+
+
+def delivered_paths(spark: SparkSession, folder: str, dataset: Dataset) -> list[str]:
+    """The dataset's Parquet table, or else its CSV files; each may be a folder."""
+    table = f"{folder}/{dataset.name}.{PARQUET}"
+    if folders.exists(spark, table):
+        return [table]
+    return folders.matching(spark, f"{folder}/{{{dataset.name},[0-9]*_{dataset.name}}}.{CSV}")
 
 
 def stream_raw(spark: SparkSession, folder: str, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
@@ -128,9 +135,15 @@ def _read_raw_csv(spark: SparkSession, files: list[str], dataset: Dataset, csv:
     header = read_header(spark, files)
     arrival = {"arrival_no": "bigint"} if "arrival_no" in header else {}
     types = arrival | dict.fromkeys(dataset.columns, "string")
-    text = read_csv(spark, files, types, header, "PERMISSIVE", csv.multi_line)
-    if not arrival:
-        text = _in_file_order(text, files)
+    require_columns(header, types, ", ".join(files))
+    with_line_breaks = check_csv(spark, files, len(header))
+
+    def records(multi_line: bool) -> DataFrame:
+        scan = read_csv(spark, files, types, header, "PERMISSIVE", multi_line)
+        scan = scan.where(F.col("_metadata.file_path").isin(with_line_breaks) == multi_line)
+        return scan if arrival else _in_file_order(scan, files)
+
+    text = records(False).union(records(True)) if with_line_breaks else records(False)
     if csv.missing_tokens:
         text = text.withColumns({name: null_if_missing(F.col(name), csv.missing_tokens) for name in dataset.columns})
     if csv.date_layouts:

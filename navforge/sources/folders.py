@@ -1,6 +1,6 @@
 """Looking at and replacing folders, on any storage that Spark can reach."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +64,22 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def listing(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The name, size and modification time of every file at or below ``path``."""
+    system, location = _locate(spark, path)
+    for status in system.listStatus(location):
+        if status.isDirectory():
+            yield from listing(spark, status.getPath().toString())
+        else:
+            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a small marker file, or None if there is no such file."""
     system, location = _locate(spark, path)

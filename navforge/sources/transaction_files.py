@@ -4,13 +4,15 @@ Spark's CSV reader takes one header for all files, and tells neither a record's
 number of fields. All three matter here, so a file is one row of text that Spark expressions take apart.
 """
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navforge.datasets import TRANSACTIONS
+from navforge.datasets import TRANSACTIONS, ddl
 from navforge.functions.parsing import evaluate_once
 from navforge.functions.text import null_if_missing
-from navforge.runtime import shuffle_partitions
+from navforge.runtime import shuffle_partitions, small_table
 from navforge.sources import folders
 from navforge.sources.deliveries import read_table, stream_table
 
@@ -27,29 +29,43 @@ _RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _LINES_PER_RUN = 10_000
 
 _ABOUT_FILE = ("file_id", "file_name", "landed_at")
+_ALL_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per landed file, from the ``transaction_files`` table in ``folder`` or else its CSV files.
+    """One row per landed file, from the ``transaction_files`` table in ``folder`` or else the CSV files below it.
 
-    A file in a folder is known by its name and lands at its modification time. Spark passes over a file of
-    zero bytes, so one that is still to be filled is picked up once it has content.
+    A file is known by its path within the folder, and lands at its modification time. While it has no bytes it
+    counts as another file, so one that is filled later is still loaded.
     """
     if _has_table(spark, folder):
         return read_table(spark, folder, FILE_TABLE, FILE_TYPES)
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-    return _as_landed(reader.load(folders.existing(spark, folder)))
+    return _as_landed(_scan_folder(spark, folder), folder).union(empty_files(spark, folder))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of ``read_files`` as a stream."""
+    """The rows of ``read_files`` as a stream. Those of ``empty_files`` start a batch, but are not in it."""
     if _has_table(spark, folder):
         return stream_table(spark, folder, FILE_TABLE, FILE_TYPES, files_per_batch)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.csv")
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_ALL_CSV_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_landed(reader.load(folders.existing(spark, folder)))
+    return _as_landed(reader.load(folders.existing(spark, folder)), folder)
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's files of zero bytes, which Spark lists but does not scan. They have no landing time."""
+    if _has_table(spark, folder):
+        return small_table(spark, [], ddl(FILE_TYPES))
+    scan = _scan_folder(spark, folder)
+    listed = small_table(spark, zip(map(unquote, scan.inputFiles())), "path string")
+    name = _name_within(spark, folder).alias("file_name")
+    return (
+        listed.select(name)
+        .subtract(scan.select(name))
+        .selectExpr("xxhash64(file_name, 0) AS file_id", "file_name", "timestamp(NULL) AS landed_at", "'' AS csv_text")
+    )
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -97,8 +113,18 @@ def _has_table(spark: SparkSession, folder: str) -> bool:
     return folders.exists(spark, f"{folder}/{FILE_TABLE}.parquet")
 
 
-def _as_landed(binary_files: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
+def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(**_ALL_CSV_FILES).load(folders.existing(spark, folder))
+
+
+def _name_within(spark: SparkSession, folder: str) -> Column:
+    """The column ``path`` without its scheme, its authority and the levels of ``folder``."""
+    depth = urlsplit(folders.qualified(spark, folder)).path.rstrip("/").count("/")
+    return F.regexp_replace("path", f"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+
+
+def _as_landed(binary_files: DataFrame, folder: str) -> DataFrame:
+    name = _name_within(binary_files.sparkSession, folder)
     return binary_files.select(
         F.xxhash64(name).alias("file_id"),
         name.alias("file_name"),

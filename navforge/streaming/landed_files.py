@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from navforge.plans.transaction_files import append_files
+from navforge.sources.transaction_files import empty_files, stream_files
 from navforge.sources.warehouse import Warehouse
 from navforge.streaming import runner
 
 
-def follow_files(files: DataFrame, funds: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Start to append a stream of landed files to the warehouse's transactions.
+def follow_files(
+    folder: str, funds: DataFrame, warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Start to append the files that land in ``folder`` to the warehouse's transactions.
 
     The table's ledger decides what is new. So a repeated batch, a file that lands twice, and a file that the
     batch job has already loaded all add nothing.
     """
 
     def write(landed: DataFrame, batch: int) -> None:
-        append_files(landed, funds, warehouse)
+        append_files(landed.union(empty_files(landed.sparkSession, folder)), funds, warehouse)
 
+    files = stream_files(warehouse.spark, folder, files_per_batch)
     return runner.start(files, write, f"{warehouse.transactions.path}/_loads/progress", every)

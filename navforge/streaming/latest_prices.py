@@ -4,57 +4,68 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from navforge.runtime import cached
 from navforge.sources.price_responses import OK, check_responses, is_live_price, record_price
-from navforge.sources.stored_tables import KeyedTable, by_hash
+from navforge.sources.stored_tables import KeyedTable, by_hash, by_quarter
 from navforge.streaming import runner
 
 _TYPES = {
     "amfi_code": "bigint",
     "response_count": "bigint",
     "rejected_count": "bigint",
-    "nav_date": "date",
-    "nav": "double",
-    "response_id": "bigint",
+    "newest": "struct<nav_date date, fetched_at timestamp, response_id bigint, earliness int, nav double>",
+    "last_batch": "bigint",
 }
+_SEEN_TYPES = {"response_id": "bigint", "fetched_at": "timestamp"}
 
 
 class LatestPrices:
     """A stored table with one row per fund.
 
-    A response is cut down to its newest price before any shuffle. Spark's state store then holds one id per
-    response, to count repeats once, and one row per fund. The latest price is a maximum, so a late or
-    repeated response never moves a fund back.
+    A response is cut down to its newest price before any shuffle. Spark keeps no state: a second table lists the
+    responses seen, so that a repeat counts once however late it comes, and a fund's row records the last batch in it,
+    so that a repeated batch is not added again. The latest price is a maximum, so a late response never moves a
+    fund back.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._table = KeyedTable(spark, f"{folder}/latest_prices", _TYPES, ["amfi_code"], by_hash("amfi_code"))
+        self._seen = KeyedTable(spark, f"{folder}/seen", _SEEN_TYPES, ["response_id"], by_quarter("fetched_at"))
 
     def follow(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start to update the table from a stream of landed responses."""
         is_good = F.col("status") == OK
         prices = F.transform("records", lambda record: record_price(record["date"], record["nav"]))
         newest = F.when(is_good, F.array_max(F.transform(prices, _ranked_price)))
-        funds = (
-            check_responses(responses)
-            .select("response_id", "amfi_code", "status", newest.alias("newest"))
-            .dropDuplicates(["response_id"])
-            .groupBy("amfi_code")
-            .agg(
-                F.count("*").alias("response_count"),
-                F.count_if(~is_good).alias("rejected_count"),
-                F.max("newest").alias("newest"),
-            )
-            .select("amfi_code", "response_count", "rejected_count", "newest.*")
+        entries = check_responses(responses).select(
+            *_SEEN_TYPES,
+            "amfi_code",
+            F.lit(1).alias("response_count"),
+            (~is_good).cast("int").alias("rejected_count"),
+            newest.alias("newest"),
         )
-        return runner.start(funds, self._write, f"{self._folder}/progress", every, output_mode="update")
+        return runner.start(entries, self._write, f"{self._folder}/progress", every)
 
     def read(self) -> DataFrame:
         """The funds seen so far. The price columns are null for a fund without a valid price."""
-        return self._table.read()
+        counts = "amfi_code", "response_count", "rejected_count"
+        return self._table.read().select(*counts, "newest.nav_date", "newest.nav", "newest.response_id")
 
-    def _write(self, changed_funds: DataFrame, batch: int) -> None:
-        self._table.upsert(changed_funds)
+    def _write(self, entries: DataFrame, batch: int) -> None:
+        def totals(rows: DataFrame) -> DataFrame:
+            counts = (F.sum(name).alias(name) for name in ("response_count", "rejected_count"))
+            funds = rows.groupBy("amfi_code").agg(*counts, F.max("newest").alias("newest"))
+            return funds.withColumn("last_batch", F.lit(batch))
+
+        def added(stored: DataFrame, new: DataFrame) -> DataFrame:
+            outstanding = new.join(stored.where(F.col("last_batch") == batch), "amfi_code", "left_anti")
+            return totals(stored.unionByName(outstanding))
+
+        with cached(entries.dropDuplicates(["response_id"])) as landed:
+            unseen = landed.join(self._seen.read(matching=landed), "response_id", "left_anti")
+            self._table.upsert(totals(unseen), added)
+            self._seen.upsert(unseen)
 
 
 def _ranked_price(price: Column, position: Column) -> Column:

@@ -7,21 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def start(
-    stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    progress_folder: str,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, write_batch: Callable[[DataFrame, int], None], progress_folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Feed the stream's batches to ``write_batch``, from where the last run with ``progress_folder`` ended.
 
     With ``every``, such as "1 minute", the stream keeps running. Otherwise it ends once it has caught up.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", progress_folder)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", progress_folder)
+    return writer.trigger(**trigger).start()

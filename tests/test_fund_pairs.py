@@ -1,6 +1,7 @@
 """The tiled comparisons of funds against brute force, with blocks small enough to need many tiles."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -42,6 +43,44 @@ def test_groups_join_copies_and_chains_within_a_house_at_exactly_the_limit(spark
     assert rows(groups) == [(1, 1, 4, 2), (2, 1, 4, 2), (3, 1, 4, 3), (4, 1, 4, 1), *alone]
 
 
+def house_of_small_families(spark, size: int):
+    """Families of four that share rare stocks, and hold a little of the stocks that all funds have."""
+    chance = random.Random(size)
+    held = [
+        {f"F{code // 4}-{n}": float(chance.randint(5, 30)) for n in range(4)}
+        | {f"Common{n}": float(chance.randint(1, 4)) for n in range(3)}
+        for code in range(size)
+    ]
+    records = [(code, day(0), *stock) for code, stocks in enumerate(held) for stock in stocks.items()]
+    schema = "amfi_code bigint, portfolio_date date, stock_symbol string, weight_pct double"
+    return held, small_table(spark, records, schema), spark.range(size).selectExpr("id amfi_code", "'H' fund_house")
+
+
+@pytest.mark.parametrize("search", [overlap.overlap_groups, overlap.closest_portfolios])
+def test_a_large_house_of_unlike_funds_is_searched_exactly_in_far_fewer_than_all_pairs(spark, monkeypatch, search):
+    def counting(shards, *arguments, compare=overlap._compare_in_shards):
+        compared[size] += shards.groupBy("shard").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+        return compare(shards, *arguments)
+
+    compared = Counter()
+    monkeypatch.setattr(overlap, "_compare_in_shards", counting)
+    for size in (1200, 300):
+        held, holdings, funds = house_of_small_families(spark, size)
+        found = search(holdings, funds, block_size=64)
+    assert compared[1200] < 5 * compared[300] and compared[1200] < 0.1 * 1200**2 / 2
+
+    best, links = [], []
+    for code, own in enumerate(held):
+        overlaps = [(-sum(min(own[stock], other.get(stock, 0)) for stock in own), n) for n, other in enumerate(held)]
+        partners = sorted(overlaps[:code] + overlaps[code + 1 :])
+        best += [(code, place, other, -less) for place, (less, other) in enumerate(partners[:3], 1)]
+        links.append((code, sum(less <= -50 for less, _ in partners)))
+    if search is overlap.overlap_groups:
+        assert rows(found, "amfi_code", "link_count") == links
+    else:
+        assert rows(found.drop("common_stocks")) == best
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(2).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(200, 230)), (500, 500)]

@@ -7,8 +7,10 @@ from collections import Counter, defaultdict, deque
 from navforge.datasets import TRANSACTIONS
 from navforge.operators import gains, investors
 from navforge.operators.cleaning import clean
+from navforge.operators.statements import monthly_statements
+from navforge.runtime import small_table
 from tests.builders import day, fund_codes, mid_month, prices, raw, transaction
-from tests.support import rows
+from tests.support import assert_same, rows
 
 
 def cleaned(spark, *records):
@@ -62,6 +64,13 @@ def test_the_oldest_units_are_sold_first_and_an_excess_is_never_charged_to_later
     ]
 
 
+def test_the_costs_of_a_position_that_is_sold_out_add_up_to_what_was_paid(spark):
+    records = [trade(0, 1.0), trade(1, 100.0), trade(2, 0.07), trade(3, -0.3), trade(4, -100.77), trade(4, 9.0)]
+    lots = gains.realised_gains(cleaned(spark, *records), prices(spark, {1: [3500]}))
+    expected = [(day(0), day(3), 0.3), (day(0), day(4), 0.7), (day(1), day(4), 100), (day(2), day(4), 0.07)]
+    assert_same(lots.select("purchase_date", "redemption_date", "cost_inr"), expected)
+
+
 def test_lots_equal_those_of_a_queue_of_single_units(spark):
     chance, sizes = random.Random(7), [-6, -2, -1, 1, 2, 3]
     trades = [(f"I{chance.randrange(40)}", chance.randrange(12), chance.choice(sizes)) for _ in range(600)]
@@ -87,3 +96,17 @@ def test_a_cohort_starts_with_the_first_purchase_in_any_fund(spark):
         (datetime.date(2024, 1, 1), 13, 1, 100, 0.5),
         (datetime.date(2025, 2, 1), 0, 1, 100, 1),
     ]
+
+
+def test_a_statement_covers_quiet_months_and_charges_fees_by_the_day(spark):
+    records = [trade(29, 100.0), trade(60, -500.0), trade(30, 7.0, amfi_code=2), trade(0, 5.0, investor_id=None)]
+    funds = small_table(spark, [(1, 3.65), (2, None)], "amfi_code bigint, expense_ratio_pct double")
+    found = monthly_statements(cleaned(spark, *records), prices(spark, {1: [None] * 35 + [10] * 6 + [20]}), funds)
+    assert_same(
+        found,
+        [
+            ("A", day(0), 0, 100, 0, 0, 2 * 0.01, 100, 1),
+            ("A", day(31), 100, 0, 0, 100, 10 * 0.01 + 19 * 0.02, 200, 0),
+            ("A", day(60), 200, 0, 500, 300, 0, 0, 0),
+        ],
+    )

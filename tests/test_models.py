@@ -73,7 +73,7 @@ def test_style_weights_recover_a_known_mix_and_are_optimal_otherwise(spark):
         assert residual == pytest.approx(math.sqrt(np.mean(error**2)), abs=1e-9)
 
 
-def test_risk_parity_equalises_risk_or_says_that_it_cannot(spark):
+def test_risk_parity_equalises_risk_or_says_that_it_cannot(spark, monkeypatch):
     chance = np.random.default_rng(8)
     gains = chance.normal(0, 1, (13, 90)) * chance.uniform(0.001, 0.03, (13, 1)) + chance.normal(0, 0.004, 90)
     gains[8] = -gains[7]
@@ -98,6 +98,11 @@ def test_risk_parity_equalises_risk_or_says_that_it_cannot(spark):
     assert found[6].weight == 1
     assert [found[code].weight for code in range(7, 13)] == [None] * 6
     assert [found[code].common_days for code in (7, 9, 11)] == [90, 44, 0]
+    assert [found[code].status for code in (0, 7, 9, 11)] == ["solved", "no_solution", "no_solution", "too_few_days"]
+
+    monkeypatch.setattr("navforge.models.risk_parity._MAX_NEWTON_STEPS", 1)
+    hurried = risk_parity_allocation(graded, prices(spark, histories), min_history=40)
+    assert rows(hurried.where("amfi_code = 0"), "status") == [("not_converged",)]
 
 
 @pytest.mark.parametrize("entrants", [3, 500])
@@ -110,12 +115,13 @@ def test_no_fund_can_improve_a_frontier_portfolio(spark, monkeypatch, entrants):
         code: [each for nav in compound(gains) for each in [nav, *[None] * 6]] for code, gains in enumerate(weekly)
     }
     histories[98] = [*histories[2][:70], 1e300, *histories[2][71:]]
-    histories[99] = [2.0**n for n in range(30)]
+    histories[99] = [2.0**n if n % 7 == 0 else None for n in range(30)]
     found = frontier.efficient_frontier(prices(spark, histories), portfolios=6).toPandas()
 
-    means, covariance = weekly.mean(axis=1) * 52, np.cov(weekly) * 52
+    means, covariance = weekly.mean(axis=1) * 365.25 / 7, np.cov(weekly) * 365.25 / 7
     points = found.groupby("portfolio")[["expected_return", "volatility"]].first()
-    assert not {98, 99} & set(found.amfi_code) and len(points) == 6
+    assert not {98, 99} & set(found.dropna(subset="portfolio").amfi_code) and len(points) == 6
+    assert found.set_index("amfi_code").left_out.dropna().to_dict() == {98: "corrupt_price", 99: "too_few_returns"}
     assert (np.diff(points.expected_return) > 0).all() and np.ptp(np.diff(points.volatility)) < 1e-6
     assert points.expected_return.iloc[-1] == pytest.approx(means.max())
     for number, held in list(found.groupby("portfolio"))[:-1]:
@@ -127,6 +133,17 @@ def test_no_fund_can_improve_a_frontier_portfolio(spark, monkeypatch, entrants):
         assert appetite > -1e-9 and slopes.min() > -1e-9 and np.abs(slopes[held.amfi_code]).max() < 1e-9
 
 
+def test_unequal_and_disjoint_histories_earn_no_diversification(spark):
+    navs = compound(np.random.default_rng(13).normal(0.0005, 0.01, 700))
+    young, weekly = [None] * 600 + navs[600:], [nav if n % 7 == 0 else None for n, nav in enumerate(navs)]
+    mixed = frontier.efficient_frontier(prices(spark, {1: navs, 2: young, 3: weekly, 4: navs}), portfolios=2)
+    assert mixed.agg(F.min("volatility")).first()[0] == pytest.approx(0.01 * math.sqrt(365.25), rel=0.1)
+
+    disjoint = frontier.efficient_frontier(prices(spark, {1: navs[:300], 2: [None] * 400 + navs[:300]}), portfolios=2)
+    held = rows(disjoint, "portfolio", "amfi_code", "left_out")
+    assert held == [(None, 1, "closed"), (1, 2, None), (2, 2, None)]
+
+
 def test_clusters_are_stable_and_tighter_than_volatility_bands(spark, large_dir):
     result = models.fund_risk_clusters(spark, large_dir)
     found = result.toPandas()
@@ -217,6 +234,24 @@ def test_the_inflow_forecast_follows_growth_and_ignores_a_one_off(spark):
     assert len(actual) == 6 and forecast == pytest.approx(actual, rel=0.07)
 
 
+@pytest.mark.parametrize("age", [40, 70])
+def test_both_inflow_models_learn_from_months_long_past(spark, age):
+    def instalment(investor: str, month: int, **fields: object) -> dict:
+        return transaction(investor_id=investor, transaction_date=mid_month(month), **fields)
+
+    records = [instalment(f"P{n}", 0, payment_mode="Paper") for n in range(60)]
+    records += [instalment(f"A{n}", month, payment_mode="Auto") for n in range(60) for month in (0, 1)]
+    records += [instalment("G", month, amfi_code=2, amount_inr=1e7 * 1.04**month) for month in range(-60, 1)]
+    records += [instalment(mode, age, payment_mode=mode) for mode in ("Auto", "Paper")] + [instalment("Z", age + 3)]
+    funds = small_table(spark, [(1, None), (2, None)], "amfi_code bigint, plan string")
+    transactions = clean(raw(spark, TRANSACTIONS, records), TRANSACTIONS, funds)
+
+    chances = dict(rows(sip_stops.predict_stops(transactions, funds), "investor_id", "stop_probability"))
+    assert chances["Paper"] > chances["Auto"] + 0.3
+    forecasts = rows(sip_forecast.forecast_inflows(transactions), "month_date", "forecast_inr")
+    assert forecasts[0][1] < forecasts[1][1] < forecasts[2][1]
+
+
 def test_held_out_months_give_the_outcomes_and_nothing_else(spark, odd_dir):
     market = Market(spark, odd_dir)
     transactions, funds = market.transactions, market.funds
@@ -254,10 +289,10 @@ def test_the_volatility_model_recovers_a_simulated_process(spark):
         variance = 0.04 + 0.08 * variance * shock**2 + 0.88 * variance
     histories = {1: gains, 2: gains + [0.06, -0.06], 3: [0.0] * 40, 4: gains[:29], 5: [0.0] * 200 + [0.01]}
     returns = daily_returns(prices(spark, {code: compound(each) for code, each in histories.items()}))
-    found = {row.amfi_code: row for row in volatility.forecast_volatility(returns).collect()}
+    found = {row.amfi_code: row for row in volatility.forecast_volatility(returns, horizon_days=21).collect()}
 
     fit = found[1]
-    assert set(found) == {1, 2, 3, 5}
+    assert set(found) == {1, 2, 3, 5} and fit.converged
     assert (fit.reaction, fit.memory) == pytest.approx((0.08, 0.88), abs=0.03)
     assert fit.degrees_of_freedom == pytest.approx(6, abs=1)
     over_month = 0.01 * math.sqrt(sum(1 + (variance - 1) * 0.96**ahead for ahead in range(21)))
@@ -266,3 +301,32 @@ def test_the_volatility_model_recovers_a_simulated_process(spark):
     assert found[2].forecast_volatility > 1.5 * found[2].long_run_volatility
     assert (found[3].reaction, found[3].forecast_volatility, found[3].next_day_var) == (None, 0, 0)
     assert math.isfinite(found[5].forecast_volatility)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, monkeypatch):
+    monkeypatch.setattr(volatility, "_MAX_STEPS", 1)
+    returns = daily_returns(prices(spark, {1: compound(np.random.default_rng(14).standard_t(3, 500) / 200)}))
+    assert rows(volatility.forecast_volatility(returns), "converged") == [(False,)]
+
+
+def test_daily_and_weekly_prices_of_one_process_give_the_same_monthly_risk(spark):
+    navs = compound(np.random.default_rng(15).normal(0, 0.01, 7000))
+    weekly = [nav if n % 7 == 0 else None for n, nav in enumerate(navs)]
+    found = volatility.forecast_volatility(daily_returns(prices(spark, {1: navs, 2: weekly})))
+    month = pytest.approx(0.01 * math.sqrt(365.25 / 12), rel=0.1)
+    assert rows(found, "days_per_price", "horizon_volatility") == [(1, month), (7, month)]
+
+
+def test_the_volatility_of_a_held_out_month_is_forecast_better_than_by_the_sample(spark):
+    chance, variance, gains = np.random.default_rng(16), np.ones(80), []
+    for shocks in chance.standard_t(8, (1030, 80)) * math.sqrt(6 / 8):
+        gains.append(0.01 * np.sqrt(variance) * shocks)
+        variance = 0.02 + (0.1 * shocks**2 + 0.88) * variance
+    known, held_out = np.array(gains[:1000]), np.array(gains[1000:])
+    found = volatility.forecast_volatility(daily_returns(prices(spark, dict(enumerate(map(compound, known.T))))), 30)
+    forecast = np.array(rows(found, "amfi_code", "horizon_volatility"))[:, 1]
+
+    def error(deviations: np.ndarray) -> float:
+        return np.abs(np.log(deviations / np.linalg.norm(held_out, axis=0))).mean()
+
+    assert error(forecast) < 0.85 * error(known.std(axis=0) * math.sqrt(30))

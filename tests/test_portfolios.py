@@ -3,7 +3,12 @@
 from navforge.operators.portfolios import turnover
 from navforge.runtime import small_table
 from tests.builders import day
-from tests.support import rows
+from tests.support import assert_same, rows
+
+SCHEMA = (
+    "amfi_code bigint, portfolio_date date, stock_symbol string, "
+    "weight_pct double, market_value_cr double, current_price_inr double"
+)
 
 
 def test_turnover_compares_only_with_the_previous_portfolio(spark):
@@ -14,9 +19,19 @@ def test_turnover_compares_only_with_the_previous_portfolio(spark):
         360: [("A", 50.0)],
     }
     records = [(1, day(number), *held) for number in disclosed for held in disclosed[number]] + [(2, day(0), "A", 9.0)]
-    schema = "amfi_code bigint, portfolio_date date, stock_symbol string, weight_pct double"
-    assert rows(turnover(small_table(spark, records, schema))) == [
+    assert rows(turnover(small_table(spark, [(*record, None, None) for record in records], SCHEMA))) == [
         (1, day(90), day(0), 1, 0, 30, 20, 20),
         (1, day(270), day(90), 1, 3, 50, 70.3, 50),
         (1, day(360), day(270), 1, 1, 50, 50, 50),
     ]
+
+
+def test_price_moves_are_no_turnover_but_trading_back_to_the_old_weights_is(spark):
+    disclosed = {
+        0: [("A", 50, 100, 10), ("B", 50, 100, 10)],
+        90: [("A", 60, 150, 15), ("B", 40, 100, 10)],
+        180: [("A", 60, 240, 30), ("B", 40, 160, 10)],
+    }
+    records = [(1, day(number), *held) for number in disclosed for held in disclosed[number]]
+    found = turnover(small_table(spark, records, SCHEMA)).select("portfolio_date", "added_pct", "dropped_pct")
+    assert_same(found, [(day(90), 0, 0), (day(180), 15, 12)])

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from navforge import cli, datasets
+from navforge.assumptions import Assumptions
 from navforge.market import Market
 from navforge.operators.reports import REPORTS
 from navforge.plans import analytics, refresh
@@ -13,7 +14,7 @@ from navforge.plans.cleaning import clean_datasets
 from navforge.plans.loading import load_tables
 from navforge.plans.refresh import Refresh, StageNotReadyError, land_as_csv
 from navforge.sources.csv_files import read_csv
-from navforge.sources.deliveries import read_cleaned
+from navforge.sources.deliveries import CsvOptions, read_cleaned
 from navforge.sources.warehouse import Warehouse
 from navforge.star_schema import FACT_TRANSACTIONS
 from tests.builders import prices
@@ -59,6 +60,7 @@ def test_every_value_survives_the_raw_and_the_cleaned_files(spark, refreshed, od
         ("warehouse/load_summary", "load_star_schema"),
         *((f"reports/{name}", name) for name in REPORTS),
         ("analytics/input_profile", "validate_analytic_inputs"),
+        ("analytics/sharpe_vs_sortino", "sharpe_vs_sortino"),
         ("analytics/findings", "performance_insights"),
         *((f"analytics/{name}", name) for name in ("return_histogram", "leaderboards", "benchmark_growth")),
     ],
@@ -114,6 +116,32 @@ def test_later_stages_refuse_to_run_on_unfinished_cleaning(spark, tiny_dir, tmp_
         job.run(["load"])
 
 
+def test_new_files_or_other_options_make_finished_stages_run_again(spark, refreshed):
+    def finished(**options: object) -> list[str]:
+        job = Refresh(spark, f"{refreshed}/raw", str(refreshed), CsvOptions(missing_tokens=()), **options)
+        return list(filter(job.is_finished, refresh.STAGES))
+
+    assert finished() == list(refresh.STAGES)
+    assert finished(assumptions=Assumptions(risk_free_rate=0.07)) == ["clean", "load", "report"]
+    (refreshed / "raw/2_nav_history.csv").write_text("arrival_no,amfi_code,date,nav\n")
+    assert finished() == []
+
+
+def test_a_refused_file_keeps_its_earlier_output_while_the_others_are_cleaned(spark, tmp_path):
+    def deliver(name: str, **records: str) -> list[str]:
+        (tmp_path / name).mkdir()
+        for each in datasets.DATASETS:
+            (tmp_path / f"{name}/{each.name}.csv").write_text(f"{','.join(each.columns)}\n{records.get(each.name, '')}")
+        return ["clean", f"{tmp_path}/{name}", f"{tmp_path}/cleaned"]
+
+    cli.main(deliver("first", fund_master="1", nav_history="1,2024-01-01,10"))
+    with pytest.raises(SystemExit, match="fund_master.csv is refused: broken_quote in record 2"):
+        cli.main(deliver("second", fund_master='2\n3,"Open', nav_history="1,2024-01-02,11\n2,2024-01-02,12"))
+    assert [fund["amfi_code"] for fund in read_files(tmp_path / "cleaned/fund_master")] == ["1"]
+    assert [price["nav"] for price in read_files(tmp_path / "cleaned/nav_history")] == ["11.0"]
+    assert [file["dataset"] for file in read_files(tmp_path / "cleaned/refused_files")] == ["fund_master"]
+
+
 def test_cleaned_datasets_can_be_parquet(spark, odd_dir, tmp_path):
     job = Refresh(spark, odd_dir, str(tmp_path), file_format="parquet")
     counts = dict(rows(job.run(["clean"]), "output", "row_count"))

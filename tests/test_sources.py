@@ -10,6 +10,7 @@ from navforge.datasets import NAV_HISTORY, TRANSACTIONS
 from navforge.functions.text import MISSING_TOKENS
 from navforge.runtime import small_table
 from navforge.sources import csv_files, price_responses, transaction_files
+from navforge.sources.csv_checks import MalformedCsvError
 from navforge.sources.csv_files import MissingColumnsError, read_back, read_csv, read_first_fields, write_csv
 from navforge.sources.deliveries import CsvOptions, read_raw
 from tests.builders import AWKWARD_TEXT, csv_text, day, landed, response, transaction, write_table
@@ -74,11 +75,34 @@ def test_records_keep_their_order_when_many_tasks_share_a_file(spark, tmp_path,
     for number, codes in enumerate([range(300), range(300, 305), range(305, 500)]):
         records = "".join(f"{code},2024-01-01,1\n" for code in codes)
         (tmp_path / f"{number}_nav_history.csv").write_text(f"amfi_code,date,nav\n{records}")
-    delivered = read_raw(spark, str(tmp_path), NAV_HISTORY, CsvOptions(multi_line=False))
+    delivered = read_raw(spark, str(tmp_path), NAV_HISTORY)
     arrivals = dict(rows(delivered, "arrival_no", "amfi_code"))
     assert delivered.rdd.getNumPartitions() > 10 and list(arrivals.values()) == list(range(500))
 
 
+@pytest.mark.parametrize(
+    ("record", "status"),
+    [
+        ("1,2024-01-02,1,250.75", "too_many_fields"),
+        ('1,"' + "long\n" * 40 + '",2,3', "too_many_fields"),
+        ('1,"2024-01-02,1', "broken_quote"),
+        ('1,2,3,4,"2024"-01', "broken_quote"),
+        ('1,"' + '"",,,,\n\n' * 30 + '",5" wide', None),
+        ("1", None),
+    ],
+    ids=["wide", "wide over pieces", "unclosed", "closed early", "good over pieces", "short"],
+)
+def test_a_file_is_refused_for_its_first_malformed_record(spark, tmp_path, configure, record, status):
+    configure({"spark.sql.files.maxPartitionBytes": "70", "spark.sql.files.openCostInBytes": "1"})
+    records = ["amfi_code,date,nav", *['1,"a\r\nb",1', "", "1,c,1"] * 10, record, "1,d,1", "1,e,1"]
+    (tmp_path / "nav_history.csv").write_bytes("\n".join(records).encode())
+    if status is None:
+        assert read_raw(spark, str(tmp_path), NAV_HISTORY).count() == 23
+    else:
+        with pytest.raises(MalformedCsvError, match=f"nav_history.csv is refused: {status} in record 21"):
+            read_raw(spark, str(tmp_path), NAV_HISTORY)
+
+
 def test_dates_may_come_in_further_layouts(spark, tmp_path):
     (tmp_path / "nav_history.csv").write_text("amfi_code,date,nav\n1,05/01/2024,1\n1,2024-01-06,1\n1,30/02/2024,1\n")
     delivered = read_raw(spark, str(tmp_path), NAV_HISTORY, CsvOptions(date_layouts=["dd/MM/yyyy"]))

@@ -75,10 +75,13 @@ def test_csv_files_are_loaded_once_as_they_land_in_a_folder(spark, tmp_path):
     forget_commit(tmp_path / "warehouse/fact_transactions/_loads/progress", 0)
     (landing / "tuesday.csv").write_text(csv_text([transaction(investor_id="B", amount_inr=0.5)]))
     cli.main(command)
+    (landing / "wednesday.csv").touch()
+    cli.main(command)
 
     assert rows(warehouse.transactions.read(), "transaction_id", "investor_id") == [(1, "A"), (2, "B")]
     assert rows(warehouse.transactions.ledger.read().drop("file_id")) == [
         ("monday.csv", True, 1, 1, 1, 100),
         ("tuesday.csv", True, 0, 1, 0, 0.5),
+        ("wednesday.csv", False, 0, 0, 0, 0),
     ]
     assert rows(warehouse.transactions.quarantined(), "reason", "text") == [("bad_record", "too,few")]
