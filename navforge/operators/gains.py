@@ -55,11 +55,19 @@ def _daily_units(transactions: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _with_stretch_ends(days: DataFrame) -> DataFrame:
-    """Add the running totals ``bought_so_far`` and ``sold_so_far``, of which the second never passes the first."""
+    """Add the running totals ``bought_so_far`` and ``sold_so_far``, of which the second never passes the first.
+
+    The second starts again from the first whenever the position is sold out. As nothing is subtracted from it,
+    rounding cannot make it fall, which would hand a lot to a later redemption.
+    """
     so_far = Window.partitionBy(*POSITION).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = days.withColumns({f"{name}_so_far": F.sum(name).over(so_far) for name in ("bought", "asked")})
-    unmatched = F.max(F.expr("greatest(asked_so_far - bought_so_far, 0)")).over(so_far)
-    return totals.withColumn("sold_so_far", F.col("asked_so_far") - unmatched)
+    excess = F.col("asked_so_far") - F.col("bought_so_far")
+    sells_out = (F.col("asked") > 0) & (excess >= 0) & (excess == F.max(excess).over(so_far))
+    marked = totals.withColumn("sells_out", sells_out).withColumn("spell", F.count_if("sells_out").over(so_far))
+    in_spell = so_far.partitionBy(*POSITION, "spell")
+    sold = F.sum(F.expr("if(sells_out, bought_so_far, asked)")).over(in_spell)
+    return marked.withColumn("sold_so_far", F.least(sold, "bought_so_far"))
 
 
 def _lots(days: DataFrame) -> DataFrame:
