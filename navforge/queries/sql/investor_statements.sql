@@ -8,7 +8,7 @@ WITH trades AS MATERIALIZED (
     SELECT investor_id, unnest(generate_series(min(month_date), (FROM latest), INTERVAL 1 MONTH))::DATE AS month_date
     FROM trades GROUP BY investor_id
 ), balances AS (
-    SELECT investor_id, amfi_code, transaction_date, sum(sum(units)) OVER position AS held,
+    SELECT investor_id, amfi_code, transaction_date, list_sum(list(sum(units)) OVER position) AS held,
            coalesce(lead(transaction_date) OVER position - 1, (FROM latest)) AS until
     FROM trades GROUP BY investor_id, amfi_code, transaction_date
     WINDOW position AS (PARTITION BY investor_id, amfi_code ORDER BY transaction_date)
