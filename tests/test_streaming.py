@@ -84,4 +84,5 @@ def test_csv_files_are_loaded_once_as_they_land_in_a_folder(spark, tmp_path):
         ("tuesday.csv", True, 0, 1, 0, 0.5),
         ("wednesday.csv", False, 0, 0, 0, 0),
     ]
-    assert rows(warehouse.transactions.quarantined(), "reason", "text") == [("bad_record", "too,few")]
+    quarantined = rows(warehouse.transactions.quarantined(), "reason", "text")
+    assert quarantined == [("bad_header", ""), ("bad_record", "too,few")]
