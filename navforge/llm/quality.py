@@ -5,6 +5,7 @@ character, its closing punctuation, its rough length and whether it repeats the
 symbol noise, menus and stuffed keywords are recognised in any vocabulary.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,19 +52,17 @@ class QualityModel:
     ) -> "QualityModel":
         """Learn from a ``labelled_sample`` of at most ``max_training_rows`` documents, where label 1 is good.
 
-        Their features are collected, four bytes for each distinct n-gram of a document. ``cost`` weighs the hinge
-        loss against the norm of the weights. Without any label every score is 0.5, and with labels of one class
-        every text is put in that class.
+        One task solves for their features, four bytes for each distinct n-gram of a document, and only the model is
+        collected. ``cost`` weighs the hinge loss against the norm of the weights. Without any label every score is
+        0.5, and with labels of one class every text is put in that class.
         """
         sample = labelled_sample(docs, labels, max_training_rows)
         features = per_text(lambda texts: as_lists(*_indicators(texts)), "array<int>").alias("features")
-        table = sample.select("doc_id", "label", features).toArrow()
-        order = np.argsort(table["doc_id"].to_numpy())
-        rows = [table["features"][int(place)].values.to_numpy() for place in order]
-        signs = 2.0 * table["label"].to_numpy()[order] - 1
-        ratios = log_count_ratios(rows, signs, 1 << FEATURE_BITS)
-        weights, bias = dual_coordinate_descent(rows, ratios, signs, cost)
-        return cls(ratios.astype(np.float32), weights.astype(np.float32), bias)
+        examples = sample.select("doc_id", "label", features).repartition(1).sortWithinPartitions("doc_id")
+        model = examples.mapInArrow(lambda batches: _train(batches, cost), "ratios binary, weights binary, bias double")
+        untrained = np.zeros(1 << FEATURE_BITS, np.float32)
+        [(ratios, weights, bias)] = model.collect() or [(untrained, untrained, 0.0)]
+        return cls(np.frombuffer(ratios, np.float32), np.frombuffer(weights, np.float32), bias)
 
     def score(self) -> Column:
         """From 0 to 1, and at least 0.5 where ``text`` is judged good. A text without words is scored by the bias."""
@@ -129,6 +128,19 @@ def dual_coordinate_descent(
             active[:] = True
 
 
+def _train(batches: Iterator[pa.RecordBatch], cost: float) -> Iterator[pa.RecordBatch]:
+    """One row with the fields of a ``QualityModel``, the arrays as their bytes."""
+    rows, labels = [], []
+    for batch in batches:
+        rows += [features.values.to_numpy() for features in batch["features"]]
+        labels += batch["label"].tolist()
+    signs = 2.0 * np.array(labels) - 1
+    ratios = log_count_ratios(rows, signs, 1 << FEATURE_BITS)
+    weights, bias = dual_coordinate_descent(rows, ratios, signs, cost)
+    ratios, weights = (values.astype(np.float32).tobytes() for values in (ratios, weights))
+    yield pa.record_batch({"ratios": [ratios], "weights": [weights], "bias": [bias]})
+
+
 def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed n-grams of each text, and their bounds."""
     words = Words.split(texts, _RULE)
