@@ -59,6 +59,8 @@ def encode(docs: DataFrame, ranks: Ranks, shared_word_bytes: int = SHARED_WORD_B
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     merged = _merge_words(F.col("others"), ranks)
     shared = docs.sparkSession.sparkContext.broadcast(_shared_words(texts, ranks, merged, shared_word_bytes))
+    # The broadcast is on disk now, but Arrow would keep the table's memory for later use.
+    pa.default_memory_pool().release_unused()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, size=BLOCK_BYTES):
