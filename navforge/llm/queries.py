@@ -49,10 +49,12 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The columns of ``bpe_round_trip`` for any documents, followed by their ``ids``."""
     ranks = bpe.read_ranks(_vocabulary(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
+    # The JSON writer joins the numbers without making a string of each.
+    listed_ids = F.replace(F.replace(F.to_json("ids"), F.lit("[")), F.lit("]"))
     return bpe.encode(docs, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _sha256_of_list(F.col("ids").cast("array<string>")).alias("ids_sha256"),
+        F.sha2(listed_ids, 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
         "ids",
     )
