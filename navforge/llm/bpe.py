@@ -27,6 +27,7 @@ from navforge.runtime import scratch_table
 
 BLOCK_BYTES = 4 << 20
 SHARED_WORD_BYTES = 8 << 20
+_SPELLED_BYTES = 1 << 19
 
 # Each step of the fold copies the word, so longer words are merged with a heap, to the same result.
 LONGEST_FOLDED_WORD = 256
@@ -82,8 +83,9 @@ def decode(ids: Column, ranks: Ranks) -> Column:
     for token, rank in ranks.items():
         pieces[rank] = base64.b64encode(token).decode()
     # Only strings can be joined in one step. Casts between them and binary leave the bytes as they are.
-    table = _literal(pieces, "array<binary>").cast("array<string>")
-    return F.when(ids.isNotNull(), F.concat_ws("", F.transform(ids, lambda token: table[token]))).cast("binary")
+    table = F.from_json(_json_literal(pieces), "array<binary>")
+    joined = F.concat_ws("", F.transform(ids, lambda token: table[token].cast("string")))
+    return F.when(ids.isNotNull(), joined).cast("binary")
 
 
 def _shared_words(texts: DataFrame, ranks: Ranks, merged: Column, budget: int) -> pa.Table:
@@ -97,14 +99,15 @@ def _shared_words(texts: DataFrame, ranks: Ranks, merged: Column, budget: int) -
             yield pa.record_batch({"word": words, "count": counts}).filter(pc.invert(pc.is_in(words, tokens)))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _one_row(word=batch["word"], others=_byte_arrays(batch["word"], byte_ids))
+        words = pa.chunked_array([batch["word"] for batch in batches], pa.binary()).combine_chunks()
+        for block in blocks([pa.record_batch({"word": words})], "word", _SPELLED_BYTES):
+            yield _one_row(word=block["word"], others=_byte_arrays(block["word"], byte_ids))
 
     words = texts.mapInArrow(list_words, "word binary, count long").where(F.length("word") <= LONGEST_FOLDED_WORD)
     repeated = scratch_table(words.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1"))
     chosen = most_frequent(repeated, budget, cost=F.length("word")).select("word")
     spelled = chosen.mapInArrow(spell, "word array<binary>, others array<array<int>>")
-    encoded = spelled.select(F.inline(F.arrays_zip("word", merged))).toDF("word", "ids").toArrow()
+    encoded = spelled.select(F.inline(F.arrays_zip("word", merged)).alias("word", "ids")).toArrow()
     whole = pa.table([tokens, [[rank] for rank in ranks.values()]], schema=encoded.schema)
     return pa.concat_tables([whole, encoded]).combine_chunks()
 
@@ -127,7 +130,11 @@ def _merge_words(words: Column, ranks: Ranks) -> Column:
 
         return F.transform(words, lambda word: _fold(word, rank_of))
 
-    return _let(_literal(buckets, "array<map<string, int>>").cast("array<map<int, int>>"), with_map)
+    def parsed(text: Column) -> Column:
+        return F.from_json(text, "array<map<string, int>>").cast("array<map<int, int>>")
+
+    # Parsed inside a lambda, once per block, the map stays one string in the plan instead of half a million objects.
+    return _let(_let(_json_literal(buckets), parsed), with_map)
 
 
 def _fold(word: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
@@ -172,9 +179,9 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _literal(value: list, schema: str) -> Column:
-    """A large constant, sent to the JVM as one string and folded into a literal by the optimiser."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
+def _json_literal(value: list) -> Column:
+    """A large constant, sent to the JVM as one string."""
+    return F.lit(json.dumps(value, separators=(",", ":")))
 
 
 def _pack(block: pa.RecordBatch, shared: pa.Table, ranks: Ranks) -> pa.RecordBatch:
