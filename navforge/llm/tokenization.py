@@ -6,19 +6,26 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from navforge.llm.arrays import as_binary, as_lists, from_binary, from_lists
+from navforge.llm.arrays import as_binary, as_lists, from_lists
 from navforge.llm.chunks import Chunks
 from navforge.llm.kernels import blocks, whole_text
 
 BLOCK_BYTES = 4 << 20
 
-# A worker remembers the ids of this many chunks in each of two generations, at about 130 bytes a chunk.
-REMEMBERED_CHUNKS = 400_000
+# A worker remembers the ids of this many of its most recently used chunks, at about 40 bytes a chunk.
+REMEMBERED_CHUNKS = 800_000
 _LONGEST_REMEMBERED = 48
+_REMEMBERED = pa.schema({"chunk": pa.string(), "ids": pa.list_(pa.uint32())})
+
+# How byte-level vocabularies spell a space.
+_SPACE_SYMBOL = "Ġ"
+_SPACED_WORD = r"^ [\pL\pM\pN\pP\pS]+$"
+_WORDS_PER_CALL = 200
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int | None = None) -> DataFrame:
@@ -51,39 +58,48 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_chunk = _cuts_like_gpt2(json.loads(definition))
-        self._recent: dict[str, bytes] = {}
-        self._earlier: dict[str, bytes] = {}
+        self._remembered = pa.RecordBatch.from_pylist([], _REMEMBERED)
+        vocabulary = self._tokenizer.get_vocab()
+        self._spaced_ids = np.array([number for token, number in vocabulary.items() if token.startswith(_SPACE_SYMBOL)])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_chunk:
-            return self._encode_each(texts.tolist())
+            return self._encode_each(texts)
         chunks = Chunks.split(texts)
-        data, bounds = from_binary(self._look_up(chunks.distinct.to_numpy(zero_copy_only=False).tolist()))
-        return chunks.assemble(as_lists(data.view(np.uint32), bounds // 4))
-
-    def _look_up(self, chunks: list[str]) -> pa.BinaryArray:
-        if len(self._recent) > REMEMBERED_CHUNKS:
-            self._recent, self._earlier = {}, self._recent
-        found, unknown = list(map(self._recent.get, chunks)), []
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            if ids := self._earlier.pop(chunks[place], None):
-                found[place] = self._recent[chunks[place]] = ids
-            else:
-                unknown.append(place)
-        values, bounds = from_lists(self._encode_each([chunks[place] for place in unknown]))
-        for place, ids in zip(unknown, as_binary(values.view(np.uint8), 4 * bounds).to_numpy(zero_copy_only=False)):
-            found[place] = ids
-            if len(chunks[place]) <= _LONGEST_REMEMBERED:
-                self._recent[chunks[place]] = ids
-        return pa.array(found, pa.binary())
-
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        encode = self._tokenizer.encode
-        return pa.array([encode(text, add_special_tokens=False).ids for text in texts], pa.list_(pa.uint32()))
+        return chunks.assemble(self._look_up(chunks.distinct))
+
+    def _look_up(self, chunks: pa.StringArray) -> pa.ListArray:
+        places = pc.index_in(self._remembered["chunk"], chunks)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(chunks)), known)
+        is_word = pc.match_substring_regex(chunks.take(unknown), _SPACED_WORD).to_numpy(zero_copy_only=False)
+        words, others = unknown[is_word], unknown[~is_word]
+        found = [
+            self._remembered["ids"].filter(places.is_valid()),
+            self._encode_words(chunks.take(words)),
+            self._encode_each(chunks.take(others)),
+        ]
+        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([known, words, others])))
+        is_short = pc.less_equal(pc.binary_length(chunks), _LONGEST_REMEMBERED)
+        used = pa.record_batch([chunks, ids], schema=_REMEMBERED).filter(is_short)
+        self._remembered = pa.concat_batches([used, self._remembered.filter(places.is_null())])[:REMEMBERED_CHUNKS]
+        return ids
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """A call costs more than a word, so many share one. Each begins with its only space, which parts their ids."""
+        runs = as_lists(words, [*range(0, len(words), _WORDS_PER_CALL), len(words)])
+        ids, _ = from_lists(self._encode_each(pc.binary_join(runs, "")))
+        return as_lists(ids, np.append(np.flatnonzero(np.isin(ids, self._spaced_ids)), len(ids)))
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        # Only the batch call can leave out offsets. With one text to a batch, a task keeps to its own core.
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts.tolist()]
+        return pa.array(ids, pa.list_(pa.uint32()))
 
 
 def _cuts_like_gpt2(definition: dict) -> bool:
-    """Whether nothing but ``SPLIT_PATTERN`` comes between a text and the tokenizer's model."""
+    """Whether nothing but ``SPLIT_PATTERN`` comes between a text and a byte-level BPE model."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         not definition.get("normalizer")
@@ -91,4 +107,6 @@ def _cuts_like_gpt2(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and definition["model"].get("type", "BPE") == "BPE"
+        and _SPACE_SYMBOL in definition["model"]["vocab"]
     )

@@ -1,8 +1,10 @@
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -42,6 +44,18 @@ def test_ids_equal_those_of_whole_texts_also_when_chunks_are_forgotten(spark, to
     assert rows(found) == ordered(zip(ids, library_ids(tokenizer_dir / name, texts, end=())))
 
 
+def test_words_that_share_a_call_keep_their_own_ids(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(tokenization, "REMEMBERED_CHUNKS", 300)
+    vocabulary, pick = tokenizer_dir / "byte_bpe_50k.json", random.Random(5)
+    # Made-up noise of everything at which a word may begin or end.
+    symbols = [*"     \n\t'.,srelA1é日Ġ😀́\xa0 \x85\x1c", "<|endoftext|>"]
+    blocks = [["".join(pick.choices(symbols, k=pick.randrange(60))) for _ in range(size)] for size in (300, 1, 40, 300)]
+    blocks += [[""], [" one word"], [" one word"], ["\n"]]
+    encoder = tokenization._Encoder(vocabulary.read_text("utf-8"))
+    found = [np.array(ids, "<u4").tobytes() for block in blocks for ids in encoder.encode(pa.array(block)).tolist()]
+    assert found == library_ids(vocabulary, [text for block in blocks for text in block], end=())
+
+
 def test_files_give_back_every_document_in_order(spark, tokenizer_dir, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ids, texts = zip(*ODD_ROWS, (77, prose(0, 200_000)), *((100 + number, prose(number, 30)) for number in range(200)))
