@@ -35,6 +35,7 @@ LONGEST_FOLDED_WORD = 256
 # A cell of the fold has three fields of this width, which bounds the ids.
 _FIELD_BITS = 20
 _NO_MERGE = _FIELD_MASK = (1 << _FIELD_BITS) - 1
+_ONE_PLACE = 1 << _FIELD_BITS
 _BUCKET_STRIDE = 1021
 
 _PACKED_BLOCK = "known array<array<int>>, others array<array<int>>, docs array<struct<doc_id: long, words: array<int>>>"
@@ -140,35 +141,35 @@ def _merge_words(words: Column, ranks: Ranks) -> Column:
 def _fold(word: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
     """Merge one word, a pair per step.
 
-    The state has a cell per token: one number made of the rank of merging it with the next token, its place in
-    the word, and its id. The least cell is therefore the next merge, which changes only that cell's neighbours.
+    The state has a cell per token: one number made of the rank of merging it with the next token, its place among
+    the cells, and its id. The least cell is therefore the next merge, and says where it stands. That spares a call
+    of ``array_position``, which inside a lambda ends each search by throwing an exception.
     """
 
     def cell(token: Column, following: Column, place: Column) -> Column:
         rank = F.coalesce(rank_of(token, following), F.lit(_NO_MERGE)).cast("long")
         return F.shiftleft(F.shiftleft(rank, _FIELD_BITS).bitwiseOR(place), _FIELD_BITS).bitwiseOR(token)
 
-    def field(number: int) -> Callable[[Column], Column]:
-        return lambda packed: F.shiftright(packed, number * _FIELD_BITS).bitwiseAND(_FIELD_MASK).cast("int")
-
-    token_in, place_in, rank_in = map(field, range(3))
+    def token_in(packed: Column) -> Column:
+        return packed.bitwiseAND(_FIELD_MASK).cast("int")
 
     def step(cells: Column, _: Column) -> Column:
         def merge(at: Column) -> Column:
-            token = rank_in(cells[at])
+            token = F.shiftright(cells[at], 2 * _FIELD_BITS).cast("int")
 
-            def update(old: Column, index: Column) -> Column:
+            def update(old: Column, place: Column) -> Column:
                 return (
-                    F.when(index > at, old)
-                    .when(index == at, cell(token, token_in(F.get(cells, at + 2)), place_in(old)))
-                    .when(index == at - 1, cell(token_in(old), token, place_in(old)))
-                    .otherwise(old)
+                    F.when(place > at, old - _ONE_PLACE)
+                    .when(place < at - 1, old)
+                    .when(place == at, cell(token, token_in(F.get(cells, at + 2)), place))
+                    .otherwise(cell(token_in(old), token, place))
                 )
 
-            merged = F.transform(F.array_remove(cells, cells[at + 1]), update)
-            return F.when(token == _NO_MERGE, cells).otherwise(merged)
+            return F.transform(F.array_remove(cells, cells[at + 1]), update)
 
-        return _let(F.array_position(cells, F.array_min(cells)).cast("int") - 1, merge)
+        least = F.array_min(cells)
+        least_place = F.shiftright(least, _FIELD_BITS).bitwiseAND(_FIELD_MASK).cast("int")
+        return F.when(least >= _NO_MERGE << 2 * _FIELD_BITS, cells).otherwise(_let(least_place, merge))
 
     first = F.transform(word, lambda token, place: cell(token, F.get(word, place + 1), place))
     return F.aggregate(word, first, step, lambda cells: F.transform(cells, token_in))
