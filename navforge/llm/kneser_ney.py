@@ -3,30 +3,36 @@
 A text is read as its letters and marks in lower case, with one space for every stretch of anything else and at its
 end. A symbol has 16 bits, so an n-gram is one long with its last symbol lowest: masking gives its suffixes, and
 shifting its context. A model is a sorted array of hashed n-grams per order, searched by bisection.
+
+Every counted n-gram is kept. Models that are too large to hand to every task stay in a table, from which each block
+of texts gets just the entries that it reads. The results are the same either way.
 """
 
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navforge.llm.arrays import code_points, mix
-from navforge.llm.kernels import blocks
-from navforge.llm.selection import most_frequent
+from navforge.llm.arrays import code_points, distinct, mix
+from navforge.llm.kernels import blocks, per_text, spare_name, whole_text
 from navforge.llm.words import SPACE
 from navforge.operators.joins import lookup, union_all
-from navforge.runtime import scratch_table
+from navforge.runtime import scratch_table, small_table
 
 ORDER = 4
 SYMBOL_BITS = 16
+BLOCK_BYTES = 1 << 20
+
+# What an entry is found by. Its ``value`` for a ``language`` is an n-gram's share, or what a context has left.
+_ENTRY_KEY = ["order", "is_context", "gram"]
 
 # Letters beyond the basic plane share the symbols of the surrogates, which are no characters.
 _SURROGATES = range(0xD800, 0xE000)
@@ -93,23 +99,28 @@ class SortedHashes:
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         """The values of hashed n-grams."""
+        if not len(self.hashes):
+            return np.full(len(hashes), default, self.values.dtype)
         places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
 
 @dataclass(frozen=True)
 class CharacterModels:
-    """For each language's number and each order: the n-grams' discounted shares, and what each context has left."""
+    """For each language's number and each order: the n-grams' discounted shares, and what each context has left.
+
+    These entries are either all in memory, as ``tables``, or all in the Spark table ``stored``.
+    """
 
     languages: list[str]
     tables: dict[tuple[int, int], tuple[SortedHashes, SortedHashes]]
+    stored: DataFrame | None = None
 
     @classmethod
     def fit(cls, counts: DataFrame, max_entries: int) -> "CharacterModels":
-        """Estimate one model per ``lang`` from ``count_ngrams``.
+        """Estimate one model per ``lang`` from all of ``count_ngrams``.
 
-        At most ``max_entries`` n-grams are collected, in equal parts per language and order. Where there are more,
-        the rarest leave their probability to the lower order, so that each model still adds up to 1.
+        Models of up to ``max_entries`` n-grams in all are collected, and larger ones are ``stored``.
         """
         levels = [counts.withColumn("order", F.lit(ORDER))]
         for order in range(ORDER - 1, 0, -1):
@@ -117,19 +128,48 @@ class CharacterModels:
             levels.append(levels[-1].groupBy("lang", suffix).count().withColumn("order", F.lit(order)))
         grams = scratch_table(union_all(levels).withColumn("context", F.shiftrightunsigned("gram", SYMBOL_BITS)))
         discount = F.expr("(count_if(count = 1) + 1) / (count_if(count = 1) + 2 * count_if(count = 2) + 2)")
-        discounts = {row[:2]: row[2] for row in grams.groupBy("lang", "order").agg(discount).collect()}
-        languages = sorted({lang for lang, _ in discounts})
-        kept = most_frequent(grams, max_entries // max(len(discounts), 1), cost=F.lit(1), by=["lang", "order"])
-        totals = grams.groupBy("lang", "order", "context").agg(F.sum("count").alias("total"))
-        entries = lookup(kept, totals, ["lang", "order", "context"]).toArrow().to_pandas()
-        tables = {
-            (languages.index(lang), order): _tables(level.sort_values("gram"), discounts[lang, order])
-            for (lang, order), level in entries.groupby(["lang", "order"])
-        }
-        return cls(languages, tables)
+        summary = grams.groupBy("lang", "order").agg(discount.alias("discount"), F.count("*").alias("size")).collect()
+        languages = sorted({row.lang for row in summary})
+        numbered = [(row.lang, row.order, languages.index(row.lang), row.discount) for row in summary]
+        discounts = small_table(counts.sparkSession, numbered, "lang string, order int, language int, discount double")
+        entries = _entries(grams.join(F.broadcast(discounts), ["lang", "order"]))
+        if sum(row.size for row in summary) > max_entries:
+            return cls(languages, {}, scratch_table(entries))
+        return cls.of(languages, entries.toArrow())
+
+    @classmethod
+    def of(cls, languages: list[str], entries: pa.Table) -> "CharacterModels":
+        """Models that hold these ``entries`` in memory."""
+        levels = entries.to_pandas().groupby(["language", "order"])
+        return cls(languages, {key: _tables(level) for key, level in levels})
+
+    def apply(
+        self, docs: DataFrame, into: str, kernel: Callable[..., pa.StructArray], returns: str, *more: Column
+    ) -> DataFrame:
+        """Add the struct ``into``, which ``kernel`` computes from the models, a block of texts and ``more`` columns."""
+        if self.stored is None:
+            return docs.withColumn(into, per_text(partial(kernel, self), returns, *more, size=BLOCK_BYTES))
+        languages, row, block = self.languages, spare_name(), spare_name()
+        arguments = {"text": whole_text()} | {spare_name(): column for column in more}
+        names = list(arguments)
+
+        def run(texts: pa.Table, entries: pa.Table) -> pa.Table:
+            found = kernel(CharacterModels.of(languages, entries), *(texts[name].combine_chunks() for name in names))
+            return pa.table({row: texts[row], into: found})
+
+        # A block is named after its first row. Both numbers are written down, so that every pass finds the same ones.
+        first_row = per_text(lambda _, rows: pa.repeat(rows[0], len(rows)), "long", F.col(row), size=BLOCK_BYTES)
+        docs = scratch_table(docs.withColumn(row, F.monotonically_increasing_id()).withColumn(block, first_row))
+        texts = docs.select(row, F.col(block).alias("block"), *(arguments[name].alias(name) for name in names))
+        entries = lookup(_keys_by_block(texts), self.stored, _ENTRY_KEY)
+        together = texts.groupBy("block").cogroup(entries.groupBy("block"))
+        return docs.join(together.applyInArrow(run, f"{row} long, `{into}` struct<{returns}>"), row).drop(row, block)
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """Per language and n-gram, the probability of its last symbol after the others."""
+        if self.stored is not None:
+            entries = self.stored.join(self.stored.sparkSession.createDataFrame(_keys(grams)), _ENTRY_KEY)
+            return self.of(self.languages, entries.toArrow()).probabilities(grams)
         result = np.full((len(self.languages), len(grams)), 0.5**SYMBOL_BITS)
         for order in range(1, ORDER + 1):
             suffixes = grams & np.uint64((1 << order * SYMBOL_BITS) - 1)
@@ -151,10 +191,44 @@ class CharacterModels:
         return totals / np.diff(bounds), np.diff(bounds)
 
 
-def _tables(level: pd.DataFrame, discount: float) -> tuple[SortedHashes, SortedHashes]:
-    shares = (level["count"] - discount) / level["total"]
-    leftovers = 1 - shares.groupby(level["context"]).sum()
-    return (
-        SortedHashes.of(level["gram"].to_numpy().view(np.uint64), shares.to_numpy()),
-        SortedHashes.of(leftovers.index.to_numpy().view(np.uint64), leftovers.to_numpy()),
-    )
+def _entries(grams: DataFrame) -> DataFrame:
+    """The ``value`` of every n-gram and of every context, from the n-grams' ``count`` and ``discount``.
+
+    A context has at most one n-gram per symbol, so its window stays small however large the corpus is.
+    """
+    siblings = Window.partitionBy("language", "order", "context")
+    totals = {"total": F.sum("count"), "followers": F.count("*"), "least": F.min("gram")}
+    grams = grams.withColumns({name: total.over(siblings) for name, total in totals.items()})
+    share = "struct(false AS is_context, gram, float((count - discount) / total) AS value)"
+    leftover = "struct(true AS is_context, context AS gram, float(discount * followers / total) AS value)"
+    entries = f"inline(if(gram = least, array({share}, {leftover}), array({share})))"
+    return grams.selectExpr("language", "order", entries)
+
+
+def _keys(grams: np.ndarray) -> pa.Table:
+    """The keys of all entries that the probabilities of ``grams`` depend on."""
+    parts = []
+    for order in range(ORDER, 0, -1):
+        grams = distinct(grams & np.uint64((1 << order * SYMBOL_BITS) - 1))
+        for is_context, own in ((False, grams), (True, distinct(grams >> SYMBOL_BITS))):
+            columns = [np.full(len(own), order, np.int32), np.full(len(own), is_context), own.view(np.int64)]
+            parts.append(pa.table(columns, _ENTRY_KEY))
+    return pa.concat_tables(parts).combine_chunks()
+
+
+def _keys_by_block(texts: DataFrame) -> DataFrame:
+    """The keys that each ``block`` of texts reads. One that spans two batches may repeat a key, which does no harm."""
+    symbols = texts.sparkSession.sparkContext.broadcast(symbol_table())
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch["block"].unique():
+                keys = _keys(ngrams(batch["text"].filter(pc.equal(batch["block"], block)), symbols.value)[0])
+                yield from keys.append_column("block", pa.repeat(block, len(keys))).to_batches()
+
+    return texts.select("block", "text").mapInArrow(ask, "order int, is_context boolean, gram long, block long")
+
+
+def _tables(level: pd.DataFrame) -> tuple[SortedHashes, SortedHashes]:
+    parts = level[~level["is_context"]], level[level["is_context"]]
+    return tuple(SortedHashes.of(part["gram"].to_numpy().view(np.uint64), part["value"].to_numpy()) for part in parts)

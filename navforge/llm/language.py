@@ -10,11 +10,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navforge.llm.arrays import as_struct
-from navforge.llm.kernels import per_text, whole_text, with_fields
+from navforge.llm.kernels import spare_name, whole_text, with_fields
 from navforge.llm.kneser_ney import CharacterModels, count_ngrams, symbol_table
 from navforge.operators.joins import lookup
 from navforge.runtime import scratch_table
@@ -22,7 +22,6 @@ from navforge.runtime import scratch_table
 UNDETERMINED = "und"
 MAX_MODEL_ENTRIES = 4_000_000
 FALSE_REJECTION_RATE = 0.01
-BLOCK_BYTES = 1 << 20
 
 _CALIBRATION_SHARE = 16
 _LEAST_CALIBRATION_TEXTS = 20
@@ -44,7 +43,10 @@ class LanguageIdentifier:
     def fit(
         cls, docs: DataFrame, false_rejection_rate: float = FALSE_REJECTION_RATE, max_entries: int = MAX_MODEL_ENTRIES
     ) -> "LanguageIdentifier":
-        """Learn from the ``text`` of every row with a ``lang``. A language with too few texts rejects nothing."""
+        """Learn from the ``text`` of every row with a ``lang``. A language with too few texts rejects nothing.
+
+        Models of more than ``max_entries`` n-grams are joined to the texts instead of collected, to the same scores.
+        """
         texts = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
         held_back = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_SHARE)) == 0
         parts = texts.withColumn("part", F.concat(held_back.cast("int"), "lang"))
@@ -63,13 +65,17 @@ class LanguageIdentifier:
         the calibrated limit; below 0.5 the text is rejected. Ties go to the first language by name. A text without
         a letter, or any text if nothing was learned, is ``UNDETERMINED`` with score 0 and no cross-entropy.
         """
-        symbols = symbol_table()
+        symbols, usual, tolerated, best = symbol_table(), self.usual, self.tolerated, spare_name()
         returns = "language string, cross_entropy double, score double, rejected boolean"
-        verdict = F.struct(F.lit(UNDETERMINED), F.lit(None), F.lit(0), F.lit(True)).cast(f"struct<{returns}>")
-        if self.models.languages:
-            best = per_text(lambda texts: self._judge(texts, symbols), returns, size=BLOCK_BYTES)
-            verdict = F.when(F.col("text").rlike(r"\p{L}"), best).otherwise(verdict)
-        return with_fields(docs, verdict)
+        unknown = F.struct(F.lit(UNDETERMINED), F.lit(None), F.lit(0), F.lit(True)).cast(f"struct<{returns}>")
+        if not self.models.languages:
+            return with_fields(docs, unknown)
+
+        def judge(models: CharacterModels, texts: pa.Array) -> pa.StructArray:
+            return LanguageIdentifier(models, usual, tolerated)._judge(texts, symbols)
+
+        verdict = F.when(F.col("text").rlike(r"\p{L}"), F.col(best)).otherwise(unknown)
+        return with_fields(self.models.apply(docs, best, judge, returns), verdict).drop(best)
 
     def _judge(self, texts: pa.Array, symbols: np.ndarray) -> pa.StructArray:
         entropies, lengths = self.models.cross_entropies(texts, symbols)
@@ -83,7 +89,7 @@ class LanguageIdentifier:
 
 def _calibrate(models: CharacterModels, texts: DataFrame, false_rejection_rate: float) -> dict[str, tuple]:
     """Per language with enough unseen ``texts``: their median cross-entropy, and the stray that few of them exceed."""
-    own = with_fields(texts.where(F.col("lang").isin(models.languages)), _own_entropy(models)).drop("text")
+    own = _own_entropies(models, texts.where(F.col("lang").isin(models.languages)))
     # Copies count once, and rounding bounds the distinct values that an exact percentile has to hold.
     own = scratch_table(own.distinct().withColumn("entropy", F.round("entropy", 3)))
     usual = own.groupBy("lang").agg(F.median("entropy").alias("usual"), F.count("*").alias("texts"))
@@ -93,12 +99,12 @@ def _calibrate(models: CharacterModels, texts: DataFrame, false_rejection_rate:
     return {row.lang: row[1:] for row in enough.groupBy("lang", "usual").agg(limit).collect()}
 
 
-def _own_entropy(models: CharacterModels) -> Column:
+def _own_entropies(models: CharacterModels, texts: DataFrame) -> DataFrame:
     symbols = symbol_table()
 
-    def measure(texts: pa.Array, languages: pa.Array) -> pa.StructArray:
+    def measure(models: CharacterModels, texts: pa.Array, languages: pa.Array) -> pa.StructArray:
         entropies, lengths = models.cross_entropies(texts, symbols)
         own = pc.index_in(languages, pa.array(models.languages)).to_numpy()
         return as_struct(entropy=entropies[own, np.arange(len(texts))], length=lengths)
 
-    return per_text(measure, "entropy double, length long", F.col("lang"), size=BLOCK_BYTES)
+    return models.apply(texts, "own", measure, "entropy double, length long", F.col("lang")).select("lang", "own.*")

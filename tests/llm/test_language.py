@@ -39,21 +39,34 @@ def fit_models(spark, max_entries):
     return CharacterModels.fit(count_ngrams(tagged(spark, [("en", text) for text in TRAINING]), "lang"), max_entries)
 
 
-def test_cross_entropy_equals_the_textbook_recursion(spark):
+@pytest.mark.parametrize("max_entries", [1000, 28])
+def test_cross_entropy_equals_the_textbook_recursion(spark, max_entries):
     counts = Counter(gram for text in TRAINING for gram in plain_grams(text))
     texts = ["", "  the chat!", "Zürich", "12", "a", "at a cat"]
     expected = [np.mean([-math.log2(plain_probability(gram, counts)) for gram in plain_grams(text)]) for text in texts]
-    entropies, _ = fit_models(spark, 1000).cross_entropies(pa.array(texts), symbol_table())
+    entropies, _ = fit_models(spark, max_entries).cross_entropies(pa.array(texts), symbol_table())
     assert entropies[0] == pytest.approx(expected, rel=1e-5)
 
 
-def test_a_pruned_model_stays_within_its_bound_and_adds_up_to_one(spark):
+def test_a_model_beyond_the_bound_is_stored_whole_and_adds_up_to_one(spark):
     models = fit_models(spark, 28)
-    assert 0 < sum(len(shares.hashes) for shares, _ in models.tables.values()) <= 28
+    seen = {gram[start:] for text in TRAINING for gram in plain_grams(text) for start in range(4)}
+    assert not models.tables and models.stored.where("NOT is_context").count() == len(seen) > 28
     for gram in ngrams(pa.array(["that xat"]), symbol_table())[0]:
         assert models.probabilities(gram >> 16 << 16 | np.arange(2**16, dtype=np.uint64)).sum() == pytest.approx(1)
 
 
+def test_the_bound_on_collected_entries_changes_no_result(spark):
+    training = [(lang, prose(seed, 5 + seed % 20, own)) for lang, own in SYLLABLES.items() for seed in range(500)]
+    fresh = [(100 + seed, prose(seed, 30, own)) for own in SYLLABLES.values() for seed in range(20)]
+    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *fresh, (99, prose(0, 200_000))], 5))
+    collected, stored = (LanguageIdentifier.fit(tagged(spark, training), max_entries=most) for most in (10**6, 100))
+    assert rows(stored.identify(docs)) == rows(collected.identify(docs))
+    assert np.isfinite(stored.tolerated).all() and list(stored.tolerated) == list(collected.tolerated)
+    assert stored.identify(docs).dtypes == collected.identify(docs).dtypes
+    assert stored.identify(documents(spark, [])).collect() == []
+
+
 def test_known_languages_are_found_and_an_unknown_one_is_rejected(spark):
     training = [(lang, prose(seed, 5 + seed % 60, own)) for lang, own in SYLLABLES.items() for seed in range(1500)]
     odd = [(None, "no language"), ("aa", None), ("rare", "qqq")]
