@@ -7,6 +7,9 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
+# The conditions that may be appended to "CC BY", as in BY-SA or BY-NC-ND. Anywhere else these are other words.
+ATTRIBUTION, CONDITIONS = "by", ("nc", "nd", "sa")
+
 # The standard notices of public licences, and the most telling sentences of their texts.
 TEMPLATES = (
     ("mit", "SPDX-License-Identifier: MIT"),

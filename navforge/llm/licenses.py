@@ -4,6 +4,9 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lo
 of twice ``stride`` words that overlap by half, so any passage of up to ``stride`` words lies within one block. A
 block matches a template if it contains at least ``threshold`` of the template's distinct words.
 
+Each template has a stride that follows from its length, so its notice is found wherever it stands in the text. The
+conditions of a Creative Commons licence, such as ND, count as such only where they are appended to BY.
+
 The join follows PPJoin (Xiao et al., 2008). The templates' words are ordered from rarest to commonest in the whole
 corpus. A block and a template can only match if the block is long enough, if their prefixes share a word, and if
 enough words follow that one in both. Only such pairs are verified, and no match is lost.
@@ -17,11 +20,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navforge.llm.license_texts import PHRASES, TEMPLATES
+from navforge.functions.parsing import evaluate_once
+from navforge.llm.license_texts import ATTRIBUTION, CONDITIONS, PHRASES, TEMPLATES
+from navforge.operators.joins import union_all
 from navforge.runtime import scratch_table, small_table
 
 THRESHOLD = 0.9
-STRIDE = 32
+
+# A stride leaves room for other words within a notice: at least two for each of its own, or else this many.
+_SPARE_WORDS = 16
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -34,25 +41,35 @@ def scan_licenses(
     templates: Wordings = TEMPLATES,
     phrases: Wordings = PHRASES,
     threshold: float = THRESHOLD,
-    stride: int = STRIDE,
+    stride: int | None = None,
 ) -> DataFrame:
     """One row per input row, with these columns; other input columns are ignored. Null has no words.
 
     ``doc_id``, ``n_words``
     ``places``   The ``label`` and first ``word``, from 0, of every exact occurrence of one of the ``phrases``.
     ``matches``  The first ``word`` of a block, a ``template`` by number, its ``label``, its ``containment`` in the
-                 block, and whether it is ``superseded``: another match in or next to that block has all its
+                 block, and whether it is ``superseded``: another match in an overlapping block has all its
                  words and more, as the notice of the Lesser GPL has those of the GPL.
     ``labels``   The distinct labels, sorted, of the places and of the matches that are not superseded.
     ``score``    1 if a phrase occurs, else the highest containment of a match, else 0.
+
+    A given ``stride`` serves all templates instead of their own; one too long for its blocks raises ``ValueError``.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    vocabulary = sorted({word for _, text in templates for word in _split(text)})
-    read = scratch_table(_read(docs, phrases, vocabulary, stride))
+    wordings = [(label, _template_words(text)) for label, text in templates]
+    by_stride = {}
+    for number, (label, words) in enumerate(wordings):
+        if stride is not None and len(words) > 2 * stride:
+            raise ValueError(f"Template {number} has {len(words)} words and does not fit a block of {2 * stride}.")
+        by_stride.setdefault(stride or _stride_for(len(words)), []).append((number, label, words))
+    by_stride = by_stride or {_SPARE_WORDS: []}
+    vocabulary, finest = sorted({word for _, words in wordings for word in words}), min(by_stride)
+    read = scratch_table(_read(docs, phrases, vocabulary, finest))
     order = _by_frequency(read, vocabulary)
-    found = _mark_superseded(_similarity_join(_blocks(read, order), templates, order, threshold))
-    match = F.struct((F.col("block").cast("long") * stride).alias("word"), *found.columns[2:])
+    joins = (_similarity_join(_blocks(read, order, finest, own), by_stride[own], order, threshold) for own in by_stride)
+    found = _mark_superseded(union_all(joins), longest_block=2 * max(by_stride))
+    match = F.struct("word", "template", "label", "containment", "superseded")
     matches = found.groupBy("row").agg(F.array_sort(F.collect_list(match)).alias("matches"))
     scanned = read.join(matches, "row", "left").withColumn("matches", F.coalesce("matches", F.array()))
     standing = F.filter("matches", lambda each: ~each["superseded"])
@@ -65,15 +82,40 @@ def _split(text: str) -> list[str]:
     return re.findall(_WORD, text.translate(_TO_LOWER))
 
 
+def _stride_for(length: int) -> int:
+    """The stride for a template of ``length`` words. It is a power of two, so each stride is made of the finer ones."""
+    return 1 << (length + min(2 * length, _SPARE_WORDS) - 1).bit_length()
+
+
+def _template_words(text: str) -> list[str]:
+    """A template's words, marked as ``_mark_conditions`` marks those of a text."""
+    words = ["", "", *_split(text)]
+    return [
+        f"-{word}" if word in CONDITIONS and (earlier if last in CONDITIONS else last) == ATTRIBUTION else word
+        for earlier, last, word in zip(words, words[1:], words[2:])
+    ]
+
+
+def _mark_conditions(words: Column) -> Column:
+    """Put a hyphen before the one or two ``CONDITIONS`` that directly follow ``ATTRIBUTION``."""
+
+    def mark(word: Column, place: Column) -> Column:
+        earlier, last = F.get(words, place - 2), F.get(words, place - 1)
+        appended = F.when(last.isin(*CONDITIONS), earlier).otherwise(last) == ATTRIBUTION
+        return F.when(word.isin(*CONDITIONS) & appended, F.concat(F.lit("-"), word)).otherwise(word)
+
+    return F.when(F.array_contains(words, ATTRIBUTION), F.transform(words, mark)).otherwise(words)
+
+
 def _read(docs: DataFrame, phrases: Wordings, vocabulary: list[str], stride: int) -> DataFrame:
     """All that later steps need of a text: its ``places``, and the template words in each stretch of ``stride``."""
     lowered = F.translate(F.coalesce(F.col("text"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     split = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
 
     def stretch(first: Column) -> Column:
-        return F.array_distinct(F.filter(F.slice("words", first, stride), lambda word: word.isin(vocabulary)))
+        return F.array_distinct(F.filter(F.slice("marked", first, stride), lambda word: word.isin(vocabulary)))
 
-    return split.select(
+    return split.withColumn("marked", evaluate_once(_mark_conditions(F.col("words")))).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -101,25 +143,32 @@ def _by_frequency(read: DataFrame, vocabulary: list[str]) -> list[str]:
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
-def _blocks(read: DataFrame, order: list[str]) -> DataFrame:
-    """``row``, ``block`` and the block's ``tokens``: the ascending places of its words in ``order``."""
+def _blocks(read: DataFrame, order: list[str], stretch: int, stride: int) -> DataFrame:
+    """The blocks of a ``stride``, put together from stretches of ``stretch`` words.
+
+    Each has its ``row``, first ``word`` and ``end``, and ``tokens``: the ascending places of its words in ``order``.
+    """
     # The search for a word is linear, so it starts with the commonest.
     commonest_first = F.lit(order[::-1]).cast("array<string>")
 
     def tokens(words: Column) -> Column:
         return F.transform(words, lambda word: len(order) - F.array_position(commonest_first, word).cast("int"))
 
-    ranked = read.select("row", F.transform("stretches", tokens).alias("halves"))
-    pairs = "transform(sequence(1, greatest(size(halves) - 1, 1)), first -> flatten(slice(halves, first, 2)))"
-    blocks = ranked.select("row", F.posexplode(F.expr(pairs)).alias("block", "tokens"))
-    return blocks.withColumn("tokens", F.sort_array(F.array_distinct("tokens")))
+    ranked, step = read.select("row", F.transform("stretches", tokens).alias("parts")), stride // stretch
+    firsts = f"sequence(1, greatest(size(parts) - {step}, 1), {step})"
+    joined = F.expr(f"transform({firsts}, first -> flatten(slice(parts, first, {2 * step})))")
+    blocks, block = ranked.select("row", F.posexplode(joined).alias("block", "tokens")), F.col("block").cast("long")
+    distinct = F.sort_array(F.array_distinct("tokens")).alias("tokens")
+    return blocks.select("row", (block * stride).alias("word"), ((block + 2) * stride).alias("end"), distinct)
 
 
-def _similarity_join(blocks: DataFrame, templates: Wordings, order: list[str], threshold: float) -> DataFrame:
+def _similarity_join(
+    blocks: DataFrame, templates: list[tuple[int, str, list[str]]], order: list[str], threshold: float
+) -> DataFrame:
     """Each matching block and template, with their ``shared`` tokens."""
     token_of, prefixes = {word: token for token, word in enumerate(order)}, []
-    for number, (label, text) in enumerate(templates):
-        wanted = sorted({token_of[word] for word in _split(text)})
+    for number, label, words in templates:
+        wanted = sorted({token_of[word] for word in words})
         needed = math.ceil(round(threshold * len(wanted), 9))
         prefix = wanted[: len(wanted) - needed + 1]
         prefixes += [(token, len(wanted) - place, number, label, wanted, needed) for place, token in enumerate(prefix)]
@@ -135,13 +184,19 @@ def _similarity_join(blocks: DataFrame, templates: Wordings, order: list[str], t
     # A pair meets once for each token in both prefixes, and counts at the first.
     matches = verified.where("size(shared) >= needed AND token = array_min(shared)")
     containment = (F.size("shared") / F.size("wanted")).alias("containment")
-    return matches.select("row", "block", "template", "label", containment, "shared")
+    return matches.select("row", "word", "end", "template", "label", containment, "shared")
 
 
-def _mark_superseded(matches: DataFrame) -> DataFrame:
-    """Replace ``shared`` by ``superseded``. A block and its neighbours have at most three matches per template."""
-    nearby = matches.selectExpr("row", "explode(sequence(block - 1, block + 1)) AS centre", "struct(*) AS match")
+def _mark_superseded(matches: DataFrame, longest_block: int) -> DataFrame:
+    """Replace ``shared`` by ``superseded``.
+
+    Blocks that overlap begin in the same or in neighbouring sections of ``longest_block`` words. So the matches that
+    are compared do not grow with the length of a text.
+    """
+    matches = matches.withColumn("section", F.expr(f"word div {longest_block}"))
+    nearby = matches.selectExpr("row", "explode(sequence(section - 1, section + 1)) AS centre", "struct(*) AS match")
     grouped = nearby.groupBy("row", "centre").agg(F.collect_list("match").alias("rivals"))
-    own = grouped.selectExpr("inline(filter(rivals, match -> match.block = centre))", "rivals")
-    outdoes = "size(rival.shared) > size(shared) AND size(array_except(shared, rival.shared)) = 0"
+    own = grouped.selectExpr("inline(filter(rivals, match -> match.section = centre))", "rivals")
+    overlaps = "rival.word < `end` AND word < rival.`end`"
+    outdoes = f"{overlaps} AND size(rival.shared) > size(shared) AND size(array_except(shared, rival.shared)) = 0"
     return own.withColumn("superseded", F.expr(f"exists(rivals, rival -> {outdoes})")).drop("shared", "rivals")

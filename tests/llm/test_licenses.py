@@ -7,6 +7,8 @@ from navforge.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents, lower_words, prose, with_clashing_columns
 from tests.support import ordered, rows
 
+SHIFTS = range(0, 1100, 23)
+
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_the_filters_lose_no_match(spark, threshold):
@@ -47,6 +49,44 @@ def test_the_report_by_hand(spark, tmp_path):
     ]
 
 
+def test_templates_of_any_length_are_found_wherever_they_stand(spark):
+    templates = [(f"own-{size}", " ".join(f"w{size}x{word}" for word in range(size))) for size in (3, 50, 72, 300)]
+    cases = [(label, f"{'filler ' * shift}{text}{' filler' * 600}") for label, text in templates for shift in SHIFTS]
+    found = scan_licenses(documents(spark, enumerate(text for _, text in cases)), templates)
+    assert rows(found, "doc_id", "labels", "score") == [(n, [label], 1.0) for n, (label, _) in enumerate(cases)]
+    with pytest.raises(ValueError, match="does not fit"):
+        scan_licenses(documents(spark, []), templates, stride=32)
+
+
+def test_a_long_template_supersedes_a_short_one_only_nearby(spark):
+    whole = " ".join(f"w{word}" for word in range(100))
+    texts = [f"{'filler ' * 250}{whole}", f"{whole}{' filler' * 300} w90 w91 w92"]
+    found = scan_licenses(documents(spark, enumerate(texts)), [("part", "w90 w91 w92"), ("whole", whole)])
+    assert rows(found, "doc_id", "labels") == [(0, ["whole"]), (1, ["part", "whole"])]
+
+
+@pytest.mark.parametrize(
+    ("notice", "expected"),
+    [
+        ("Licensed under CC BY. Voici sa photo, nd", "cc-by"),
+        ("sa nd. Licensed under CC BY-NC 4.0", "cc-by-nc"),
+        ("Licensed under CC BY-SA", "cc-by-sa"),
+        ("Licensed under CC BY-NC-ND", "cc-by-nc,cc-by-nd"),
+        (f"all rights {'filler ' * 30} reserved", ""),
+        (
+            "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+            "either version 3",
+            "gpl-3",
+        ),
+    ],
+)
+def test_short_notices_allow_inserted_words_but_take_up_no_stray_ones(spark, notice, expected):
+    # The notices are made up for the test.
+    texts = [f"{'filler ' * shift}{notice}{' filler' * 70}" for shift in range(64)]
+    found = scan_licenses(documents(spark, enumerate(texts))).collect()
+    assert {",".join(row.labels) for row in found} == {expected}
+
+
 def test_odd_rows_each_get_a_result(spark):
     records = [*ODD_ROWS, *[(None, "all rights reserved")] * 2]
     found = scan_licenses(with_clashing_columns(documents(spark, records)))
