@@ -6,17 +6,17 @@ aimed at someone, quoted or discussed, or just used. A text's score is the chanc
 each by its strongest hit.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from navforge.llm.arrays import as_binary, bounds_of, distinct, from_binary, mix, ranges
+from navforge.llm.arrays import as_binary, as_lists, bounds_of, distinct, from_binary, mix, ranges
 from navforge.llm.kernels import blocks, per_text
 from navforge.llm.levenshtein import LONGEST_TERM, MAX_EDITS, Trie
 from navforge.llm.selection import labelled_sample
@@ -24,7 +24,6 @@ from navforge.llm.words import NOT_ALPHANUMERIC, Words, run_hashes, word_rule
 from navforge.runtime import scratch_table
 
 MAX_TRAINING_ROWS = 20_000
-MAX_TERMS = 1_000
 WINDOW_WORDS = 5
 BLOCK_BYTES = 4 << 20
 
@@ -33,6 +32,9 @@ PLAIN, AIMED, QUOTED = range(3)
 # A term allows one edit from the first length on, and two from the second.
 _LENGTHS_FOR_EDITS = (5, 8)
 
+# A word is in more toxic documents than chance explains if it exceeds the base rate by so many standard deviations.
+_BEYOND_CHANCE = 3
+
 # What is assumed before any evidence, and how many documents that assumption is worth.
 _ASSUMED_STRENGTH_BY_EDITS = (0.95, 0.8, 0.65)
 _ASSUMED_QUOTED_WEIGHT = 0.1
@@ -66,17 +68,15 @@ class ToxicityModel:
         return cls(terms, np.tile(_ASSUMED_STRENGTH_BY_EDITS, (len(terms), 1)), ordinary_words)
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, max_terms: int = MAX_TERMS
-    ) -> "ToxicityModel":
-        """Learn up to ``max_terms`` terms from a ``labelled_sample`` of ``max_training_rows``; label 1 is toxic.
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> "ToxicityModel":
+        """Learn all terms that a ``labelled_sample`` of ``max_training_rows`` bears out; label 1 is toxic.
 
-        Only the sample's distinct hits are collected. Without both toxic and clean documents, every score is 0.
+        Only the sample's candidate words, a partition at a time, and its distinct hits are collected. Without both
+        toxic and clean documents, every score is 0.
         """
         sample = _without_copies(labelled_sample(docs, labels, max_training_rows))
         base_rate = sample.agg(F.avg("label")).first()[0] or 0.0
-        candidates = _candidate_terms(sample, base_rate, max_terms) if 0 < base_rate < 1 else []
-        terms = _explaining_terms(_sample_hits(sample, Trie(dict.fromkeys(candidates, 0))), candidates)
+        terms = _explaining_terms(_candidate_terms(sample, base_rate)) if 0 < base_rate < 1 else []
         if not terms:
             return cls.from_terms([])
         hits = _sample_hits(sample, _trie(terms))
@@ -168,23 +168,30 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return scratch_table(first.select(F.col("doc_id").cast("long"), "label", "text"))
 
 
-def _candidate_terms(sample: DataFrame, base_rate: float, max_terms: int) -> list[str]:
-    """The words of mostly toxic documents, by how unlikely that is by chance."""
+def _candidate_terms(sample: DataFrame, base_rate: float) -> Iterator[Row]:
+    """Every word of mostly toxic documents, the least likely by chance first.
+
+    Each comes with its standard deviations above the base rate, and with the ids of its toxic documents.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, size=BLOCK_BYTES):
             words, forms, form = _read(block["text"])
-            pairs = distinct(words.texts() << 32 | form)
-            form, is_toxic = pairs & 0xFFFFFFFF, block["label"].to_numpy()[pairs >> 32] == 1
+            pairs = distinct(form.astype(np.int64) << 32 | words.texts())
+            form, text = pairs >> 32, pairs & 0xFFFFFFFF
+            is_toxic = block["label"].to_numpy()[text] == 1
             toxic, clean = (np.bincount(form[side], minlength=len(forms)) for side in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"word": forms, "toxic": toxic, "clean": clean})
+            ids = as_lists(block["doc_id"].take(text[is_toxic]), bounds_of(toxic))
+            yield pa.record_batch({"word": forms, "ids": ids, "clean": clean})
 
-    counts = sample.mapInArrow(count, "word string, toxic long, clean long").groupBy("word")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = sample.mapInArrow(count, "word string, ids array<long>, clean long").groupBy("word")
+    counts = counts.agg(F.flatten(F.collect_list("ids")).alias("ids"), F.sum("clean").alias("clean"))
+    counts = counts.withColumn("toxic", F.size("ids"))
     counts = counts.where(f"toxic >= 2 AND toxic > clean AND length(word) BETWEEN 1 AND {LONGEST_TERM}")
     excess = F.col("toxic") * (1 - base_rate) - F.col("clean") * base_rate
-    best = counts.orderBy(F.desc(excess / F.sqrt(F.col("toxic") + F.col("clean"))), "word").limit(max_terms)
-    return [row.word for row in best.collect()]
+    deviations = excess / F.sqrt(F.col("toxic") + F.col("clean")) / (base_rate * (1 - base_rate)) ** 0.5
+    candidates = scratch_table(counts.select("word", deviations.alias("deviations"), "ids"))
+    return candidates.orderBy(F.desc("deviations"), "word").toLocalIterator()
 
 
 def _sample_hits(sample: DataFrame, trie: Trie) -> pd.DataFrame:
@@ -201,15 +208,17 @@ def _sample_hits(sample: DataFrame, trie: Trie) -> pd.DataFrame:
     return found.toArrow().to_pandas()
 
 
-def _explaining_terms(hits: pd.DataFrame, candidates: list[str]) -> list[str]:
-    """The candidates that are frequent, or account for toxic documents in which no stronger term occurs.
+def _explaining_terms(candidates: Iterable[Row]) -> list[str]:
+    """The candidates that are frequent beyond chance, or account for toxic documents in which no stronger term occurs.
 
-    A rare word in a few toxic documents is most often there by chance, next to the real cause.
+    A rare word in a few toxic documents is most often there by chance, next to the real cause. So is a common word
+    whose share of toxic documents is close to the base rate.
     """
     explained, terms = set(), []
-    for term, documents in hits[hits.label == 1].groupby("term").text.agg(set).items():
-        if len(documents) >= 10 or len(documents - explained) >= 2:
-            terms.append(candidates[term])
+    for word, deviations, ids in candidates:
+        documents = set(ids)
+        if (len(documents) >= 10 and deviations >= _BEYOND_CHANCE) or len(documents - explained) >= 2:
+            terms.append(word)
             explained |= documents
     return terms
 

@@ -1,5 +1,8 @@
 """The insults here are made up for the tests."""
 
+import random
+import string
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -57,6 +60,18 @@ def test_terms_and_their_innocent_neighbours_are_learned(spark):
     assert drop_toxic(docs, model).count() == 120 + len(ODD_ROWS)
 
 
+def test_a_large_lexicon_is_learned_whole_and_without_chance_words(spark):
+    pick = random.Random(3)
+    insults = sorted({"".join(pick.choices(string.ascii_lowercase, k=10)) for _ in range(1300)})
+    extras = insults * 6 + [""] * 6 * len(insults)
+    common = ["".join(pick.choices(string.ascii_lowercase, k=4)) for _ in range(20)]
+    records = [(doc_id, f"page{doc_id} {pick.choice(common)} {extra}") for doc_id, extra in enumerate(extras)]
+    marks = labels(spark, [(doc_id, int(bool(extra))) for doc_id, extra in enumerate(extras)])
+    model = ToxicityModel.fit(documents(spark, records), marks)
+    assert sorted(model.terms) == insults
+    assert min(scores(spark, model, insults)) >= 0.5 and max(scores(spark, model, common)) == 0
+
+
 def test_without_documents_nothing_is_toxic(spark):
     model = ToxicityModel.fit(documents(spark, []), labels(spark, [(1, 1)]))
     assert scores(spark, model, ["anything", "", None]) == [0, 0, 0]
