@@ -18,9 +18,9 @@ from navforge.plans.live_prices import apply_prices, rebuild_returns, restate_re
 from navforge.plans.loading import has_failed
 from navforge.plans.refresh import STAGES
 from navforge.plans.transaction_files import append_files
-from navforge.runtime import cached, in_parallel, materialize, small_table
+from navforge.runtime import cached, in_parallel, materialize, release_shuffles, small_table, spread
 from navforge.sources import folders
-from navforge.sources.csv_files import read_first_fields, write_csv
+from navforge.sources.csv_files import PLAIN, read_first_fields, write_csv
 from navforge.sources.deliveries import read_cleaned
 from navforge.sources.price_responses import check_responses, read_responses
 from navforge.sources.transaction_files import read_files
@@ -57,12 +57,15 @@ class NightlyUpdate:
     The warehouse records the responses and files that it has taken in, with the reason for any rejection, and skips
     them later. Each is recorded after its rows are stored, and the results are always written anew from the stored
     tables. So a run that was stopped is completed by the next, and repeating one changes nothing.
+
+    ``compression`` is that of the exported daily returns.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, assumptions: Assumptions = STANDARD):
+    def __init__(self, spark: SparkSession, folder: str, assumptions: Assumptions = STANDARD, compression: str = PLAIN):
         cleaned, warehouse, self._reports, self._analytics = (f"{folder}/{stage.folder}" for stage in STAGES.values())
         self.spark, self.warehouse, self._assumptions = spark, Warehouse(spark, warehouse), assumptions
         self._funds, self._benchmarks = (read_cleaned(spark, cleaned, each) for each in (FUND_MASTER, BENCHMARKS))
+        self._compression = compression
 
     def run(self, landing_folder: str) -> DataFrame:
         """Take in what has landed; return each output's stored rows before and after, and its control total."""
@@ -72,6 +75,7 @@ class NightlyUpdate:
         if not all(folders.is_complete(self.spark, self._path(name)) for name in results):
             self._write_results()
         before = self._row_counts()
+        release_shuffles(self.spark)
         in_parallel(self.spark, {step: partial(step, landing_folder) for step in (self._take_prices, self._take_files)})
         outputs, _ = in_parallel(self.spark, {"results": self._write_results, "keys": self._check_keys}).values()
         values = union_all(
@@ -111,14 +115,14 @@ class NightlyUpdate:
     def _write_results(self) -> dict[str, DataFrame]:
         """Write the reports and analytics; return them unrounded, together with the stored tables."""
         tables = self.warehouse.register_views()
-        prices = tables[FACT_NAV.name].selectExpr("amfi_code", "nav_date AS date", "nav")
+        prices = spread(tables[FACT_NAV.name].selectExpr("amfi_code", "nav_date AS date", "nav"), ["amfi_code"])
         performance = Performance(self._funds, prices, self._benchmarks, self._assumptions)
         metrics = performance.results() | {"sharpe_vs_sortino": performance.sharpe_vs_sortino()}
         reports = {name: answer(name, tables.__getitem__) for name in CONTROLS if name in REPORTS}
         returns = self.warehouse.returns.read()
         steps = {name: partial(write_csv, rows, self._path(name)) for name, rows in reports.items()}
         steps |= {name: partial(export_result, rows, self._analytics, name) for name, rows in metrics.items()}
-        in_parallel(self.spark, steps | {RETURNS: partial(export_returns, returns, self._analytics)})
+        in_parallel(self.spark, steps | {RETURNS: partial(export_returns, returns, self._analytics, self._compression)})
         return tables | reports | metrics | {RETURNS: returns}
 
     def _row_counts(self) -> dict[str, int]:

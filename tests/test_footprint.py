@@ -5,8 +5,11 @@ from pathlib import Path
 import pytest
 
 from navforge import runtime
+from navforge.plans.analytics import export_returns
 from navforge.queries import catalog
-from tests.support import Stop, assert_matches_sql
+from navforge.sources import stored_tables
+from tests.builders import prices
+from tests.support import Stop, assert_matches_sql, rows
 
 
 @pytest.fixture
@@ -29,3 +32,24 @@ def test_a_full_refresh_compresses_its_large_files_and_leaves_no_working_copies(
     (folder,) = shared.iterdir()
     for output in ("raw/investor_transactions.csv", "cleaned/nav_history", "analytics/daily_returns"):
         assert {part.suffix for part in (folder / output).glob("part-*")} == {".gz"}
+
+
+@pytest.mark.parametrize(("spans", "near"), [(stored_tables.MAX_SPANS, 4), (1, 900)])
+def test_only_stored_rows_near_a_change_are_compared_with_it(spark, tmp_path, monkeypatch, spans, near):
+    monkeypatch.setattr(stored_tables, "MAX_SPANS", spans)
+    types = dict.fromkeys(["fund", "day", "value"], "bigint")
+    table = stored_tables.KeyedTable(spark, str(tmp_path), types, ["fund", "day"], "day div 50")
+    table.replace(spark.range(1000).selectExpr("id div 100 AS fund", "id % 100 AS day", "0 AS value"))
+    changed = [(1, 97, 1), (1, 99, 1), (2, 10, 1), (11, 50, 1)]
+    changes = runtime.small_table(spark, changed, "fund int, day int, value int")
+    assert table._join_spans(table.read(), changes, "left_semi").count() == near
+    table.upsert(changes)
+    expected = {divmod(n, 100): 0 for n in range(1000)} | {change[:2]: 1 for change in changed}
+    assert rows(table.read()) == [(*key, value) for key, value in expected.items()]
+    assert rows(table.read(matching=changes)) == changed
+
+
+def test_every_unsound_return_is_counted(spark, tmp_path):
+    returns = prices(spark, {1: [1, 2, 1, 1, 2], 2: [2, 2, 1]}).selectExpr("*", "nullif(nav, 1) AS daily_return")
+    with pytest.raises(ValueError, match="^4 returns"):
+        export_returns(returns, str(tmp_path))
