@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from navforge.functions.classes import REDEMPTION, SIP, signed_amount
 from navforge.functions.dates import month_number
 from navforge.functions.money import exact_sum
-from navforge.operators.joins import lookup, nearest_price
+from navforge.operators.joins import FundShards, lookup, nearest_price
 from navforge.operators.portfolios import latest_holdings
 
 # A balance of fewer units counts as nothing. It can be negative, as redemptions may exceed recorded purchases.
@@ -15,9 +15,9 @@ MIN_UNITS = 1e-6
 POSITION = ["investor_id", "amfi_code"]
 
 
-def price_transactions(transactions: DataFrame, prices: DataFrame) -> DataFrame:
+def price_transactions(transactions: DataFrame, prices: DataFrame, shards: FundShards | None = None) -> DataFrame:
     """Add the fund's nearest price and the ``units`` that the amount buys, negative for a redemption."""
-    priced = nearest_price(transactions, prices, "transaction_date")
+    priced = nearest_price(transactions, prices, "transaction_date", shards)
     return priced.withColumn("units", signed_amount() / F.col("nav"))
 
 

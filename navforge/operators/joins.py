@@ -4,9 +4,40 @@ import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navforge.runtime import materialize, spread
+
+SHARD = ["amfi_code", "shard"]
+
+
+class FundShards:
+    """A layout that keeps each position's transactions together with its fund's prices.
+
+    Most funds are one shard. A busy fund's investors are hashed into several, which each get a copy of the prices.
+
+    Args:
+        load: The share of a shard that a transaction fills. Only the few funds that overfill one are broadcast.
+        tasks: The number of tasks to spread the shards over.
+    """
+
+    def __init__(self, transactions: DataFrame, load: Column, tasks: int):
+        sizes = transactions.groupBy("amfi_code").agg(F.ceil(F.sum(load)).alias("_shards"))
+        self._busy = F.broadcast(materialize(sizes.where("_shards > 1")))
+        self.tasks = tasks
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the ``shard`` of each row's fund and investor."""
+        return self._with_shard(rows, "pmod(xxhash64(investor_id), coalesce(_shards, 1))")
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``shard`` of its fund."""
+        return self._with_shard(rows, "explode(sequence(0L, coalesce(_shards, 1) - 1))")
+
+    def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
+        return rows.join(self._busy, "amfi_code", "left").select(*rows.columns, F.expr(shard).alias("shard"))
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -30,16 +61,30 @@ def attach_fund(df: DataFrame, funds: DataFrame, *columns: str) -> DataFrame:
     return funds.select("amfi_code", *columns).join(df, "amfi_code")
 
 
-def nearest_price(events: DataFrame, prices: DataFrame, date_column: str) -> DataFrame:
+def nearest_price(
+    events: DataFrame, prices: DataFrame, date_column: str, shards: FundShards | None = None
+) -> DataFrame:
     """Add ``nav_date`` and ``nav`` of the fund's price nearest to each event, before or after, however far.
 
     The earlier price wins a tie, and both columns are null for a fund without prices. The search runs once
     per distinct fund and day, so the events themselves are never sorted or gathered by fund.
+
+    With ``shards``, the events are gathered and searched by shard instead, and keep that column and layout. That
+    pays if whole positions are needed next, as grouping by position and shard then takes no further shuffle.
     """
-    day = F.col(date_column)
+    offered = prices.select("amfi_code", F.col("date").alias(date_column), F.lit(True).alias("_is_price"), "nav")
+    if shards:
+        rows = spread(union_all([shards.assign(events), shards.copy(offered)]), SHARD, shards.tasks)
+        return _priced_events(rows, SHARD, date_column)
     asked = events.select("amfi_code", date_column).distinct()
-    offered = prices.select("amfi_code", F.col("date").alias(date_column), F.col("date").alias("nav_date"), "nav")
-    timeline = Window.partitionBy("amfi_code").orderBy(day, F.col("nav_date").asc_nulls_last())
+    nearest = _priced_events(union_all([asked, offered]), ["amfi_code"], date_column)
+    return lookup(events, nearest, ["amfi_code", date_column], "left").select(*events.columns, "nav_date", "nav")
+
+
+def _priced_events(rows: DataFrame, by: Sequence[str], date_column: str) -> DataFrame:
+    """Of rows that are events or prices, the events, each with the nearest price of its group."""
+    day, is_price = F.col(date_column), F.col("_is_price")
+    timeline = Window.partitionBy(*by).orderBy(day, is_price.asc_nulls_last())
     neighbours = {
         f"{name}_{side}": F.expr(f"{step}({name}) IGNORE NULLS").over(timeline)
         for name in ("nav_date", "nav")
@@ -52,10 +97,9 @@ def nearest_price(events: DataFrame, prices: DataFrame, date_column: str) -> Dat
         F.when(take_later, F.col(f"{name}_after")).otherwise(F.col(f"{name}_before")).alias(name)
         for name in ("nav_date", "nav")
     ]
-    nearest = (
-        union_all([asked, offered])
+    return (
+        rows.withColumn("nav_date", F.when(is_price, day))
         .withColumns(neighbours)
-        .where(F.col("nav_date").isNull())
-        .select("amfi_code", day, *chosen)
+        .where(is_price.isNull())
+        .select(*rows.drop("_is_price", "nav").columns, *chosen)
     )
-    return lookup(events, nearest, ["amfi_code", date_column], "left").select(*events.columns, "nav_date", "nav")

@@ -2,22 +2,35 @@
 
 A position's units change only on the days that it is traded. So it is cut into stretches of constant units, one per
 month at most beyond the trades, and each stretch is valued on its fund's daily prices of that month. Positions are
-never expanded to days, and the calendar bounds every window, also for a pooled account.
+never expanded to days. Pricing and valuing share one layout by fund, so the stretches are never shuffled: a position
+travels to its investor as one row, with an array of months for each figure.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from navforge.functions.classes import signed_amount
-from navforge.operators.investors import MIN_UNITS, POSITION, price_transactions
-from navforge.operators.joins import attach_fund, lookup, union_all
-from navforge.operators.series import fund_history
-from navforge.runtime import scratch_table
+from navforge.functions.dates import month_number
+from navforge.operators.investors import MIN_UNITS, price_transactions
+from navforge.operators.joins import SHARD, FundShards, attach_fund
+from navforge.runtime import PARQUET_CODEC, scratch_table, spread, task_count
 
 # A gain or loss below this is the noise of floating-point sums.
 MIN_GAIN_INR = 1e-4
 
+# A shard has about this many months to value at most, even if each of its transactions opens a position.
+MONTHS_PER_SHARD = 1_000_000
+
 _DAYS_OF_FEE_YEAR = 365
+_DAY, _MONTH = "datetime64[D]", "datetime64[M]"
+
+_FIGURES = "invested_inr", "redeemed_inr", "fees_inr", "closing_inr", "unpriced_count"
+_POSITION_MONTHS = pa.schema(
+    {"investor_id": pa.string(), "first_month": pa.date32()} | dict.fromkeys(_FIGURES, pa.list_(pa.float64()))
+)
 
 
 def monthly_statements(transactions: DataFrame, prices: DataFrame, funds: DataFrame) -> DataFrame:
@@ -27,86 +40,95 @@ def monthly_statements(transactions: DataFrame, prices: DataFrame, funds: DataFr
     beyond the money paid in and out. ``fees_inr`` is the funds' expense ratio on each day's value; prices already
     reflect it, so it is only shown. Transactions in a fund without prices count in ``unpriced_count`` alone.
     """
-    prices = scratch_table(prices.select("amfi_code", "date", "nav"))
-    trades = scratch_table(_daily_trades(transactions, prices))
-    last_day = F.lit(trades.select("date").union(prices.select("date")).agg(F.last_day(F.max("date"))).first()[0])
-    last_day = last_day.cast("date")
-    values = _valued(_stretches(trades, last_day), _monthly_prices(prices, trades, funds, last_day))
-    accounts = trades.groupBy("investor_id").agg(F.min("date").alias("date"))
-    entries = [
-        accounts.select("investor_id", _each_month(last_day)),
-        trades.withColumn("month_date", F.trunc("date", "month")),
-        values,
-    ]
-    summed = "invested_inr", "redeemed_inr", "fees_inr", "closing_inr", "unpriced_count"
-    months = union_all(entries).groupBy("investor_id", "month_date")
-    totals = months.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed))
+    transactions, tasks = transactions.where("investor_id IS NOT NULL"), task_count(transactions, prices)
+    histories = scratch_table(attach_fund(_histories(prices), funds, "expense_ratio_pct"), PARQUET_CODEC)
+    dates = transactions.select("transaction_date").union(histories.select(F.array_max("date")))
+    last_day = F.lit(dates.agg(F.last_day(F.max("transaction_date"))).first()[0]).cast("date")
+    months_left = month_number(last_day) - month_number(F.col("transaction_date")) + 1
+    shards = FundShards(transactions, months_left / MONTHS_PER_SHARD, tasks)
+
+    priced = price_transactions(transactions, histories.select("amfi_code", _rows_of("date", "nav")), shards)
+    by_shard = _daily_trades(priced, last_day).groupBy(*SHARD).cogroup(shards.copy(histories).groupBy(*SHARD))
+    held = by_shard.applyInArrow(_position_months, from_arrow_schema(_POSITION_MONTHS))
+    totals = (
+        spread(held.repartition("investor_id"), ["investor_id"], tasks)
+        .select("investor_id", "first_month", F.posexplode(F.arrays_zip(*_FIGURES)).alias("step", "month"))
+        .groupBy("investor_id", F.add_months("first_month", "step").alias("month_date"))
+        .agg(*(F.sum(F.col("month")[name]).alias(name) for name in _FIGURES))
+    )
     opening = F.lag("closing_inr", default=0.0).over(Window.partitionBy("investor_id").orderBy("month_date"))
     gain = F.expr("closing_inr - opening_inr - invested_inr + redeemed_inr")
     return (
-        totals.withColumn("opening_inr", opening)
+        totals.withColumns({"opening_inr": opening, "unpriced_count": F.col("unpriced_count").cast("bigint")})
         .withColumn("gain_inr", F.when(F.abs(gain) < MIN_GAIN_INR, 0.0).otherwise(gain))
-        .select("investor_id", "month_date", "opening_inr", *summed[:2], "gain_inr", *summed[2:])
-    )
-
-
-def _daily_trades(transactions: DataFrame, prices: DataFrame) -> DataFrame:
-    flow = F.when(F.col("units").isNotNull(), signed_amount())
-    return (
-        price_transactions(transactions.where("investor_id IS NOT NULL"), prices)
-        .groupBy(*POSITION, F.col("transaction_date").alias("date"))
-        .agg(
-            F.sum("units").alias("units"),
-            F.sum(F.greatest(flow, F.lit(0.0))).alias("invested_inr"),
-            F.sum(F.greatest(-flow, F.lit(0.0))).alias("redeemed_inr"),
-            F.count_if(flow.isNull()).alias("unpriced_count"),
-        )
+        .select("investor_id", "month_date", "opening_inr", *_FIGURES[:2], "gain_inr", *_FIGURES[2:])
     )
 
 
-def _stretches(trades: DataFrame, last_day: Column) -> DataFrame:
-    """The ``units`` that a position holds from the day ``first`` to the day ``last`` of a month, if it holds any."""
-    position = Window.partitionBy(*POSITION).orderBy("date")
-    until = F.coalesce(F.lead("date").over(position) - 1, last_day)
-    return (
-        trades.withColumns({"units": F.sum("units").over(position), "until": until})
-        .where(F.col("units") >= MIN_UNITS)
-        .select(*POSITION, "units", "date", "until", _each_month(F.col("until")))
-        .withColumn("first", F.day(F.greatest("date", "month_date")))
-        .withColumn("last", F.day(F.least("until", F.last_day("month_date"))))
-    )
+def _histories(prices: DataFrame) -> DataFrame:
+    """One row per fund, with its ``date`` and ``nav`` as arrays in date order."""
+    series = F.sort_array(F.collect_list(F.struct("date", "nav"))).alias("series")
+    return prices.groupBy("amfi_code").agg(series).select("amfi_code", "series.date", "series.nav")
 
 
-def _monthly_prices(prices: DataFrame, trades: DataFrame, funds: DataFrame, last_day: Column) -> DataFrame:
-    """Per fund and month since its first trade: ``navs`` for all days of the month, and its ``expense_ratio_pct``."""
-    traded = trades.groupBy("amfi_code").agg(F.trunc(F.min("date"), "month").alias("since"))
-    is_first = F.lag("date").over(fund_history()).isNull()
-    holds = {
-        "start": F.when(is_first, F.col("since")).otherwise(F.greatest("date", "since")),
-        "until": F.coalesce(F.lead("date").over(fund_history()) - 1, last_day),
-    }
-    months = (
-        prices.join(traded, "amfi_code")
-        .withColumns(holds)
-        .where("start <= until")
-        .withColumn("date", F.explode(F.sequence("start", "until")))
-        .groupBy("amfi_code", F.trunc("date", "month").alias("month_date"))
-        .agg(F.sort_array(F.collect_list(F.struct("date", "nav")))["nav"].alias("navs"), F.sum("nav").alias("total"))
-    )
-    return attach_fund(months, funds, "expense_ratio_pct")
+def _rows_of(*arrays: str) -> Column:
+    return F.inline(F.arrays_zip(*arrays)).alias(*arrays)
 
 
-def _valued(stretches: DataFrame, monthly_prices: DataFrame) -> DataFrame:
-    part_of_month = "aggregate(slice(navs, first, last - first + 1), 0D, (so_far, nav) -> so_far + nav)"
-    price_days = F.expr(f"if(last - first + 1 = size(navs), total, {part_of_month})")
-    return lookup(stretches, monthly_prices, ["amfi_code", "month_date"]).select(
-        "investor_id",
-        "month_date",
-        F.expr("if(last = size(navs), units * navs[last - 1], NULL) AS closing_inr"),
-        (F.col("units") * price_days * F.col("expense_ratio_pct") / (100 * _DAYS_OF_FEE_YEAR)).alias("fees_inr"),
+def _daily_trades(priced: DataFrame, last_day: Column) -> DataFrame:
+    """Per position and day on which it is traded: its flows, and the ``units`` that it then holds ``until`` a day."""
+    flow = F.when(F.col("units").isNotNull(), signed_amount())
+    trades = priced.groupBy(*SHARD, "investor_id", F.col("transaction_date").alias("date")).agg(
+        F.sum("units").alias("units"),
+        F.sum(F.greatest(flow, F.lit(0.0))).alias("invested_inr"),
+        F.sum(F.greatest(-flow, F.lit(0.0))).alias("redeemed_inr"),
+        F.count_if(flow.isNull()).alias("unpriced_count"),
     )
-
-
-def _each_month(until: Column) -> Column:
-    """A row for each month from that of ``date`` to that of ``until``."""
-    return F.explode(F.sequence(F.trunc("date", "month"), until, F.expr("INTERVAL 1 MONTH"))).alias("month_date")
+    position = Window.partitionBy(*SHARD, "investor_id").orderBy("date")
+    until = F.coalesce(F.lead("date").over(position) - 1, last_day)
+    balances = trades.withColumns({"units": F.sum("units").over(position), "until": until})
+    return balances.withColumn("units", F.when(F.col("units") >= MIN_UNITS, F.col("units")).otherwise(0.0))
+
+
+def _position_months(trades: pa.Table, history: pa.Table) -> pa.Table:
+    """A shard's positions, each with its ``_FIGURES`` for all months from its first trade on."""
+    if not len(trades):
+        return _POSITION_MONTHS.empty_table()
+    trades = trades.sort_by([("investor_id", "ascending"), ("date", "ascending")])
+    investors = trades["investor_id"].combine_chunks().dictionary_encode()
+    position, month = investors.indices.to_numpy(), trades["date"].to_numpy().astype(_MONTH)
+    first_months = month[np.unique(position, return_index=True)[1]]
+    lengths = (trades["until"].to_numpy().max().astype(_MONTH) - first_months).astype(int) + 1
+    offsets = np.r_[0, np.cumsum(lengths)]
+    # All positions' months lie end to end, and a cell is a place among them.
+    cell = offsets[position] + (month - first_months[position]).astype(int)
+
+    trade, months_later, closing, fees = _valued_stretches(trades, history)
+    entries = {name: (cell, trades[name].to_numpy()) for name in _FIGURES if name in trades.column_names}
+    entries |= {"closing_inr": (cell[trade] + months_later, closing), "fees_inr": (cell[trade] + months_later, fees)}
+    sums = (np.bincount(*entries[name], minlength=offsets[-1]).astype(float) for name in _FIGURES)
+    figures = [pa.ListArray.from_arrays(offsets, each) for each in sums]
+    return pa.table([investors.dictionary, first_months.astype(_DAY), *figures], schema=_POSITION_MONTHS)
+
+
+def _valued_stretches(trades: pa.Table, history: pa.Table) -> tuple[np.ndarray, ...]:
+    """Per stretch with units: the row of its trade, the months since that trade, its closing value and its fees."""
+    if not len(history):
+        return (np.zeros(0, int),) * 4
+    day, until, units = (trades[name].to_numpy() for name in ("date", "until", "units"))
+    counts = ((until.astype(_MONTH) - day.astype(_MONTH)).astype(int) + 1) * (units != 0)
+    trade = np.repeat(np.arange(len(trades)), counts)
+    months_later = np.arange(len(trade)) - (np.cumsum(counts) - counts)[trade]
+    month = day.astype(_MONTH)[trade] + months_later
+    month_end = (month + 1).astype(_DAY) - 1
+    first, last = np.maximum(day[trade], month.astype(_DAY)), np.minimum(until[trade], month_end)
+
+    dates, navs = (history[name][0].values.to_numpy(zero_copy_only=False) for name in ("date", "nav"))
+    calendar = np.arange(day.min(), until.max() + 2)
+    daily = navs[np.maximum(np.searchsorted(dates, calendar, "right") - 1, 0)]
+    bounds = (np.column_stack([first, last + 1]) - calendar[0]).astype(int)
+    # Each stretch is added up by itself, as differences of running sums lose all precision after one wild price.
+    price_days = np.add.reduceat(daily, bounds.ravel())[::2]
+    closing = np.where(last == month_end, units[trade] * daily[bounds[:, 1] - 1], 0.0)
+    expense = history["expense_ratio_pct"][0].as_py() or 0.0
+    return trade, months_later, closing, units[trade] * price_days * expense / (100 * _DAYS_OF_FEE_YEAR)

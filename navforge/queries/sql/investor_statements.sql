@@ -24,8 +24,8 @@ WITH trades AS MATERIALIZED (
     JOIN clean_fund_master USING (amfi_code)
     GROUP BY ALL
 ), flows AS (
-    SELECT investor_id, month_date, sum(amount_inr) FILTER (units > 0) AS invested,
-           sum(amount_inr) FILTER (units < 0) AS redeemed, count(*) - count(units) AS unpriced
+    SELECT investor_id, month_date, fsum(amount_inr ORDER BY amount_inr) FILTER (units > 0) AS invested,
+           fsum(amount_inr ORDER BY amount_inr) FILTER (units < 0) AS redeemed, count(*) - count(units) AS unpriced
     FROM trades GROUP BY ALL
 ), figures AS (
     SELECT investor_id, month_date,

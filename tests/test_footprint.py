@@ -1,10 +1,13 @@
 """What the jobs keep on disk, move between tasks and hold in memory. All inputs are made up for the tests."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from navforge import runtime
+from navforge.market import Market
+from navforge.operators import statements
 from navforge.plans.analytics import export_returns
 from navforge.queries import catalog
 from navforge.sources import stored_tables
@@ -53,3 +56,13 @@ def test_every_unsound_return_is_counted(spark, tmp_path):
     returns = prices(spark, {1: [1, 2, 1, 1, 2], 2: [2, 2, 1]}).selectExpr("*", "nullif(nav, 1) AS daily_return")
     with pytest.raises(ValueError, match="^4 returns"):
         export_returns(returns, str(tmp_path))
+
+
+def test_statements_shuffle_nothing_by_month_and_hold_for_any_shards(spark, tiny_dir, monkeypatch, capsys):
+    monkeypatch.setattr(statements, "MONTHS_PER_SHARD", 2000)
+    monkeypatch.setattr(runtime, "INPUT_BYTES_PER_TASK", 8000)
+    market = Market(spark, tiny_dir)
+    found = statements.monthly_statements(market.transactions, market.prices, market.funds)
+    found.explain()
+    assert not re.search(r"Exchange hashpartitioning\(.*month_date", capsys.readouterr().out)
+    assert_matches_sql(found, "investor_statements", tiny_dir)
