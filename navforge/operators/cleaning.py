@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from navforge.datasets import NAV_HISTORY, SCHEME_PERFORMANCE, SIP_INFLOWS, TRANSACTIONS, Dataset
 from navforge.functions.classes import KYC_STATUSES, negative_flag, normalize_kyc, normalize_transaction_type
 from navforge.operators.joins import lookup
+from navforge.runtime import spread, task_count
 
 # The rules that drop a row, and the findings about rows that are kept.
 DROP_RULES = ("orphans", "bad_keys", "duplicates", "non_positive", "missing_values")
@@ -96,9 +97,11 @@ def price_histories(raw: DataFrame, master: DataFrame) -> DataFrame:
 def first_prices(raw: DataFrame, master: DataFrame) -> DataFrame:
     """The first row to arrive per known fund and valid date. Its ``nav`` is null if it is unusable.
 
-    One shuffle by fund and one sort serve both this choice and all per-fund work that follows.
+    One shuffle by fund and one sort serve both this choice and all per-fund work that follows. The number of
+    its tasks follows the size of the input, so the memory of that work does not.
     """
     rows = _fold_crowded_funds(parse(raw, NAV_HISTORY).where("amfi_code IS NOT NULL"))
+    rows = spread(rows, ["amfi_code"], task_count(raw))
     previous_date = F.lag("date").over(Window.partitionBy("amfi_code").orderBy("date", "arrival_no"))
     # Rows without a valid date sort first, where they all follow a null, so they are dropped with the copies.
     return (

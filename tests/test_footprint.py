@@ -4,14 +4,15 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from navforge import runtime
 from navforge.market import Market
-from navforge.operators import statements
+from navforge.operators import risk, statements
 from navforge.plans.analytics import export_returns
 from navforge.queries import catalog
 from navforge.sources import stored_tables
-from tests.builders import prices
+from tests.builders import day, prices, write_market
 from tests.support import Stop, assert_matches_sql, rows
 
 
@@ -66,3 +67,26 @@ def test_statements_shuffle_nothing_by_month_and_hold_for_any_shards(spark, tiny
     found.explain()
     assert not re.search(r"Exchange hashpartitioning\(.*month_date", capsys.readouterr().out)
     assert_matches_sql(found, "investor_statements", tiny_dir)
+
+
+@pytest.fixture
+def many_tasks(spark) -> int:
+    """More tasks than the session makes by itself."""
+    return max(spark.sparkContext.defaultParallelism, runtime.shuffle_partitions(spark)) + 5
+
+
+@pytest.fixture
+def wide_dir(tmp_path, monkeypatch, many_tasks) -> str:
+    """A market whose prices are large enough for ``many_tasks``."""
+    funds = [{"amfi_code": code} for code in range(20 * many_tasks)]
+    history = [fund | {"date": str(day(n)), "nav": 10.0 + n} for fund in funds for n in range(4)]
+    folder = write_market(tmp_path / "wide märket", fund_master=funds, nav_history=history)
+    size = Path(folder, "nav_history.parquet/part-0.parquet").stat().st_size
+    monkeypatch.setattr(runtime, "INPUT_BYTES_PER_TASK", size / (many_tasks - 0.5))
+    return folder
+
+
+def test_rolling_risk_takes_more_tasks_for_more_prices(spark, wide_dir, many_tasks):
+    figures = risk.rolling_risk(Market(spark, wide_dir).prices, period=2)
+    sizes = dict(rows(figures.groupBy(F.spark_partition_id()).count()))
+    assert len(sizes) == many_tasks and sum(sizes.values()) == 2 * 20 * many_tasks
