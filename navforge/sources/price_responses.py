@@ -10,6 +10,7 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ from navforge.sources.deliveries import read_table, stream_table
 OK = "ok"
 RECORD_DATE_LAYOUT = "dd-MM-yyyy"
 
+# Parsed bodies take many times their size as Python objects, so only this much text is parsed at once.
+BODY_BYTES_AT_ONCE = 1 << 18
+
 RESPONSE_TABLE = "nav_payloads"
 RESPONSE_TYPES = {
     "response_id": "bigint",
@@ -87,7 +91,7 @@ class _Digits(str):
 def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decoder = json.JSONDecoder(parse_float=_Digits, parse_int=_Digits, parse_constant=_refuse_constant)
     record_lists = pa.list_(pa.struct({"date": pa.string(), "nav": pa.string()}))
-    for batch in batches:
+    for batch in _small_batches(batches):
         answers = zip(batch["http_status"].to_pylist(), batch["body"].to_pylist())
         results = [_check(decoder, http_status, body) for http_status, body in answers]
         yield (
@@ -97,6 +101,18 @@ def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of up to ``BODY_BYTES_AT_ONCE``. A larger body is a slice by itself."""
+    for batch in batches:
+        start, size = 0, 0
+        for row, length in enumerate(pc.binary_length(batch["body"]).fill_null(0).to_pylist()):
+            if size and size + length > BODY_BYTES_AT_ONCE:
+                yield batch[start:row]
+                start, size = row, 0
+            size += length
+        yield batch[start:]
+
+
 def _check(decoder: json.JSONDecoder, http_status: int | None, body: str | None) -> tuple[str, list | None]:
     if http_status is None:
         return "no_response", None

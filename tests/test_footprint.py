@@ -1,8 +1,10 @@
 """What the jobs keep on disk, move between tasks and hold in memory. All inputs are made up for the tests."""
 
 import re
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from navforge.market import Market
 from navforge.operators import risk, statements
 from navforge.plans.analytics import export_returns
 from navforge.queries import catalog
-from navforge.sources import stored_tables
-from tests.builders import day, prices, write_market
+from navforge.sources import price_responses, stored_tables
+from tests.builders import day, prices, response, write_market
 from tests.support import Stop, assert_matches_sql, rows
 
 
@@ -90,3 +92,15 @@ def test_rolling_risk_takes_more_tasks_for_more_prices(spark, wide_dir, many_tas
     figures = risk.rolling_risk(Market(spark, wide_dir).prices, period=2)
     sizes = dict(rows(figures.groupBy(F.spark_partition_id()).count()))
     assert len(sizes) == many_tasks and sum(sizes.values()) == 2 * 20 * many_tasks
+
+
+def test_checking_a_batch_of_responses_takes_less_memory_than_their_text():
+    usual = response(1, 1, 0, [(day(n), 10 + n) for n in range(100)])
+    longest = response(2, 1, 0, [(day(n), 10) for n in range(8000)])
+    batch = pa.RecordBatch.from_pylist([longest, response(3, 1, 0, None), *[usual] * 2500])
+    tracemalloc.start()
+    counts = [part["records"].value_lengths() for part in price_responses._check_batches(iter([batch]))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert pa.concat_arrays(counts).to_pylist() == [8000, None, *[100] * 2500]
+    assert peak < batch["body"].nbytes
