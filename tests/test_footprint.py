@@ -104,3 +104,20 @@ def test_checking_a_batch_of_responses_takes_less_memory_than_their_text():
     tracemalloc.stop()
     assert pa.concat_arrays(counts).to_pylist() == [8000, None, *[100] * 2500]
     assert peak < batch["body"].nbytes
+
+
+@pytest.mark.parametrize("name", ["restate_daily_returns"])
+def test_price_jobs_parse_long_responses_one_by_one(spark, tmp_path, monkeypatch, name):
+    def one_by_one(batches, check=price_responses._check_batches):
+        for batch in check(batches):
+            if len(batch) > 1:
+                raise MemoryError(f"{len(batch)} long responses were parsed at once")
+            yield batch
+
+    monkeypatch.setattr(price_responses, "_check_batches", one_by_one)
+    monkeypatch.setattr(price_responses, "use_all_cores", lambda scan: scan)
+    responses = [response(n, 1, n, [(day(n), 10 + n), (day(0), 9)]) for n in range(1, 4)]
+    padded = [each | {"body": each["body"] + " " * 300_000} for each in responses]
+    history = [{"amfi_code": 1, "date": str(day(0)), "nav": 10.0}]
+    folder = write_market(tmp_path, fund_master=[{"amfi_code": 1}], nav_history=history, nav_payloads=padded)
+    assert_matches_sql(catalog()[name](spark, folder), name, folder)
