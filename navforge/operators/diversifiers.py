@@ -1,7 +1,7 @@
 """For every fund, the funds of the whole market that move least with it."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from navforge.functions.money import round_export
 from navforge.operators.ordering import top_per_group
-from navforge.operators.tiles import compare_in_tiles, shared_entries, sides
+from navforge.operators.tiles import compare_in_tiles, sides
 from navforge.runtime import materialize, shuffle_partitions
 
 FUNDS_PER_BLOCK = 4096
@@ -20,7 +20,7 @@ FUNDS_PER_BLOCK = 4096
 RANKING_PLACES = 9
 
 _MIN_FUNDS_PER_BLOCK = 128
-_FUNDS_PER_STRIP = 256
+_FUNDS_PER_STRIP = 512
 _CANDIDATE = pa.schema(
     {"amfi_code": pa.int64(), "other_code": pa.int64(), "common_days": pa.int64(), "correlation": pa.float64()}
 )
@@ -58,30 +58,48 @@ def best_diversifiers(
 
 
 def _candidates_of_tile(count: int, min_days: int, tile: pa.Table) -> pa.Table:
-    """The best partners within a tile. It is worked through in strips, which keeps the matrices of pairs small."""
-    funds, left_end, right_start = sides(tile)
-    codes, terms = funds["amfi_code"].to_numpy(), _terms(funds)
+    """The best partners within a tile. Only two strips of its funds are matrices at a time, whatever its size."""
+    keys = tile.drop_columns(["days", "returns"]).append_column("row", pa.array(np.arange(len(tile))))
+    funds, left_end, right_start = sides(keys)
+    codes, series = funds["amfi_code"].to_numpy(), _Series(tile, funds["row"].to_pylist())
     found = [_CANDIDATE.empty_table()]
-    for start in range(0, left_end, _FUNDS_PER_STRIP):
-        left = slice(start, min(start + _FUNDS_PER_STRIP, left_end))
-        right = slice(max(right_start, start + 1), len(funds))
-        if right.start < right.stop:
-            days, correlation = _correlate(terms[:, left], terms[:, right], min_days)
+    for left in _strips(0, left_end):
+        left_terms = series.terms(left)
+        for right in _strips(max(right_start, left.start + 1), len(funds)):
+            days, correlation = _correlate(left_terms, series.terms(right), min_days)
             correlation[np.r_[left][:, None] >= np.r_[right]] = np.inf
             found += _lowest(codes[left], codes[right], days, correlation, count)
             found += _lowest(codes[right], codes[left], days.T, correlation.T, count)
-    return pa.concat_tables(found)
-
-
-def _terms(funds: pa.Table) -> np.ndarray:
-    """Three matrices of funds by day, all 0 on a day without a return: 1, the centred return, and its square."""
-    rows, days, returns = shared_entries(funds["days"], funds["returns"])
-    # Centring on the median keeps the sums small, and makes a fund's usual flat return exactly zero.
-    medians = np.array([np.median(series.values) for series in funds["returns"]])
-    centred = returns - medians[rows]
-    terms = np.zeros((3, len(funds), days.max(initial=-1) + 1))
-    terms[:, rows, days] = np.ones(len(rows)), centred, centred * centred
-    return terms
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _strips(start: int, end: int) -> list[slice]:
+    return [slice(first, min(first + _FUNDS_PER_STRIP, end)) for first in range(start, end, _FUNDS_PER_STRIP)]
+
+
+class _Series:
+    """The returns of a tile's funds in the order of ``rows``, as views that copy nothing."""
+
+    def __init__(self, tile: pa.Table, rows: Sequence[int]):
+        columns = tile["days"], tile["returns"]
+        self._days, self._returns = ([column[row].values.to_numpy() for row in rows] for column in columns)
+        # Centring on the median keeps the sums small, and makes a fund's usual flat return exactly zero.
+        self._medians = [np.median(returns) for returns in self._returns]
+        self._first_day = min(days.min() for days in self._days)
+        is_used = np.zeros(max(days.max() for days in self._days) - self._first_day + 1, bool)
+        for days in self._days:
+            is_used[days - self._first_day] = True
+        self._column_of_day = np.cumsum(is_used) - 1
+
+    def terms(self, strip: slice) -> np.ndarray:
+        """Three matrices of funds by day, all 0 on a day without a return: 1, the centred return, and its square."""
+        has_return, centred, squares = terms = np.zeros((3, strip.stop - strip.start, self._column_of_day[-1] + 1))
+        for row, fund in enumerate(range(strip.start, strip.stop)):
+            columns = self._column_of_day.take(self._days[fund] - self._first_day)
+            has_return[row][columns] = 1
+            centred[row][columns] = self._returns[fund] - self._medians[fund]
+        np.square(centred, out=squares)
+        return terms
 
 
 def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:

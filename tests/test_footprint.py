@@ -4,13 +4,14 @@ import re
 import tracemalloc
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from navforge import runtime
 from navforge.market import Market
-from navforge.operators import risk, statements
+from navforge.operators import diversifiers, risk, statements
 from navforge.plans.analytics import export_returns
 from navforge.queries import catalog
 from navforge.sources import price_responses, stored_tables
@@ -121,3 +122,17 @@ def test_price_jobs_parse_long_responses_one_by_one(spark, tmp_path, monkeypatch
     history = [{"amfi_code": 1, "date": str(day(0)), "nav": 10.0}]
     folder = write_market(tmp_path, fund_master=[{"amfi_code": 1}], nav_history=history, nav_payloads=padded)
     assert_matches_sql(catalog()[name](spark, folder), name, folder)
+
+
+def test_the_matrices_of_a_tile_do_not_grow_with_its_funds():
+    def peak(funds: int) -> int:
+        gains = np.random.default_rng(1).normal(0, 0.01, (funds, 600))
+        columns = {"amfi_code": np.arange(funds), "days": [np.arange(600)] * funds, "returns": list(gains)}
+        tile = pa.table(columns | dict.fromkeys(["block", "left_block", "right_block"], [0] * funds))
+        tracemalloc.start()
+        diversifiers._candidates_of_tile(3, 252, tile)
+        _, most = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return most
+
+    assert peak(3300) < 1.3 * peak(1100)
