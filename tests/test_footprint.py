@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from navforge import runtime
+from navforge.datasets import NAV_HISTORY
 from navforge.market import Market
-from navforge.operators import diversifiers, risk, statements
+from navforge.operators import diversifiers, quality, risk, statements
 from navforge.plans.analytics import export_returns
 from navforge.queries import catalog
 from navforge.sources import price_responses, stored_tables
@@ -136,3 +137,10 @@ def test_the_matrices_of_a_tile_do_not_grow_with_its_funds():
         return most
 
     assert peak(3300) < 1.3 * peak(1100)
+
+
+def test_repeated_prices_are_counted_in_more_tasks_for_more_prices(spark, wide_dir, many_tasks, capsys):
+    report = quality.profile({"prices": Market(spark, wide_dir).analytic_inputs()[NAV_HISTORY]})
+    report.explain()
+    assert re.search(rf"Exchange hashpartitioning\(amfi_code#\w+, {many_tasks}\)", capsys.readouterr().out)
+    assert rows(report, "row_count", "duplicate_rows") == [(4 * 20 * many_tasks, 0)] * 3
