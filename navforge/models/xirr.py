@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from navforge.functions.classes import signed_amount
 from navforge.functions.dates import DAYS_PER_YEAR
 from navforge.operators.investors import POSITION, positions
+from navforge.operators.joins import FundShards
+from navforge.runtime import spread, task_count
 
 # A rate is sought between these limits, and only if the balance at each is beyond the margin, in rupees.
 LOWEST_RATE, HIGHEST_RATE = -0.99, 10.0
 BALANCE_MARGIN = 0.01
 
+TRANSACTIONS_PER_SHARD = 50_000
+
 # Enough halvings to narrow the rate to less than 1e-9.
 _HALVINGS = 37
 
@@ -21,10 +25,14 @@ def investor_xirr(transactions: DataFrame, prices: DataFrame) -> DataFrame:
     """For each position with a market value, the yearly rate at which its flows grow to exactly that value.
 
     ``xirr`` is null, and ``solved`` false, if no such rate lies between the limits. Flows are summed per day
-    and type first, so the list of even a pooled account is bounded by the calendar.
+    and type first, so the list of even a pooled account is bounded by the calendar. Busy funds are split, and the
+    number of tasks follows the size of the input, so a task's memory does not.
     """
-    daily = transactions.groupBy(*POSITION, "transaction_date", "transaction_type").agg(
-        F.sum("amount_inr").alias("amount_inr"), F.count("*").alias("transactions")
+    shards = FundShards(transactions, F.lit(1 / TRANSACTIONS_PER_SHARD), task_count(transactions, prices))
+    daily = (
+        spread(transactions, [*POSITION, "transaction_date"])
+        .groupBy(*POSITION, "transaction_date", "transaction_type")
+        .agg(F.sum("amount_inr").alias("amount_inr"), F.count("*").alias("transactions"))
     )
     flow = F.struct(F.unix_date("transaction_date").alias("day"), (-signed_amount()).alias("amount"))
     held = positions(
@@ -33,6 +41,7 @@ def investor_xirr(transactions: DataFrame, prices: DataFrame) -> DataFrame:
         F.sum("transactions").alias("flow_count"),
         F.max("transaction_date").alias("last_date"),
         F.collect_list(flow).alias("flows"),
+        shards=shards,
     )
     rate = F.arrow_udf(_rates, "double")("flows.day", "flows.amount", F.unix_date("end_date"), "market_value_inr")
     return (

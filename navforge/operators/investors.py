@@ -21,16 +21,17 @@ def price_transactions(transactions: DataFrame, prices: DataFrame, shards: FundS
     return priced.withColumn("units", signed_amount() / F.col("nav"))
 
 
-def positions(transactions: DataFrame, prices: DataFrame, *more: Column) -> DataFrame:
+def positions(transactions: DataFrame, prices: DataFrame, *more: Column, shards: FundShards | None = None) -> DataFrame:
     """Per investor and fund: money in and out, the units left, and their value at the fund's latest price.
 
     Units and value are null for a fund without prices. ``more`` are further aggregates of the transactions.
+    If they collect lists, which do not shrink before a shuffle, ``shards`` let pricing and collecting share one.
     """
     flow, zero = signed_amount(), F.lit(0.0)
     units = F.sum("units")
     held = (
-        price_transactions(transactions.where("investor_id IS NOT NULL"), prices)
-        .groupBy(*POSITION)
+        price_transactions(transactions.where("investor_id IS NOT NULL"), prices, shards)
+        .groupBy(*POSITION, *(["shard"] if shards else []))
         .agg(
             F.min("transaction_date").alias("first_date"),
             F.sum(F.greatest(flow, zero)).alias("invested_inr"),
@@ -38,6 +39,7 @@ def positions(transactions: DataFrame, prices: DataFrame, *more: Column) -> Data
             F.when(units < MIN_UNITS, 0.0).otherwise(units).alias("units_held"),
             *more,
         )
+        .drop("shard")
     )
     latest = prices.groupBy("amfi_code").agg(F.max_by("nav", "date").alias("nav"), F.max("date").alias("valued_on"))
     return lookup(held, latest, "amfi_code", "left").selectExpr(

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from navforge import runtime
 from navforge.datasets import NAV_HISTORY
 from navforge.market import Market
+from navforge.models import xirr
 from navforge.operators import diversifiers, quality, risk, statements
 from navforge.plans.analytics import export_returns
 from navforge.queries import catalog
 from navforge.sources import price_responses, stored_tables
 from tests.builders import day, prices, response, write_market
-from tests.support import Stop, assert_matches_sql, rows
+from tests.support import Stop, assert_matches_sql, assert_same, rows
 
 
 @pytest.fixture
@@ -144,3 +145,14 @@ def test_repeated_prices_are_counted_in_more_tasks_for_more_prices(spark, wide_d
     report.explain()
     assert re.search(rf"Exchange hashpartitioning\(amfi_code#\w+, {many_tasks}\)", capsys.readouterr().out)
     assert rows(report, "row_count", "duplicate_rows") == [(4 * 20 * many_tasks, 0)] * 3
+
+
+def test_money_weighted_returns_hold_for_any_shards_and_take_more_tasks(spark, tiny_dir, monkeypatch, capsys):
+    expected = rows(catalog()["investor_xirr"](spark, tiny_dir))
+    monkeypatch.setattr(xirr, "TRANSACTIONS_PER_SHARD", 100)
+    tasks = spark.sparkContext.defaultParallelism + 5
+    monkeypatch.setattr(xirr, "task_count", lambda *_: tasks)
+    found = catalog()["investor_xirr"](spark, tiny_dir)
+    found.explain()
+    assert re.search(rf"Exchange hashpartitioning\(amfi_code#\w+, shard#\w+, {tasks}\)", capsys.readouterr().out)
+    assert_same(found, expected)
