@@ -109,7 +109,7 @@ def test_checking_a_batch_of_responses_takes_less_memory_than_their_text():
     assert peak < batch["body"].nbytes
 
 
-@pytest.mark.parametrize("name", ["restate_daily_returns", "merge_live_nav"])
+@pytest.mark.parametrize("name", ["restate_daily_returns", "merge_live_nav", "ingest_nav_payloads"])
 def test_price_jobs_parse_long_responses_one_by_one(spark, tmp_path, monkeypatch, name):
     def one_by_one(batches, check=price_responses._check_batches):
         for batch in check(batches):
