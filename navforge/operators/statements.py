@@ -27,7 +27,10 @@ MONTHS_PER_SHARD = 1_000_000
 _DAYS_OF_FEE_YEAR = 365
 _DAY, _MONTH = "datetime64[D]", "datetime64[M]"
 
-_FIGURES = "invested_inr", "redeemed_inr", "fees_inr", "closing_inr", "unpriced_count"
+_FLOWS = "invested_inr", "redeemed_inr"
+_OTHERS = "fees_inr", "closing_inr", "unpriced_count"
+# A flow travels as whole rupees and the rest, so that its monthly total is rounded only once.
+_FIGURES = *_FLOWS, *(f"{name}_rest" for name in _FLOWS), *_OTHERS
 _POSITION_MONTHS = pa.schema(
     {"investor_id": pa.string(), "first_month": pa.date32()} | dict.fromkeys(_FIGURES, pa.list_(pa.float64()))
 )
@@ -54,17 +57,27 @@ def monthly_statements(transactions: DataFrame, prices: DataFrame, funds: DataFr
         spread(held.repartition("investor_id"), ["investor_id"], tasks)
         .select("investor_id", "first_month", F.posexplode(F.arrays_zip(*_FIGURES)).alias("step", "month"))
         .groupBy("investor_id", F.add_months("first_month", "step").alias("month_date"))
-        .agg(*(F.sum(F.col("month")[name]).alias(name) for name in _FIGURES))
+        .agg(*(_steady_sum(F.col("month")[name]).alias(name) for name in _FIGURES))
     )
     opening = F.lag("closing_inr", default=0.0).over(Window.partitionBy("investor_id").orderBy("month_date"))
     gain = F.expr("closing_inr - opening_inr - invested_inr + redeemed_inr")
     return (
         totals.withColumns({"opening_inr": opening, "unpriced_count": F.col("unpriced_count").cast("bigint")})
+        .withColumns({name: F.col(name) + F.col(f"{name}_rest") for name in _FLOWS})
         .withColumn("gain_inr", F.when(F.abs(gain) < MIN_GAIN_INR, 0.0).otherwise(gain))
-        .select("investor_id", "month_date", "opening_inr", *_FIGURES[:2], "gain_inr", *_FIGURES[2:])
+        .select("investor_id", "month_date", "opening_inr", *_FLOWS, "gain_inr", *_OTHERS)
     )
 
 
+def _steady_sum(value: Column) -> Column:
+    """Whole parts and fractions added apart, so that the order of large amounts does not show in a small gain."""
+    return F.sum(F.rint(value)) + F.sum(_fraction(value))
+
+
+def _fraction(value: Column) -> Column:
+    return F.nanvl(value - F.rint(value), F.lit(0.0))
+
+
 def _histories(prices: DataFrame) -> DataFrame:
     """One row per fund, with its ``date`` and ``nav`` as arrays in date order."""
     series = F.sort_array(F.collect_list(F.struct("date", "nav"))).alias("series")
@@ -78,10 +91,11 @@ def _rows_of(*arrays: str) -> Column:
 def _daily_trades(priced: DataFrame, last_day: Column) -> DataFrame:
     """Per position and day on which it is traded: its flows, and the ``units`` that it then holds ``until`` a day."""
     flow = F.when(F.col("units").isNotNull(), signed_amount())
+    amounts = {name: F.greatest(signed, F.lit(0.0)) for name, signed in zip(_FLOWS, (flow, -flow))}
     trades = priced.groupBy(*SHARD, "investor_id", F.col("transaction_date").alias("date")).agg(
-        F.sum("units").alias("units"),
-        F.sum(F.greatest(flow, F.lit(0.0))).alias("invested_inr"),
-        F.sum(F.greatest(-flow, F.lit(0.0))).alias("redeemed_inr"),
+        _steady_sum(F.col("units")).alias("units"),
+        *(F.sum(F.rint(amount)).alias(name) for name, amount in amounts.items()),
+        *(F.sum(_fraction(amount)).alias(f"{name}_rest") for name, amount in amounts.items()),
         F.count_if(flow.isNull()).alias("unpriced_count"),
     )
     position = Window.partitionBy(*SHARD, "investor_id").orderBy("date")

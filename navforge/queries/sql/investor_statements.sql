@@ -8,7 +8,8 @@ WITH trades AS MATERIALIZED (
     SELECT investor_id, unnest(generate_series(min(month_date), (FROM latest), INTERVAL 1 MONTH))::DATE AS month_date
     FROM trades GROUP BY investor_id
 ), balances AS (
-    SELECT investor_id, amfi_code, transaction_date, list_sum(list(sum(units)) OVER position) AS held,
+    SELECT investor_id, amfi_code, transaction_date,
+           list_sum(list(sum(round(units)) + sum(units - round(units))) OVER position) AS held,
            coalesce(lead(transaction_date) OVER position - 1, (FROM latest)) AS until
     FROM trades GROUP BY investor_id, amfi_code, transaction_date
     WINDOW position AS (PARTITION BY investor_id, amfi_code ORDER BY transaction_date)
@@ -17,15 +18,21 @@ WITH trades AS MATERIALIZED (
     FROM balances WHERE held >= 1e-6
 ), valued AS (
     SELECT investor_id, date_trunc('month', date)::DATE AS month_date,
-           sum(held * coalesce(nav, first_nav)) FILTER (date = last_day(date)) AS closing,
+           sum(round(held * coalesce(nav, first_nav))) FILTER (date = last_day(date))
+           + sum(held * coalesce(nav, first_nav) - round(held * coalesce(nav, first_nav)))
+             FILTER (date = last_day(date)) AS closing,
            sum(held * coalesce(nav, first_nav) * expense_ratio_pct / 36500) AS fees
     FROM days ASOF LEFT JOIN clean_nav_history USING (amfi_code, date)
     JOIN (SELECT amfi_code, arg_min(nav, date) AS first_nav FROM clean_nav_history GROUP BY ALL) USING (amfi_code)
     JOIN clean_fund_master USING (amfi_code)
     GROUP BY ALL
 ), flows AS (
-    SELECT investor_id, month_date, fsum(amount_inr ORDER BY amount_inr) FILTER (units > 0) AS invested,
-           fsum(amount_inr ORDER BY amount_inr) FILTER (units < 0) AS redeemed, count(*) - count(units) AS unpriced
+    SELECT investor_id, month_date,
+           sum(round(amount_inr)) FILTER (units > 0)
+           + sum(amount_inr - round(amount_inr)) FILTER (units > 0) AS invested,
+           sum(round(amount_inr)) FILTER (units < 0)
+           + sum(amount_inr - round(amount_inr)) FILTER (units < 0) AS redeemed,
+           count(*) - count(units) AS unpriced
     FROM trades GROUP BY ALL
 ), figures AS (
     SELECT investor_id, month_date,

@@ -156,3 +156,8 @@ def test_money_weighted_returns_hold_for_any_shards_and_take_more_tasks(spark, t
     found.explain()
     assert re.search(rf"Exchange hashpartitioning\(amfi_code#\w+, shard#\w+, {tasks}\)", capsys.readouterr().out)
     assert_same(found, expected)
+
+
+def test_small_amounts_are_not_rounded_away_beside_a_large_one(spark):
+    amounts = spark.range(1001, numPartitions=1).selectExpr("if(id = 0, 1e12D, 0.01D) AS amount")
+    assert rows(amounts.agg(statements._steady_sum(F.col("amount")))) == [(1e12 + 10,)]
