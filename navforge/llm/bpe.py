@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,8 @@ _NO_MERGE = _FIELD_MASK = (1 << _FIELD_BITS) - 1
 _ONE_PLACE = 1 << _FIELD_BITS
 _BUCKET_STRIDE = 1021
 
-_PACKED_BLOCK = "known array<array<int>>, others array<array<int>>, docs array<struct<doc_id: long, words: array<int>>>"
+_TO_MERGE = "others array<array<int>>, rank_map array<string>"
+_PACKED_BLOCK = f"known array<array<int>>, {_TO_MERGE}, docs array<struct<doc_id: long, words: array<int>>>"
 
 Ranks = Mapping[bytes, int]
 
@@ -59,14 +61,16 @@ def encode(docs: DataFrame, ranks: Ranks, shared_word_bytes: int = SHARED_WORD_B
     if max(ranks.values()) >= _NO_MERGE or any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError(f"The vocabulary needs a token for every byte, and ranks below {_NO_MERGE}.")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    merged = _merge_words(F.col("others"), ranks)
-    shared = docs.sparkSession.sparkContext.broadcast(_shared_words(texts, ranks, merged, shared_word_bytes))
+    context, merged = docs.sparkSession.sparkContext, _merge_words(F.col("others"), F.col("rank_map"), ranks)
+    # The map travels with each block. As a literal, its megabytes would be in every copy and description of the plan.
+    rank_map = context.broadcast(_rank_map(ranks))
+    shared = context.broadcast(_shared_words(texts, ranks, rank_map, merged, shared_word_bytes))
     # The broadcast is on disk now, but Arrow would keep the table's memory for later use.
     pa.default_memory_pool().release_unused()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, size=BLOCK_BYTES):
-            yield _pack(block, shared.value, ranks)
+            yield _pack(block, shared.value, ranks, rank_map.value)
 
     def documents(tokens: Column) -> Column:
         def document(doc: Column) -> Column:
@@ -89,7 +93,7 @@ def decode(ids: Column, ranks: Ranks) -> Column:
     return F.when(ids.isNotNull(), joined).cast("binary")
 
 
-def _shared_words(texts: DataFrame, ranks: Ranks, merged: Column, budget: int) -> pa.Table:
+def _shared_words(texts: DataFrame, ranks: Ranks, rank_map: Broadcast, merged: Column, budget: int) -> pa.Table:
     """``word`` and ``ids`` of all tokens, and of the words found in the most blocks, up to ``budget`` bytes."""
     tokens, byte_ids = pa.array(list(ranks), pa.binary()), _byte_ids(ranks)
 
@@ -102,40 +106,46 @@ def _shared_words(texts: DataFrame, ranks: Ranks, merged: Column, budget: int) -
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = pa.chunked_array([batch["word"] for batch in batches], pa.binary()).combine_chunks()
         for block in blocks([pa.record_batch({"word": words})], "word", _SPELLED_BYTES):
-            yield _one_row(word=block["word"], others=_byte_arrays(block["word"], byte_ids))
+            yield _one_row(word=block["word"], others=_byte_arrays(block["word"], byte_ids), rank_map=rank_map.value)
 
     words = texts.mapInArrow(list_words, "word binary, count long").where(F.length("word") <= LONGEST_FOLDED_WORD)
     repeated = scratch_table(words.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1"))
     chosen = most_frequent(repeated, budget, cost=F.length("word")).select("word")
-    spelled = chosen.mapInArrow(spell, "word array<binary>, others array<array<int>>")
+    spelled = chosen.mapInArrow(spell, f"word array<binary>, {_TO_MERGE}")
     encoded = spelled.select(F.inline(F.arrays_zip("word", merged)).alias("word", "ids")).toArrow()
     whole = pa.table([tokens, [[rank] for rank in ranks.values()]], schema=encoded.schema)
     return pa.concat_tables([whole, encoded]).combine_chunks()
 
 
-def _merge_words(words: Column, ranks: Ranks) -> Column:
-    """Fold the merges over each of ``words``, which are arrays of the ids of bytes.
+def _rank_map(ranks: Ranks) -> pa.Array:
+    """One JSON text that gives, for two tokens that together make a token, its rank.
 
-    The literal rank map gives, for two tokens that together make a token, its rank. Spark searches a map from end
-    to end, so it is hashed into small buckets. A bucket and the right token determine the left one.
+    Spark searches a map from end to end, so it is hashed into small buckets. A bucket and the right token determine
+    the left one.
     """
-    buckets = [{} for _ in range(1 << max(ranks.values()).bit_length())]
+    buckets = [{} for _ in range(_bucket_count(ranks))]
     for token, rank in ranks.items():
         for left, right in ((ranks.get(token[:cut]), ranks.get(token[cut:])) for cut in range(1, len(token))):
             if left is not None and right is not None:
                 buckets[(left ^ right * _BUCKET_STRIDE) & (len(buckets) - 1)][right] = rank
+    return pa.array([json.dumps(buckets, separators=(",", ":"))])
 
-    def with_map(rank_map: Column) -> Column:
+
+def _bucket_count(ranks: Ranks) -> int:
+    return 1 << max(ranks.values()).bit_length()
+
+
+def _merge_words(words: Column, rank_map: Column, ranks: Ranks) -> Column:
+    """Fold the merges of a ``_rank_map`` over each of ``words``, which are arrays of the ids of bytes."""
+    mask = _bucket_count(ranks) - 1
+
+    def with_map(buckets: Column) -> Column:
         def rank_of(left: Column, right: Column) -> Column:
-            return rank_map[left.bitwiseXOR(right * _BUCKET_STRIDE).bitwiseAND(len(buckets) - 1)][right]
+            return buckets[left.bitwiseXOR(right * _BUCKET_STRIDE).bitwiseAND(mask)][right]
 
         return F.transform(words, lambda word: _fold(word, rank_of))
 
-    def parsed(text: Column) -> Column:
-        return F.from_json(text, "array<map<string, int>>").cast("array<map<int, int>>")
-
-    # Parsed inside a lambda, once per block, the map stays one string in the plan instead of half a million objects.
-    return _let(_let(_json_literal(buckets), parsed), with_map)
+    return _let(F.from_json(rank_map[0], "array<map<string, int>>").cast("array<map<int, int>>"), with_map)
 
 
 def _fold(word: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
@@ -185,7 +195,7 @@ def _json_literal(value: list) -> Column:
     return F.lit(json.dumps(value, separators=(",", ":")))
 
 
-def _pack(block: pa.RecordBatch, shared: pa.Table, ranks: Ranks) -> pa.RecordBatch:
+def _pack(block: pa.RecordBatch, shared: pa.Table, ranks: Ranks, rank_map: pa.Array) -> pa.RecordBatch:
     """A block as one row, whose documents refer to the ``known`` words followed by the ``others``."""
     chunks, chunk_words = _distinct_words(block["text"])
     words = chunk_words.values.dictionary
@@ -200,6 +210,7 @@ def _pack(block: pa.RecordBatch, shared: pa.Table, ranks: Ranks) -> pa.RecordBat
     return _one_row(
         known=pa.concat_arrays([*shared["ids"].filter(places.is_valid()).chunks, long_ids]),
         others=_byte_arrays(words.take(others), _byte_ids(ranks)),
+        rank_map=rank_map,
         docs=as_struct(doc_id=block["doc_id"], words=chunks.assemble(references)),
     )
 

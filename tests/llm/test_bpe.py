@@ -64,3 +64,8 @@ def test_documents_are_not_shuffled_and_may_be_none(spark, tiny_dir):
 def test_a_vocabulary_must_cover_every_byte(spark):
     with pytest.raises(ValueError, match="every byte"):
         bpe.encode(documents(spark, []), {b"a": 0})
+
+
+def test_the_plan_of_encoding_does_not_hold_the_vocabulary(spark, tokenizer_dir):
+    ranks = bpe.read_ranks(tokenizer_dir / "byte_bpe_multi_50k.tiktoken")
+    assert len(plan(bpe.encode(documents(spark, [(1, "text")]), ranks))) < 50_000
