@@ -1,5 +1,6 @@
 """CSV datasets, landed files and price responses. The malformed inputs are made up for the tests."""
 
+import bz2
 import csv
 import io
 import math
@@ -103,6 +104,33 @@ def test_a_file_is_refused_for_its_first_malformed_record(spark, tmp_path, confi
             read_raw(spark, str(tmp_path), NAV_HISTORY)
 
 
+@pytest.mark.parametrize(
+    ("record", "status"),
+    [("30,d,1", None), ('30,"two\nlines",1', None), ("30,d,1,75", "too_many_fields"), ('"30,d,1', "broken_quote")],
+    ids=["good", "line break", "wide", "unclosed"],
+)
+def test_many_tasks_check_and_read_a_compressed_file(spark, tmp_path, configure, record, status):
+    configure({"spark.sql.files.maxPartitionBytes": "70", "spark.sql.files.openCostInBytes": "1"})
+    lines = ["amfi_code,date,nav", *(record if code == 30 else f"{code},d,1" for code in range(59))]
+    streams = (bz2.compress("\n".join([*lines[start : start + 5], ""]).encode()) for start in range(0, 60, 5))
+    (tmp_path / "nav_history.csv.bz2").write_bytes(b"".join(streams))
+    if status is None:
+        delivered = read_raw(spark, str(tmp_path), NAV_HISTORY)
+        assert [code for _, code in rows(delivered, "arrival_no", "amfi_code")] == list(range(59))
+        tasks = delivered.rdd.getNumPartitions()
+        assert tasks == 1 if "\n" in record else tasks > 5
+    else:
+        with pytest.raises(MalformedCsvError, match=f"nav_history.csv.bz2 is refused: {status} in record 31"):
+            read_raw(spark, str(tmp_path), NAV_HISTORY)
+
+
+def test_a_file_that_is_there_both_packed_and_unpacked_is_read_once(spark, tmp_path):
+    (tmp_path / "2_nav_history.csv").write_text("amfi_code,date,nav\n2,d,1\n")
+    for code in (1, 2):
+        (tmp_path / f"{code}_nav_history.csv.bz2").write_bytes(bz2.compress(b"amfi_code,date,nav\n%d,d,1\n" % code))
+    assert [row[1] for row in rows(read_raw(spark, str(tmp_path), NAV_HISTORY))] == [1, 2]
+
+
 def test_dates_may_come_in_further_layouts(spark, tmp_path):
     (tmp_path / "nav_history.csv").write_text("amfi_code,date,nav\n1,05/01/2024,1\n1,2024-01-06,1\n1,30/02/2024,1\n")
     delivered = read_raw(spark, str(tmp_path), NAV_HISTORY, CsvOptions(date_layouts=["dd/MM/yyyy"]))
