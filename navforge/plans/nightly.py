@@ -1,9 +1,10 @@
 """The nightly update: take landed prices and transaction files into a refreshed folder, and renew its results."""
 
 import logging
+from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.assumptions import STANDARD, Assumptions
@@ -12,13 +13,13 @@ from navforge.operators.constraints import broken_foreign_keys
 from navforge.operators.joins import union_all
 from navforge.operators.performance import Performance
 from navforge.operators.quality import row_counts
-from navforge.operators.reports import REPORTS, answer
+from navforge.operators.reports import REPORTS, answer, report_inputs
 from navforge.plans.analytics import RETURNS, export_result, export_returns
 from navforge.plans.live_prices import apply_prices, rebuild_returns, restate_returns
 from navforge.plans.loading import has_failed
 from navforge.plans.refresh import STAGES
 from navforge.plans.transaction_files import append_files
-from navforge.runtime import cached, in_parallel, materialize, release_shuffles, small_table, spread
+from navforge.runtime import cached, in_parallel, materialize, release_shuffles, small_table, spread, temporary_tables
 from navforge.sources import folders
 from navforge.sources.csv_files import PLAIN, read_first_fields, write_csv
 from navforge.sources.deliveries import read_cleaned
@@ -72,27 +73,36 @@ class NightlyUpdate:
         if not self.warehouse.returns.exists():
             rebuild_returns(self.warehouse)
         results = [name for name in CONTROLS if name not in self.warehouse.tables]
-        if not all(folders.is_complete(self.spark, self._path(name)) for name in results):
-            self._write_results()
-        before = self._row_counts()
-        release_shuffles(self.spark)
-        in_parallel(self.spark, {step: partial(step, landing_folder) for step in (self._take_prices, self._take_files)})
-        outputs, _ = in_parallel(self.spark, {"results": self._write_results, "keys": self._check_keys}).values()
-        values = union_all(
-            outputs[name].selectExpr(f"'{name}' AS name", f"double({control}) AS value")
-            for name, control in CONTROLS.items()
-        )
-        totals, after = dict(values.groupBy("name").sum("value").collect()), self._row_counts()
-        rows = [(name, before[name], after[name], totals.get(name)) for name in CONTROLS]
+        with temporary_tables(self.spark) as store:
+            if not all(folders.is_complete(self.spark, self._path(name)) for name in results):
+                self._write_results(self.warehouse.prices.read_settled(store), store)
+            before = self._row_counts(CONTROLS)
+            release_shuffles(self.spark)
+            intake = {
+                "prices": partial(self._take_prices, landing_folder, store),
+                "files": partial(self._take_files, landing_folder),
+            }
+            prices = in_parallel(self.spark, intake)["prices"]
+            steps = {
+                "results": partial(self._write_results, prices, store),
+                "tables": partial(self._table_figures, prices),
+                "keys": partial(self._check_keys, prices),
+            }
+            totals, after, _ = in_parallel(self.spark, steps).values()
+        after |= {name: (count, totals[name]) for name, count in self._row_counts(results).items()}
+        rows = [(name, before[name], *after[name]) for name in CONTROLS]
         return small_table(self.spark, rows, "output string, rows_before long, rows_after long, control_total double")
 
-    def _take_prices(self, landing_folder: str) -> None:
+    def _take_prices(self, landing_folder: str, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Merge the new responses and restate the returns; return all stored prices, settled for further passes."""
         ledger = self.warehouse.responses
         unseen = read_responses(self.spark, landing_folder).join(ledger.read(), "response_id", "left_anti")
         with cached(check_responses(unseen)) as checked:
             apply_prices(checked, self._funds, self.warehouse)
             ledger.upsert(checked.select(*ledger.types).dropDuplicates(ledger.key))
-        restate_returns(self.warehouse)
+        prices = self.warehouse.prices.read_settled(store)
+        restate_returns(self.warehouse, prices)
+        return prices
 
     def _take_files(self, landing_folder: str) -> None:
         if has_failed(self.warehouse, FACT_TRANSACTIONS):
@@ -100,11 +110,11 @@ class NightlyUpdate:
         else:
             append_files(read_files(self.spark, landing_folder), self._funds, self.warehouse, need_investor=True)
 
-    def _check_keys(self) -> None:
+    def _check_keys(self, prices: DataFrame) -> None:
         tables = self.warehouse.tables
         landed = {
             DIM_FUND: tables[DIM_FUND.name].read(),
-            FACT_NAV: self.warehouse.prices.read().where(F.col("response_id").isNotNull()),
+            FACT_NAV: prices.where(F.col("response_id").isNotNull()),
             FACT_TRANSACTIONS: self.warehouse.transactions.read(first=1),
         }
         broken = materialize(broken_foreign_keys(landed, tables[DIM_DATE].read()))
@@ -112,25 +122,42 @@ class NightlyUpdate:
         for table, count in broken.groupBy("table_name").sum("row_count").collect():
             log.warning("Landed rows of %s break %d foreign keys", table, count)
 
-    def _write_results(self) -> dict[str, DataFrame]:
-        """Write the reports and analytics; return them unrounded, together with the stored tables."""
-        tables = self.warehouse.register_views()
-        prices = spread(tables[FACT_NAV.name].selectExpr("amfi_code", "nav_date AS date", "nav"), ["amfi_code"])
-        performance = Performance(self._funds, prices, self._benchmarks, self._assumptions)
+    def _write_results(self, prices: DataFrame, store: Callable[[DataFrame], DataFrame]) -> dict[str, float | None]:
+        """Write the reports and analytics; return their control totals, which are summed during the writes."""
+        reports = [name for name in CONTROLS if name in REPORTS]
+        tables = report_inputs(reports, self.warehouse.register_views() | {FACT_NAV.name: prices})
+        by_fund = spread(prices.selectExpr("amfi_code", "nav_date AS date", "nav"), ["amfi_code"])
+        performance = Performance(self._funds, by_fund, self._benchmarks, self._assumptions)
         metrics = performance.results() | {"sharpe_vs_sortino": performance.sharpe_vs_sortino()}
-        reports = {name: answer(name, tables.__getitem__) for name in CONTROLS if name in REPORTS}
-        returns = self.warehouse.returns.read()
-        steps = {name: partial(write_csv, rows, self._path(name)) for name, rows in reports.items()}
-        steps |= {name: partial(export_result, rows, self._analytics, name) for name, rows in metrics.items()}
-        in_parallel(self.spark, steps | {RETURNS: partial(export_returns, returns, self._analytics, self._compression)})
-        return tables | reports | metrics | {RETURNS: returns}
-
-    def _row_counts(self) -> dict[str, int]:
+        results = metrics | {name: answer(name, tables.__getitem__) for name in reports}
+        results[RETURNS] = self.warehouse.returns.read_settled(store)
+        totals = {name: Observation() for name in results}
+        observed = {name: rows.observe(totals[name], _control_total(name)) for name, rows in results.items()}
+        steps = {name: partial(write_csv, observed[name], self._path(name)) for name in reports}
+        steps |= {name: partial(export_result, observed[name], self._analytics, name) for name in metrics}
+        steps[RETURNS] = partial(export_returns, observed[RETURNS], self._analytics, self._compression)
+        in_parallel(self.spark, steps)
+        return {name: observation.get["total"] for name, observation in totals.items()}
+
+    def _table_figures(self, prices: DataFrame) -> dict[str, tuple[int, float | None]]:
+        """The row count and control total of each table among the outputs, from one scan."""
+        tables = {name: self.warehouse.tables[name].read() for name in (FACT_TRANSACTIONS.name, DIM_DATE)}
+        figures = union_all(
+            rows.select(F.lit(name).alias("name"), F.count("*").alias("rows"), _control_total(name))
+            for name, rows in (tables | {FACT_NAV.name: prices}).items()
+        )
+        return {name: (count, total) for name, count, total in figures.collect()}
+
+    def _row_counts(self, names: Iterable[str]) -> dict[str, int]:
         def stored(name: str) -> DataFrame:
             table = self.warehouse.tables.get(name)
             return table.read() if table else read_first_fields(self.spark, self._path(name))
 
-        return row_counts({name: stored(name) for name in CONTROLS})
+        return row_counts({name: stored(name) for name in names})
 
     def _path(self, result: str) -> str:
         return f"{self._reports if result in REPORTS else self._analytics}/{result}"
+
+
+def _control_total(output: str) -> Column:
+    return F.expr(f"sum(double({CONTROLS[output]})) AS total")

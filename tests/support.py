@@ -5,7 +5,8 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from navforge.queries.sql import equivalent_sql
 
@@ -20,6 +21,21 @@ def stop(*_: object) -> None:
     raise Stop
 
 
+class ReadCounter:
+    """Counts the rows that Spark takes from the watched frames, over all passes."""
+
+    def __init__(self, spark: SparkSession):
+        self._count = spark.sparkContext.accumulator(0)
+
+    @property
+    def rows(self) -> int:
+        return self._count.value
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        count = self._count
+        return df.where(F.udf(lambda: count.add(1) or True, "boolean").asNondeterministic()())
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return ordered(map(tuple, (df.select(*columns) if columns else df).collect()))

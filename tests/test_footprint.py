@@ -161,3 +161,19 @@ def test_money_weighted_returns_hold_for_any_shards_and_take_more_tasks(spark, t
 def test_small_amounts_are_not_rounded_away_beside_a_large_one(spark):
     amounts = spark.range(1001, numPartitions=1).selectExpr("if(id = 0, 1e12D, 0.01D) AS amount")
     assert rows(amounts.agg(statements._steady_sum(F.col("amount")))) == [(1e12 + 10,)]
+
+
+def test_settled_rows_equal_the_table_and_scan_its_first_layer_once(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    types = dict.fromkeys(["fund", "day", "value"], "bigint")
+    table = stored_tables.KeyedTable(spark, str(tmp_path), types, ["fund", "day"], "day div 50")
+    stored = [(fund, number, 0) for fund in (1, 2, None) for number in (None, *range(0, 100, 10))]
+    changes = [(1, 10, 1), (1, 70, None), (None, 20, 1), (2, None, 1)], [(1, 70, 2), (3, 5, 2)]
+    assert rows(table.read_settled(runtime.scratch_table), *types, "part") == []
+    for layer in (stored, *changes):
+        table.upsert(runtime.small_table(spark, layer, "fund int, day int, value int"))
+        settled = table.read_settled(runtime.scratch_table)
+        assert rows(settled, *types) == rows(table.read())
+        assert rows(settled.where("part = 1"), *types) == rows(table.read_parts(F.col("part") == 1))
+        settled.explain()
+        assert capsys.readouterr().out.count("layer-0") == 1

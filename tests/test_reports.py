@@ -1,6 +1,7 @@
 """The reports, the cube, the monthly flows and the key checks, on inputs small enough to work out by hand."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -8,7 +9,7 @@ from navforge.operators import cube, flows, reports
 from navforge.queries import cleaning
 from navforge.runtime import small_table
 from tests.builders import day, transaction, write_market
-from tests.support import assert_same, rows
+from tests.support import ReadCounter, assert_same, rows
 
 
 def in_order(df, *columns):
@@ -144,3 +145,28 @@ def test_an_unknown_fund_breaks_a_foreign_key_and_a_missing_one_does_not(spark,
 def test_only_the_later_rows_of_a_key_break_it(spark, broken_keys):
     found = cleaning.constraint_violations(spark, broken_keys).where("dataset = 'nav_history' AND violations > 0")
     assert rows(found, "rule", "violations", "first_arrival_no") == [("amfi_code", 1, 4), ("primary_key", 2, 2)]
+
+
+_AMOUNTS = {
+    "Goa": [0.1, 0.2, 0.015, 0.015, None],
+    None: [1 / 3, 2.675, 1e12 + 0.25],
+    "": [None],
+    "Huge": [2.0**70, 2.0**71],
+    "Odd": [float("nan"), 1.0],
+    "Endless": [float("inf")],
+}
+
+
+@pytest.mark.parametrize("states", [[], ["Goa", None, ""], ["Huge"], list(_AMOUNTS)])
+def test_the_transaction_reports_share_one_scan_and_give_the_same_answers(spark, states):
+    groups = product(states, ["18-25", None], ["T30", None], ["SIP", "REDEMPTION", None])
+    records = [(*group, amount) for group in groups for amount in _AMOUNTS[group[0]]]
+    schema = "state string, age_group string, city_tier string, transaction_type string, amount_inr double"
+    transactions, reads = small_table(spark, records, schema), ReadCounter(spark)
+    names = "transactions_by_state", "investment_by_age_group", "redemptions_by_city_tier"
+    shared = reports.report_inputs(names, {"fact_transactions": reads.watch(transactions)})
+    for name in names:
+        together, alone = reports.answer(name, shared.__getitem__), reports.answer(name, lambda _: transactions)
+        assert together.dtypes == alone.dtypes
+        assert repr(rows(together)) == repr(rows(alone))
+    assert reads.rows == len(records)
