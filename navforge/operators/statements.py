@@ -16,7 +16,7 @@ from navforge.functions.classes import signed_amount
 from navforge.functions.dates import month_number
 from navforge.operators.investors import MIN_UNITS, price_transactions
 from navforge.operators.joins import SHARD, FundShards, attach_fund
-from navforge.runtime import PARQUET_CODEC, scratch_table, spread, task_count
+from navforge.runtime import PARQUET_CODEC, materialize, scratch_table, spread, task_count
 
 # A gain or loss below this is the noise of floating-point sums.
 MIN_GAIN_INR = 1e-4
@@ -45,10 +45,11 @@ def monthly_statements(transactions: DataFrame, prices: DataFrame, funds: DataFr
     """
     transactions, tasks = transactions.where("investor_id IS NOT NULL"), task_count(transactions, prices)
     histories = scratch_table(attach_fund(_histories(prices), funds, "expense_ratio_pct"), PARQUET_CODEC)
-    dates = transactions.select("transaction_date").union(histories.select(F.array_max("date")))
-    last_day = F.lit(dates.agg(F.last_day(F.max("transaction_date"))).first()[0]).cast("date")
-    months_left = month_number(last_day) - month_number(F.col("transaction_date")) + 1
-    shards = FundShards(transactions, months_left / MONTHS_PER_SHARD, tasks)
+    activity = materialize(_activity(transactions))
+    dates = activity.select("last_date").union(histories.select(F.array_max("date")))
+    last_day = F.lit(dates.agg(F.last_day(F.max("last_date"))).first()[0]).cast("date")
+    months_left = F.col("trades") * (month_number(last_day) + 1) - F.col("month_total")
+    shards = FundShards(activity, months_left / MONTHS_PER_SHARD, tasks)
 
     priced = price_transactions(transactions, histories.select("amfi_code", _rows_of("date", "nav")), shards)
     by_shard = _daily_trades(priced, last_day).groupBy(*SHARD).cogroup(shards.copy(histories).groupBy(*SHARD))
@@ -78,6 +79,14 @@ def _fraction(value: Column) -> Column:
     return F.nanvl(value - F.rint(value), F.lit(0.0))
 
 
+def _activity(transactions: DataFrame) -> DataFrame:
+    """One row per fund, from which both the statements' last month and the months to value follow."""
+    day = F.col("transaction_date")
+    return transactions.groupBy("amfi_code").agg(
+        F.max(day).alias("last_date"), F.count(day).alias("trades"), F.sum(month_number(day)).alias("month_total")
+    )
+
+
 def _histories(prices: DataFrame) -> DataFrame:
     """One row per fund, with its ``date`` and ``nav`` as arrays in date order."""
     series = F.sort_array(F.collect_list(F.struct("date", "nav"))).alias("series")

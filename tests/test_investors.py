@@ -5,12 +5,13 @@ import random
 from collections import Counter, defaultdict, deque
 
 from navforge.datasets import TRANSACTIONS
-from navforge.operators import gains, investors
+from navforge.operators import gains, investors, statements
 from navforge.operators.cleaning import clean
+from navforge.operators.joins import FundShards
 from navforge.operators.statements import monthly_statements
 from navforge.runtime import small_table
 from tests.builders import day, fund_codes, mid_month, prices, raw, transaction
-from tests.support import assert_same, rows
+from tests.support import ReadCounter, assert_same, rows
 
 
 def cleaned(spark, *records):
@@ -110,3 +111,25 @@ def test_a_statement_covers_quiet_months_and_charges_fees_by_the_day(spark):
             ("A", day(60), 200, 0, 500, 300, 0, 0, 0),
         ],
     )
+
+
+def test_one_pass_finds_the_last_month_and_sizes_the_shards(spark, monkeypatch):
+    made, reads = [], ReadCounter(spark)
+    monkeypatch.setattr(statements, "MONTHS_PER_SHARD", 2)
+    monkeypatch.setattr(statements, "FundShards", lambda *given: made.append(FundShards(*given)) or made[0])
+    records = [trade(0, 10.0), trade(0, 10.0), trade(60, 10.0), trade(31, 7.0, amfi_code=2)]
+    funds = small_table(spark, [(1, None), (2, None)], "amfi_code bigint, expense_ratio_pct double")
+    monthly_statements(reads.watch(cleaned(spark, *records)), prices(spark, {1: [10]}), funds)
+    assert reads.rows == len(records)
+    # Fund 1 has 3 + 3 + 1 months to value, and fund 2 has 2.
+    assert rows(made[0].copy(fund_codes(spark, 1, 2))) == [(1, 0), (1, 1), (1, 2), (1, 3), (2, 0)]
+
+
+def test_statements_end_with_the_last_trade_that_names_an_investor(spark):
+    schema = "investor_id string, amfi_code bigint, transaction_date date, transaction_type string, amount_inr double"
+    traded = [("A", 1, day(0)), ("A", 1, day(0)), ("", None, day(31)), (None, 1, day(200))]
+    trades = small_table(spark, [(*each, "SIP", 10.0) for each in traded], schema)
+    navs, funds = prices(spark, {1: [10]}), small_table(spark, [(1, None)], "amfi_code long, expense_ratio_pct double")
+    found = rows(monthly_statements(trades, navs, funds), "investor_id", "month_date", "closing_inr", "unpriced_count")
+    assert found == [("", day(31), 0, 1), ("A", day(0), 20, 0), ("A", day(31), 20, 0)]
+    assert rows(monthly_statements(trades.limit(0), navs, funds)) == []
