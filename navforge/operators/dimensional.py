warehouse_reports: share passes over the fact tables

Symptom: Loading and reporting read the transactions ten times: four times raw, for checks, dates, id blocks and the write, and six times stored, for the count, two foreign keys and three reports.
Evidence: At ten times sf0.1 the job read 90,608,177 rows in 89 file scans, at 929 CPU seconds a GB; the foreign keys alone read 23.49 million rows.
Fix: Passes over the same rows share one small summary: checks with id blocks, dates with both foreign keys, and the three transaction reports with each other. The transactions are now read five times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1568 -> 1529 s, shuffle 5.79 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 4.27 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 574 -> 574 MB; at 6 GB of input CPU 6880 -> 6069 s, shuffle 35.66 -> 35.88 GB, spill 21.15 -> 21.15 GB, read 38.10 -> 26.29 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1694 -> 1185 s, shuffle 5.48 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 3.95 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 372 -> 372 MB.

@@ -21,9 +21,9 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumnRenamed(table.source_date, table.date_column)
 
 
-def with_generated_id(rows: DataFrame, table: Table) -> DataFrame:
+def with_generated_id(rows: DataFrame, table: Table, block_sizes: DataFrame | None = None) -> DataFrame:
     """Add the table's generated key, if it has one: 1, 2, 3 and so on in order of arrival."""
-    return number_by_key(rows, "arrival_no", table.id_column) if table.id_column else rows
+    return number_by_key(rows, "arrival_no", table.id_column, block_sizes) if table.id_column else rows
 
 
 def date_dimension(tables: Mapping[Table, DataFrame]) -> DataFrame:

@@ -35,14 +35,20 @@ def number_rows(df: DataFrame, order: Sequence[str], into: str, start: int = 1)
     return ranged.join(offsets, "_range").select(number.alias(into), *df.columns)
 
 
-def number_by_key(df: DataFrame, key: str, into: str) -> DataFrame:
+def key_block(key: str) -> Column:
+    """The block of consecutive integers in which ``number_by_key`` sorts a row."""
+    return F.expr(f"`{key}` div {ROWS_PER_TASK // 2}")
+
+
+def number_by_key(df: DataFrame, key: str, into: str, block_sizes: DataFrame | None = None) -> DataFrame:
     """Like ``number_rows`` for a unique integer ``key``, with one shuffle of the rows and no stored copy.
 
     A block of consecutive integers holds at most that many rows, however the keys are spread. So only the
-    sizes of the blocks, counted in a pass over the key, have to be put in order.
+    sizes of the blocks, counted in a pass over the key, have to be put in order. A caller that has
+    ``block_sizes``, each ``key_block`` with its number of rows, saves that pass.
     """
-    rows = df.withColumn("_block", F.expr(f"`{key}` div {ROWS_PER_TASK // 2}"))
-    sizes = rows.groupBy("_block").agg(F.count("*").alias("ties"))
+    rows = df.withColumn("_block", key_block(key))
+    sizes = (rows.groupBy("_block").count() if block_sizes is None else block_sizes).toDF("_block", "ties")
     blocks = _running_count(sizes, "_block", by=()).select("_block", F.col("before").alias("_before"))
     place = F.row_number().over(Window.partitionBy("_block").orderBy(key))
     placed = spread(rows, ["_block"]).withColumn("_place", place)
